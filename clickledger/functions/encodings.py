@@ -35,4 +35,6 @@ def decode(content: Column, encoding: str) -> Column:
 
 def lacks_in_windows_1251(text: Column) -> Column:
     """Whether the text holds a character that windows-1251 cannot write."""
-    return text.rlike(rf"[^\x00-\x7FА-я{_UPPER_BYTES[:0x40].decode(WINDOWS_1251, 'ignore')}]")
+    signs = _UPPER_BYTES[:0x40].decode(WINDOWS_1251, errors="ignore")
+    # Java tests a long character class member by member, so the common ranges are tried first.
+    return ~text.rlike(rf"\A(?:[\x00-\x7F]++|[А-я]++|[{signs}])*+\z")

@@ -35,8 +35,9 @@ def forecast_costs(daily_costs: DataFrame, origin: date, last_day: date) -> Data
     """
     age, cost = F.col("age"), F.col("cost").cast("double")
     known = until(daily_costs, origin).withColumn("age", F.datediff(F.lit(origin), "stat_date"))
-    # At most one row per day of the history.
-    day_totals = dict(known.where(age < HISTORY_DAYS).groupBy("age").agg(F.sum(cost)).collect())
+    # At most one row per day of the history. Refunds say nothing about the weekly pattern.
+    spending = known.where((age < HISTORY_DAYS) & (cost > 0))
+    day_totals = dict(spending.groupBy("age").agg(F.sum(cost)).collect())
     history = [day_totals.get(days, 0.0) for days in range(max(day_totals, default=0) + 1)]
     factors = _weekly_factors(history)
     exposure = sum(_weight(days) * factors[days % 7] for days in range(len(history)))

@@ -21,10 +21,17 @@ def duckdb_over(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, name: str, input_dir: str) -> None:
-    """The result has the columns, types and rows of the statement called ``name``."""
+def assert_matches_sql(result: DataFrame, name: str, input_dir: str) -> int:
+    """The result has the columns, types and rows of the statement ``name``; returns their number."""
     with duckdb_over(input_dir) as connection:
-        assert_same_rows(result.toArrow(), connection.sql(expected_sql.load(name)).to_arrow_table())
+        expected = connection.sql(expected_sql.load(name)).to_arrow_table()
+    assert_same_rows(result.toArrow(), expected)
+    return expected.num_rows
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    """Two results have the same columns, types and rows, in any order."""
+    assert_same_rows(actual.toArrow(), expected.toArrow())
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
