@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.money import total
 from clickledger.operators.components import connected_components
-from clickledger.operators.facts import read_facts
-from clickledger.operators.summaries import sum_by
+from clickledger.operators.facts import MEASURES, read_facts
+from clickledger.operators.summaries import measure_sums, sum_by, with_ratios
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.tables import materialize
 
@@ -38,12 +39,9 @@ def typo_links(names: DataFrame) -> DataFrame:
 
 
 def alias_groups(facts: DataFrame) -> DataFrame:
-    """Each campaign name with the costliest of all names that chains of typos connect it to."""
-    names = materialize(
-        sum_by(facts, "campaign", measures=["cost", "goals"]).withColumn(
-            "name_id", F.monotonically_increasing_id()
-        )
-    )
+    """Each campaign's sums, with the costliest of all names that chains of typos connect it to."""
+    sums = sum_by(facts, "campaign")
+    names = materialize(sums.withColumn("name_id", F.monotonically_increasing_id()))
     roots = connected_components(typo_links(names)).withColumnRenamed("node", "name_id")
     members = names.join(roots, "name_id", "left").withColumn("root", F.coalesce("root", "name_id"))
     costliest = F.min(F.struct((-F.col("cost")).alias("saving"), "campaign"))["campaign"]
@@ -54,7 +52,7 @@ def alias_groups(facts: DataFrame) -> DataFrame:
         )
     )
     return members.join(groups, "root").select(
-        "campaign", "canonical_campaign", "group_size", "cost", "goals"
+        "campaign", "canonical_campaign", "group_size", *MEASURES
     )
 
 
@@ -62,7 +60,20 @@ def campaign_alias_groups(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Group the campaign names that are typos of one another under one canonical name."""
-    return alias_groups(read_facts(spark, input_dir, settings))
+    names = alias_groups(read_facts(spark, input_dir, settings))
+    return names.select("campaign", "canonical_campaign", "group_size", "cost", "goals")
+
+
+def merged_campaign_report(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Report each campaign together with its mistyped names, and the goals that those add."""
+    names = alias_groups(read_facts(spark, input_dir, settings))
+    is_typo = F.col("campaign") != F.col("canonical_campaign")
+    sums = names.groupBy("canonical_campaign", "group_size").agg(
+        total(F.when(is_typo, F.col("goals"))).alias("recovered_goals"), *measure_sums(names)
+    )
+    return with_ratios(sums, settings)
 
 
 def _cuts(names: DataFrame) -> DataFrame:

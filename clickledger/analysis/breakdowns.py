@@ -53,7 +53,7 @@ def geo_type_report(
 def direct_impression_report(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Report Direct's click-through rate and price of impressions by month, device and placement."""
+    """Report Direct's click-through rate and impression price by month, device and placement."""
     prepared = prepare_direct(read_input(spark, input_dir, DIRECT), settings)
     return impression_rates(clean_rows(prepared, settings))
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import operator
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.campaigns import is_blocked
-from clickledger.functions.dates import arrived_late
+from clickledger.functions.dates import arrived_late, reports_missed
 from clickledger.functions.evaluation import evaluate_once
-from clickledger.functions.money import TOTAL_RAW_MONEY, total
+from clickledger.functions.money import TOTAL_RAW_MONEY, share, total
 from clickledger.operators.facts import facts_from_feeds
 from clickledger.operators.filters import skip_older_rows, until
 from clickledger.operators.prepare import earliest_crm_date, lacks_counts, lacks_key, tidy_campaign
@@ -51,34 +52,29 @@ def row_fates(feeds: Feeds, settings: Settings) -> DataFrame:
 def repeated_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per load day of a spend feed: its rows, and those that repeat a row loaded no later.
 
-    Copies are counted per day before they are compared, so a row sent a billion times is no
-    larger than one sent once a day.
+    A day's repeats are its rows less its originals, and finding the originals is one aggregate,
+    which folds the copies of a row before it shuffles them.
     """
     content = [name for name in feed.columns if name != "loaded_at"]
-    daily_copies = raw.groupBy(*content, F.col("loaded_at").cast("date").alias("load_date")).count()
-    has_original = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*content))
-    repeats = F.col("repeats")
+    originals = raw.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
+    sign = F.col("sign")
     return (
-        daily_copies.withColumn("repeats", F.col("count") - has_original.cast("int"))
-        .groupBy(F.lit(feed.name).alias("feed"), "load_date")
+        raw.withColumn("sign", F.lit(1))
+        .unionByName(originals.withColumn("sign", F.lit(-1)))
+        .groupBy(F.lit(feed.name).alias("feed"), F.col("loaded_at").cast("date").alias("load_date"))
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(repeats).alias("repeat_rows"),
-            total(repeats * F.col("click_count")).alias("repeat_clicks"),
-            total(repeats * F.col(feed.amount)).cast(TOTAL_RAW_MONEY).alias("repeat_cost"),
+            F.count_if(sign > 0).alias("row_count"),
+            F.sum(sign).alias("repeat_rows"),
+            total(sign * F.col("click_count")).alias("repeat_clicks"),
+            total(sign * F.col(feed.amount)).cast(TOTAL_RAW_MONEY).alias("repeat_cost"),
         )
     )
 
 
 def coverage_calendar(feeds: Feeds, settings: Settings) -> DataFrame:
     """Rows, late rows and the longest delay per feed and day, days without rows included."""
-    arrivals = feeds.stack(
-        lambda feed, raw: evaluate_once(
-            skip_older_rows(raw, feed, settings.history_start).select("stat_date", "loaded_at"),
-            {"stat_date": feed.day()},
-        )
-    )
     day, loaded_at = F.col("stat_date"), F.col("loaded_at")
+    arrivals = _arrivals(feeds, settings.history_start, settings.yesterday)
     seen = arrivals.groupBy("feed", "stat_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(arrived_late(day, loaded_at, settings.report_hour)).alias("late_rows"),
@@ -92,6 +88,26 @@ def coverage_calendar(feeds: Feeds, settings: Settings) -> DataFrame:
     return calendar.join(seen, ["feed", "stat_date"], "left").fillna(0, ["row_count", "late_rows"])
 
 
+def arrival_curve(feeds: Feeds, settings: Settings, settle_days: int = 60) -> DataFrame:
+    """Per feed, rows and money that missed 0, 1, 2, ... reports, and the share arrived by then.
+
+    The last ``settle_days`` are left out, because their latest rows have not arrived yet.
+    """
+    arrivals = _arrivals(feeds, settings.history_start, settings.as_of - timedelta(settle_days))
+    missed = reports_missed(F.col("stat_date"), F.col("loaded_at"), settings.report_hour)
+    delays = arrivals.groupBy("feed", missed.alias("reports_missed")).agg(
+        F.count("*").alias("row_count"), total("amount").cast(TOTAL_RAW_MONEY).alias("amount")
+    )
+    feed = Window.partitionBy("feed")
+    so_far = feed.orderBy("reports_missed")
+    return delays.withColumns(
+        {
+            name: share(F.sum(column).over(so_far), F.sum(column).over(feed))
+            for name, column in (("row_share", "row_count"), ("amount_share", "amount"))
+        }
+    )
+
+
 def revisions(feeds: Feeds, settings: Settings) -> DataFrame:
     """Each finished day's figures as the next morning's report showed them, and as they are now."""
 
@@ -137,6 +153,13 @@ def feed_coverage_calendar(
     return coverage_calendar(read_feeds(spark, input_dir), settings)
 
 
+def late_arrival_curve(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Show after how many mornings a day's figures from each feed can be taken as final."""
+    return arrival_curve(read_feeds(spark, input_dir), settings)
+
+
 def daily_report_revisions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -144,6 +167,18 @@ def daily_report_revisions(
     return revisions(read_feeds(spark, input_dir), settings)
 
 
+def _arrivals(feeds: Feeds, first_day: date, last_day: date) -> DataFrame:
+    """The feed, day, arrival and money of every raw row about a day within the given bounds."""
+
+    def dated(feed: Feed, raw: DataFrame) -> DataFrame:
+        rows = skip_older_rows(raw, feed, first_day)
+        return evaluate_once(rows, {"stat_date": feed.day()}).select(
+            "stat_date", "loaded_at", F.col(feed.amount).alias("amount")
+        )
+
+    return feeds.stack(dated).where(F.col("stat_date").between(first_day, last_day))
+
+
 def _fate(feed: Feed, crm_first_day: Column, settings: Settings) -> Column:
     day = F.col("day")
     needs_dimensions = feed is not CRM and not settings.corrected

@@ -19,7 +19,7 @@ def names() -> frozenset[str]:
 def load(name: str) -> str:
     """One statement, with everything that it includes written out."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({included: load(included) for included in template.get_identifiers()})
+    return template.substitute({part: load(part) for part in template.get_identifiers()})
 
 
 @cache

@@ -27,23 +27,16 @@ _AMOUNT = r"\A-?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{0,6}+0*+)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quoted field is not closed properly."""
+    """The texts of a line's fields; null if a quoted field is not closed properly."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
     return F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(
-        F.array_join(fields, SEPARATOR) == line, fields
+        F.array_join(fields, SEPARATOR) == line, F.transform(fields, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text that a possibly quoted field stands for."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(field.startswith(QUOTE), inner).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
+def field_value(text: Column) -> Column:
     """The text of a field, or null if it marks a missing value."""
-    quoted_markers = [f"{QUOTE}{marker}{QUOTE}" for marker in NULL_MARKERS]
-    return F.when(~field.isin(*NULL_MARKERS, *quoted_markers), unquote(field))
+    return F.when(~F.array_contains(F.lit(list(NULL_MARKERS)), text), text)
 
 
 def parse_count(text: Column) -> Column:
@@ -54,3 +47,8 @@ def parse_count(text: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """An amount that fits the feeds' money type without rounding; null for anything else."""
     return F.when(text.rlike(_AMOUNT), text.try_cast(RAW_MONEY))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
+    return F.when(field.startswith(QUOTE), inner).otherwise(field)

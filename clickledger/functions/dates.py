@@ -71,7 +71,13 @@ def iso_year(day: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 
+def reports_missed(day: Column, loaded_at: Column, report_hour: int) -> Column:
+    """How many morning reports on ``day`` went out before a row about it arrived."""
+    before_report = F.hour(loaded_at) < report_hour
+    mornings = F.datediff(loaded_at.cast("date"), day) - before_report.cast("int")
+    return F.greatest(mornings, F.lit(0))
+
+
 def arrived_late(day: Column, loaded_at: Column, report_hour: int) -> Column:
-    """Whether a row about ``day`` missed the next morning's report; null without a day."""
-    days_later = F.datediff(loaded_at.cast("date"), day)
-    return days_later * 24 + F.hour(loaded_at) >= 24 + report_hour
+    """Whether a row about ``day`` missed the next morning's report; false without a day."""
+    return reports_missed(day, loaded_at, report_hour) > 0

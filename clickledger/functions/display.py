@@ -44,4 +44,20 @@ def display_text(column: str, floor_cps: bool = False) -> Column:
         return value.cast("string")
     if name == "revenue" or (name == "cps" and floor_cps):
         value = F.floor(value)
-    return F.format_number(value, DISPLAY_PLACES[name])
+    places = DISPLAY_PLACES[name]
+    # Most cells need neither a separator nor a sign, and a cast is much cheaper than formatting.
+    plain = F.bround(value, places).cast("string")
+    return F.when(value.between(0, 999), plain).otherwise(F.format_number(value, places))
+
+
+def escape_html(text: Column) -> Column:
+    """The text, safe to place between HTML tags."""
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
+
+
+def html_row(cells: Column, tag: str) -> Column:
+    """An array of texts as an HTML table row; a null is an empty cell."""
+    joined = F.array_join(F.transform(cells, escape_html), f"</{tag}><{tag}>", "")
+    return F.concat(F.lit(f"<tr><{tag}>"), joined, F.lit(f"</{tag}></tr>"))

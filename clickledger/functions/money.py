@@ -17,7 +17,6 @@ ROW_MONEY = "decimal(18,2)"
 TOTAL_MONEY = "decimal(38,2)"
 RAW_MONEY = "decimal(18,6)"
 TOTAL_RAW_MONEY = "decimal(38,6)"
-WIDE_INTEGER = "decimal(38,0)"
 
 
 def total(values: Column | str) -> Column:
@@ -38,24 +37,14 @@ def gross_cost(net_cost: Column, markups: Iterable[Decimal]) -> Column:
     return truncate(net_cost.cast("decimal(22,6)") * markup, 2).cast(ROW_MONEY)
 
 
-def cents(amount: Column) -> Column:
-    """An amount with at most two places as a whole number of hundredths."""
-    return amount.cast("decimal(32,2)") * 100
-
-
-def whole_quotient(dividend: Column, divisor: Column, factor: int = 1) -> Column:
-    """``dividend * factor / divisor`` for whole numbers, truncated toward zero.
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """The quotient of two whole numbers, the first of them a decimal, truncated toward zero.
 
     Integer division is several times faster than decimal division but wraps around silently,
     so it serves the rows that fit 64 bits and the others take the decimal route.
     """
-    narrow = F.try_multiply(dividend.try_cast("bigint"), F.lit(factor))
-    wide = dividend.cast(WIDE_INTEGER) * factor
-    wide_divisor = divisor.cast(WIDE_INTEGER)
-    return F.coalesce(
-        F.call_function("div", narrow, divisor.try_cast("bigint")),
-        ((wide - wide % wide_divisor) / wide_divisor).cast("decimal(32,0)"),
-    )
+    narrow = F.call_function("div", dividend.try_cast("bigint"), divisor.try_cast("bigint"))
+    return F.coalesce(narrow, (dividend - dividend % divisor) / divisor)
 
 
 def from_hundredths(hundredths: Column) -> Column:

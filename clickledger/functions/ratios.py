@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickledger.functions.money import cents, from_hundredths, whole_quotient
+from clickledger.functions.money import TOTAL_MONEY, from_hundredths, whole_quotient
 
 RATIOS = ("cpc", "cr", "cpo", "cps", "vps")
 
@@ -24,14 +24,15 @@ def cost_per_click(cost: Column, clicks: Column, corrected: bool = False) -> Col
     enormous. The corrected rule divides plainly and gives null without clicks.
     """
     if corrected:
-        return from_hundredths(whole_quotient(cents(cost), F.when(clicks != 0, clicks)))
-    fractions = clicks.cast("decimal(19,0)") * CLICK_FRACTIONS + 1
-    return from_hundredths(whole_quotient(cents(cost), fractions, CLICK_FRACTIONS))
+        return from_hundredths(whole_quotient(cost * 100, F.when(clicks != 0, clicks)))
+    fractions = _as_decimal(clicks) * CLICK_FRACTIONS + 1
+    return from_hundredths(whole_quotient(cost * (100 * CLICK_FRACTIONS), fractions))
 
 
 def conversion_rate(goals: Column, clicks: Column) -> Column:
     """Goals per hundred clicks, to two places; 0 without clicks."""
-    return from_hundredths(F.when(clicks == 0, 0).otherwise(whole_quotient(goals, clicks, 10_000)))
+    hundredths = whole_quotient(_as_decimal(goals) * 10_000, clicks)
+    return from_hundredths(F.when(clicks == 0, 0).otherwise(hundredths))
 
 
 def cost_per_goal(cost: Column, goals: Column) -> Column:
@@ -45,12 +46,12 @@ def cost_per_sale(cost: Column, transactions: Column, corrected: bool = False) -
     Without sales the standard rule shows a hundredth of the cost, the corrected rule all of it.
     """
     divisor = _unless_zero(transactions, 1 if corrected else 100)
-    return from_hundredths(whole_quotient(cents(cost), divisor))
+    return from_hundredths(whole_quotient(cost * 100, divisor))
 
 
 def cost_per_revenue(cost: Column, revenue: Column) -> Column:
     """Cost per thousand of revenue, to two places; 0 without revenue."""
-    hundredths = whole_quotient(cents(cost), cents(revenue), 100_000)
+    hundredths = whole_quotient(cost * 10_000_000, revenue.cast(TOTAL_MONEY) * 100)
     return from_hundredths(F.when(revenue == 0, 0).otherwise(hundredths))
 
 
@@ -68,5 +69,9 @@ def ratio_columns(corrected: bool = False, suffix: str = "") -> dict[str, Column
     }
 
 
+def _as_decimal(count: Column) -> Column:
+    return count.cast("decimal(20,0)")
+
+
 def _unless_zero(count: Column, fallback: int) -> Column:
     return F.when(count == 0, fallback).otherwise(count)

@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         facts.prepare_crm_outcomes,
         digest.digest_table,
         digest.digest_table_corrected,
+        digest.digest_html,
         reports.daily_report,
         reports.daily_yandex_report,
         reports.daily_google_report,
@@ -64,11 +65,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.incremental_fact_refresh,
         incremental.update_stored_facts,
         restatements.restatement_upsert,
+        restatements.restated_daily_report,
         backfill.campaign_7d_backfill,
         backfill.product_mtd_backfill,
         feeds.feed_row_accounting,
         feeds.repeated_row_audit,
         feeds.feed_coverage_calendar,
+        feeds.late_arrival_curve,
         feeds.daily_report_revisions,
         campaigns.blocked_campaign_audit,
         campaigns.spend_outcome_mismatches,
@@ -84,10 +87,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         timelines.campaign_flights,
         timelines.campaign_payback,
         timelines.campaign_cost_spikes,
+        timelines.campaign_goal_droughts,
         estimates.approx_active_campaigns,
         estimates.approx_cpc_quantiles,
         estimates.approx_heavy_campaigns,
         aliases.campaign_alias_groups,
+        aliases.merged_campaign_report,
         budgets.budget_reallocation,
         ingest.stream_file_ingest,
         ingest.stream_spend_dedup,

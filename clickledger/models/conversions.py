@@ -57,7 +57,8 @@ def conversion_model(
             (F.col("clicks") > 0) & (F.col("goals") >= 0)
         )
     )
-    return expected_goals(cells.where(~F.col("is_scored")), cells.where("is_scored").drop("is_scored"))
+    training, scoring = cells.where(~F.col("is_scored")), cells.where("is_scored")
+    return expected_goals(training, scoring).drop("is_scored")
 
 
 def _factors() -> list[Column]:

@@ -84,7 +84,7 @@ def _weight(age: int | Column) -> float | Column:
 
 
 def _weekly_factors(history: list[float]) -> list[float]:
-    """Mean cost of the days 0 to 6 days back and whole weeks before, relative to the week's mean."""
+    """Relative cost of the weekdays 0 to 6 days back, from daily totals with the newest first."""
     if len(history) < 7:
         return [1.0] * 7
     means = [max(statistics.fmean(history[days::7]), 0.0) for days in range(7)]

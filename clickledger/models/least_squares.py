@@ -1,4 +1,4 @@
-"""Least squares from a Gram matrix: Spark sums it over the rows, and the small rest is solved here."""
+"""Least squares on any number of rows: Spark sums their Gram matrix, which is small to solve."""
 
 from __future__ import annotations
 
@@ -67,7 +67,8 @@ def fit_coefficients(gram: np.ndarray, effects: int, pooling: float) -> np.ndarr
     for _ in range(MAX_SWEEPS):
         before = weights.copy()
         for i in identifiable:
-            weights[i] = max(0.0, weights[i] + (target[i] - curvature[i] @ weights) / curvature[i, i])
+            step = (target[i] - curvature[i] @ weights) / curvature[i, i]
+            weights[i] = max(0.0, weights[i] + step)
         if np.allclose(weights, before, rtol=1e-9, atol=1e-12):
             break
     return np.concatenate([weights, explained[:, -1] - explained[:, :-1] @ weights])

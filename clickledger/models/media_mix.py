@@ -91,7 +91,7 @@ def attribute_revenue(facts: DataFrame) -> DataFrame:
 def media_mix_attribution(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Estimate the revenue that each source and placement causes, given delay, saturation, season."""
+    """Estimate how much revenue each source and placement really causes."""
     return attribute_revenue(until(read_facts(spark, input_dir, settings), settings.yesterday))
 
 

@@ -65,7 +65,7 @@ def fit_word_rules(training: DataFrame) -> DataFrame:
 
 def suggest_products(campaigns: DataFrame, word_rules: DataFrame) -> DataFrame:
     """Add ``predicted_product`` and ``confidence`` to campaigns; null if there are no rules."""
-    most_reliable = Window.partitionBy("campaign").orderBy(F.desc("confidence"), "predicted_product")
+    most_reliable = Window.partitionBy("campaign").orderBy(F.desc("confidence"), "word")
     return (
         campaigns.select("*", _words())
         .join(word_rules, "word", "left")

@@ -15,12 +15,13 @@ from clickledger.sources.tables import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The least node of its component, as ``root``, for every ``node`` that is not itself the least.
+    """Every ``node`` but the least of its component, with that least node as ``root``.
 
     ``edges`` has two columns of node ids, in either order.
     """
     links = materialize(
-        edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+        edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
+        .toDF("node", "root")
         .where(F.col("node") != F.col("root"))
         .distinct()
     )

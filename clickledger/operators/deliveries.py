@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.csv_fields import field_value, parse_amount, parse_count, split_fields
 from clickledger.functions.dates import parse_date
-from clickledger.functions.evaluation import evaluate_once
 from clickledger.operators.large_groups import with_group_minimum
 from clickledger.sources.delivery_lines import FILE_IDENTITY, USABLE
 from clickledger.sources.feeds import Feeds
 from clickledger.sources.file_formats import (
-    AMOUNT_COLUMNS,
     COUNT_COLUMNS,
-    FILE_COLUMNS,
+    FEED_TABLE_NAMES,
     FILE_FORMATS,
+    LINE_COLUMNS,
+    NUMBER_COLUMNS,
     FileFormat,
     by_format,
 )
@@ -36,26 +36,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     A header line's verdict is the status of its file. ``raw_text`` is kept where a line or file
     is rejected, and ``date_text`` is the date as the file spells it.
     """
-    numbers = (*COUNT_COLUMNS, *AMOUNT_COLUMNS)
-    fields, positions = F.col("fields"), F.col("positions")
-    texts = {
-        f"{name}_text" if name in numbers else name: field_value(F.get(fields, positions[i] - 1))
-        for i, name in enumerate(FILE_COLUMNS)
-    }
-    values = (
-        {name: parse_count(F.col(f"{name}_text")) for name in COUNT_COLUMNS}
-        | {name: parse_amount(F.col(f"{name}_text")) for name in AMOUNT_COLUMNS}
-        | {"date_text": F.col("stat_date")}
-        | {"stat_date": parse_date(by_format(lambda layout: layout.feed.date_text()))}
+    fields, cells = F.col("fields"), F.col("cells")
+    texts = {name: cells[position] for position, name in enumerate(LINE_COLUMNS)}
+    typed = (
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("cells", F.transform("positions", lambda n: field_value(F.get(fields, n - 1))))
+        .withColumns(
+            texts
+            | {name: parse_count(texts[name]) for name in COUNT_COLUMNS}
+            | {"amount": parse_amount(texts["amount"]), "date_text": texts["stat_date"]}
+        )
+        .withColumn("stat_date", parse_date(by_format(lambda layout: layout.feed.date_text())))
     )
-    split = evaluate_once(lines, {"fields": split_fields(F.col("line"))})
-    typed = split.withColumns(texts).withColumns(values)
 
+    needs_counts = by_format(lambda layout: F.lit(layout.needs_counts))
+    bad_numbers = [F.col(name).isNull() & texts[name].isNotNull() for name in NUMBER_COLUMNS]
+    bad_numbers += [F.col(name).isNull() & needs_counts for name in COUNT_COLUMNS]
     verdict = (
         F.when(F.col("file_status").isNotNull(), F.col("file_status"))
         .when(~F.array_size(fields).eqNullSafe(F.col("width")), "bad_shape")
         .when(F.col("stat_date").isNull(), "bad_date")
-        .when(reduce(operator.or_, map(_is_bad_number, numbers)), "bad_number")
+        .when(reduce(operator.or_, bad_numbers), "bad_number")
         .otherwise(ACCEPTED)
     )
     return typed.withColumn("verdict", verdict).select(
@@ -64,14 +65,15 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         "verdict",
         F.when(_is_rejected(), F.col("line")).alias("raw_text"),
         "date_text",
-        *FILE_COLUMNS,
+        *LINE_COLUMNS,
     )
 
 
 def accepted_lines(judged: DataFrame, file_format: FileFormat) -> DataFrame:
     """The typed rows of one feed, with the file that each came from."""
     wanted = (F.col("verdict") == ACCEPTED) & (F.col("feed") == file_format.feed.name)
-    return judged.where(wanted).select("file_id", *file_format.headers)
+    names = file_format.columns
+    return judged.where(wanted).select("file_id", *names).toDF("file_id", *names.values())
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def as_feeds(judged: DataFrame) -> Feeds:
     as_written = judged.withColumn("stat_date", F.col("date_text"))
     return Feeds(
         *(
-            accepted_lines(as_written, layout).withColumnsRenamed(COUNT_COLUMNS | AMOUNT_COLUMNS)
+            accepted_lines(as_written, layout).withColumnsRenamed(FEED_TABLE_NAMES)
             for layout in FILE_FORMATS
         )
     )
@@ -118,9 +120,3 @@ def repeated_files(file_fingerprints: DataFrame) -> DataFrame:
 
 def _is_rejected() -> Column:
     return ~F.col("verdict").isin(ACCEPTED, USABLE)
-
-
-def _is_bad_number(name: str) -> Column:
-    insisting = [layout.feed.name for layout in FILE_FORMATS if name in layout.never_null]
-    expected = F.col(f"{name}_text").isNotNull() | F.col("feed").isin(insisting)
-    return expected & F.col(name).isNull()

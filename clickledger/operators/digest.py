@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.display import escape_html, html_row
 from clickledger.operators import reports
 from clickledger.operators.large_groups import with_running_totals
 from clickledger.operators.reports import Report
@@ -35,7 +36,7 @@ class Section:
 
     def shown_report(self, settings: Settings) -> Report:
         """The report that the section shows under the given rules."""
-        return self.corrected_report if settings.corrected and self.corrected_report else self.report
+        return (settings.corrected and self.corrected_report) or self.report
 
 
 DETAIL_ROWS = 50
@@ -59,15 +60,17 @@ SECTIONS = (
 )
 
 
-def digest(rows_of: Callable[[Report], DataFrame], settings: Settings) -> DataFrame:
-    """One row per shown report row: ``section_no``, ``title``, ``row_no`` and its ``cells``.
+def shown_reports(settings: Settings) -> list[Report]:
+    """The reports of the sections, in reading order."""
+    return [section.shown_report(settings) for section in SECTIONS]
 
-    ``rows_of`` gives the typed rows of a report.
-    """
+
+def digest(report_rows: Mapping[Report, DataFrame], settings: Settings) -> DataFrame:
+    """The shown rows of typed reports, as ``section_no``, ``title``, ``row_no`` and ``cells``."""
     parts = []
     for section_no, section in enumerate(SECTIONS, start=1):
         report = section.shown_report(settings)
-        rows = rows_of(report)
+        rows = report_rows[report]
         parts.append(
             _numbered_rows(section, report, rows, settings).select(
                 F.lit(section_no).alias("section_no"),
@@ -79,6 +82,30 @@ def digest(rows_of: Callable[[Report], DataFrame], settings: Settings) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def digest_markup(digest_rows: DataFrame, headers: Sequence[Sequence[str]]) -> DataFrame:
+    """The digest as lines of ``html``, to be joined in the order of ``section_no`` and ``line_no``.
+
+    ``headers`` has the column titles of each section. A section without rows is left out.
+    """
+    section_headers = F.get(F.lit([list(titles) for titles in headers]), F.col("section_no") - 1)
+    opening = F.concat(
+        F.lit('<table border="1"><caption>'),
+        escape_html(F.col("title")),
+        F.lit("</caption>"),
+        html_row(section_headers, "th"),
+    )
+    frames = (
+        digest_rows.groupBy("section_no", "title")
+        .agg(F.max("row_no").alias("last_row"))
+        .select(
+            "section_no",
+            F.stack(F.lit(2), F.lit(0), opening, F.col("last_row") + 1, F.lit("</table>")),
+        )
+    )
+    rows = digest_rows.select("section_no", "row_no", html_row(F.col("cells"), "td"))
+    return rows.union(frames).toDF("section_no", "line_no", "html")
+
+
 def top_rows(report: Report, rows: DataFrame, limit: int, settings: Settings) -> DataFrame:
     """The first rows of a report. Each task keeps only its own best, so nothing is fully sorted."""
     return rows.orderBy(*report.order(settings)).limit(limit)

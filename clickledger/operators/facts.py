@@ -37,20 +37,19 @@ def facts_from_feeds(feeds: Feeds, settings: Settings) -> DataFrame:
 
 
 def facts_of_days(feeds: Feeds, days: Collection[date], settings: Settings) -> DataFrame:
-    """The facts of some days only, summing no spend of any other day."""
-    wanted = sorted(days)
+    """The facts of some days, finished or not, without summing the spend of any other day."""
     # The CRM feed stays whole here, because its earliest date is that of all its rows.
     narrowed = feeds.map(
-        lambda feed, raw: raw if feed is CRM else raw.where(is_among(feed.day(), wanted))
+        lambda feed, raw: raw if feed is CRM else raw.where(is_among(feed.day(), days))
     )
-    facts = facts_from_feeds(narrowed, settings.starting(min(wanted, default=date.min)))
-    return facts.where(is_among(F.col("stat_date"), wanted))
+    first_day = max(settings.history_start, min(days, default=date.min))
+    prepared = union_feeds(narrowed, settings, first_day).where(is_among(F.col("stat_date"), days))
+    return reportable(_clean_all_days(prepared, settings), settings)
 
 
 def clean_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
     """Prepared rows without blocked campaigns, the unfinished day, gaps or stray fractions."""
-    kept = exclude_today(exclude_campaigns(prepared, settings), settings)
-    return quantize_measures(fill_missing(kept), settings)
+    return exclude_today(_clean_all_days(prepared, settings), settings)
 
 
 def fill_missing(rows: DataFrame) -> DataFrame:
@@ -90,3 +89,7 @@ def export_rows(cleaned: DataFrame, settings: Settings) -> DataFrame:
     """Cleaned rows in their exported layout, each with calendar parts and its own ratios."""
     derived = calendar_parts(F.col("stat_date")) | ratio_columns(settings.corrected)
     return cleaned.withColumns(derived).select(*EXPORT_COLUMNS)
+
+
+def _clean_all_days(prepared: DataFrame, settings: Settings) -> DataFrame:
+    return quantize_measures(fill_missing(exclude_campaigns(prepared, settings)), settings)

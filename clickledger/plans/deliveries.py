@@ -53,7 +53,7 @@ def read_crm_files(spark: SparkSession, input_dir: str, output_dir: str | None =
 def feed_file_validation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each row of the delivery table if it is usable, what it lost and if it is a repeat."""
+    """Tell for each file in the delivery table if it is usable, what it lost, if it is a repeat."""
     files = read_input(spark, input_dir, DELIVERIES)
     output = OutputFolder.of(spark, output_dir)
     judged, fingerprints = run_concurrently(

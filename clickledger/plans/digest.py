@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators.digest import DETAIL_ROWS, digest
+from clickledger.operators.digest import DETAIL_ROWS, digest, digest_markup, shown_reports
 from clickledger.operators.facts import facts_from_feeds
 from clickledger.operators.reports import OVERVIEW_KEYS, OVERVIEW_REPORTS, Report
 from clickledger.operators.summaries import sum_by
 from clickledger.plans.publishing import DIGEST
 from clickledger.settings import DEFAULT_SETTINGS, Settings
+from clickledger.sources.csv_export import REPORT_HEADERS, header_texts
 from clickledger.sources.feeds import read_feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import distinct_dates, materialize, write_table
@@ -24,19 +25,9 @@ def digest_table(
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Publish the content of the daily mail: the leading rows of nine reports, as display text.
-
-    The whole history is read once, into a small rollup. The sections that show campaigns need
-    only the last few days, so only those are read a second time.
-    """
-    feeds = read_feeds(spark, input_dir)
-    overview = materialize(sum_by(facts_from_feeds(feeds, settings), *OVERVIEW_KEYS))
-    recent = facts_from_feeds(feeds, settings.starting(_first_day_shown(overview, settings)))
-
-    def rows_of(report: Report) -> DataFrame:
-        return report.build(overview if report in OVERVIEW_REPORTS else recent, settings)
-
-    return write_table(digest(rows_of, settings), OutputFolder.of(spark, output_dir).table(DIGEST))
+    """Publish the daily mail's content: the leading rows of nine reports, as display text."""
+    rows = digest(_shown_rows(spark, input_dir, settings), settings)
+    return write_table(rows, OutputFolder.of(spark, output_dir).table(DIGEST))
 
 
 def digest_table_corrected(
@@ -49,6 +40,38 @@ def digest_table_corrected(
     return digest_table(spark, input_dir, output_dir, settings.with_corrections())
 
 
+def digest_html(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish the digest as a table and as UTF-8 HTML, ready for any mailer to send."""
+    output = OutputFolder.of(spark, output_dir)
+    report_rows = _shown_rows(spark, input_dir, settings)
+    stored = write_table(digest(report_rows, settings), output.table(DIGEST))
+    headers = [header_texts(rows.columns, REPORT_HEADERS) for rows in report_rows.values()]
+    lines = digest_markup(stored, headers)
+    page = lines.orderBy("section_no", "line_no").select("html")
+    page.write.mode("overwrite").text(output.html(DIGEST))
+    return lines
+
+
+def _shown_rows(spark: SparkSession, input_dir: str, settings: Settings) -> dict[Report, DataFrame]:
+    """The typed rows that the sections choose from, in reading order.
+
+    The whole history is read once, into a small rollup. The sections that show campaigns need
+    only the last few days, so only those are read a second time.
+    """
+    feeds = read_feeds(spark, input_dir)
+    overview = materialize(sum_by(facts_from_feeds(feeds, settings), *OVERVIEW_KEYS))
+    recent = facts_from_feeds(feeds, settings.starting(_first_day_shown(overview, settings)))
+    return {
+        report: report.build(overview if report in OVERVIEW_REPORTS else recent, settings)
+        for report in shown_reports(settings)
+    }
+
+
 def _first_day_shown(overview: DataFrame, settings: Settings) -> date:
     """A day before which no section shows campaigns.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.dates import date_range
 from clickledger.operators.facts import MEASURES, fact_table, facts_from_feeds, facts_of_days
+from clickledger.operators.filters import exclude_today
 from clickledger.operators.summaries import measure_sums
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, Feed, Feeds, read_feeds
@@ -51,10 +52,12 @@ def refresh_facts(
     # Rows that arrive while this refresh runs are left to the next one.
     feeds = feeds.map(lambda feed, raw: raw.where(~_loaded_after(feed, arrivals.loaded_through)))
 
-    days = _affected_days(finished, log.interrupted, arrivals, settings) if finished else None
-    facts = fact_table(
-        facts_from_feeds(feeds, settings) if days is None else facts_of_days(feeds, days, settings)
-    )
+    if finished:
+        days = _affected_days(finished, log.interrupted, arrivals, settings)
+        facts = fact_table(exclude_today(facts_of_days(feeds, days, settings), settings))
+    else:
+        days = None
+        facts = fact_table(facts_from_feeds(feeds, settings))
     table = DatedTable(spark, output.table(FACTS), facts.schema, "stat_date")
     refresh = Refresh(settings.as_of, rules, arrivals.loaded_through, arrivals.crm_first_day, days)
     with log.recording(refresh):

@@ -21,7 +21,9 @@ FACT_EXPORT = "fact_export"
 DIGEST = "digest_table"
 
 
-def quarantine_feed_rows(feeds: Iterable[tuple[Feed, DataFrame]], output: OutputFolder) -> DataFrame:
+def quarantine_feed_rows(
+    feeds: Iterable[tuple[Feed, DataFrame]], output: OutputFolder
+) -> DataFrame:
     """Store the raw rows that cannot be used, so that someone can have them repaired."""
     rejected = reduce(DataFrame.unionByName, (rejected_rows(feed, raw) for feed, raw in feeds))
     return write_table(rejected, output.quarantine("feed_rows"))

@@ -68,7 +68,7 @@ def publish_all(feeds: Feeds, output: OutputFolder, settings: Settings) -> DataF
         for report, rows in stored.items()
     ]
     mail, *_ = run_concurrently(
-        spark, [lambda: write_table(digest(stored.get, settings), output.table(DIGEST)), *exports]
+        spark, [lambda: write_table(digest(stored, settings), output.table(DIGEST)), *exports]
     )
 
     summaries = [

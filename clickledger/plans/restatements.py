@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import TOTAL_RAW_MONEY
+from clickledger.operators.facts import facts_from_feeds
 from clickledger.operators.filters import drop_null_keys
-from clickledger.sources.feeds import DIRECT, KEYS, RESTATEMENTS, read_input
+from clickledger.operators.reports import DAILY
+from clickledger.plans.publishing import publish_report
+from clickledger.settings import DEFAULT_SETTINGS, Settings
+from clickledger.sources.feeds import DIRECT, KEYS, RESTATEMENTS, read_feeds, read_input
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import DatedTable, distinct_dates, materialize
 
 RESTATED_SPEND = "restated_spend"
+RESTATED_DAILY = replace(DAILY, name="restated_daily_report")
 
 # The stored measures and the raw columns that they come from.
 SPEND_MEASURES = {"impressions": "impression_count", "clicks": "click_count", "cost": "cost_amount"}
@@ -75,6 +81,20 @@ def restatement_upsert(
     return current_spend(merge_restatements(restatements, path))
 
 
+def restated_daily_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish the daily report with the platform's corrected totals in place of the first ones."""
+    feeds = read_feeds(spark, input_dir)
+    output = OutputFolder.of(spark, output_dir)
+    restated = restatement_upsert(spark, input_dir, output.root).withColumnsRenamed(SPEND_MEASURES)
+    facts = facts_from_feeds(feeds._replace(direct=restated), settings)
+    return publish_report(RESTATED_DAILY, facts, output, settings)
+
+
 def _stored_layout(rows: DataFrame) -> DataFrame:
     return rows.select(
         *KEYS,
@@ -88,6 +108,8 @@ def _stored_layout(rows: DataFrame) -> DataFrame:
 
 def _latest(versions: DataFrame) -> DataFrame:
     # Spark applies this rank limit in each task before the shuffle, so a hot key stays small.
-    newest_first = Window.partitionBy(*KEYS).orderBy(F.desc("restated_at"), F.desc("restatement_id"))
+    newest_first = Window.partitionBy(*KEYS).orderBy(
+        F.desc("restated_at"), F.desc("restatement_id")
+    )
     ranked = versions.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where(F.col("recency") == 1).drop("recency")

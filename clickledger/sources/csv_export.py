@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ _DIALECT = {
 _NEVER_WRITTEN = "\N{SYMBOL FOR NULL}"
 
 
+def header_texts(columns: Iterable[str], headers: Mapping[str, str]) -> list[str]:
+    """What readers see above the given columns; a comparison's suffixes stay."""
+    return [headers.get(name, name) + side for name, side in map(split_side, columns)]
+
+
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Replace the export at ``path``.
 
@@ -50,8 +55,8 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     A character that windows-1251 lacks is written as '?'.
     """
     allow_windows_1251(rows.sparkSession)
-    titles = [headers.get(name, name) + side for name, side in map(split_side, rows.columns)]
-    rows.toDF(*titles).write.mode("overwrite").options(**_DIALECT).csv(path)
+    titled = rows.toDF(*header_texts(rows.columns, headers))
+    titled.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,19 +7,21 @@ line, with these columns:
 - ``line_no``, ``line``: the line's number, counted from 1, and its text;
 - ``file_status``: on the header line only, whether the file is usable. An unusable file has just
   this one row;
-- ``width``, ``positions``: the header's number of fields, and where each of ``FILE_COLUMNS``
+- ``width``, ``positions``: the header's number of fields, and where each of ``LINE_COLUMNS``
   stands in it, counted from 1, or 0 if it is absent.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.csv_fields import split_fields, unquote
+from clickledger.functions.csv_fields import split_fields
 from clickledger.functions.encodings import UTF_8, allow_windows_1251, decode
 from clickledger.functions.evaluation import evaluate_once
-from clickledger.sources.file_formats import FILE_COLUMNS, FileFormat, by_format
+from clickledger.sources.file_formats import LINE_COLUMNS, FileFormat, by_format
 from clickledger.sources.tables import materialize
 
 USABLE = "ok"
@@ -28,12 +30,11 @@ FILE_IDENTITY = ("file_id", "feed", "file_name")
 # Lines are dealt out to tasks in runs of this length, so one huge file cannot hold up a stage.
 LINES_PER_RUN = 1_000
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def table_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are held byte for byte in the column ``file_bytes``."""
     allow_windows_1251(files.sparkSession)
+    # Splitting on a single character is about twice as fast as splitting on a pattern.
     lines = F.split(F.replace(by_format(_file_text), F.lit("\r\n"), F.lit("\n")), "\n")
     described = _describe_headers(
         evaluate_once(files, {"lines": lines})
@@ -77,8 +78,11 @@ def folder_lines(spark: SparkSession, path: str, file_format: FileFormat) -> Dat
 
 
 def _file_text(file_format: FileFormat) -> Column:
-    text = decode(F.col("file_bytes"), file_format.encoding)
-    return F.regexp_replace(text, _BYTE_ORDER_MARK, "") if file_format.encoding == UTF_8 else text
+    content = F.col("file_bytes")
+    if file_format.encoding == UTF_8:
+        unmarked = F.substr(content, F.lit(len(BOM_UTF8) + 1))
+        content = F.when(F.startswith(content, F.lit(BOM_UTF8)), unmarked).otherwise(content)
+    return decode(content, file_format.encoding)
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
@@ -105,7 +109,9 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
 def _describe_headers(files: DataFrame) -> DataFrame:
     """Add ``status``, ``width`` and ``positions`` to rows that have a ``feed`` and a ``header``."""
     titles = F.col("titles")
-    wanted = by_format(lambda layout: F.lit([layout.headers.get(name) for name in FILE_COLUMNS]))
+    wanted = by_format(
+        lambda layout: F.lit([layout.headers.get(layout.columns.get(c)) for c in LINE_COLUMNS])
+    )
     required = by_format(lambda layout: F.lit(layout.required_headers))
     status = (
         F.when(required.isNull(), "unknown_feed")
@@ -116,7 +122,7 @@ def _describe_headers(files: DataFrame) -> DataFrame:
     positions = F.transform(
         wanted, lambda title: F.coalesce(F.array_position(titles, title), F.lit(0)).cast("int")
     )
-    titled = evaluate_once(files, {"titles": F.transform(split_fields(F.col("header")), unquote)})
+    titled = evaluate_once(files, {"titles": split_fields(F.col("header"))})
     return evaluate_once(
         titled, {"status": status, "width": F.array_size(titles), "positions": positions}
     )

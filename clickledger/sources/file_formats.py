@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from clickledger.functions.encodings import UTF_8, WINDOWS_1251
 from clickledger.sources.feeds import CRM, DIMENSIONS, DIRECT, GA, KEYS, Feed
 
+# Lines of all formats are parsed together, into these columns.
+TEXT_COLUMNS = (*KEYS, "source_medium")
+COUNT_COLUMNS = ("first_count", "second_count")
+NUMBER_COLUMNS = (*COUNT_COLUMNS, "amount")
+LINE_COLUMNS = (*TEXT_COLUMNS, *NUMBER_COLUMNS)
+
 
 @dataclass(frozen=True, eq=False)
 class FileFormat:
@@ -19,16 +25,24 @@ class FileFormat:
     Attributes:
         feed: The feed that the files belong to.
         encoding: Their character encoding.
-        headers: The header text of each column; columns may stand in any order.
+        headers: The header text of each column: the text columns, two counts and an amount.
+            In a file they may stand in any order.
         optional: Columns that a file may leave out.
-        never_null: Columns without which a line is rejected.
+        needs_counts: Whether a line without both counts is rejected.
     """
 
     feed: Feed
     encoding: str
     headers: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    never_null: tuple[str, ...] = ()
+    needs_counts: bool = False
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """What this feed calls each of the ``LINE_COLUMNS`` that it has."""
+        texts = {name: name for name in self.headers if name in TEXT_COLUMNS}
+        numbers = [name for name in self.headers if name not in TEXT_COLUMNS]
+        return texts | dict(zip(NUMBER_COLUMNS, numbers, strict=True))
 
     @property
     def required_headers(self) -> list[str]:
@@ -71,20 +85,19 @@ CRM_FILES = FileFormat(
         "revenue": "transaction_revenue",
     },
     optional=DIMENSIONS,
-    never_null=("goals", "transactions"),
+    needs_counts=True,
 )
 FILE_FORMATS = (DIRECT_FILES, GA_FILES, CRM_FILES)
 
-# The columns of all formats by type; numbers map to their names in the feed tables.
-TEXT_COLUMNS = (*KEYS, "source_medium")
-COUNT_COLUMNS = {
+# What the feed tables call the numbers of the files.
+FEED_TABLE_NAMES = {
     "impressions": "impression_count",
     "clicks": "click_count",
+    "cost": "cost_amount",
     "goals": "goal_count",
     "transactions": "transaction_count",
+    "revenue": "revenue_amount",
 }
-AMOUNT_COLUMNS = {"cost": "cost_amount", "net_cost": "net_cost", "revenue": "revenue_amount"}
-FILE_COLUMNS = (*TEXT_COLUMNS, *COUNT_COLUMNS, *AMOUNT_COLUMNS)
 
 
 def by_format(value: Callable[[FileFormat], Column]) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from clickledger.session import runs_on_one_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return context.getCheckpointDir()
@@ -58,6 +59,10 @@ class OutputFolder:
         """A CSV export for spreadsheets."""
         return f"{self.root}/csv/{name}"
 
+    def html(self, name: str) -> str:
+        """HTML for a mail body."""
+        return f"{self.root}/html/{name}"
+
     def unencodable(self, name: str) -> str:
         """The rows that lost characters in the CSV export of the same name."""
         return f"{self.root}/unencodable/{name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,8 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.session import default_options
 from clickledger.sources.folders import new_scratch_folder, path_exists
 
+# Creating many small files takes longer than filling them, so even few rows go to several tasks.
+_PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
@@ -26,9 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a table, or none if it has not been written yet."""
-    if not path_exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _read_folders(spark, path, [path] if path_exists(spark, path) else [], schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,6 +40,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def dates_table(spark: SparkSession, dates: Collection[date]) -> DataFrame:
+    """A table of the given dates, in the column ``day``."""
+    days = F.from_json(F.lit(json.dumps(list(dates), default=str)), "array<date>")
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+
+
 def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
     """The dates that occur in a column. The calendar bounds their number, not the data."""
     return {row[0] for row in rows.select(day).distinct().dropna().collect()}
@@ -62,11 +71,7 @@ class DatedTable:
         """All stored rows, or those of some partitions without listing the others."""
         if dates is None:
             return read_table(self.spark, self.path, self.schema)
-        folders = self._stored_folders(dates)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return _read_folders(self.spark, self.path, self._stored_folders(dates), self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -111,8 +116,8 @@ class DatedTable:
 
     def _finish_pending(self) -> None:
         if path_exists(self.spark, self._pending_path):
-            pending = self.spark.read.schema("pending date").parquet(self._pending_path)
-            if dates := distinct_dates(pending, "pending"):
+            pending = self.spark.read.schema("day date").parquet(self._pending_path)
+            if dates := distinct_dates(pending, "day"):
                 self._publish(dates)
 
     def _publish(self, dates: Collection[date]) -> None:
@@ -124,21 +129,20 @@ class DatedTable:
         self._note_pending(())
 
     def _note_pending(self, dates: Collection[date]) -> None:
-        texts = F.array_remove(F.split(F.lit(",".join(map(str, dates))), ","), "")
-        pending = F.explode(texts.cast("array<date>")).alias("pending")
-        write_table(self.spark.range(1, numPartitions=1).select(pending), self._pending_path)
+        write_table(dates_table(self.spark, dates), self._pending_path)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
         # Rebalancing gives each date few, large files and still splits a date that is too big.
-        (
+        writer = (
             rows.select(*self.schema.names)
             .withColumns({name: F.lit(value) for name, value in subfolders.items()})
             .hint("rebalance", self.partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(self.partition, *subfolders)
-            .parquet(self.path)
         )
+        with default_options(rows.sparkSession, _PARALLEL_SMALL_WRITES):
+            writer.parquet(self.path)
 
     def _stored_folders(self, dates: Collection[date]) -> list[str]:
         if not path_exists(self.spark, self.path):
@@ -153,3 +157,16 @@ class DatedTable:
     @property
     def _pending_path(self) -> str:
         return f"{self.path}/_change/pending"
+
+
+def _read_folders(
+    spark: SparkSession, table_path: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", table_path)
+    # By default Spark starts a task for each folder that it lists; one for each core is enough.
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with default_options(spark, listing):
+        return reader.parquet(*folders).select(*schema.names)

@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 from clickledger.functions.dates import is_among
 from clickledger.functions.evaluation import evaluate_once
 from clickledger.operators.facts import facts_of_days
+from clickledger.operators.filters import exclude_today
 from clickledger.operators.reports import daily
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, FEEDS, KEYS, Feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable, distinct_dates, no_rows, read_table
+from clickledger.sources.tables import DatedTable, dates_table, distinct_dates, no_rows, read_table
 from clickledger.streaming.runner import CATCH_UP, Pace, append_batch, run_stream, stream_feeds
 
 LIVE_DAILY_REPORT = "live_daily_report"
@@ -33,10 +34,13 @@ _SPEND_MEASURES = ("impression_count", "click_count", "cost_amount", "net_cost")
 class LiveDailyReport:
     """The stored report, and the tables from which it is kept current.
 
+    The stored report has a row for every day, the unfinished one too, so it stays right as the
+    reporting date moves on.
+
     Args:
         raw_rows: The stream of raw rows of all feeds, each named in ``feed``.
         output: Where the tables lie.
-        settings: The reporting date and rules, which must not change between runs.
+        settings: The reporting date, and the rules, which must not change between runs.
     """
 
     def __init__(self, raw_rows: DataFrame, output: OutputFolder, settings: Settings) -> None:
@@ -53,8 +57,8 @@ class LiveDailyReport:
         )
 
     def read(self) -> DataFrame:
-        """The report as it stands."""
-        return self._report.read().drop("month_start")
+        """The report as it stands, without the unfinished day."""
+        return exclude_today(self._report.read().drop("month_start"), self._settings)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch and bring the days that it affects up to date."""
@@ -69,8 +73,7 @@ class LiveDailyReport:
         crm_days = {row.day for row in feed_days if row.feed == CRM.name} | {old_first}
         new_first = min(crm_days - {None}, default=None)
         if new_first != old_first:
-            noted = self._spark.range(1, numPartitions=1).select(F.lit(new_first).alias("day"))
-            append_batch(noted, self._crm_first_days, batch_id)
+            append_batch(dates_table(self._spark, [new_first]), self._crm_first_days, batch_id)
             days |= {old_first} - {None}
         self._update_days(days, new_first)
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.session import default_options, runs_on_one_machine
 from clickledger.sources.feeds import FEEDS, Feeds, InputTable
 
 # Without a watermark, state keeps growing, so it belongs on disk and not on the executors' heap.
@@ -60,8 +61,13 @@ def run_stream(
     After a stop, Spark hands over the unfinished batch again with the same rows and number, so
     ``store_batch`` must be idempotent.
     """
+    spark = stream.sparkSession
+    options = dict(STATE_STORE_OPTIONS)
+    if runs_on_one_machine(spark):
+        # State partitions are never merged, and each opens a database of its own.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _unless_configured(stream.sparkSession, STATE_STORE_OPTIONS):
+    with default_options(spark, options):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_batch)
@@ -88,16 +94,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch to a table as its own partition, which a second attempt replaces."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves open, just long enough for a query to copy them."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -22,7 +22,7 @@ def duckdb_over(input_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, name: str, input_dir: str) -> int:
-    """The result has the columns, types and rows of the statement ``name``; returns their number."""
+    """The result has the columns, types and rows of the named statement; returns their number."""
     with duckdb_over(input_dir) as connection:
         expected = connection.sql(expected_sql.load(name)).to_arrow_table()
     assert_same_rows(result.toArrow(), expected)

@@ -1,4 +1,4 @@
-"""Builders for small input tables. All campaigns, products and amounts are made up for the tests."""
+"""Builders for small input tables. Campaigns, products and amounts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -105,12 +105,15 @@ def feeds_of(spark: SparkSession, direct=(), ga=(), crm=()) -> Feeds:
 
 
 def write_inputs(folder: Path, **rows: Iterable[dict]) -> str:
-    """Add one file to each input table in ``folder``; tables that are not named get an empty one."""
+    """Add one file to each input table in ``folder``; those not named get an empty one."""
     for name, table in TABLES.items():
         table_folder = Path(table.path(str(folder)))
         table_folder.mkdir(parents=True, exist_ok=True)
         file = table_folder / f"{uuid.uuid4().hex}.parquet"
-        pq.write_table(_arrow_table(table, rows.get(name, ())), file)
+        # A running stream must not see the file before it is whole.
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(_arrow_table(table, rows.get(name, ())), hidden)
+        hidden.rename(file)
     return str(folder)
 
 

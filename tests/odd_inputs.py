@@ -6,21 +6,23 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from clickledger.sources.file_formats import AMOUNT_COLUMNS, COUNT_COLUMNS, FILE_FORMATS, FileFormat
+from clickledger.sources.file_formats import FEED_TABLE_NAMES, FILE_FORMATS, FileFormat
 from tests.inputs import crm_row, direct_row, file_row, ga_row
 
 DAYS = [str(date(2021, 3, 1) + timedelta(days=n)) for n in range(-3, 20)] + ["2021-03-17"] * 3
 ODD_DAYS = [
     *("2020-02-28", "2020-02-29", "2020-03-01", "2020-3-1", "2020-12-31", "2021-1-1", "2021-3-17"),
     *("2021-03-17 00:00:00", "2021 00:00:00-03-16", " 00:00:002021-03-15", "2021-03-17 10:00:00"),
+    *("0021-03-17", "1582-10-10", "9999-12-31"),
     *("2021-02-29", "17.03.2021", " 2021-03-17", "2021-03-17\n", "0000-01-01", "Всего", "", None),
 ]
 CAMPAIGNS = ["yd_north_card_search_hot_1", "YD_south_loan_net_cold_2", "gg_east_card_net_hot_3"]
 ODD_CAMPAIGNS = [
     *("yd_north_crd_search_hot_1", "yd_nrth_crd_search_hot_1", "yd_north_card_search_hot_4"),
     *("yd_north_card_search_hot_1 ", "gg_east_card_net_hot_3-Flayt", "a-fl-flaytayt", "r-flaytko"),
-    *("yd_workout_5", "yd_RKO_6", "yd_РКО_stream_7", "yd_west_AntiKoronavirus_8", "yd___", "a", "b"),
-    *('say "hi"; bye', '"', "two\nlines", "cr\r\nlf", "back\\slash", "#1", " 5₽ 🌱 ", " 5₽ 🌲 "),
+    *("yd_workout_5", "yd_RKO_6", "yd_РКО_stream_7", "yd_west_AntiKoronavirus_8"),
+    *("yd___", "a", "b"),
+    *('say "hi"; bye', '"', "two\nlines", "cr\r\nlf", "back\\slash", "#1 <b>&", " 5₽ 🌱 ", " 5₽ 🌲 "),
     *("x" * 300 + "9", "x" * 299 + "9", "NULL", "", None),
 ]
 DIMENSIONS = {
@@ -30,7 +32,10 @@ DIMENSIONS = {
     "product": (["Карта", "Кредит", "НД"], ["нд", "НД ", "Брендовые", "Фонды", "0", "", None]),
 }
 ODD_AMOUNTS = ["0", "0.004", "0.009999", "-0.3", "-10.909", "0.757575", "99999999999.999999", None]
-ODD_CELLS = ["", "NA", '"null"', "3.0", "2.5", "--", "1,5", " 7", "1e3", "0.1234567", '"open', "a;b"]
+ODD_CELLS = [
+    *("", "NA", '"null"', "3.0", "2.5", "--", "1,5", " 7", "1e3", "0.1234567"),
+    *('"open', "a;b"),
+]
 
 RULES = [
     (10, "label", "CARD", "Карты"),
@@ -79,16 +84,20 @@ def odd_tables(seed: int = 7, size: int = 600) -> dict[str, list[dict]]:
     mediums = ["google / cpc_video", "Google / CPC", "google / organic", None]
     direct = [direct_row(amount(), click_count=count(40), **keys()) for _ in range(size)]
     ga = [
-        ga_row(amount(), click_count=count(40), source_medium=pick(["google / cpc"], mediums), **keys())
+        ga_row(amount(), click_count=count(40), **keys())
+        | {"source_medium": pick(["google / cpc"], mediums)}
         for _ in range(size)
     ]
     crm = [
         crm_row(amount(), goal_count=count(4), transaction_count=count(2), **keys())
         for _ in range(size)
     ]
+    direct += [direct_row(campaign="dry", stat_date=day, click_count=99) for day in DAYS[:9]]
+    crm += [crm_row(campaign="dry", stat_date=DAYS[1], goal_count=9)]
     restatements = [
         pick(direct[:60], [direct_row(**keys())])
-        | {"restatement_id": number, "click_count": count(40), "loaded_at": pick([arrival()], [datetime(2021, 3, 18, 9)])}
+        | {"restatement_id": number, "click_count": count(40)}
+        | {"loaded_at": pick([arrival()], [datetime(2021, 3, 18, 9)])}
         | {"withdrawn": rng.choice([True, False, False, None])}
         for number in rng.sample(range(1000), size // 4)
     ]
@@ -110,7 +119,7 @@ def _files(rng: random.Random, rows_by_feed: tuple[list[dict], ...]) -> list[dic
     ]
     contents += [("direct", b""), ("ga", b"\xef\xbb\xbf\r\n"), ("crm", b'"Date;goal\n1;2')]
     contents += [("Direct", contents[0][1]), ("direct", contents[0][1] + b"\n\x98;\x98")]
-    files = [file_row(number, feed, content) for number, (feed, content) in enumerate(contents, 100)]
+    files = [file_row(number, *file) for number, file in enumerate(contents, start=100)]
     resent = [file | {"file_id": number} for number, file in enumerate(rng.choices(files, k=8))]
     same_name = files[1] | {"file_id": 99, "file_name": files[0]["file_name"]}
     return [*files, *resent, same_name]
@@ -118,7 +127,6 @@ def _files(rng: random.Random, rows_by_feed: tuple[list[dict], ...]) -> list[dic
 
 def _file_content(rng: random.Random, layout: FileFormat, rows: list[dict]) -> bytes:
     columns = rng.sample(list(layout.headers), len(layout.headers) - (rng.random() < 0.15))
-    raw_names = COUNT_COLUMNS | AMOUNT_COLUMNS
     always_quote = rng.random() < 0.3
 
     def cell(value: str | int | Decimal | None) -> str:
@@ -127,7 +135,7 @@ def _file_content(rng: random.Random, layout: FileFormat, rows: list[dict]) -> b
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def line(row: dict) -> str:
-        cells = [cell(row[raw_names.get(name, name)]) for name in columns]
+        cells = [cell(row[FEED_TABLE_NAMES.get(name, name)]) for name in columns]
         if rng.random() < 0.25:
             cells[rng.randrange(len(cells))] = rng.choice(ODD_CELLS)
         return ";".join([*cells, "note"])

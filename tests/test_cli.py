@@ -29,8 +29,10 @@ def test_options_reach_the_job(spark, tmp_path, output, capsys, monkeypatch):
     saved = str(tmp_path / "saved")
     rules = ["--as-of", "2022-06-01", "--history-start", "2022-05-31", "--corrected"]
 
-    cli.main(["daily_report", "--input", input_dir, "--output", output.root, "--save", saved, *rules])
+    folders = ["--input", input_dir, "--output", output.root, "--save", saved]
+    cli.main(["daily_report", *folders, *rules])
 
     assert "2022-05-31" in capsys.readouterr().out
     for path in (saved, output.table("daily_report")):
-        assert spark.read.parquet(path).select("stat_date", "cpc").collect() == [(date(2022, 5, 31), 2)]
+        (row,) = spark.read.parquet(path).collect()
+        assert (row.stat_date, row.cpc) == (date(2022, 5, 31), 2)

@@ -123,7 +123,8 @@ def test_spend_and_outcomes_meet_in_the_detail_report(published):
     header, newest, *_ = lines(published, "detail_report")
     keys = "Date;year;month;week;day;dayweek;CampaignName;Device;источник;пс;продукт"
     assert header == f"{keys};{FIGURES}"
-    assert newest.startswith("2020-04-09;2020;4;15;15;3;g_msk_card;mobile;google;поиск;Карта;12;132.25;2;")
+    assert newest.startswith("2020-04-09;2020;4;15;15;3;g_msk_card;mobile;google;поиск;Карта;")
+    assert newest.endswith(";12;132.25;2;0;0;11.02;16.66;66;1;0")
 
 
 def test_the_fact_export_keeps_old_days_and_original_products(published):

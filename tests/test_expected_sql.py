@@ -10,7 +10,7 @@ from tests.comparison import assert_matches_sql
 from tests.inputs import write_inputs
 
 EXACT_JOBS = [name for name in JOBS if name in expected_sql.names()]
-ESTIMATING_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
+OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,6 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert row_count > 0 or tables == "empty_input"
 
 
-@pytest.mark.parametrize("name", ESTIMATING_JOBS)
-def test_estimates_of_nothing_are_empty(spark, name, empty_input):
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_return_nothing_for_no_input(spark, name, empty_input):
     assert JOBS[name](spark, empty_input).collect() == []

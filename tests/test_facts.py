@@ -127,7 +127,8 @@ def test_unusable_rows_are_quarantined_whole_with_their_reason(spark, tmp_path,
         crm=[FIRST_CRM_DAY, crm_row(transaction_count=None)],
     )
     assert build_facts(spark, input_dir, output.root).count() == 2
-    rejected = {row.feed: row for row in spark.read.parquet(output.quarantine("feed_rows")).collect()}
+    quarantined = spark.read.parquet(output.quarantine("feed_rows"))
+    rejected = {row.feed: row for row in quarantined.collect()}
     reasons = {feed: row.reason for feed, row in rejected.items()}
     assert reasons == {"direct": "bad_date", "ga": "null_date", "crm": "null_count"}
     assert json.loads(rejected["direct"].raw_row)["cost_amount"] == 7.5

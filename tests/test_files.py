@@ -6,6 +6,7 @@ import csv
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from clickledger import Settings
 from clickledger.operators import reports
 from clickledger.operators.deliveries import judge_lines
 from clickledger.plans import deliveries
+from clickledger.plans.digest import digest_html
 from clickledger.plans.publishing import publish_report
 from clickledger.sources.csv_export import read_csv, write_csv
 from clickledger.sources.delivery_lines import folder_lines, table_lines
@@ -106,7 +108,8 @@ def test_one_long_file_is_spread_over_tasks(spark, configure):
 
 
 def test_exported_text_comes_back_unchanged(spark, tmp_path):
-    texts = ["", None, " ", " a ", "a;b", '"', '""', 'a"b', "\\", '\\"', "#", "a\nb", "a\r\nb", "\r"]
+    texts = ["", None, " ", " a ", "a;b", '"', '""', 'a"b', "\\", '\\"', "#"]
+    texts += ["a\nb", "a\r\nb", "\r"]
     texts += ["\t", "\0", "a\0", "null", "ЁёЯ№«»", "first", "x" * 100_000]
     rows = table_of(spark, "first string, last string", [(a, b) for a in texts for b in texts])
     write_csv(rows, str(tmp_path / "export"), {})
@@ -122,6 +125,21 @@ def test_lost_characters_become_question_marks_and_their_rows_are_listed(spark,
     assert listed.select("campaign", "cost").collect() == [("5₽🌱é", Decimal(1))]
 
 
+def test_the_html_digest_parses_back_to_the_digest_table(spark, odd_input, output):
+    digest_html(spark, odd_input, output.root)
+    files = sorted(Path(output.html("digest_table")).glob("*.txt"))
+    page = b"".join(file.read_bytes() for file in files).decode().replace("\r", "&#13;")
+    assert "&lt;b&gt;&amp;" in page
+
+    parsed = []
+    for table in ElementTree.fromstring(f"<body>{page}</body>"):
+        caption, header, *rows = table
+        assert all(len(row) == len(header) for row in rows)
+        parsed += [(caption.text, [cell.text or "" for cell in row]) for row in rows]
+    stored = sorted(spark.read.parquet(output.table("digest_table")).collect())
+    assert parsed == [(row.title, [cell or "" for cell in row.cells]) for row in stored]
+
+
 def test_an_export_of_several_files_is_sorted_across_them(spark, configure, output):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     days = [date(2021, 1, 1) + timedelta(days=n) for n in range(60)]

@@ -54,7 +54,8 @@ def test_ratios_are_exact_from_zero_to_the_limits_of_their_types(spark, configur
     rng = random.Random(1)
 
     def whole(digits=18):
-        return rng.choice([0, 1, -1, 50, rng.randrange(-(10**digits), 10**digits) >> rng.randrange(64)])
+        any_size = rng.randrange(-(10**digits), 10**digits) >> rng.randrange(64)
+        return rng.choice([0, 1, -1, 50, any_size, any_size])
 
     def amount(digits):
         return Decimal(whole(digits)).scaleb(-2)
@@ -94,7 +95,8 @@ def test_markup_is_never_rounded_up(spark, kind):
 
 
 def test_only_real_year_month_day_texts_are_dates(spark):
-    valid = {"2020-03-05": date(2020, 3, 5), "2020-3-5": date(2020, 3, 5), "2020-2-29": date(2020, 2, 29)}
+    valid = dict.fromkeys(["2020-03-05", "2020-3-5"], date(2020, 3, 5))
+    valid["2020-2-29"] = date(2020, 2, 29)
     invalid = [
         *("2021-02-29", "2020-06-31", "2020-13-01", "0000-01-01", "2020-03", "20-03-05"),
         *("2020-003-05", "05.03.2020", " 2020-03-05", "2020-03-05 ", "2020-03-05\n", "+2020-03-05"),
@@ -146,7 +148,8 @@ def test_cost_is_shown_with_two_places_however_large(spark):
 
 
 @pytest.mark.parametrize(
-    ("corrected", "expected"), [(False, [True, True, True, False]), (True, [False, True, True, False])]
+    ("corrected", "expected"),
+    [(False, [True, True, True, False]), (True, [False, True, True, False])],
 )
 def test_the_blocklist_matches_inside_words_unless_corrected(spark, corrected, expected):
     blocked = campaigns.is_blocked(F.col(X), Settings(corrected=corrected))
@@ -164,7 +167,8 @@ def test_brand_campaigns_are_classified_only_when_corrected(
     spark, corrected, unclassified, classified
 ):
     labels = ["нд", "НД ", "Фонды", "Брендовые", "Карта"]
-    for test, expected in (campaigns.is_unclassified, unclassified), (campaigns.is_classified, classified):
+    tests = {campaigns.is_unclassified: unclassified, campaigns.is_classified: classified}
+    for test, expected in tests.items():
         verdicts = evaluate(spark, test(F.col(X), Settings(corrected=corrected)), labels)
         assert list(itertools.compress(labels, verdicts)) == expected
 
@@ -202,14 +206,14 @@ def test_quoted_fields_come_back_as_they_were(spark, records, quote_all):
         return '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(';"') else text
 
     lines = [";".join(map(quoted, record)) for record in records]
-    fields = F.transform(csv_fields.split_fields(F.col(X)), csv_fields.unquote)
+    fields = csv_fields.split_fields(F.col(X))
     assert evaluate(spark, fields, lines) == records
 
 
 def test_a_quote_opens_a_field_only_at_its_start_and_must_close_at_its_end(spark):
     sound = ['5" disk;b', '"' + 'a""' * 50_000 + '";b']
     broken = ['"a;b', 'a;"b""', '"a"b;c', '"']
-    fields = F.transform(csv_fields.split_fields(F.col(X)), csv_fields.unquote)
+    fields = csv_fields.split_fields(F.col(X))
     expected = [*csv.reader(sound, delimiter=";"), *[None] * len(broken)]
     assert evaluate(spark, fields, sound + broken) == expected
 
@@ -222,4 +226,5 @@ def test_numbers_must_fit_their_type_exactly(spark):
         (csv_fields.parse_count, counts, ["2.5", "9223372036854775808", *never]),
         (csv_fields.parse_amount, amounts, ["1000000000000", *never]),
     ):
-        assert evaluate(spark, parse(F.col(X)), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+        parsed = evaluate(spark, parse(F.col(X)), [*good, *bad])
+        assert parsed == [*good.values(), *[None] * len(bad)]

@@ -82,7 +82,8 @@ def test_alias_groups_equal_those_of_comparing_all_pairs(spark):
     names = {"".join(rng.choices("abя 🌱\n12", k=rng.randrange(7))) for _ in range(400)}
     names |= {"", "я" * 5000 + "ab", "я" * 5000 + "b", "я" * 5000 + "ba", "я" * 4990 + "ab"}
     costs = {name: rng.randrange(-1, 3) for name in sorted(names)}
-    links = [pair for pair in itertools.combinations(names, 2) if abs(len(pair[0]) - len(pair[1])) < 2 and one_typo_apart(*pair)]
+    pairs = itertools.combinations(names, 2)
+    links = [(a, b) for a, b in pairs if abs(len(a) - len(b)) < 2 and one_typo_apart(a, b)]
     groups = components_of(names, links)
 
     facts = facts_frame(spark, [fact(cost, campaign=name) for name, cost in costs.items()])
@@ -105,7 +106,9 @@ def test_budgets_equal_passing_the_excess_on_step_by_step(spark):
 
     rng = random.Random(4)
     products = {
-        product: {f"{product}{n}": (2 ** rng.randrange(12), rng.randrange(1, 9)) for n in range(size)}
+        product: {
+            f"{product}{n}": (2 ** rng.randrange(12), rng.randrange(1, 9)) for n in range(size)
+        }
         for product, size in (("hot", 600), ("pair", 2), ("alone", 1))
     }
     rows = [

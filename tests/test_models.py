@@ -34,9 +34,10 @@ class TestProductSuggestions:
     def test_only_training_labels_are_learned(self, spark, tmp_path):
         old, new = datetime(2020, 12, 31, 23, 59), datetime(2021, 1, 1)
         labelled = [
-            *[("Yd_card_1", "Карта", old), ("yd_card_1", "Кредит", new), ("yd_card_2", "Карта", old)],
-            *[("yd_loan_3", "Кредит", old), ("yd_loan_3", "НД", old), ("yd_loan_3", "нд (архив)", old)],
-            *[("yd_loan_4", "Кредит", old), ("yd_loan_5", "Кредит", old), ("yd_card_6", "Вклад", new)],
+            *[("Yd_card_1", "Карта", old), ("yd_card_1", "Кредит", new)],
+            *[("yd_card_2", "Карта", old), ("yd_card_6", "Вклад", new)],
+            *[("yd_loan_3", label, old) for label in ("Кредит", "НД", "нд (архив)")],
+            *[("yd_loan_4", "Кредит", old), ("yd_loan_5", "Кредит", old)],
             *[("yd_card_7", None, old), ("", "НД", old), (None, "Карта", old)],
         ]
         direct = [direct_row(campaign=c, product=p, loaded_at=at) for c, p, at in labelled]
@@ -71,7 +72,7 @@ class TestConversions:
             fact(placement="сеть", clicks=100_000, goals=1000),
         ]
         scoring = facts_frame(spark, [fact(campaign="", placement="сеть", clicks=1000)])
-        row = conversions.expected_goals(facts_frame(spark, training), scoring.drop("goals")).first()
+        row = conversions.expected_goals(facts_frame(spark, training), scoring.drop("goals")).head()
         assert row.baseline_goals == 50
         assert row.expected_goals == pytest.approx(10, rel=0.03)
 
@@ -99,8 +100,10 @@ class TestForecast:
 
         origin = date(2021, 3, 3)
         rows = [fact(cost(day), stat_date=day) for day in date_range(date(2021, 1, 1), origin)]
-        rows += [fact(9999, stat_date=date(2021, 3, 4)), fact(-5, stat_date=origin, product="refund")]
-        result = forecast.forecast_costs(facts_frame(spark, rows), origin, date(2021, 3, 17)).collect()
+        rows += [fact(9999, stat_date=date(2021, 3, 4))]
+        rows += [fact(-5, stat_date=origin, product="refund")]
+        daily_costs = facts_frame(spark, rows)
+        result = forecast.forecast_costs(daily_costs, origin, date(2021, 3, 17)).collect()
         assert len(result) == 2 * 14
         for row in result:
             expected = (0, -5 / 28) if row.product == "refund" else (cost(row.forecast_date), 80)
@@ -143,7 +146,7 @@ class TestMediaMix:
         days = [date(2020, 3, 1) + timedelta(days=n) for n in range(300)]
         rows, caused = [], dict.fromkeys(strengths, 0.0)
         for product, size in (("Карта", 100), ("Кредит", 300), ("Вклад", 1000)):
-            revenue = np.array([size * (2 + (day.weekday() < 5) + rng.gauss(0, 0.02)) for day in days])
+            revenue = size * np.array([2 + (d.weekday() < 5) + rng.gauss(0, 0.02) for d in days])
             for placement, strength in strengths.items():
                 spend = np.array([round(size * rng.expovariate(1), 2) for _ in days])
                 fading = shape.decay ** np.arange(media_mix.CARRYOVER_DAYS)
@@ -160,7 +163,8 @@ class TestMediaMix:
                 for day, amount in zip(days, revenue, strict=True)
             ]
 
-        result = {row.placement: row for row in media_mix.attribute_revenue(facts_frame(spark, rows)).collect()}
+        channels = media_mix.attribute_revenue(facts_frame(spark, rows))
+        result = {row.placement: row for row in channels.collect()}
         assert result["сеть"].tracked_revenue == 0
         for placement, row in result.items():
             assert abs(row.attributed_revenue - caused[placement]) < 0.05 * sum(caused.values())

@@ -55,7 +55,8 @@ def test_dates_are_parsed_once_per_scan(plan_of, facts):
 
 
 def test_the_rank_limit_applies_before_the_shuffle(plan_of, facts):
-    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(rankings.top_campaigns(facts, SETTINGS)))
+    plan = plan_of(rankings.top_campaigns(facts, SETTINGS))
+    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
 
 
 def test_a_rule_table_too_large_to_broadcast_needs_no_cross_join(
@@ -67,4 +68,5 @@ def test_a_rule_table_too_large_to_broadcast_needs_no_cross_join(
 
 
 def test_partitioning_does_not_change_a_report(facts):
-    assert_same_frames(reports.detail(facts.repartition(13), SETTINGS), reports.detail(facts, SETTINGS))
+    scattered = reports.detail(facts.repartition(13), SETTINGS)
+    assert_same_frames(scattered, reports.detail(facts, SETTINGS))

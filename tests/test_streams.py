@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 
+from clickledger import Settings
+from clickledger.sources.tables import DatedTable
 from clickledger.streaming import ingest
 from clickledger.streaming.alerts import stream_unclassified_alerts
 from clickledger.streaming.daily import stream_daily_report
 from clickledger.streaming.live_tables import stream_campaign_day_upsert, stream_load_monitor
 from clickledger.streaming.runner import STATE_STORE_OPTIONS, Pace
-from clickledger.sources.tables import DatedTable
 from tests.comparison import assert_matches_sql
 from tests.faults import stopping_after
 from tests.inputs import crm_row, direct_row, ga_row, write_inputs
@@ -36,7 +39,8 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, tmp_path, out
         random.Random(5).shuffle(rows)
 
     def deliver(part):
-        return write_inputs(tmp_path / "input", **{name: rows[part::3] for name, rows in tables.items()})
+        third = {name: rows[part::3] for name, rows in tables.items()}
+        return write_inputs(tmp_path / "input", **third)
 
     input_dir = deliver(0)
     job(spark, input_dir, output.root)
@@ -68,9 +72,37 @@ def test_only_rows_up_to_its_own_day_can_change_an_alert(spark, tmp_path, output
     def alerts_after(cost, month, day):
         row = direct_row(cost, product="НД", loaded_at=datetime(2021, month, day, 12))
         input_dir = write_inputs(tmp_path / "input", direct=[row])
-        return [row[1:] for row in stream_unclassified_alerts(spark, input_dir, output.root).collect()]
+        alerts = stream_unclassified_alerts(spark, input_dir, output.root)
+        return alerts.drop("campaign").collect()
 
     assert alerts_after("1000", 3, 5) == [(date(2021, 3, 5), 1000)]
     assert alerts_after("-900", 3, 6) == [(date(2021, 3, 5), 1000)]
     assert alerts_after("-1", 3, 5) == []
     assert alerts_after("1500", 2, 1) == [(date(2021, 2, 1), 1500)]
+
+
+def test_the_live_report_follows_the_reporting_date(spark, tmp_path, output):
+    direct = [direct_row(stat_date=day) for day in ("2021-03-18", "2021-03-19")]
+    input_dir = write_inputs(tmp_path / "input", direct=direct)
+    for today, shown in ((18, 19), (19, 18)):
+        settings = Settings(as_of=date(2021, 3, today))
+        report = stream_daily_report(spark, input_dir, output.root, settings)
+        assert [row.stat_date.day for row in report.collect()] == [shown]
+
+
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
+    input_dir = write_inputs(tmp_path / "input", direct=[direct_row("1")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            ingest.stream_spend_dedup, spark, input_dir, output.root, Pace("1 second")
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                write_inputs(tmp_path / "input", direct=[direct_row("1"), direct_row("2")])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert sorted(row.cost_amount for row in running.result().collect()) == [1, 2]
