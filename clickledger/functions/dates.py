@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import reduce
 
@@ -18,8 +18,6 @@ MIDNIGHT = " 00:00:00"
 
 CALENDAR_COLUMNS = ("year", "month", "day", "week", "dayweek")
 
-_EPOCH = date(1970, 1, 1)
-
 
 def strip_midnight(text: Column) -> Column:
     """Remove every midnight suffix from a date text."""
@@ -50,9 +48,10 @@ def date_range(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
 
 
-def is_among(day: Column, days: Iterable[date]) -> Column:
-    """Whether ``day`` is one of ``days``. Day numbers reach the JVM much faster than dates."""
-    return F.unix_date(day).isin([(wanted - _EPOCH).days for wanted in days])
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of ``days``. As SQL text, hundreds reach the JVM at once."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 
 def calendar_parts(day: Column) -> dict[str, Column]:

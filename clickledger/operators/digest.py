@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.display import escape_html, html_row
+from clickledger.functions.evaluation import evaluate_once
 from clickledger.operators import reports
 from clickledger.operators.large_groups import with_running_totals
 from clickledger.operators.reports import Report
+from clickledger.session import run_concurrently
 from clickledger.settings import Settings
+from clickledger.sources.tables import materialize
 
 
 @dataclass(frozen=True)
@@ -67,19 +70,12 @@ def shown_reports(settings: Settings) -> list[Report]:
 
 def digest(report_rows: Mapping[Report, DataFrame], settings: Settings) -> DataFrame:
     """The shown rows of typed reports, as ``section_no``, ``title``, ``row_no`` and ``cells``."""
-    parts = []
-    for section_no, section in enumerate(SECTIONS, start=1):
-        report = section.shown_report(settings)
-        rows = report_rows[report]
-        parts.append(
-            _numbered_rows(section, report, rows, settings).select(
-                F.lit(section_no).alias("section_no"),
-                F.lit(section.title).alias("title"),
-                "row_no",
-                F.array(*(report.cell(name, settings) for name in rows.columns)).alias("cells"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    sections = [
+        partial(_section_rows, section_no, section, report_rows, settings)
+        for section_no, section in enumerate(SECTIONS, start=1)
+    ]
+    spark = next(iter(report_rows.values())).sparkSession
+    return reduce(DataFrame.unionByName, run_concurrently(spark, sections))
 
 
 def digest_markup(digest_rows: DataFrame, headers: Sequence[Sequence[str]]) -> DataFrame:
@@ -111,12 +107,19 @@ def top_rows(report: Report, rows: DataFrame, limit: int, settings: Settings) ->
     return rows.orderBy(*report.order(settings)).limit(limit)
 
 
-def _numbered_rows(
-    section: Section, report: Report, rows: DataFrame, settings: Settings
+def _section_rows(
+    section_no: int, section: Section, report_rows: Mapping[Report, DataFrame], settings: Settings
 ) -> DataFrame:
-    order = report.order(settings)
+    """One section, stored: nine small plans side by side are planned faster than their union."""
+    report = section.shown_report(settings)
+    rows, order = report_rows[report], report.order(settings)
+    caption = {"section_no": F.lit(section_no), "title": F.lit(section.title)}
     if section.limit is None and not section.row_per_period:
         counted = with_running_totals(rows, [], order, {"rows": F.lit(1)})
-        return counted.withColumn("row_no", F.col("running_rows").cast("int"))
-    few = rows if section.limit is None else top_rows(report, rows, section.limit, settings)
-    return few.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+        numbered = counted.withColumns({**caption, "row_no": F.col("running_rows").cast("int")})
+    else:
+        few = rows if section.limit is None else top_rows(report, rows, section.limit, settings)
+        row_no = F.row_number().over(Window.partitionBy("section_no").orderBy(*order))
+        numbered = evaluate_once(few, caption).withColumn("row_no", row_no)
+    cells = F.array(*(report.cell(name, settings) for name in rows.columns))
+    return materialize(numbered.select(*caption, "row_no", cells.alias("cells")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.campaigns import NAME_PIECES, campaign_tokens, override_product
@@ -15,7 +15,7 @@ from clickledger.functions.ratios import RATIOS, ratio_columns
 from clickledger.operators.filters import exclude_campaigns, exclude_today, since
 from clickledger.operators.prepare import MISSING_LABEL, union_feeds
 from clickledger.settings import Settings
-from clickledger.sources.feeds import CRM, DIMENSIONS, KEYS, Feeds, read_feeds
+from clickledger.sources.feeds import CRM, DIMENSIONS, KEYS, Feed, Feeds, read_feeds
 
 MEASURES = ("clicks", "cost", "goals", "transactions", "revenue")
 FACT_COLUMNS = (*KEYS, *MEASURES, *CALENDAR_COLUMNS, *NAME_PIECES)
@@ -38,13 +38,17 @@ def facts_from_feeds(feeds: Feeds, settings: Settings) -> DataFrame:
 
 def facts_of_days(feeds: Feeds, days: Collection[date], settings: Settings) -> DataFrame:
     """The facts of some days, finished or not, without summing the spend of any other day."""
-    # The CRM feed stays whole here, because its earliest date is that of all its rows.
-    narrowed = feeds.map(
-        lambda feed, raw: raw if feed is CRM else raw.where(is_among(feed.day(), days))
-    )
+
+    def narrow(feed: Feed, raw: DataFrame) -> DataFrame:
+        # The CRM feed stays whole here, because its earliest date is that of all its rows.
+        if feed is CRM:
+            return raw
+        return raw.withColumn("day", feed.day()).where(is_among("day", days)).drop("day")
+
     first_day = max(settings.history_start, min(days, default=date.min))
-    prepared = union_feeds(narrowed, settings, first_day).where(is_among(F.col("stat_date"), days))
-    return reportable(_clean_all_days(prepared, settings), settings)
+    prepared = union_feeds(feeds.map(narrow), settings, first_day)
+    facts = reportable(_clean_all_days(prepared, settings), settings)
+    return facts.where(is_among("stat_date", days))
 
 
 def clean_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
@@ -63,16 +67,18 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 
 def quantize_measures(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Truncate each row's cost to cents, and its revenue to whole units or, corrected, to cents."""
+    """Truncate each row's cost to cents, and its revenue as ``quantize_revenue`` does."""
     amounts = {"cost": truncate(F.col("cost"), 2).cast(ROW_MONEY)}
     if "revenue" in rows.columns:
-        revenue = F.col("revenue")
-        amounts["revenue"] = (
-            truncate(revenue, 2).cast(ROW_MONEY) if settings.corrected else revenue.cast("bigint")
-        )
+        amounts["revenue"] = quantize_revenue(F.col("revenue"), settings)
     return rows.withColumns(amounts)
 
 
+def quantize_revenue(revenue: Column, settings: Settings) -> Column:
+    """One outcome's revenue truncated to whole units or, under the corrected rules, to cents."""
+    return truncate(revenue, 2).cast(ROW_MONEY) if settings.corrected else revenue.cast("bigint")
+
+
 def reportable(cleaned: DataFrame, settings: Settings) -> DataFrame:
     """Cleaned rows within the reported history, under the products that reports show."""
     product = override_product(F.col("campaign"), F.col("product"), settings.product_overrides)

@@ -43,27 +43,30 @@ def with_running_totals(
     """
     # Range bounds come from a sample, so the slices are stored before they are used twice.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(
-            "_slice", F.struct(*keys, F.spark_partition_id().alias("_number"))
+        rows.repartitionByRange(*keys, *order).withColumns(
+            {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
         )
     )
-    group = Window.partitionBy(*(F.col("_slice")[key] for key in keys))
-    earlier_slices = group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("_group")
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
-        sliced.groupBy("_slice")
+        sliced.groupBy("_group", "_slice")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
+            "_group",
             "_slice",
             *(F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
         )
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)).alias(
-            f"running_{name}"
-        )
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        f"running_{name}": F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
-    ]
-    totals = [f"total_{name}" for name in amounts]
-    return sliced.join(slices, "_slice").select(*rows.columns, *running, *totals)
+    }
+    return (
+        sliced.join(slices, ["_group", "_slice"])
+        .withColumns(running)
+        .select(*rows.columns, *running, *(f"total_{name}" for name in amounts))
+    )

@@ -19,7 +19,7 @@ from clickledger.plans import publishing
 from clickledger.plans.publishing import DIGEST, FACT_EXPORT
 from clickledger.session import run_concurrently
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.csv_export import read_csv
+from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, read_csv
 from clickledger.sources.feeds import Feeds, read_feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import materialize, write_table
@@ -93,7 +93,8 @@ def _store_reports(
 
 def _summarize_export(name: str, stored: DataFrame, output: OutputFolder) -> DataFrame:
     as_text = StructType([StructField(column, StringType()) for column in stored.columns])
-    records = read_csv(stored.sparkSession, output.csv(name), as_text)
+    headers = FEED_HEADERS if name == FACT_EXPORT else REPORT_HEADERS
+    records = read_csv(stored.sparkSession, output.csv(name), as_text, headers)
     cost = "cost" if "cost" in stored.columns else f"cost{PERIOD_SIDE}"
     return _summary_row(name, records, total(F.replace(cost, F.lit(",")).cast(TOTAL_MONEY)))
 

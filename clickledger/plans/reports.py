@@ -9,7 +9,7 @@ from clickledger.operators.facts import read_facts
 from clickledger.operators.reports import Report
 from clickledger.plans.publishing import publish_report
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.csv_export import read_csv
+from clickledger.sources.csv_export import REPORT_HEADERS, read_csv
 from clickledger.sources.folders import OutputFolder
 
 
@@ -165,4 +165,5 @@ def _publish_and_read_back(
 ) -> DataFrame:
     output = OutputFolder.of(spark, output_dir)
     stored = _publish(report, spark, input_dir, output.root, settings)
-    return read_csv(spark, output.csv(report.name), report.display(stored, settings).schema)
+    schema = report.display(stored, settings).schema
+    return read_csv(spark, output.csv(report.name), schema, REPORT_HEADERS)

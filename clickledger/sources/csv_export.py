@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from clickledger.functions.display import split_side
 from clickledger.functions.encodings import WINDOWS_1251, allow_windows_1251, lacks_in_windows_1251
@@ -59,11 +59,16 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     titled.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back under the column names of ``schema``."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]
+) -> DataFrame:
+    """Read an export back under the names and types of ``schema``, checking each file's header."""
     allow_windows_1251(spark)
-    options = {**_DIALECT, "multiLine": True, "nullValue": _NEVER_WRITTEN, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    titles = header_texts(schema.names, headers)
+    titled = StructType(list(map(StructField, titles, (field.dataType for field in schema))))
+    reader = spark.read.schema(titled).options(**_DIALECT, nullValue=_NEVER_WRITTEN)
+    records = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return records.toDF(*schema.names)
 
 
 def unencodable_rows(rows: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from clickledger.functions.dates import is_among
 from clickledger.functions.evaluation import evaluate_once
-from clickledger.operators.facts import facts_of_days
+from clickledger.operators.facts import facts_of_days, quantize_revenue
 from clickledger.operators.filters import exclude_today
+from clickledger.operators.prepare import lacks_counts
 from clickledger.operators.reports import daily
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, FEEDS, KEYS, Feeds
@@ -27,7 +28,6 @@ from clickledger.streaming.runner import CATCH_UP, Pace, append_batch, run_strea
 
 LIVE_DAILY_REPORT = "live_daily_report"
 
-_SPEND_KEYS = ("feed", *KEYS, "source_medium")
 _SPEND_MEASURES = ("impression_count", "click_count", "cost_amount", "net_cost")
 
 
@@ -47,7 +47,7 @@ class LiveDailyReport:
         self._spark = raw_rows.sparkSession
         self._settings = settings
         self._crm_first_days = output.table("crm_first_days")
-        no_sums = _partial_sums(no_rows(self._spark, raw_rows.schema))
+        no_sums = _partial_sums(no_rows(self._spark, raw_rows.schema), settings)
         self._received = DatedTable(
             self._spark, output.table("received_sums"), no_sums.schema, "week_start"
         )
@@ -62,11 +62,10 @@ class LiveDailyReport:
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch and bring the days that it affects up to date."""
-        self._received.append_batch(_partial_sums(batch), batch_id)
-
-        date_texts = batch.select("feed", "stat_date").distinct()
-        # At most one row per feed and calendar day.
-        feed_days = date_texts.select("feed", _day().alias("day")).dropna().distinct().collect()
+        with cached(_partial_sums(batch, self._settings)) as sums:
+            self._received.append_batch(sums, batch_id)
+            # At most one row per feed and calendar day.
+            feed_days = sums.select("feed", "day").distinct().collect()
         days = {row.day for row in feed_days}
 
         old_first = self._crm_first_day_before(batch_id)
@@ -93,7 +92,7 @@ class LiveDailyReport:
         )
 
     def _report_rows(self, sums: DataFrame, days: set[date]) -> DataFrame:
-        feeds = Feeds(*(sums.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS))
+        feeds = Feeds(*(sums.where(F.col("feed") == feed.name) for feed in FEEDS))
         report = daily(facts_of_days(feeds, days, self._settings), self._settings)
         return report.withColumn("month_start", F.trunc("stat_date", "month"))
 
@@ -113,18 +112,25 @@ def stream_daily_report(
     return report.read()
 
 
-def _partial_sums(raw_rows: DataFrame) -> DataFrame:
-    """Spend summed per raw keys, and CRM rows as they are, since each is truncated on its own."""
-    is_crm = F.col("feed") == CRM.name
+def _partial_sums(raw_rows: DataFrame, settings: Settings) -> DataFrame:
+    """Rows summed per feed and raw keys, such that the sums give the same report as the rows.
+
+    That needs the two rules that apply to single CRM rows to be applied first.
+    """
+    outcomes = {
+        "goal_count": F.col("goal_count"),
+        "transaction_count": F.col("transaction_count"),
+        "revenue_amount": quantize_revenue(F.col("revenue_amount"), settings),
+    }
+    is_valid = ~lacks_counts()
+    day = F.coalesce(*(F.when(F.col("feed") == feed.name, feed.day()) for feed in FEEDS))
     return (
-        raw_rows.where(~is_crm)
-        .groupBy(*_SPEND_KEYS)
-        .agg(*(F.sum(name).alias(name) for name in _SPEND_MEASURES))
-        .unionByName(raw_rows.where(is_crm), allowMissingColumns=True)
-        .transform(evaluate_once, {"week_start": F.trunc(_day(), "week")})
-        .where(F.col("week_start").isNotNull())
+        raw_rows.groupBy("feed", *KEYS, "source_medium")
+        .agg(
+            *(F.sum(name).alias(name) for name in _SPEND_MEASURES),
+            *(F.sum(F.when(is_valid, value)).alias(name) for name, value in outcomes.items()),
+        )
+        .transform(evaluate_once, {"day": day})
+        .where(F.col("day").isNotNull())
+        .withColumn("week_start", F.trunc("day", "week"))
     )
-
-
-def _day() -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, feed.day()) for feed in FEEDS))

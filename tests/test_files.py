@@ -113,7 +113,7 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     texts += ["\t", "\0", "a\0", "null", "ЁёЯ№«»", "first", "x" * 100_000]
     rows = table_of(spark, "first string, last string", [(a, b) for a in texts for b in texts])
     write_csv(rows, str(tmp_path / "export"), {})
-    assert_same_frames(read_csv(spark, str(tmp_path / "export"), rows.schema), rows)
+    assert_same_frames(read_csv(spark, str(tmp_path / "export"), rows.schema, {}), rows)
 
 
 def test_lost_characters_become_question_marks_and_their_rows_are_listed(spark, output):
