@@ -11,4 +11,4 @@ droughts AS (
 )
 SELECT *, pow(clicks_before / (clicks_before + clicks_since), goals_before) AS chance
 FROM droughts
-WHERE clicks_before > 0 AND goals_before > 0 AND clicks_since > 0 AND chance < 0.05
+WHERE goals_before BETWEEN 1 AND clicks_before AND clicks_since > 0 AND chance < 0.05

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,14 @@ from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, FEEDS, KEYS, Feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import DatedTable, dates_table, distinct_dates, no_rows, read_table
-from clickledger.streaming.runner import CATCH_UP, Pace, append_batch, run_stream, stream_feeds
+from clickledger.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_batch,
+    cached,
+    run_stream,
+    stream_feeds,
+)
 
 LIVE_DAILY_REPORT = "live_daily_report"
 
