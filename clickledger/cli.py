@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +21,8 @@ from clickledger.streaming.runner import Pace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save the rows that it returns."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickledger").setLevel(logging.INFO)
     spark = create_session()
     result = JOBS[arguments.job](spark, arguments.input, **_job_options(arguments))
     if arguments.save:
@@ -51,7 +56,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         add("--output", required=True, metavar="DIR", help="folder that the job writes to")
     if "settings" in takes:
         add("--as-of", default=date.today(), help="reporting date (default: today)", **day)
-        add("--history-start", default=DEFAULT_SETTINGS.history_start, help="first day", **day)
+        add("--history-start", help="first day that the reports cover", **day)
+        add("--settings", type=Path, metavar="FILE", help="TOML file with markups, terms and so on")
         add("--corrected", action="store_true", help="use the corrected rules")
     if "first_day" in takes:
         add("--first-day", help="first report day to rebuild (default: all)", **day)
@@ -67,10 +73,13 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     if "output" in arguments:
         options["output_dir"] = arguments.output
     if "as_of" in arguments:
-        options["settings"] = Settings(
+        file = arguments.settings
+        base = Settings.from_toml(file.read_text("utf-8")) if file else DEFAULT_SETTINGS
+        options["settings"] = replace(
+            base,
             as_of=arguments.as_of,
-            history_start=arguments.history_start,
-            corrected=arguments.corrected,
+            history_start=arguments.history_start or base.history_start,
+            corrected=arguments.corrected or base.corrected,
         )
     if "first_day" in arguments:
         options["first_day"] = arguments.first_day

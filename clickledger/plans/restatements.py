@@ -28,7 +28,7 @@ SPEND_MEASURES = {"impressions": "impression_count", "clicks": "click_count", "c
 UNDATED = date(1970, 1, 1)
 
 
-def store_spend(direct: DataFrame, path: str) -> DatedTable:
+def store_spend(direct: DataFrame, output: OutputFolder) -> DatedTable:
     """Start the table anew with raw Direct rows, summed per six raw keys."""
     sums = (
         drop_null_keys(direct)
@@ -40,12 +40,12 @@ def store_spend(direct: DataFrame, path: str) -> DatedTable:
         for name in ("restatement_id", "loaded_at", "withdrawn")
     }
     rows = _stored_layout(sums.withColumns(never_restated))
-    table = DatedTable(direct.sparkSession, path, rows.schema, "week_start")
+    table = _spend_table(rows, output)
     table.overwrite(rows)
     return table
 
 
-def merge_restatements(restatements: DataFrame, path: str) -> DatedTable:
+def merge_restatements(restatements: DataFrame, output: OutputFolder) -> DatedTable:
     """Update, insert or withdraw the restated keys, rewriting only the weeks they lie in.
 
     The latest arrival wins, then the highest id. A withdrawn key stays in the table as a marker,
@@ -60,7 +60,7 @@ def merge_restatements(restatements: DataFrame, path: str) -> DatedTable:
         )
         return untouched.unionByName(_latest(earlier.unionByName(changes)))
 
-    table = DatedTable(restatements.sparkSession, path, changes.schema, "week_start")
+    table = _spend_table(changes, output)
     table.rewrite(distinct_dates(changes, "week_start"), merged)
     return table
 
@@ -76,9 +76,9 @@ def restatement_upsert(
     """Store the summed Direct spend, merge all restatements into it and return what is left."""
     direct = read_input(spark, input_dir, DIRECT)
     restatements = read_input(spark, input_dir, RESTATEMENTS)
-    path = OutputFolder.of(spark, output_dir).table(RESTATED_SPEND)
-    store_spend(direct, path)
-    return current_spend(merge_restatements(restatements, path))
+    output = OutputFolder.of(spark, output_dir)
+    store_spend(direct, output)
+    return current_spend(merge_restatements(restatements, output))
 
 
 def restated_daily_report(
@@ -95,6 +95,10 @@ def restated_daily_report(
     return publish_report(RESTATED_DAILY, facts, output, settings)
 
 
+def _spend_table(rows: DataFrame, output: OutputFolder) -> DatedTable:
+    return DatedTable(rows.sparkSession, output.table(RESTATED_SPEND), rows.schema, "week_start")
+
+
 def _stored_layout(rows: DataFrame) -> DataFrame:
     return rows.select(
         *KEYS,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from decimal import Decimal
@@ -50,6 +51,12 @@ class Settings:
         if not all(self.blocked_terms) or not all(term for term, _ in self.product_overrides):
             raise ValueError("an empty term would match every campaign")
 
+    @classmethod
+    def from_toml(cls, text: str) -> Settings:
+        """Settings from a TOML document whose keys are attribute names; the rest are defaults."""
+        values = tomllib.loads(text, parse_float=Decimal)
+        return cls(**{name: _frozen(value) for name, value in values.items()})
+
     @property
     def yesterday(self) -> date:
         """The last finished day."""
@@ -79,4 +86,8 @@ class Settings:
         return replace(self, corrected=True)
 
 
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 DEFAULT_SETTINGS = Settings()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from clickledger.functions.display import split_side
 from clickledger.functions.encodings import WINDOWS_1251, allow_windows_1251, lacks_in_windows_1251
 
+logger = logging.getLogger(__name__)
+
 # What exported files call the columns; a column that is not listed keeps its name.
 FEED_HEADERS = {
     "stat_date": "Date",
@@ -57,6 +60,7 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     allow_windows_1251(rows.sparkSession)
     titled = rows.toDF(*header_texts(rows.columns, headers))
     titled.write.mode("overwrite").options(**_DIALECT).csv(path)
+    logger.info("exported %s", path)
 
 
 def read_csv(

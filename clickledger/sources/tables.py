@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from clickledger.session import default_options
 from clickledger.sources.folders import new_scratch_folder, path_exists
 
+logger = logging.getLogger(__name__)
+
 # Creating many small files takes longer than filling them, so even few rows go to several tasks.
 _PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
@@ -21,6 +24,7 @@ _PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSiz
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
     rows.write.mode("overwrite").parquet(path)
+    logger.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -143,6 +147,7 @@ class DatedTable:
         )
         with default_options(rows.sparkSession, _PARALLEL_SMALL_WRITES):
             writer.parquet(self.path)
+        logger.info("wrote partitions of %s", self.path)
 
     def _stored_folders(self, dates: Collection[date]) -> list[str]:
         if not path_exists(self.spark, self.path):

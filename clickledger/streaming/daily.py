@@ -95,7 +95,7 @@ class LiveDailyReport:
         fresh = self._report_rows(sums, days)
         self._report.rewrite(
             {day.replace(day=1) for day in days},
-            lambda stored: stored.where(~is_among(F.col("stat_date"), days)).unionByName(fresh),
+            lambda stored: stored.where(~is_among("stat_date", days)).unionByName(fresh),
         )
 
     def _report_rows(self, sums: DataFrame, days: set[date]) -> DataFrame:

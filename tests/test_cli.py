@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
 from clickledger import cli
 from clickledger.jobs import JOBS
-from tests.inputs import direct_row, write_inputs
+from tests.inputs import direct_row, ga_row, write_inputs
 
 
 def test_help_describes_every_job():
@@ -36,3 +37,15 @@ def test_options_reach_the_job(spark, tmp_path, output, capsys, monkeypatch):
     for path in (saved, output.table("daily_report")):
         (row,) = spark.read.parquet(path).collect()
         assert (row.stat_date, row.cpc) == (date(2022, 5, 31), 2)
+
+
+def test_a_settings_file_sets_the_rules(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    input_dir = write_inputs(tmp_path / "input", ga=[ga_row("100")])
+    file = tmp_path / "settings.toml"
+    file.write_text('markups = [1.15]\nproduct_overrides = [["card", "Пластик"]]', "utf-8")
+
+    rules = ["--as-of", "2021-03-18", "--settings", str(file)]
+    cli.main(["top_campaigns_per_product", "--input", input_dir, *rules])
+
+    assert re.search(r"Пластик.*115\.00", capsys.readouterr().out)

@@ -6,6 +6,7 @@ import pytest
 
 from clickledger import expected_sql
 from clickledger.jobs import JOBS
+from clickledger.session import run_concurrently
 from tests.comparison import assert_matches_sql
 from tests.inputs import write_inputs
 
@@ -18,12 +19,21 @@ def empty_input(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("tables", ["odd_input", "small_tables", "empty_input"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    input_dir = request.getfixturevalue(tables)
-    row_count = assert_matches_sql(JOBS[name](spark, input_dir), name, input_dir)
-    assert row_count > 0 or tables == "empty_input"
+def test_job_matches_its_sql(spark, name, small_tables, odd_input, empty_input):
+    def matching_rows(input_dir):
+        return assert_matches_sql(JOBS[name](spark, input_dir), name, input_dir)
+
+    sample_rows, odd_rows, _ = run_concurrently(
+        spark,
+        [
+            lambda: matching_rows(small_tables),
+            lambda: matching_rows(odd_input),
+            lambda: matching_rows(empty_input),
+        ],
+    )
+    assert sample_rows > 0
+    assert odd_rows > 0
 
 
 @pytest.mark.parametrize("name", OTHER_JOBS)

@@ -126,18 +126,17 @@ class TestIncrementalFacts:
         self.refresh(spark, output, self.ALL_ROWS, Settings(product_overrides=(("card", "Карты"),)))
 
 
-def test_restatements_may_come_twice_in_any_order_and_with_stops(spark, odd_input, tmp_path):
-    path = str(tmp_path / "spend")
-    store_spend(read_input(spark, odd_input, DIRECT), path)
+def test_restatements_may_come_twice_in_any_order_and_with_stops(spark, odd_input, output):
+    store_spend(read_input(spark, odd_input, DIRECT), output)
     rows = odd_tables()["restatements"]
     random.Random(3).shuffle(rows)
     first, second, third = (frame(spark, RESTATEMENTS, rows[start::3]) for start in range(3))
 
-    merge_restatements(first, path)
+    merge_restatements(first, output)
     with stopping_after(DatedTable, "_write"):
-        merge_restatements(second, path)
+        merge_restatements(second, output)
     for batch in (third, second, first):
-        table = merge_restatements(batch, path)
+        table = merge_restatements(batch, output)
     assert_matches_sql(current_spend(table), "restatement_upsert", odd_input)
 
 
