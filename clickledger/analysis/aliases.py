@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import total
 from clickledger.operators.components import connected_components
-from clickledger.operators.facts import MEASURES, read_facts
+from clickledger.operators.facts import MEASURES
 from clickledger.operators.summaries import measure_sums, sum_by, with_ratios
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.tables import materialize

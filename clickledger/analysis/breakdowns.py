@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.campaigns import NAME_PIECES, campaign_tokens
 from clickledger.functions.money import share
-from clickledger.operators.facts import clean_rows, read_facts
+from clickledger.operators.facts import clean_rows
 from clickledger.operators.prepare import prepare_direct
 from clickledger.operators.summaries import measure_sums, sum_by, summarize, with_ratios
 from clickledger.settings import DEFAULT_SETTINGS, Settings

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import share
-from clickledger.operators.facts import read_facts
 from clickledger.operators.large_groups import with_running_totals
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import share
-from clickledger.operators.facts import read_facts
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import DIRECT, read_input
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.operators.facts import read_facts
+from clickledger.facts import read_facts
 from clickledger.operators.prepare import MISSING_LABEL
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings

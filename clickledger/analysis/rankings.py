@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import share
-from clickledger.operators.facts import MEASURES, read_facts
+from clickledger.operators.facts import MEASURES
 from clickledger.operators.large_groups import with_running_totals
 from clickledger.operators.summaries import sum_by, with_ratios
 from clickledger.settings import DEFAULT_SETTINGS, Settings

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.campaigns import name_pieces
-from clickledger.operators.facts import fill_missing, quantize_measures, read_facts
+from clickledger.operators.facts import facts_from_feeds, fill_missing, quantize_measures
 from clickledger.operators.prepare import union_feeds
 from clickledger.operators.reports import CAMPAIGN_KEYS
 from clickledger.operators.summaries import measure_sums
@@ -64,4 +64,4 @@ def spend_outcome_mismatches(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Find broken tracking: campaigns with spend but no CRM rows, or CRM rows but no spend."""
-    return one_sided_campaigns(read_facts(spark, input_dir, settings))
+    return one_sided_campaigns(facts_from_feeds(read_feeds(spark, input_dir), settings))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.campaigns import OFFER_PIECE, name_pieces
 from clickledger.functions.money import share
-from clickledger.operators.facts import read_facts
 from clickledger.operators.filters import until
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings

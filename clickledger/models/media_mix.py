@@ -24,9 +24,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import share, total
 from clickledger.models.least_squares import fit_coefficients, gram_matrices, squared_error
-from clickledger.operators.facts import read_facts
 from clickledger.operators.filters import until
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.money import share
-from clickledger.operators.facts import read_facts
 from clickledger.operators.summaries import sum_by
 from clickledger.session import run_concurrently
 from clickledger.settings import DEFAULT_SETTINGS, Settings

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickledger.functions.campaigns import NAME_PIECES, campaign_tokens, override_product
 from clickledger.functions.dates import CALENDAR_COLUMNS, calendar_parts, is_among
@@ -15,18 +16,13 @@ from clickledger.functions.ratios import RATIOS, ratio_columns
 from clickledger.operators.filters import exclude_campaigns, exclude_today, since
 from clickledger.operators.prepare import MISSING_LABEL, union_feeds
 from clickledger.settings import Settings
-from clickledger.sources.feeds import CRM, DIMENSIONS, KEYS, Feed, Feeds, read_feeds
+from clickledger.sources.feeds import CRM, DIMENSIONS, KEYS, Feed, Feeds
 
 MEASURES = ("clicks", "cost", "goals", "transactions", "revenue")
 FACT_COLUMNS = (*KEYS, *MEASURES, *CALENDAR_COLUMNS, *NAME_PIECES)
 EXPORT_COLUMNS = (*KEYS, "impressions", *MEASURES, *CALENDAR_COLUMNS, *RATIOS)
 
 
-def read_facts(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
-    """The facts of the feeds in an input folder."""
-    return facts_from_feeds(read_feeds(spark, input_dir), settings)
-
-
 def facts_from_feeds(feeds: Feeds, settings: Settings) -> DataFrame:
     """The facts that every report reads: six keys, measures, and the ``feed`` they came from.
 
@@ -91,6 +87,19 @@ def fact_table(facts: DataFrame) -> DataFrame:
     return facts.withColumns(derived).select(*FACT_COLUMNS)
 
 
+def fact_schema(settings: Settings) -> StructType:
+    """The columns and types of ``fact_table``."""
+    types = {
+        **dict.fromkeys((*KEYS, *NAME_PIECES), "string"),
+        **dict.fromkeys(MEASURES, "bigint"),
+        **dict.fromkeys(CALENDAR_COLUMNS, "int"),
+        "stat_date": "date",
+        "cost": ROW_MONEY,
+        "revenue": ROW_MONEY if settings.corrected else "bigint",
+    }
+    return StructType.fromDDL(", ".join(f"{name} {types[name]}" for name in FACT_COLUMNS))
+
+
 def export_rows(cleaned: DataFrame, settings: Settings) -> DataFrame:
     """Cleaned rows in their exported layout, each with calendar parts and its own ratios."""
     derived = calendar_parts(F.col("stat_date")) | ratio_columns(settings.corrected)

@@ -8,8 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.functions.dates import date_range
-from clickledger.operators.facts import read_facts
 from clickledger.operators.filters import classified
 from clickledger.operators.reports import CAMPAIGN_KEYS
 from clickledger.operators.summaries import compare_periods, sum_by

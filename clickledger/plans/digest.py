@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import read_facts
 from clickledger.operators.digest import DETAIL_ROWS, digest, digest_markup, shown_reports
-from clickledger.operators.facts import facts_from_feeds
 from clickledger.operators.reports import OVERVIEW_KEYS, OVERVIEW_REPORTS, Report
 from clickledger.operators.summaries import sum_by
 from clickledger.plans.publishing import DIGEST
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.csv_export import REPORT_HEADERS, header_texts
-from clickledger.sources.feeds import read_feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import distinct_dates, materialize, write_table
 
@@ -63,9 +62,8 @@ def _shown_rows(spark: SparkSession, input_dir: str, settings: Settings) -> dict
     The whole history is read once, into a small rollup. The sections that show campaigns need
     only the last few days, so only those are read a second time.
     """
-    feeds = read_feeds(spark, input_dir)
-    overview = materialize(sum_by(facts_from_feeds(feeds, settings), *OVERVIEW_KEYS))
-    recent = facts_from_feeds(feeds, settings.starting(_first_day_shown(overview, settings)))
+    overview = materialize(sum_by(read_facts(spark, input_dir, settings), *OVERVIEW_KEYS))
+    recent = read_facts(spark, input_dir, settings.starting(_first_day_shown(overview, settings)))
     return {
         report: report.build(overview if report in OVERVIEW_REPORTS else recent, settings)
         for report in shown_reports(settings)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import dataclasses
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.facts import FACTS, stored_facts
 from clickledger.functions.dates import date_range
 from clickledger.operators.facts import MEASURES, fact_table, facts_from_feeds, facts_of_days
 from clickledger.operators.filters import exclude_today
@@ -19,8 +19,6 @@ from clickledger.sources.folders import OutputFolder
 from clickledger.sources.refresh_log import Refresh, RefreshLog
 from clickledger.sources.tables import DatedTable, materialize
 
-FACTS = "facts"
-
 
 @dataclass(frozen=True)
 class _Arrivals:
@@ -43,8 +41,7 @@ def refresh_facts(
     """
     spark = feeds.direct.sparkSession
     log = RefreshLog(spark, output.progress(FACTS))
-    rules = repr(dataclasses.replace(settings, as_of=date.min))
-    finished = log.finished if _can_build_on(log, rules, loaded_before) else None
+    finished = log.finished if _can_build_on(log, settings, loaded_before) else None
 
     if loaded_before is not None:
         feeds = feeds.map(lambda _, raw: raw.where(F.col("loaded_at") < _moment(loaded_before)))
@@ -58,8 +55,15 @@ def refresh_facts(
     else:
         days = None
         facts = fact_table(facts_from_feeds(feeds, settings))
-    table = DatedTable(spark, output.table(FACTS), facts.schema, "stat_date")
-    refresh = Refresh(settings.as_of, rules, arrivals.loaded_through, arrivals.crm_first_day, days)
+    table = stored_facts(spark, output, settings)
+    refresh = Refresh(
+        as_of=settings.as_of,
+        history_start=settings.history_start,
+        rules=settings.fact_rules,
+        loaded_through=arrivals.loaded_through,
+        crm_first_day=arrivals.crm_first_day,
+        days=days,
+    )
     with log.recording(refresh):
         if days is None:
             table.overwrite(facts)
@@ -89,7 +93,7 @@ def incremental_fact_refresh(
     """Store the facts as they stood a week ago, bring them up to date, and compare each date."""
     feeds = read_feeds(spark, input_dir)
     output = OutputFolder.of(spark, output_dir)
-    earlier = dataclasses.replace(settings, as_of=settings.as_of - timedelta(days=days_between))
+    earlier = replace(settings, as_of=settings.as_of - timedelta(days=days_between))
     earlier_morning = datetime.combine(earlier.as_of, time(settings.report_hour))
 
     before = materialize(
@@ -104,13 +108,14 @@ def incremental_fact_refresh(
     )
 
 
-def _can_build_on(log: RefreshLog, rules: str, loaded_before: datetime | None) -> bool:
+def _can_build_on(log: RefreshLog, settings: Settings, loaded_before: datetime | None) -> bool:
     if log.finished is None or any(attempt.days is None for attempt in log.interrupted):
         return False
     attempts = [log.finished, *log.interrupted]
     taken_in = [moment for attempt in attempts for moment in attempt.loaded_through.values()]
     goes_back = loaded_before is not None and any(moment >= loaded_before for moment in taken_in)
-    return not goes_back and all(attempt.rules == rules for attempt in attempts)
+    scopes = {(attempt.history_start, attempt.rules) for attempt in attempts}
+    return not goes_back and scopes == {(settings.history_start, settings.fact_rules)}
 
 
 def _find_arrivals(feeds: Feeds, finished: Refresh | None) -> _Arrivals:

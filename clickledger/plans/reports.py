@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.facts import read_facts
 from clickledger.operators import reports
-from clickledger.operators.facts import read_facts
 from clickledger.operators.reports import Report
 from clickledger.plans.publishing import publish_report
 from clickledger.settings import DEFAULT_SETTINGS, Settings

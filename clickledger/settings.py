@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from decimal import Decimal
 
+_FACT_RULES = (
+    "corrected",
+    "paid_medium",
+    "campaign_tag",
+    "markups",
+    "blocked_terms",
+    "product_overrides",
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -72,6 +82,13 @@ class Settings:
         """The first day of the trailing period that ends yesterday."""
         return self.as_of - timedelta(days=self.trailing_days)
 
+    @property
+    def fact_rules(self) -> str:
+        """The rules that shape a fact, as text, to tell whether stored facts follow them."""
+        return json.dumps(
+            {name: getattr(self, name) for name in _FACT_RULES}, default=str, ensure_ascii=False
+        )
+
     def months_back(self, months: int) -> date:
         """The first day of the month that lies ``months`` before yesterday's."""
         year, month = divmod(self.yesterday.year * 12 + self.yesterday.month - 1 - months, 12)

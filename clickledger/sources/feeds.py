@@ -145,16 +145,11 @@ class Feeds(NamedTuple):
 
 def conform_columns(rows: DataFrame, table: InputTable) -> DataFrame:
     """The table's declared columns in their declared types; other columns are left out."""
-    found = dict(rows.dtypes)
-    missing = [name for name in table.columns if name not in found]
+    missing = [name for name in table.columns if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{table.table} lacks the columns: {', '.join(missing)}")
-    return rows.select(
-        *(
-            name if found[name] == kind else F.col(name).cast(kind)
-            for name, kind in table.columns.items()
-        )
-    )
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return rows.selectExpr(*casts)
 
 
 def read_input(spark: SparkSession, input_dir: str, table: InputTable) -> DataFrame:

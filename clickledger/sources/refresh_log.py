@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clickledger.sources.folders import path_exists
 
 _REFRESH_TYPE = (
-    "struct<as_of: date, rules: string, loaded_through: map<string, timestamp_ntz>, "
-    "crm_first_day: date, days: array<date>>"
+    "struct<as_of: date, history_start: date, rules: string, "
+    "loaded_through: map<string, timestamp_ntz>, crm_first_day: date, days: array<date>>"
 )
 _LOG_SCHEMA = f"run_no bigint, finished boolean, refresh {_REFRESH_TYPE}"
 
@@ -26,13 +26,15 @@ class Refresh:
 
     Attributes:
         as_of: Its reporting date.
-        rules: The other settings, as text.
+        history_start: The first day that it stores.
+        rules: The rules that it follows, as text.
         loaded_through: The latest arrival that it took in from each feed that had rows.
         crm_first_day: The CRM feed's earliest date at that point.
         days: The dates that it replaced, or None if it rebuilt the whole table.
     """
 
     as_of: date
+    history_start: date
     rules: str
     loaded_through: dict[str, datetime]
     crm_first_day: date | None

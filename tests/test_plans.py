@@ -8,8 +8,8 @@ import pytest
 
 from clickledger import Settings
 from clickledger.analysis import labels, rankings
+from clickledger.facts import read_facts
 from clickledger.operators import reports
-from clickledger.operators.facts import read_facts
 from clickledger.sources.feeds import CAMPAIGN_RULES, read_input
 from tests.comparison import assert_same_frames
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
@@ -13,9 +14,11 @@ from unittest.mock import Mock
 import pytest
 
 from clickledger import Settings
+from clickledger.facts import StaleFactsError, read_facts
+from clickledger.jobs import JOBS
 from clickledger.operators.facts import fact_table, facts_from_feeds
 from clickledger.plans.backfill import campaign_7d_backfill, product_mtd_backfill
-from clickledger.plans.incremental import refresh_facts
+from clickledger.plans.incremental import refresh_facts, update_stored_facts
 from clickledger.plans.restatements import current_spend, merge_restatements, store_spend
 from clickledger.sources.feeds import DIRECT, RESTATEMENTS, read_input
 from clickledger.sources.folders import shared_folder
@@ -126,6 +129,37 @@ class TestIncrementalFacts:
         self.refresh(spark, output, self.ALL_ROWS, Settings(product_overrides=(("card", "Карты"),)))
 
 
+class TestReadingStoredFacts:
+    @pytest.fixture(scope="class")
+    def stored(self, spark, odd_input, tmp_path_factory):
+        folder = str(tmp_path_factory.mktemp("stored"))
+        update_stored_facts(spark, odd_input, folder)
+        return folder
+
+    @pytest.mark.parametrize(
+        "name", ["digest_table", "geo_type_report", "kpi_cube", "campaign_7d_backfill"]
+    )
+    def test_a_job_gives_the_same_rows_as_from_the_feeds(self, spark, stored, odd_input, name):
+        assert_matches_sql(JOBS[name](spark, stored), name, odd_input)
+
+    def test_a_recent_period_prunes_partitions(self, spark, stored, capsys):
+        read_facts(spark, stored, Settings().starting(date(2021, 3, 17))).explain()
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2021-03-17", capsys.readouterr().out)
+
+    @pytest.mark.parametrize(
+        "other", [{"as_of": MONDAY}, {"corrected": True}, {"history_start": date(2020, 1, 1)}]
+    )
+    def test_facts_of_other_settings_are_refused(self, spark, stored, other):
+        with pytest.raises(StaleFactsError):
+            read_facts(spark, stored, Settings(**other))
+
+    def test_half_refreshed_facts_are_refused(self, spark, output):
+        with stopping_after(DatedTable, "overwrite"):
+            refresh_facts(feeds_of(spark, direct=[direct_row()]), output, Settings())
+        with pytest.raises(StaleFactsError, match="not finished"):
+            read_facts(spark, output.root, Settings())
+
+
 def test_restatements_may_come_twice_in_any_order_and_with_stops(spark, odd_input, output):
     store_spend(read_input(spark, odd_input, DIRECT), output)
     rows = odd_tables()["restatements"]
