@@ -29,6 +29,7 @@ from clickledger.functions.money import share, total
 from clickledger.models.least_squares import fit_coefficients, gram_matrices, squared_error
 from clickledger.operators.filters import until
 from clickledger.operators.summaries import sum_by
+from clickledger.session import using_all_cores
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.tables import materialize
 
@@ -109,7 +110,8 @@ def _estimate(days: DataFrame, effects: int, effect: Column) -> dict[str, Column
     """Choose a shape, fit the model to all days, and state the results as columns of a channel."""
     first_day, last_day = days.agg(F.min("stat_date"), F.max("stat_date")).first()
     observations = _observations(days, effects, first_day, last_day)
-    grams = gram_matrices(observations, ["shape_no", "held_out"], "vector")
+    with using_all_cores(days.sparkSession):
+        grams = gram_matrices(observations, ["shape_no", "held_out"], "vector")
     nothing = np.zeros_like(next(iter(grams.values())))
     training, held_out = (
         [grams.get((shape_no, is_held_out), nothing) for shape_no in range(len(SHAPES))]

@@ -49,7 +49,10 @@ def assign_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) ->
     points = profiles.withColumn("profile", array_to_vector(F.array(*PROFILE_COLUMNS)))
     scaler = StandardScaler(withMean=True, inputCol="profile", outputCol="features")
     scaled = scaler.fit(points).transform(points)
-    k_means = partial(KMeans, k=segments, maxIter=100, tol=SETTLED_MOVE, predictionCol="segment")
+    # The default block solver fails when it starts with fewer centres than it was asked for.
+    k_means = partial(
+        KMeans, k=segments, solver="row", maxIter=100, tol=SETTLED_MOVE, predictionCol="segment"
+    )
     fits = [partial(k_means(seed=seed).fit, scaled) for seed in range(starts)]
     models = run_concurrently(profiles.sparkSession, fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)

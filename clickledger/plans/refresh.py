@@ -22,7 +22,11 @@ from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, read_csv
 from clickledger.sources.feeds import Feeds, read_feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import materialize, write_table
+from clickledger.sources.tables import materialize, no_rows, write_table
+
+SUMMARY = "run_summary"
+
+_SUMMARY_SCHEMA = f"output_name string, row_count bigint, total_cost {TOTAL_MONEY}, as_of date"
 
 
 def daily_refresh(
@@ -52,8 +56,11 @@ def publish_all(feeds: Feeds, output: OutputFolder, settings: Settings) -> DataF
     """Publish the twelve outputs from raw feeds and return a summary row for each.
 
     The feeds are summed once, into the stored fact export, and every report reads that table.
+    The stored summary is emptied first and filled last, so readers can tell from it whether all
+    outputs belong to one finished run.
     """
     spark = feeds.direct.sparkSession
+    write_table(no_rows(spark, StructType.fromDDL(_SUMMARY_SCHEMA)), output.table(SUMMARY))
     cleaned = clean_rows(union_feeds(feeds, settings), settings)
     exported = publishing.store_fact_export(cleaned, output, settings)
     stored, _ = run_concurrently(
@@ -76,7 +83,8 @@ def publish_all(feeds: Feeds, output: OutputFolder, settings: Settings) -> DataF
         *(_summarize_export(report.name, rows, output) for report, rows in stored.items()),
         _summary_row(DIGEST, mail, F.lit(None)),
     ]
-    return reduce(DataFrame.unionByName, summaries)
+    summary = reduce(DataFrame.unionByName, summaries).withColumn("as_of", F.lit(settings.as_of))
+    return write_table(summary, output.table(SUMMARY)).drop("as_of")
 
 
 def _store_reports(

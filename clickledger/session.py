@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +59,15 @@ def default_options(spark: SparkSession, options: Mapping[str, object]) -> Itera
             spark.conf.unset(key)
 
 
+def using_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, spread even a shuffle of a megabyte over all cores.
+
+    Spark would merge it into one task, which is slow where few bytes stand for much work: rows
+    that are about to be multiplied, or to be written to hundreds of files.
+    """
+    return default_options(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"})
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones fill the gaps large ones leave.
 

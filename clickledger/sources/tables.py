@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.session import default_options
+from clickledger.session import default_options, using_all_cores
 from clickledger.sources.folders import new_scratch_folder, path_exists
 
 logger = logging.getLogger(__name__)
 
-# Creating many small files takes longer than filling them, so even few rows go to several tasks.
-_PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
@@ -145,7 +142,7 @@ class DatedTable:
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(self.partition, *subfolders)
         )
-        with default_options(rows.sparkSession, _PARALLEL_SMALL_WRITES):
+        with using_all_cores(rows.sparkSession):
             writer.parquet(self.path)
         logger.info("wrote partitions of %s", self.path)
 

@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 
 from clickledger import Settings
+from clickledger.plans import publishing
 from clickledger.plans.deliveries import files_daily_refresh
 from clickledger.sources.folders import OutputFolder
+from tests.faults import stopping_after
 
 SETTINGS = Settings(as_of=date(2020, 4, 10))
 
@@ -154,6 +156,9 @@ def test_the_summary_adds_up(summary):
 
 def test_a_second_run_replaces_half_written_outputs(spark, deliveries, published, summary):
     before = lines(published, "daily_report")
+    with stopping_after(publishing, "store_fact_export"):
+        run(spark, deliveries, published)
+    assert spark.read.parquet(published.table("run_summary")).isEmpty()
     # A made-up leftover of a run that stopped while writing.
     Path(published.csv("daily_report"), "part-99999.csv").write_text("Date;dayweek\n2019-01-0")
     assert run(spark, deliveries, published) == summary

@@ -122,10 +122,16 @@ class TestSegments:
         assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
         assert ((points - means[result.segment]) ** 2).sum() <= 0.5 * (points**2).sum()
 
-    def test_equal_campaigns_share_a_segment(self, spark):
-        facts = facts_frame(spark, [fact(1, campaign=name, clicks=1) for name in "abc"] + [fact(1)])
+    @pytest.mark.parametrize("names", ["a", "abc"])
+    def test_a_single_point_gives_a_single_segment(self, spark, names):
+        facts = facts_frame(spark, [fact(1, campaign=name, clicks=1) for name in names] + [fact(1)])
         result = segments.assign_segments(segments.campaign_profiles(facts))
-        assert sorted(result.collect()) == [(name, 0, 0, 0, 0) for name in "abc"]
+        assert sorted(result.collect()) == [(name, 0, 0, 0, 0) for name in names]
+
+    def test_fewer_points_than_segments_get_a_segment_each(self, spark):
+        facts = facts_frame(spark, [fact(10**n, campaign=str(n), clicks=1) for n in range(3)])
+        result = segments.assign_segments(segments.campaign_profiles(facts))
+        assert sorted(row.segment for row in result.collect()) == [0, 1, 2]
 
 
 class TestMediaMix:

@@ -129,13 +129,14 @@ class TestIncrementalFacts:
         self.refresh(spark, output, self.ALL_ROWS, Settings(product_overrides=(("card", "Карты"),)))
 
 
-class TestReadingStoredFacts:
-    @pytest.fixture(scope="class")
-    def stored(self, spark, odd_input, tmp_path_factory):
-        folder = str(tmp_path_factory.mktemp("stored"))
-        update_stored_facts(spark, odd_input, folder)
-        return folder
+@pytest.fixture(scope="module")
+def stored(spark, odd_input, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("stored"))
+    update_stored_facts(spark, odd_input, folder)
+    return folder
+
 
+class TestReadingStoredFacts:
     @pytest.mark.parametrize(
         "name", ["digest_table", "geo_type_report", "kpi_cube", "campaign_7d_backfill"]
     )
