@@ -22,19 +22,20 @@ def typo_links(names: DataFrame) -> DataFrame:
     before and after one non-digit character or none. Each name is linked to the first name with
     the same cut, and the texts of those few pairs are checked, so no hash collision links two.
     """
-    first_with_cut = F.min("name_id").over(Window.partitionBy("before", "after"))
+    first_with_cut = F.min("name_id").over(Window.partitionBy("head", "tail", "cut_hash"))
     candidates = (
         _cuts(names)
-        .select("name_id", first_with_cut.alias("other_id"))
+        .withColumn("other_id", first_with_cut)
         .where(F.col("name_id") != F.col("other_id"))
-        .distinct()
+        .groupBy("name_id", "other_id")
+        .agg(F.min("head").alias("head"), F.min_by("tail", "head").alias("tail"))
     )
     others = names.select(F.col("name_id").alias("other_id"), F.col("campaign").alias("other"))
-    digits, other_digits = (F.regexp_replace(name, "[^0-9]+", "") for name in ("campaign", "other"))
     return (
         candidates.join(names, "name_id")
         .join(others, "other_id")
-        .where((F.levenshtein("campaign", "other", threshold=1) == 1) & (digits == other_digits))
+        .where(F.left("campaign", "head") == F.left("other", "head"))
+        .where(F.right("campaign", "tail") == F.right("other", "tail"))
         .select("name_id", "other_id")
     )
 
@@ -78,29 +79,32 @@ def merged_campaign_report(
 
 
 def _cuts(names: DataFrame) -> DataFrame:
-    """Hashes of the text ``before`` and ``after`` every gap and every non-digit of each name.
+    """Every cut of each name: the lengths of the ``head`` and ``tail`` that stay, and their hash.
 
-    A text's hash is the XOR of its characters' hashes, each mixed with its distance from the
-    near end of the name. Running XORs then give all cuts in time linear in the name's length.
+    The hash is the XOR of the characters' hashes, each mixed with its position from the start in
+    the head and from the end in the tail. Running XORs then give all cuts in linear time.
     """
+    at, tail, character = F.col("at"), F.col("tail"), F.col("character")
     # The leading digit opens a gap before the first character and is never cut out itself.
     characters = F.split(F.concat(F.lit("0"), "campaign"), "")
-    exploded = names.repartition("name_id").select(
-        "name_id", F.length("campaign").alias("last"), F.posexplode(characters).alias("at", "char")
-    )
-    from_start = F.xxhash64("at", "char")
-    from_end = F.xxhash64(F.col("last") - F.col("at"), "char")
+    in_head, in_tail = F.xxhash64(at, character), F.xxhash64(-1 - tail, character)
     in_order = Window.partitionBy("name_id").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gaps = exploded.withColumns(
-        {
-            "through": F.bit_xor(from_start).over(so_far),
-            "after": F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)),
-        }
-    )
-    through = F.col("through")
-    beginnings = F.when(F.col("char").between("0", "9"), F.array(through)).otherwise(
-        F.array(through, through.bitwiseXOR(from_start))
+    moved_to_head = F.bit_xor(in_head.bitwiseXOR(in_tail)).over(so_far)
+    is_cut_out = F.col("cut_out") == 1
+    return (
+        names.select("name_id", "campaign", F.length("campaign").alias("length"))
+        .repartition("name_id")
+        .select("name_id", "length", F.posexplode(characters).alias("at", "character"))
+        .withColumn("tail", F.col("length") - at)
+        .withColumn("gap_hash", F.bit_xor(in_tail).over(whole).bitwiseXOR(moved_to_head))
+        .withColumn("cut_out", F.explode(F.lit([0, 1])))
+        .where(~(is_cut_out & character.between("0", "9")))
+        .select(
+            "name_id",
+            (at - F.col("cut_out")).alias("head"),
+            "tail",
+            F.col("gap_hash").bitwiseXOR(in_head * F.col("cut_out")).alias("cut_hash"),
+        )
     )
-    return gaps.select("name_id", F.explode(beginnings).alias("before"), "after")

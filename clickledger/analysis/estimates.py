@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 
+CLICK_COUNTERS = 8_192
+
 
 def active_campaigns(facts: DataFrame) -> DataFrame:
     """The number of facts and, within 5%, of campaigns per month, per source, and across either.
@@ -56,16 +59,23 @@ def click_price_quantiles(direct: DataFrame) -> DataFrame:
 def heavy_campaigns(direct: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
     """The campaigns with at least ``min_share`` of all clicks.
 
-    Partial sums already shrink the shuffle to one number per campaign and task, so a sketch
-    would save little, and the error of ``estimated_clicks`` is 0.
+    A first pass sums the clicks into a fixed number of counters by the hash of the name. A heavy
+    campaign makes its counter heavy, and at most ``1 / min_share`` counters can be. The second
+    pass shuffles only the campaigns of those counters, so ``estimated_clicks`` has no error.
     """
     clicked = direct.where(F.col("campaign").isNotNull() & (F.col("click_count") > 0))
-    all_clicks = clicked.agg(F.sum("click_count")).scalar()
+    campaign = F.lower("campaign")
+    counter = F.pmod(F.xxhash64(campaign), F.lit(CLICK_COUNTERS))
+    counters = dict(clicked.groupBy(counter).agg(F.sum("click_count")).collect())
+    all_clicks = sum(counters.values())
+    min_clicks = math.ceil(min_share * all_clicks)
+    heavy_counters = [number for number, clicks in counters.items() if clicks >= min_clicks]
     return (
-        clicked.groupBy(F.lower("campaign").alias("campaign"))
+        clicked.where(counter.isin(heavy_counters))
+        .groupBy(campaign.alias("campaign"))
         .agg(F.sum("click_count").alias("estimated_clicks"))
-        .withColumn("total_clicks", all_clicks)
-        .where(F.col("estimated_clicks") >= F.lit(min_share) * F.col("total_clicks"))
+        .where(F.col("estimated_clicks") >= min_clicks)
+        .withColumn("total_clicks", F.lit(all_clicks).cast("bigint"))
     )
 
 

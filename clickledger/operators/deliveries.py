@@ -1,4 +1,4 @@
-"""Judge and type the lines of delivered files."""
+"""Check and type the lines of delivered files."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ LINE_VERDICTS = (ACCEPTED, "bad_shape", "bad_date", "bad_number")
 SAME_FILE = ("feed", "file_name", "content_hash")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``verdict`` and its typed values.
 
     A header line's verdict is the status of its file. ``raw_text`` is kept where a line or file
@@ -69,23 +69,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(judged: DataFrame, file_format: FileFormat) -> DataFrame:
+def accepted_lines(checked: DataFrame, file_format: FileFormat) -> DataFrame:
     """The typed rows of one feed, with the file that each came from."""
     wanted = (F.col("verdict") == ACCEPTED) & (F.col("feed") == file_format.feed.name)
     names = file_format.columns
-    return judged.where(wanted).select("file_id", *names).toDF("file_id", *names.values())
+    return checked.where(wanted).select("file_id", *names).toDF("file_id", *names.values())
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """Every rejected line, and one row for every rejected file, with the reason."""
-    return judged.where(_is_rejected()).select(
+    return checked.where(_is_rejected()).select(
         *FILE_IDENTITY, "line_no", F.col("verdict").alias("reason"), "raw_text"
     )
 
 
-def as_feeds(judged: DataFrame) -> Feeds:
+def as_feeds(checked: DataFrame) -> Feeds:
     """Accepted lines in the shape of the raw feeds, dates as written, without arrival times."""
-    as_written = judged.withColumn("stat_date", F.col("date_text"))
+    as_written = checked.withColumn("stat_date", F.col("date_text"))
     return Feeds(
         *(
             accepted_lines(as_written, layout).withColumnsRenamed(FEED_TABLE_NAMES)
@@ -94,10 +94,10 @@ def as_feeds(judged: DataFrame) -> Feeds:
     )
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
+def file_verdicts(checked: DataFrame) -> DataFrame:
     """Per file, its status and how many of its lines got each verdict."""
     verdict = F.col("verdict")
-    counts = judged.groupBy("file_id", "verdict").count()
+    counts = checked.groupBy("file_id", "verdict").count()
     return counts.groupBy("file_id").agg(
         F.max(F.when(~verdict.isin(*LINE_VERDICTS), verdict)).alias("status"),
         *(

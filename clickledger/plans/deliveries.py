@@ -56,17 +56,17 @@ def feed_file_validation(
     """Tell for each file in the delivery table if it is usable, what it lost, if it is a repeat."""
     files = read_input(spark, input_dir, DELIVERIES)
     output = OutputFolder.of(spark, output_dir)
-    judged, fingerprints = run_concurrently(
+    checked, fingerprints = run_concurrently(
         spark,
         [
-            lambda: _judge(table_lines(files), output),
+            lambda: _check(table_lines(files), output),
             lambda: materialize(deliveries.fingerprints(files)),
         ],
     )
     counts = [f"{verdict}_lines" for verdict in deliveries.LINE_VERDICTS]
     return (
         deliveries.repeated_files(fingerprints)
-        .join(deliveries.file_verdicts(judged), "file_id")
+        .join(deliveries.file_verdicts(checked), "file_id")
         .select("file_id", "feed", "status", *counts, "repeat_of")
     )
 
@@ -79,7 +79,7 @@ def files_to_daily_report(
 ) -> DataFrame:
     """Publish the daily report straight from the delivered files of all three feeds."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = deliveries.as_feeds(_judge(_lines(spark, input_dir, FILE_FORMATS), output))
+    feeds = deliveries.as_feeds(_check(_lines(spark, input_dir, FILE_FORMATS), output))
     return publish_report(reports.DAILY, facts_from_feeds(feeds, settings), output, settings)
 
 
@@ -91,15 +91,15 @@ def files_daily_refresh(
 ) -> DataFrame:
     """Run the whole day straight from delivered files: CSV in, all twelve outputs out."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = deliveries.as_feeds(_judge(_lines(spark, input_dir, FILE_FORMATS), output))
+    feeds = deliveries.as_feeds(_check(_lines(spark, input_dir, FILE_FORMATS), output))
     return publish_all(feeds, output, settings)
 
 
 def _read_feed_files(
     spark: SparkSession, input_dir: str, output_dir: str | None, file_format: FileFormat
 ) -> DataFrame:
-    judged = _judge(_lines(spark, input_dir, [file_format]), OutputFolder.of(spark, output_dir))
-    return deliveries.accepted_lines(judged, file_format)
+    checked = _check(_lines(spark, input_dir, [file_format]), OutputFolder.of(spark, output_dir))
+    return deliveries.accepted_lines(checked, file_format)
 
 
 def _lines(spark: SparkSession, input_dir: str, formats: Sequence[FileFormat]) -> DataFrame:
@@ -114,7 +114,7 @@ def _lines(spark: SparkSession, input_dir: str, formats: Sequence[FileFormat]) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def _judge(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    judged = materialize(deliveries.judge_lines(lines))
-    write_table(deliveries.rejected_lines(judged), output.quarantine("delivered_lines"))
-    return judged
+def _check(lines: DataFrame, output: OutputFolder) -> DataFrame:
+    checked = materialize(deliveries.check_lines(lines))
+    write_table(deliveries.rejected_lines(checked), output.quarantine("delivered_lines"))
+    return checked

@@ -71,7 +71,9 @@ def folder_lines(spark: SparkSession, path: str, file_format: FileFormat) -> Dat
     blocks = _describe_blocks(lines).withColumns(
         {"file_id": F.xxhash64("file_name"), "feed": F.lit(file_format.feed.name)}
     )
-    numbered = lines.join(_describe_headers(blocks), ["file_name", "block"]).withColumn(
+    # Stored, the blocks have a known size, and while they are few the lines need no shuffle.
+    described = materialize(_describe_headers(blocks))
+    numbered = lines.join(described, ["file_name", "block"]).withColumn(
         "line_no", F.col("row_id") + F.col("id_to_line_no")
     )
     return _relevant_lines(numbered)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickledger import Settings
 from clickledger.operators import reports
-from clickledger.operators.deliveries import judge_lines
+from clickledger.operators.deliveries import check_lines
 from clickledger.plans import deliveries
 from clickledger.plans.digest import digest_html
 from clickledger.plans.publishing import publish_report
@@ -83,8 +83,8 @@ def test_a_folder_read_in_small_blocks_equals_the_table(spark, configure, tmp_pa
         (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
 
     def comparable(lines):
-        judged = judge_lines(lines).drop("file_id").where("verdict != 'empty'")
-        return judged.withColumn("file_name", F.substring_index("file_name", "/", -1))
+        checked = check_lines(lines).drop("file_id").where("verdict != 'empty'")
+        return checked.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
     assert_same_frames(
         comparable(folder_lines(spark, str(tmp_path), file_format)),
