@@ -90,7 +90,6 @@ def rejected_rows(feed: Feed, raw: DataFrame) -> DataFrame:
     if feed is CRM:
         reason = reason.when(lacks_counts(), "null_count")
     return raw.where(reason.isNotNull()).select(
-        F.lit(feed.name).alias("feed"),
         reason.alias("reason"),
         "stat_date",
         "campaign",

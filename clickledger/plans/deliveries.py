@@ -8,7 +8,6 @@ and never stop the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from clickledger.plans.refresh import publish_all
 from clickledger.session import run_concurrently
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.delivery_lines import folder_lines, table_lines
-from clickledger.sources.feeds import DELIVERIES, read_input
+from clickledger.sources.feeds import DELIVERIES, Feeds, read_input
 from clickledger.sources.file_formats import (
     CRM_FILES,
     DIRECT_FILES,
@@ -32,6 +31,8 @@ from clickledger.sources.file_formats import (
 from clickledger.sources.folders import OutputFolder, path_exists
 from clickledger.sources.tables import materialize, write_table
 
+ALL_LINES = "delivered_lines"
+
 
 def read_direct_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -59,7 +60,7 @@ def feed_file_validation(
     checked, fingerprints = run_concurrently(
         spark,
         [
-            lambda: _check(table_lines(files), output),
+            lambda: _check(table_lines(files), output.quarantine(ALL_LINES)),
             lambda: materialize(deliveries.fingerprints(files)),
         ],
     )
@@ -79,7 +80,7 @@ def files_to_daily_report(
 ) -> DataFrame:
     """Publish the daily report straight from the delivered files of all three feeds."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = deliveries.as_feeds(_check(_lines(spark, input_dir, FILE_FORMATS), output))
+    feeds = _delivered_feeds(spark, input_dir, output)
     return publish_report(reports.DAILY, facts_from_feeds(feeds, settings), output, settings)
 
 
@@ -91,30 +92,38 @@ def files_daily_refresh(
 ) -> DataFrame:
     """Run the whole day straight from delivered files: CSV in, all twelve outputs out."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = deliveries.as_feeds(_check(_lines(spark, input_dir, FILE_FORMATS), output))
+    feeds = _delivered_feeds(spark, input_dir, output)
     return publish_all(feeds, output, settings)
 
 
 def _read_feed_files(
     spark: SparkSession, input_dir: str, output_dir: str | None, file_format: FileFormat
 ) -> DataFrame:
-    checked = _check(_lines(spark, input_dir, [file_format]), OutputFolder.of(spark, output_dir))
-    return deliveries.accepted_lines(checked, file_format)
-
-
-def _lines(spark: SparkSession, input_dir: str, formats: Sequence[FileFormat]) -> DataFrame:
+    feed = file_format.feed.name
     if path_exists(spark, DELIVERIES.path(input_dir)):
-        wanted = F.col("feed").isin([file_format.feed.name for file_format in formats])
-        return table_lines(read_input(spark, input_dir, DELIVERIES).where(wanted))
-    parts = []
-    for file_format in formats:
-        subfolder = f"{input_dir}/{file_format.feed.name}"
-        is_feed_folder = len(formats) == 1 and not path_exists(spark, subfolder)
-        parts.append(folder_lines(spark, input_dir if is_feed_folder else subfolder, file_format))
-    return reduce(DataFrame.unionByName, parts)
+        lines = table_lines(read_input(spark, input_dir, DELIVERIES).where(F.col("feed") == feed))
+    elif path_exists(spark, f"{input_dir}/{feed}"):
+        lines = folder_lines(spark, f"{input_dir}/{feed}", file_format)
+    else:
+        lines = folder_lines(spark, input_dir, file_format)
+    quarantine = OutputFolder.of(spark, output_dir).quarantine(f"{feed}_lines")
+    return deliveries.accepted_lines(_check(lines, quarantine), file_format)
 
 
-def _check(lines: DataFrame, output: OutputFolder) -> DataFrame:
+def _delivered_feeds(spark: SparkSession, input_dir: str, output: OutputFolder) -> Feeds:
+    if path_exists(spark, DELIVERIES.path(input_dir)):
+        lines = table_lines(read_input(spark, input_dir, DELIVERIES))
+    else:
+        by_feed = (
+            folder_lines(spark, f"{input_dir}/{file_format.feed.name}", file_format)
+            for file_format in FILE_FORMATS
+        )
+        lines = reduce(DataFrame.unionByName, by_feed)
+    return deliveries.as_feeds(_check(lines, output.quarantine(ALL_LINES)))
+
+
+def _check(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Parse the lines once, and store the rejected ones in ``quarantine``."""
     checked = materialize(deliveries.check_lines(lines))
-    write_table(deliveries.rejected_lines(checked), output.quarantine("delivered_lines"))
+    write_table(deliveries.rejected_lines(checked), quarantine)
     return checked

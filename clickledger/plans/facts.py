@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.facts import clean_rows, fact_table, facts_from_feeds
-from clickledger.operators.prepare import prepare_crm, prepare_direct, prepare_ga, union_feeds
+from clickledger.operators.prepare import (
+    prepare_crm,
+    prepare_direct,
+    prepare_ga,
+    rejected_rows,
+    union_feeds,
+)
 from clickledger.plans.publishing import export_facts, quarantine_feed_rows, store_fact_export
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, DIRECT, GA, Feed, read_feeds, read_input
 from clickledger.sources.folders import OutputFolder
+from clickledger.sources.tables import write_table
 
 
 def prepare_direct_spend(
@@ -50,7 +57,7 @@ def build_facts(
 ) -> DataFrame:
     """Stack the three feeds into the cleaned, classified fact table, quarantining unusable rows."""
     feeds = read_feeds(spark, input_dir)
-    quarantine_feed_rows(feeds.items(), OutputFolder.of(spark, output_dir))
+    quarantine_feed_rows(feeds, OutputFolder.of(spark, output_dir))
     return fact_table(facts_from_feeds(feeds, settings))
 
 
@@ -82,5 +89,6 @@ def _screened_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:
     raw = read_input(spark, input_dir, feed)
-    quarantine_feed_rows([(feed, raw)], OutputFolder.of(spark, output_dir))
+    quarantine = OutputFolder.of(spark, output_dir).quarantine(f"{feed.name}_rows")
+    write_table(rejected_rows(feed, raw), quarantine)
     return raw

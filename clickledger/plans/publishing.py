@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from clickledger.operators.reports import Report
 from clickledger.session import run_concurrently
 from clickledger.settings import Settings
 from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, unencodable_rows, write_csv
-from clickledger.sources.feeds import Feed
+from clickledger.sources.feeds import Feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import write_table
 
@@ -21,12 +21,9 @@ FACT_EXPORT = "fact_export"
 DIGEST = "digest_table"
 
 
-def quarantine_feed_rows(
-    feeds: Iterable[tuple[Feed, DataFrame]], output: OutputFolder
-) -> DataFrame:
+def quarantine_feed_rows(feeds: Feeds, output: OutputFolder) -> None:
     """Store the raw rows that cannot be used, so that someone can have them repaired."""
-    rejected = reduce(DataFrame.unionByName, (rejected_rows(feed, raw) for feed, raw in feeds))
-    return write_table(rejected, output.quarantine("feed_rows"))
+    write_table(feeds.stack(rejected_rows), output.quarantine("feed_rows"))
 
 
 def store_fact_export(cleaned: DataFrame, output: OutputFolder, settings: Settings) -> DataFrame:

@@ -46,7 +46,7 @@ def daily_refresh(
         spark,
         [
             partial(publish_all, feeds, output, settings),
-            partial(publishing.quarantine_feed_rows, feeds.items(), output),
+            partial(publishing.quarantine_feed_rows, feeds, output),
         ],
     )
     return summary

@@ -43,7 +43,7 @@ def test_columns_bind_by_name_and_bad_lines_are_quarantined(spark, tmp_path, out
     rows = deliveries.read_crm_files(spark, write_inputs(tmp_path, files=files), output.root)
     assert rows.collect() == [(1, date(2021, 3, 5), 'Весна; "1"', *[None] * 4, 3, 0, None)]
 
-    quarantined = spark.read.parquet(output.quarantine("delivered_lines"))
+    quarantined = spark.read.parquet(output.quarantine("crm_lines"))
     bad_lines = [(1, number, *line) for number, line in enumerate(CRM_LINES.items(), start=3)][1:]
     assert sorted(quarantined.select("file_id", "line_no", "raw_text", "reason").collect()) == [
         *bad_lines,
