@@ -41,15 +41,17 @@ def table_lines(files: DataFrame) -> DataFrame:
         .withColumn("header", F.get(F.array_remove("lines", ""), 0))
         .withColumn("header_no", F.array_position("lines", F.col("header")))
     )
-    usable_lines = F.when(F.col("status") == USABLE, F.col("lines"))
+    last_index = F.when(F.col("status") == USABLE, F.array_size("lines") - 1)
+    run_starts = F.sequence(F.lit(0), last_index, F.lit(LINES_PER_RUN))
     numbered = (
-        described.select("*", F.posexplode_outer(usable_lines).alias("index", "line"))
-        .withColumn("line_no", F.coalesce(F.col("index") + 1, "header_no"))
+        described.withColumn("run_start", F.explode_outer(run_starts))
+        .withColumn("run", F.slice("lines", F.col("run_start") + 1, LINES_PER_RUN))
+        .repartition("file_id", "run_start")
+        .select("*", F.posexplode_outer("run").alias("index", "line"))
+        .withColumn("line_no", F.coalesce(F.col("run_start") + F.col("index") + 1, "header_no"))
         .withColumn("line", F.coalesce("line", "header"))
     )
-    return _relevant_lines(numbered).repartition(
-        "file_id", F.floor(F.col("line_no") / LINES_PER_RUN)
-    )
+    return _relevant_lines(numbered)
 
 
 def folder_lines(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
