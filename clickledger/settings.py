@@ -58,6 +58,8 @@ class Settings:
             raise ValueError(f"trailing_days must be at least 1, not {self.trailing_days}")
         if not 0 <= self.report_hour <= 23:
             raise ValueError(f"report_hour must lie between 0 and 23, not {self.report_hour}")
+        if isinstance(self.blocked_terms, str):
+            raise ValueError("blocked_terms must be a list of terms, not a single text")
         if not all(self.blocked_terms) or not all(term for term, _ in self.product_overrides):
             raise ValueError("an empty term would match every campaign")
 

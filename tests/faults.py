@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen point."""
+"""Faults to put jobs through: a stop at a chosen point, and a lost executor."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -25,3 +26,11 @@ def stopping_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, work_then_stop), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle outputs and cached blocks, as the loss of an executor does."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -8,6 +8,7 @@ from clickledger import expected_sql
 from clickledger.jobs import JOBS
 from clickledger.session import run_concurrently
 from tests.comparison import assert_matches_sql
+from tests.faults import lose_executor
 from tests.inputs import write_inputs
 
 EXACT_JOBS = [name for name in JOBS if name in expected_sql.names()]
@@ -39,3 +40,13 @@ def test_job_matches_its_sql(spark, name, small_tables, odd_input, empty_input):
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_other_jobs_return_nothing_for_no_input(spark, name, empty_input):
     assert JOBS[name](spark, empty_input).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["campaign_cost_concentration", "campaign_alias_groups", "feed_file_validation"]
+)
+def test_results_built_on_intermediate_tables_survive_a_lost_executor(spark, name, odd_input):
+    result = JOBS[name](spark, odd_input)
+    assert_matches_sql(result, name, odd_input)
+    lose_executor(spark)
+    assert_matches_sql(result, name, odd_input)

@@ -93,7 +93,8 @@ def test_terms_and_markups_come_from_the_settings(spark):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"trailing_days": 0}, {"report_hour": 24}, {"blocked_terms": ("",)}]
+    "wrong",
+    [{"trailing_days": 0}, {"report_hour": 24}, {"blocked_terms": ("",)}, {"blocked_terms": "rko"}],
 )
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
