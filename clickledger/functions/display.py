@@ -39,15 +39,16 @@ def display_text(column: str, floor_cps: bool = False) -> Column:
     revenue, and with ``floor_cps`` the cost per sale, are floored. Keys are written plainly.
     """
     name, _ = split_side(column)
-    value = F.col(column)
     if name not in DISPLAY_PLACES:
-        return value.cast("string")
-    if name == "revenue" or (name == "cps" and floor_cps):
-        value = F.floor(value)
+        return F.col(column).cast("string")
+    is_floored = name == "revenue" or (name == "cps" and floor_cps)
+    value = f"floor({column})" if is_floored else column
     places = DISPLAY_PLACES[name]
     # Most cells need neither a separator nor a sign, and a cast is much cheaper than formatting.
-    plain = F.bround(value, places).cast("string")
-    return F.when(value.between(0, 999), plain).otherwise(F.format_number(value, places))
+    return F.expr(
+        f"CASE WHEN {value} >= 0 AND {value} <= 999 THEN CAST(bround({value}, {places}) AS STRING) "
+        f"ELSE format_number({value}, {places}) END"
+    )
 
 
 def escape_html(text: Column) -> Column:

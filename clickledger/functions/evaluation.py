@@ -16,7 +16,8 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     per group. The output of a generator is never copied, so the columns come from a one-row one.
     Filters on the other columns are still pushed down.
     """
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    added = [name for name in columns if name not in rows.columns]
-    return rows.select(*kept, F.inline(F.array(computed))).select(*rows.columns, *added)
+    computed = F.struct(*(value.alias(f"_{name}") for name, value in columns.items()))
+    sources = {name: name for name in rows.columns} | {name: f"_{name}" for name in columns}
+    return rows.select("*", F.inline(F.array(computed))).selectExpr(
+        *(f"`{source}` AS `{name}`" for name, source in sources.items())
+    )

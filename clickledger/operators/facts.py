@@ -54,12 +54,8 @@ def clean_rows(prepared: DataFrame, settings: Settings) -> DataFrame:
 
 def fill_missing(rows: DataFrame) -> DataFrame:
     """Turn missing measures into 0 and give missing dimensions a label."""
-    defaults = dict.fromkeys(DIMENSIONS, MISSING_LABEL) | dict.fromkeys(
-        ("impressions", *MEASURES), 0
-    )
-    return rows.withColumns(
-        {name: F.coalesce(name, F.lit(defaults[name])) for name in rows.columns if name in defaults}
-    )
+    measures = [name for name in ("impressions", *MEASURES) if name in rows.columns]
+    return rows.fillna(dict.fromkeys(DIMENSIONS, MISSING_LABEL) | dict.fromkeys(measures, 0))
 
 
 def quantize_measures(rows: DataFrame, settings: Settings) -> DataFrame:
