@@ -33,7 +33,7 @@ def create_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
 
-    The defaults only affect speed: every job gives the same result on a session of your own.
+    No job depends on the defaults: each gives the same result on a session of your own.
     """
     builder = SparkSession.builder.appName("clickledger")
     if master:

@@ -14,7 +14,14 @@ from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import DIRECT
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import DatedTable, distinct_dates
-from clickledger.streaming.runner import CATCH_UP, Pace, cached, run_stream, stream_input
+from clickledger.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    cached,
+    require_same_rules,
+    run_stream,
+    stream_input,
+)
 
 ALERTS = "unclassified_alerts"
 UNCLASSIFIED_SPEND = "unclassified_spend"
@@ -76,6 +83,8 @@ def stream_unclassified_alerts(
             spend.upsert(changed, ["campaign", "load_date"])
             _redecide(alerts, spend.read(), changed.select("campaign"), limit)
 
+    rules = (limit, settings.unclassified_label, settings.brand_label, settings.corrected)
+    require_same_rules(spark, output.progress(ALERTS), ", ".join(map(str, rules)))
     run_stream(totals, update_alerts, output.progress(ALERTS), pace)
     return alerts.read().drop("month_start")
 

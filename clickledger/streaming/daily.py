@@ -29,6 +29,7 @@ from clickledger.streaming.runner import (
     Pace,
     append_batch,
     cached,
+    require_same_rules,
     run_stream,
     stream_feeds,
 )
@@ -115,7 +116,9 @@ def stream_daily_report(
     output = OutputFolder.of(spark, output_dir)
     raw_rows = stream_feeds(spark, input_dir, pace).stack(lambda _, raw: raw.drop("loaded_at"))
     report = LiveDailyReport(raw_rows, output, settings)
-    run_stream(raw_rows, report.take_in, output.progress(LIVE_DAILY_REPORT), pace)
+    checkpoint = output.progress(LIVE_DAILY_REPORT)
+    require_same_rules(spark, checkpoint, f"{settings.fact_rules} from {settings.history_start}")
+    run_stream(raw_rows, report.take_in, checkpoint, pace)
     return report.read()
 
 

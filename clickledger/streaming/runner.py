@@ -8,9 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickledger.session import default_options, runs_on_one_machine
 from clickledger.sources.feeds import FEEDS, Feeds, InputTable
+from clickledger.sources.tables import read_table, write_table
 
 # Without a watermark, state keeps growing, so it belongs on disk and not on the executors' heap.
 STATE_STORE_OPTIONS = {
@@ -81,6 +84,16 @@ def run_stream(
         query.stop()
 
 
+def require_same_rules(spark: SparkSession, checkpoint: str, rules: str) -> None:
+    """Note the rules at a stream's first start, and refuse to resume it under other ones."""
+    path = f"{checkpoint}/rules"
+    noted = read_table(spark, path, StructType.fromDDL("rules string")).first()
+    if noted is None:
+        write_table(spark.range(1, numPartitions=1).select(F.lit(rules).alias("rules")), path)
+    elif noted.rules != rules:
+        raise ValueError(f"the stream began under other rules, so use a new folder: {noted.rules}")
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while a sink reads it several times."""

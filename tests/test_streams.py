@@ -90,6 +90,14 @@ def test_the_live_report_follows_the_reporting_date(spark, tmp_path, output):
         assert [row.stat_date.day for row in report.collect()] == [shown]
 
 
+@pytest.mark.parametrize("job", [stream_daily_report, stream_unclassified_alerts])
+def test_a_stream_does_not_resume_under_other_rules(spark, tmp_path, output, job):
+    input_dir = write_inputs(tmp_path / "input")
+    job(spark, input_dir, output.root)
+    with pytest.raises(ValueError, match="other rules"):
+        job(spark, input_dir, output.root, Settings(corrected=True))
+
+
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
     input_dir = write_inputs(tmp_path / "input", direct=[direct_row("1")])
     with ThreadPoolExecutor(1) as pool:
