@@ -62,7 +62,7 @@ def earliest_crm_date(raw: DataFrame) -> DataFrame:
 
 
 def drop_earliest_date(outcomes: DataFrame, raw: DataFrame) -> DataFrame:
-    """Leave out the raw CRM feed's first day, of which an extract holds only a part."""
+    """Leave out the raw CRM feed's first day, of which an extract may hold only a part."""
     return outcomes.join(F.broadcast(earliest_crm_date(raw)), "stat_date", "left_anti")
 
 

@@ -14,7 +14,7 @@ from clickledger.functions.ratios import RATIOS, ratio_columns
 from clickledger.operators.facts import MEASURES
 from clickledger.settings import Settings
 
-# Sales and revenue reach the CRM days later, so a comparison leaves them out of its day side.
+# A comparison shows sales, revenue and cost per revenue for the period only.
 DAY_FIGURES = ("clicks", "cost", "goals", "cpc", "cr", "cpo", "cps")
 DAY_COLUMNS = tuple(name + DAY_SIDE for name in DAY_FIGURES)
 PERIOD_COLUMNS = tuple(name + PERIOD_SIDE for name in (*MEASURES, *RATIOS))
