@@ -43,6 +43,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keep_where(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column | str
+) -> DataFrame:
+    """Filter on what an operator adds, and return the input's columns with the operator's text.
+
+    The other columns pass through it in a struct, so that it cannot replace any of them.
+    """
+    others = [name for name in docs.columns if name != "text"]
+    quoted = [F.col("`" + name.replace("`", "``") + "`") for name in others]
+    judged = operator(docs.select("doc_id", "text", F.struct(*quoted).alias("others")))
+    restored = {name: F.col("others")[name].alias(name) for name in others}
+    return judged.where(condition).select(*(restored.get(name, "text") for name in docs.columns))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the non-null ``text`` of the rows that have an id."""
     return docs.where(F.col("doc_id").isNotNull()).select(

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.decontamination import flag_contamination
+from clickledger.llm.jaccard_join import jaccard_components
 from clickledger.llm.line_dedup import remove_repeated_lines
 from clickledger.llm.packing import pack_into_buckets
 from clickledger.llm.quality import ablate_rules, apply_policy, build_ledger
 from clickledger.llm.sentence_dedup import remove_repeated_sentences
+from clickledger.llm.suffix_dedup import remove_repeated_substrings
 from clickledger.llm.token_counts import count_tokens
 from clickledger.llm.token_files import write_token_store
+from clickledger.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from clickledger.sources.folders import new_scratch_folder
 
 CONTEXT_TOKENS = 2048
@@ -33,6 +36,11 @@ def batch_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return pack_into_buckets(lengths, max_length=CONTEXT_TOKENS)
 
 
+def with_learned_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score some documents with a model that has learned from all but their held-out labels."""
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out())))
+
+
 def length_bucket_batches(
     spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -61,12 +69,36 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_spans", "text")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was held out of training."""
+    scored = with_learned_toxicity(
+        read_input(spark, input_dir), read_input(spark, input_dir, "labels")
+    )
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def deduplicated_sentences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each text without the spans of sentences that occurred earlier."""
     cleaned = remove_repeated_sentences(read_input(spark, input_dir))
     return cleaned.select("doc_id", "n_sentences", "n_removed_sentences", "removed_spans", "text")
 
 
+def deduplicated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte repeats, and a digest of what is left."""
+    return remove_repeated_substrings(read_input(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_components(read_input(spark, input_dir), shingle_words=3, threshold=0.9)
+
+
 def token_counts(
     spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
