@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.documents import count_parts, identified_texts, one_per_id
 from clickledger.llm.ragged import Ragged, run_offsets, scramble
+from clickledger.llm.texts import limit_arrow_batches
 
 BLOCK_BYTES = 6 << 20
 MAX_COUNT = np.iinfo(np.uint32).max
@@ -38,6 +39,7 @@ class DocumentBlocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DocumentBlocks:
         """Measure the documents and deal them into blocks of about ``block_bytes``."""
+        limit_arrow_batches(docs.sparkSession)
         texts = identified_texts(docs)
         count = count_parts(texts, block_bytes)
         dealt = texts.withColumn("block", _block_of_id(count)).repartition("block")

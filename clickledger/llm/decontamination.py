@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.documents import ROW_BYTES, unused_name, with_fields
+from clickledger.llm.documents import ROW_BYTES, unused_name
 from clickledger.llm.ragged import Ragged, ranges
 from clickledger.llm.texts import NON_ALPHANUMERIC, map_texts, split_words
 from clickledger.llm.wu_manber import WuManber
@@ -49,16 +49,13 @@ def flag_contamination(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     parts = _parts(items, part_bytes)
-    found = with_fields(docs, _search(next(parts), window_words))
+    found = _search(docs, next(parts), window_words)
     for part in parts:
-        more = unused_name(found, "_more")
-        united = {
-            name: F.sort_array(F.array_union(name, F.col(more)[name]))
-            for name in ("hit_words", "item_ids")
-        }
+        before, lists = unused_name(found, "_before"), ("hit_words", "item_ids")
+        united = {name: F.sort_array(F.array_union(name, F.col(before)[name])) for name in lists}
         # Storing what was found so far keeps a task from holding the tables of several parts.
-        found = materialize(found).withColumn(more, _search(part, window_words))
-        found = found.withColumns(united).drop(more)
+        found = materialize(found.withColumn(before, F.struct(*lists)))
+        found = _search(found, part, window_words).withColumns(united).drop(before)
     n_hit = F.size("hit_words").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
     return found.withColumns({"n_hit": n_hit, "contaminated": contaminated})
@@ -106,9 +103,10 @@ class ItemIndex:
         }
 
 
-def _search(items: pa.Table, window_words: int) -> Column:
+def _search(docs: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
     index = ItemIndex(items, window_words)
-    return map_texts(lambda: index, "n_words long, hit_words array<int>, item_ids array<string>")
+    fields = "n_words long, hit_words array<int>, item_ids array<string>"
+    return map_texts(docs, lambda: index, fields)
 
 
 def _parts(items: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

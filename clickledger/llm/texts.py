@@ -7,12 +7,14 @@ from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.llm.documents import with_fields
 from clickledger.llm.ragged import Ragged
 
 BATCH_BYTES = 1 << 21
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPACE = ord(" ")
 
 # The bytes that separate words: white space alone, or everything in ASCII but letters and digits.
@@ -44,10 +46,22 @@ def split_words(texts: Ragged, separators: bytes) -> Words:
     return Words(encoded.dictionary, ids)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    The option stays set, as it is read only when a result is computed.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(2 * BATCH_BYTES - BATCH_BYTES // 8))
+
+
 def map_texts(
-    start_task: Callable[[], BatchFunction], fields: str, batch_bytes: int = BATCH_BYTES
-) -> Column:
-    """A struct of ``fields`` computed from the ``text`` column, a batch of whole texts at a time.
+    docs: DataFrame,
+    start_task: Callable[[], BatchFunction],
+    fields: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Add the columns ``fields``, computed from ``text`` a batch of whole texts at a time.
 
     ``start_task`` is called once per task and returns the function from a batch to its columns.
     """
@@ -58,6 +72,7 @@ def map_texts(
             for texts in Ragged.from_binary(column).batches(batch_bytes):
                 yield pa.record_batch(dict(compute(texts))).to_struct_array()
 
+    limit_arrow_batches(docs.sparkSession)
     function = F.arrow_udf(per_task, fields)
     # The result is deterministic, but Spark would compute it a second time for a filter on it.
-    return function.asNondeterministic()(F.col("text").cast("string"))
+    return with_fields(docs, function.asNondeterministic()(F.col("text").cast("string")))

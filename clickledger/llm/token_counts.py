@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from clickledger.llm.documents import with_fields
 from clickledger.llm.ragged import Ragged, offsets_of, run_heads
 from clickledger.llm.texts import BatchFunction, map_texts
 from clickledger.llm.tokenizing import CachingEncoder, TokenizerFile, is_literal, pipeline_steps
@@ -40,7 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         cache = CachingEncoder(encoder.encode, at_words)
         return lambda texts: {"n_bytes": texts.sizes, "n_tokens": cache.count(texts)}
 
-    return with_fields(docs, map_texts(start_task, "n_bytes long, n_tokens long"))
+    return map_texts(docs, start_task, "n_bytes long, n_tokens long")
 
 
 class MergeTable:

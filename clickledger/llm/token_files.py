@@ -30,9 +30,10 @@ from tokenizers import Tokenizer
 from clickledger.llm.documents import count_parts, identified_texts, one_per_id
 from clickledger.llm.elias_fano import EliasFano
 from clickledger.llm.ragged import Ragged, bounded_slices
-from clickledger.llm.texts import BATCH_BYTES
+from clickledger.llm.texts import BATCH_BYTES, limit_arrow_batches
 from clickledger.llm.tokenizing import CachingEncoder, TokenizerFile
 from clickledger.operators.large_groups import with_running_totals
+from clickledger.sources.tables import materialize
 
 MAGIC = b"TOKENEF1"
 # The magic, the bytes per id, the bytes of the boundaries, the number of ids, the first doc_id.
@@ -131,7 +132,7 @@ class TokenStore:
     def write_manifest(self) -> None:
         """List the shards. This comes last, so a store without a manifest is unfinished."""
         schema = "file string, first_doc_id long, last_doc_id long, n_ids long"
-        shards = self._files().mapInArrow(_describe_shards, schema).repartition("file")
+        shards = materialize(self._files().mapInArrow(_describe_shards, schema))
         totals = with_running_totals(shards, [], [F.col("first_doc_id")], {"ids": F.col("n_ids")})
         ids_before = (F.col("running_ids") - F.col("n_ids")).alias("ids_before")
         totals.select(*shards.columns, ids_before).write.parquet(f"{self.path}/manifest")
@@ -146,7 +147,7 @@ def write_token_store(
     path: str,
     tokenizer_path: str | None = None,
     end_id: int = 2,
-    shard_ids: int = 1 << 23,
+    shard_ids: int = 1 << 22,
 ) -> TokenStore:
     """Encode all texts, end each with ``end_id``, and store them by ascending ``doc_id``.
 
@@ -164,6 +165,7 @@ def write_token_store(
         for shard in _gather(_encode(batches, file, at_words, end_id), shard_ids):
             yield pa.record_batch({"content": pa.array([shard.to_bytes()], pa.binary())})
 
+    limit_arrow_batches(docs.sparkSession)
     texts = identified_texts(docs)
     ranged = one_per_id(texts.repartitionByRange(count_parts(texts, TASK_BYTES), "doc_id"))
     (

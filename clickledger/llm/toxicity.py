@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.llm.documents import identified_texts, one_per_id, with_fields
+from clickledger.llm.documents import identified_texts, one_per_id
 from clickledger.llm.ragged import Ragged
 from clickledger.llm.texts import BatchFunction, map_texts
 from clickledger.llm.toxicity_model import score_texts, train
@@ -91,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: bytes, threshold: float = 0.5) -> Dat
         weights = dict(np.load(io.BytesIO(model)))
         return lambda texts: {"score": score_texts(weights, texts)}
 
-    scored = with_fields(docs, map_texts(start_task, "score double", SCORING_BYTES))
+    scored = map_texts(docs, start_task, "score double", SCORING_BYTES)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
