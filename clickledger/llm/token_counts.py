@@ -13,11 +13,16 @@ import re
 import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from clickledger.llm.ragged import Ragged, offsets_of, run_heads
 from clickledger.llm.texts import BatchFunction, map_texts
-from clickledger.llm.tokenizing import CachingEncoder, TokenizerFile, is_literal, pipeline_steps
+from clickledger.llm.tokenizing import (
+    BYTE_ALPHABET,
+    CachingEncoder,
+    TokenizerFile,
+    is_literal,
+    pipeline_steps,
+)
 
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -33,10 +38,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     unless they have one of the two new names.
     """
     file = TokenizerFile.read(tokenizer_path)
-    encoder, at_words = ArrayBpe(file), file.splits_at_words()
+    encoder, rule = ArrayBpe(file), file.word_rule()
 
     def start_task() -> BatchFunction:
-        cache = CachingEncoder(encoder.encode, at_words)
+        cache = CachingEncoder(encoder, rule)
         return lambda texts: {"n_bytes": texts.sizes, "n_tokens": cache.count(texts)}
 
     return map_texts(docs, start_task, "n_bytes long, n_tokens long")
@@ -105,12 +110,14 @@ class ArrayBpe:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
         merges = [[vocabulary[part] for part in (*pair, "".join(pair))] for pair in pairs]
         self._table = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
-        self._inner_ids, self._final_ids = np.zeros((2, ord(max(ByteLevel.alphabet())) + 1), np.int32)
-        for character in ByteLevel.alphabet():
-            self._inner_ids[ord(character)] = vocabulary[character]
-            self._final_ids[ord(character)] = vocabulary[character + word_end]
+        self._inner_ids = np.array([vocabulary[byte] for byte in BYTE_ALPHABET], np.int32)
+        self._final_ids = np.array([vocabulary[byte + word_end] for byte in BYTE_ALPHABET], np.int32)
 
-    def encode(self, strings: list[str]) -> Ragged:
+    def encode_pre_tokens(self, pre_tokens: Ragged) -> Ragged:
+        """The token ids of each pre-token."""
+        return self._table.merge(self._symbols(pre_tokens))
+
+    def encode_strings(self, strings: list[str]) -> Ragged:
         """The token ids of each string."""
         pre_tokens, bounds, special_ids = [], [0], {}
         for string in strings:
@@ -122,14 +129,18 @@ class ArrayBpe:
                 else:
                     pre_tokens += self._pre_tokenize(part)
             bounds.append(len(pre_tokens))
-        characters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
-        sequences = Ragged.from_sizes(self._inner_ids[characters], list(map(len, pre_tokens)))
-        last = sequences.offsets[1:] - 1
-        sequences.values[last] = self._final_ids[characters[last]]
-        sequences.values[last[list(special_ids)]] = list(special_ids.values())
+        to_bytes = {ord(character): code for code, character in enumerate(BYTE_ALPHABET)}
+        data = np.frombuffer("".join(pre_tokens).translate(to_bytes).encode("latin-1"), np.uint8)
+        sequences = self._symbols(Ragged.from_sizes(data, list(map(len, pre_tokens))))
+        sequences.values[sequences.offsets[list(special_ids)]] = list(special_ids.values())
         tokens = self._table.merge(sequences)
         return Ragged(tokens.values, tokens.offsets[bounds])
 
+    def _symbols(self, pre_tokens: Ragged) -> Ragged:
+        symbols, last = self._inner_ids[pre_tokens.values], pre_tokens.offsets[1:] - 1
+        symbols[last] = self._final_ids[pre_tokens.values[last]]
+        return Ragged(symbols, pre_tokens.offsets)
+
     def _pre_tokenize(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)

@@ -15,11 +15,12 @@ and the file names, reaches every file system, and publishes the files of succes
 
 from __future__ import annotations
 
+import codecs
 import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from clickledger.llm.documents import count_parts, identified_texts, one_per_id
 from clickledger.llm.elias_fano import EliasFano
 from clickledger.llm.ragged import Ragged, bounded_slices
 from clickledger.llm.texts import BATCH_BYTES, limit_arrow_batches
-from clickledger.llm.tokenizing import CachingEncoder, TokenizerFile
+from clickledger.llm.tokenizing import BYTE_ALPHABET, CachingEncoder, TokenizerFile, WordRule
 from clickledger.operators.large_groups import with_running_totals
 from clickledger.sources.tables import materialize
 
@@ -40,7 +41,6 @@ MAGIC = b"TOKENEF1"
 HEADER = "<8sIIQq"
 TASK_BYTES = 64 << 20
 DOCUMENTS_PER_READ = 2_048
-PIECES_PER_CALL = 4_096
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,10 @@ def write_token_store(
     Other columns are ignored, and no rows give a store without documents.
     """
     file = TokenizerFile.read(tokenizer_path)
-    at_words = file.splits_at_words()
+    rule = file.word_rule()
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _gather(_encode(batches, file, at_words, end_id), shard_ids):
+        for shard in _gather(_encode(batches, file, rule, end_id), shard_ids):
             yield pa.record_batch({"content": pa.array([shard.to_bytes()], pa.binary())})
 
     limit_arrow_batches(docs.sparkSession)
@@ -180,23 +180,41 @@ def write_token_store(
     return store
 
 
+class _LibraryEncoder:
+    """Encodes pieces with the ``tokenizers`` library."""
+
+    def __init__(self, file: TokenizerFile) -> None:
+        self._tokenizer = Tokenizer.from_str(file.content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+
+    def encode_strings(self, strings: list[str]) -> Ragged:
+        encode = self._tokenizer.encode
+        return _ragged_ids(encode(string, add_special_tokens=False).ids for string in strings)
+
+    def encode_pre_tokens(self, pre_tokens: Ragged) -> Ragged:
+        spelled, _ = codecs.charmap_decode(pre_tokens.values, "strict", BYTE_ALPHABET)
+        tokenize = self._tokenizer.model.tokenize
+        words = (spelled[start:end] for start, end in pairwise(pre_tokens.offsets.tolist()))
+        return _ragged_ids([token.id for token in tokenize(word)] for word in words)
+
+
+def _ragged_ids(rows: Iterable[list[int]]) -> Ragged:
+    ids, offsets = [], [0]
+    for row in rows:
+        ids += row
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.int32), np.array(offsets))
+
+
 def _encode(
-    batches: Iterable[pa.RecordBatch], file: TokenizerFile, at_words: bool, end_id: int
+    batches: Iterable[pa.RecordBatch], file: TokenizerFile, rule: WordRule | None, end_id: int
 ) -> Iterator[tuple[np.ndarray, Ragged]]:
     """The ``doc_id`` and the token ids of the documents, in batches of bounded size."""
-    tokenizer = Tokenizer.from_str(file.content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-
-    def encode_pieces(pieces: list[str]) -> Ragged:
-        ids = []
-        for at in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces[at : at + PIECES_PER_CALL]
-            ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return Ragged.from_sizes(np.fromiter(chain.from_iterable(ids), np.int32), [*map(len, ids)])
-
-    encoder = CachingEncoder(encode_pieces, at_words)
+    library = _LibraryEncoder(file)
+    id_type = "<u2" if max(end_id, library.largest_id) < 1 << 16 else "<u4"
+    encoder = CachingEncoder(library, rule)
     for batch in batches:
         texts = Ragged.from_binary(batch["text"])
         for rows in bounded_slices(texts.offsets, BATCH_BYTES):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,38 @@ LOCAL_NORMALIZERS = (
 )
 # The first bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# A piece that is one word of Latin or Cyrillic letters, which normalizing can only lower-case.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
+
+# Byte-level vocabularies spell a visible byte as itself, and the others in turn from U+0100 on.
+_HIDDEN_BYTES = [code for code in range(256) if code == SPACE or not chr(code).isprintable()]
+BYTE_ALPHABET = "".join(
+    chr(256 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256)
+)
+
+
+@dataclass(frozen=True)
+class WordRule:
+    """What a tokenizer does to a ``PLAIN_WORD`` before its model sees it."""
+
+    lowercases: bool
+    drops_space: bool
+
+    def pre_tokens(self, words: pa.Array) -> Ragged:
+        """The bytes of each word's one pre-token."""
+        if self.drops_space:
+            words = pc.ascii_ltrim_whitespace(words)
+        return Ragged.from_binary(pc.utf8_lower(words) if self.lowercases else words)
+
+
+class PieceEncoder(Protocol):
+    """Turns pieces of text into token ids, one row per piece."""
+
+    def encode_strings(self, strings: list[str]) -> Ragged:
+        """Encode any strings."""
+
+    def encode_pre_tokens(self, pre_tokens: Ragged) -> Ragged:
+        """Encode the bytes of pre-tokens, which need no normalizing or splitting."""
 
 
 @dataclass(frozen=True)
@@ -43,23 +75,23 @@ class TokenizerFile:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         return cls(file.read_text(encoding="utf-8"))
 
-    def splits_at_words(self) -> bool:
-        """Whether the pieces of ``cut_pieces`` are known to give the tokens of the whole text."""
+    def word_rule(self) -> WordRule | None:
+        """None unless the pieces of ``cut_pieces`` are known to give the whole text's tokens."""
         spec = json.loads(self.content)
+        normalizers = pipeline_steps(spec["normalizer"])
+        are_local = all(step in LOCAL_NORMALIZERS for step in normalizers)
+        for token in spec["added_tokens"]:
+            if not is_literal(token) or re.search(rf"[\s.,]|{PLAIN_WORD}", token["content"]):
+                return None
         match pipeline_steps(spec["pre_tokenizer"]):
             case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-                allowed = ()
+                return None if normalizers else WordRule(lowercases=False, drops_space=False)
             case [
                 {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False},
-            ] if pattern in WORD_PATTERNS:
-                allowed = LOCAL_NORMALIZERS
-            case _:
-                return False
-        return all(step in allowed for step in pipeline_steps(spec["normalizer"])) and all(
-            is_literal(token) and not re.search(r"[\s.,]", token["content"])
-            for token in spec["added_tokens"]
-        )
+            ] if pattern in WORD_PATTERNS and are_local:
+                return WordRule(lowercases={"type": "Lowercase"} in normalizers, drops_space=True)
+        return None
 
 
 def pipeline_steps(component: dict | None) -> list[dict]:
@@ -94,13 +126,12 @@ def cut_pieces(texts: Ragged) -> Ragged:
 class CachingEncoder:
     """Encodes texts piece by piece, and remembers the ids of up to ``CACHE_BYTES`` of pieces.
 
-    ``encode_pieces`` gives the ids of each of a list of strings. Without ``at_words``, a piece is
-    a whole text.
+    Without a ``rule``, a piece is a whole text.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], at_words: bool) -> None:
-        self._encode_pieces = encode_pieces
-        self._at_words = at_words
+    def __init__(self, encoder: PieceEncoder, rule: WordRule | None) -> None:
+        self._encoder = encoder
+        self._rule = rule
         self._forget()
 
     def count(self, texts: Ragged) -> np.ndarray:
@@ -118,19 +149,40 @@ class CachingEncoder:
         """Each text as the cache entries of its pieces, which are added where they are missing."""
         if self._pieces.nbytes > CACHE_BYTES:
             self._forget()
-        pieces = cut_pieces(texts) if self._at_words else Ragged(texts.values, np.unique(texts.offsets))
+        pieces = cut_pieces(texts) if self._rule else Ragged(texts.values, np.unique(texts.offsets))
         encoded = pieces.to_binary().dictionary_encode()
-        entries = pc.index_in(encoded.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        cached = pc.index_in(self._pieces, encoded.dictionary)
+        entries = np.full(len(encoded.dictionary), -1)
+        entries[cached.drop_null().to_numpy()] = pc.indices_nonzero(cached.is_valid()).to_numpy()
         missing = np.flatnonzero(entries < 0)
-        if len(missing):
-            new = encoded.dictionary.take(missing)
-            strings = [piece.decode(errors="replace") for piece in new.to_pylist()]
-            entries[missing] = len(self._pieces) + np.arange(len(missing))
-            self._pieces = pa.concat_arrays([self._pieces, new])
-            self._ids = Ragged.concat([self._ids, self._encode_pieces(strings)])
+        entries[missing] = self._remember(encoded.dictionary.take(missing))
         text_offsets = np.searchsorted(pieces.offsets, texts.offsets)
         return Ragged(entries[encoded.indices.to_numpy()], text_offsets)
 
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Encode new pieces, the plain words first, and return the entry of each."""
+        strings = _as_strings(pieces)
+        plain = np.zeros(len(pieces), bool)
+        parts = [self._ids]
+        if self._rule:
+            plain = pc.match_substring_regex(strings, PLAIN_WORD).to_numpy(zero_copy_only=False)
+            pre_tokens = self._rule.pre_tokens(strings.filter(plain))
+            parts.append(self._encoder.encode_pre_tokens(pre_tokens))
+        parts.append(self._encoder.encode_strings(strings.filter(~plain).to_pylist()))
+        order = np.argsort(~plain, kind="stable")
+        entries = len(self._pieces) + np.argsort(order, kind="stable")
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(order)])
+        self._ids = Ragged.concat(parts)
+        return entries
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
         self._ids = Ragged.from_sizes(np.zeros(0, np.int32), [])
+
+
+def _as_strings(pieces: pa.Array) -> pa.Array:
+    """Spark does not validate texts, so bytes that are not UTF-8 are read as U+FFFD."""
+    try:
+        return pieces.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([piece.decode(errors="replace") for piece in pieces.to_pylist()])
