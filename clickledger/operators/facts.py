@@ -60,12 +60,17 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 def quantize_measures(rows: DataFrame, settings: Settings) -> DataFrame:
     """Truncate each row's cost to cents, and its revenue as ``quantize_revenue`` does."""
-    amounts = {"cost": truncate(F.col("cost"), 2).cast(ROW_MONEY)}
+    amounts = {"cost": quantize_cost(F.col("cost"))}
     if "revenue" in rows.columns:
         amounts["revenue"] = quantize_revenue(F.col("revenue"), settings)
     return rows.withColumns(amounts)
 
 
+def quantize_cost(cost: Column) -> Column:
+    """One spend group's cost truncated to cents."""
+    return truncate(cost, 2).cast(ROW_MONEY)
+
+
 def quantize_revenue(revenue: Column, settings: Settings) -> Column:
     """One outcome's revenue truncated to whole units or, under the corrected rules, to cents."""
     return truncate(revenue, 2).cast(ROW_MONEY) if settings.corrected else revenue.cast("bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.campaigns import is_blocked, is_classified, is_unclassified, mentions
@@ -37,10 +37,14 @@ def exclude_campaigns(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(campaign.isNotNull() & ~is_blocked(campaign, settings))
 
 
+def is_finished(day: Column, settings: Settings) -> Column:
+    """False for the reporting date and, under the corrected rules, for later dates too."""
+    return day < settings.as_of if settings.corrected else day != settings.as_of
+
+
 def exclude_today(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Withhold the unfinished reporting date. The corrected rules withhold later dates too."""
-    day = F.col("stat_date")
-    return rows.where(day < settings.as_of if settings.corrected else day != settings.as_of)
+    """Withhold the dates that are not finished."""
+    return rows.where(is_finished(F.col("stat_date"), settings))
 
 
 def since(facts: DataFrame, first_day: date) -> DataFrame:

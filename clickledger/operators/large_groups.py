@@ -30,6 +30,19 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], column: str, name:
     return sliced.join(minima, [*keys, "_slice"]).select(*rows.columns, name)
 
 
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """Left-join ``lookup``, which has one row per ``keys``, to rows that may share a key.
+
+    A key's rows are sliced by a hash of ``spread_by``, and each slice gets its own copy of the
+    lookup row. ``rows`` is read twice, so it should be cheap to read.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES_PER_GROUP)))
+    copies = sliced.select(*keys, "_slice").distinct().join(lookup, list(keys))
+    return sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
+
+
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],

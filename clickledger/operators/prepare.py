@@ -33,16 +33,26 @@ def prepare_direct(raw: DataFrame, settings: Settings, first_day: date | None =
     sums = {
         "impressions": total("impression_count"),
         "clicks": total("click_count"),
-        "cost": total("cost_amount").cast(TOTAL_RAW_MONEY),
+        "cost": paid_cost(DIRECT, total("cost_amount"), settings),
     }
-    return _sum_spend(skip_older_rows(raw, DIRECT, first_day), DIRECT, sums, settings)
+    return sum_spend(paid_rows(raw, DIRECT, settings, first_day), DIRECT, sums, settings)
 
 
 def prepare_ga(raw: DataFrame, settings: Settings, first_day: date | None = None) -> DataFrame:
     """Paid GA clicks and marked-up cost per spend group."""
-    sums = {"clicks": total("click_count"), "cost": gross_cost(total("net_cost"), settings.markups)}
-    paid = paid_traffic(skip_older_rows(raw, GA, first_day), settings)
-    return _sum_spend(paid, GA, sums, settings)
+    sums = {"clicks": total("click_count"), "cost": paid_cost(GA, total("net_cost"), settings)}
+    return sum_spend(paid_rows(raw, GA, settings, first_day), GA, sums, settings)
+
+
+def paid_rows(raw: DataFrame, feed: Feed, settings: Settings, first_day: date | None) -> DataFrame:
+    """The rows of a spend feed that were paid for."""
+    rows = skip_older_rows(raw, feed, first_day)
+    return paid_traffic(rows, settings) if feed is GA else rows
+
+
+def paid_cost(feed: Feed, amount: Column, settings: Settings) -> Column:
+    """What was paid for a spend group whose rows add up to ``amount``."""
+    return gross_cost(amount, settings.markups) if feed is GA else amount.cast(TOTAL_RAW_MONEY)
 
 
 def prepare_crm(raw: DataFrame, settings: Settings, first_day: date | None = None) -> DataFrame:
@@ -113,9 +123,10 @@ def union_feeds(feeds: Feeds, settings: Settings, first_day: date | None = None)
     )
 
 
-def _sum_spend(
+def sum_spend(
     raw: DataFrame, feed: Feed, sums: Mapping[str, Column], settings: Settings
 ) -> DataFrame:
+    """One row of ``sums`` per spend group, under tidied keys."""
     named_sums = [value.alias(name) for name, value in sums.items()]
     if settings.corrected:
         tidied = _tidy_keys(drop_null_keys(raw, ["campaign"]), feed, settings)

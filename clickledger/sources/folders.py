@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +36,43 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/clickledger/{application}/{uuid.uuid4().hex}"
 
 
+class ListedFile(NamedTuple):
+    """A file's ``location`` as Spark takes it, its ``uri`` as Spark reports it, and its size."""
+
+    location: str
+    uri: str
+    size: int
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[ListedFile]:
+    """Every file at or below ``path``, whatever its name and size."""
+    file_system, location = _locate(spark, path)
+    pending = [location]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            found = status.getPath()
+            if status.isDirectory():
+                pending.append(found)
+            else:
+                yield ListedFile(found.toString(), found.toUri().toString(), status.getLen())
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, within a file system or between two."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 @dataclass(frozen=True)

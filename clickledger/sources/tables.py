@@ -1,4 +1,4 @@
-"""Parquet tables: whole ones that a run replaces, and dated ones that change in parts."""
+"""Parquet tables: whole ones that a run replaces, and partitioned ones that change in parts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeAlias
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from clickledger.sources.folders import new_scratch_folder, path_exists
 
 logger = logging.getLogger(__name__)
 
+# A partition that appends have left with this many small files is merged before the next append.
+SMALL_FILE_BYTES = 32 << 20
+MAX_SMALL_FILES = 16
+
+PartitionValue: TypeAlias = date | int
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
@@ -30,6 +37,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_scratch_folder(rows.sparkSession))
 
 
+def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Like ``write_table``, with a folder for each of the few values of ``column``.
+
+    Each task writes to all folders at once, so the rows are neither shuffled nor sorted.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with default_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
+        writer.partitionBy(column).parquet(path)
+    logger.info("wrote %s", path)
+    return read_table(spark, path, rows.schema)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left at ``path``, if any."""
+    row = read_table(spark, path, StructType.fromDDL("note string")).first()
+    return row and row.note
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a short text for a later run."""
+    write_table(spark.range(1, numPartitions=1).select(F.lit(text).alias("note")), path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a table, or none if it has not been written yet."""
     return _read_folders(spark, path, [path] if path_exists(spark, path) else [], schema)
@@ -53,14 +84,15 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
 
 
 @dataclass(frozen=True)
-class DatedTable:
-    """A plain Parquet table, partitioned by a date, that one writer changes partition by partition.
+class PartitionedTable:
+    """A plain Parquet table that one writer changes partition by partition.
 
     Attributes:
         spark: The session to read and write with.
         path: The table's folder.
         schema: Its columns, the partition column included.
-        partition: The partition column: a day or the first day of a period, never null.
+        partition: The partition column, never null. It holds a date or the number of a bucket,
+            so its values are few whatever the size of the data.
     """
 
     spark: SparkSession
@@ -68,88 +100,112 @@ class DatedTable:
     schema: StructType
     partition: str
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, values: Collection[PartitionValue] | None = None) -> DataFrame:
         """All stored rows, or those of some partitions without listing the others."""
-        if dates is None:
+        if values is None:
             return read_table(self.spark, self.path, self.schema)
-        return _read_folders(self.spark, self.path, self._stored_folders(dates), self.schema)
+        return _read_folders(self.spark, self.path, self._stored_folders(values), self.schema)
+
+    def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
+        """The partitions that some rows belong to."""
+        return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "overwrite", scope="static")
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch in subfolders of its own, which a second attempt replaces."""
-        self._write(rows, "dynamic", batch_id=batch_id)
+    def append_batch(
+        self, rows: DataFrame, batch_id: int, values: Collection[PartitionValue]
+    ) -> None:
+        """Add a micro-batch, whose rows lie in the given partitions, under the column ``batch_id``.
+
+        A partition is first rewritten if it has many small files or an earlier attempt's rows.
+        """
+        self._finish_pending()
+        if self._stored_folders(values):
+            is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            small_files = F.count_distinct(F.when(is_small, F.col("_metadata.file_name")))
+            is_untidy = (small_files >= MAX_SMALL_FILES) | (F.max("batch_id") == batch_id)
+            states = self.read(values).groupBy(self.partition).agg(is_untidy.alias("untidy"))
+            if untidy := self.partitions_of(states.where("untidy")):
+                self._commit(untidy, self.read(untidy).where(F.col("batch_id") != batch_id))
+        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "append")
+
+    def read_before(self, batch_id: int, values: Collection[PartitionValue]) -> DataFrame:
+        """What the micro-batches before this one have added to the given partitions."""
+        self._finish_pending()
+        return self.read(values).where(F.col("batch_id") < batch_id)
 
-    def replace(self, dates: Collection[date], rows: DataFrame) -> None:
+    def replace(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions; those without rows become empty."""
         self._finish_pending()
-        self._commit(dates, rows)
+        self._commit(values, rows)
 
-    def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, values: Collection[PartitionValue], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace the given partitions by what ``change`` makes of their stored rows.
 
         A change that was interrupted is applied again, so it must be idempotent.
         """
         self._finish_pending()
-        self._commit(dates, change(self.read(dates)))
+        self._commit(values, change(self.read(values)))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with equal keys. A key never changes its partition.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[PartitionValue]:
+        """Store ``rows`` in place of those with equal keys, and return the partitions changed.
 
-        ``rows`` is read more than once, so it should be cheap to read.
+        A key never changes its partition. ``rows`` is read more than once, so it should be cheap
+        to read.
         """
+        values = self.partitions_of(rows)
         self.rewrite(
-            distinct_dates(rows, self.partition),
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
+            values, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows)
         )
+        return values
 
-    def _commit(self, dates: Collection[date], rows: DataFrame) -> None:
+    def _commit(self, values: Collection[PartitionValue], rows: DataFrame) -> None:
         # Spark drops a partition before it moves the new one in, so a stop in between would lose
         # it. The new rows are therefore staged, and noted as pending, before any is published.
-        if not self._stored_folders(dates):
-            self._write(rows, "dynamic")
+        if not self._stored_folders(values):
+            self._write(rows, "overwrite")
             return
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staged_path)
-        self._note_pending(dates)
-        self._publish(dates)
+        write_table(rows.select(*self.schema.names), self._staged_path)
+        self._note_pending(values)
+        self._publish(values)
 
     def _finish_pending(self) -> None:
         if path_exists(self.spark, self._pending_path):
-            pending = self.spark.read.schema("day date").parquet(self._pending_path)
-            if dates := distinct_dates(pending, "day"):
-                self._publish(dates)
+            if pending := read_note(self.spark, self._pending_path):
+                self._publish(pending.split())
 
-    def _publish(self, dates: Collection[date]) -> None:
+    def _publish(self, values: Collection[PartitionValue | str]) -> None:
         staged = read_table(self.spark, self._staged_path, self.schema)
-        self._write(staged, "dynamic")
-        nothing = no_rows(self.spark, self.schema).drop(self.partition)
-        for folder in self._stored_folders(set(dates) - distinct_dates(staged, self.partition)):
-            nothing.write.mode("overwrite").parquet(folder)
+        self._write(staged, "overwrite")
+        emptied = set(map(str, values)) - set(map(str, self.partitions_of(staged)))
+        for folder in self._stored_folders(emptied):
+            write_table(no_rows(self.spark, self.schema).drop(self.partition), folder)
         self._note_pending(())
 
-    def _note_pending(self, dates: Collection[date]) -> None:
-        write_table(dates_table(self.spark, dates), self._pending_path)
+    def _note_pending(self, values: Collection[PartitionValue]) -> None:
+        write_note(self.spark, self._pending_path, " ".join(map(str, values)))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, **subfolders: int) -> None:
-        # Rebalancing gives each date few, large files and still splits a date that is too big.
+    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
+        # Rebalancing gives each partition few, large files and still splits one that is too big.
         writer = (
             rows.select(*self.schema.names)
-            .withColumns({name: F.lit(value) for name, value in subfolders.items()})
             .hint("rebalance", self.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(self.partition, *subfolders)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", scope)
+            .partitionBy(self.partition)
         )
         with using_all_cores(rows.sparkSession):
             writer.parquet(self.path)
         logger.info("wrote partitions of %s", self.path)
 
-    def _stored_folders(self, dates: Collection[date]) -> list[str]:
+    def _stored_folders(self, values: Collection[PartitionValue | str]) -> list[str]:
         if not path_exists(self.spark, self.path):
             return []
-        folders = (f"{self.path}/{self.partition}={day}" for day in sorted(dates))
+        folders = (f"{self.path}/{self.partition}={value}" for value in sorted(values))
         return [folder for folder in folders if path_exists(self.spark, folder)]
 
     @property
