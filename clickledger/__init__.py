@@ -1,6 +1,7 @@
 """Advertising spend and CRM outcomes, reconciled into facts, reports and audits on Spark."""
 
+from clickledger.delivered import FeedPaths
 from clickledger.session import create_session
 from clickledger.settings import Settings
 
-__all__ = ["Settings", "create_session"]
+__all__ = ["FeedPaths", "Settings", "create_session"]

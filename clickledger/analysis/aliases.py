@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import total
 from clickledger.operators.components import connected_components
@@ -59,7 +60,7 @@ def alias_groups(facts: DataFrame) -> DataFrame:
 
 
 def campaign_alias_groups(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Group the campaign names that are typos of one another under one canonical name."""
     names = alias_groups(read_facts(spark, input_dir, settings))
@@ -67,7 +68,7 @@ def campaign_alias_groups(
 
 
 def merged_campaign_report(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Report each campaign together with its mistyped names, and the goals that those add."""
     names = alias_groups(read_facts(spark, input_dir, settings))

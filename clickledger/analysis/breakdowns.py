@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.campaigns import NAME_PIECES, campaign_tokens
 from clickledger.functions.money import share
@@ -45,7 +46,7 @@ def subtotals(facts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def geo_type_report(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Report by the geography, type and subtype that campaign names encode."""
     return by_name_pieces(read_facts(spark, input_dir, settings), settings)
@@ -60,7 +61,7 @@ def direct_impression_report(
 
 
 def kpi_cube(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Compute every subtotal over month, source, placement, device and product."""
     return subtotals(read_facts(spark, input_dir, settings), settings)

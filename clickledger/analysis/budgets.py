@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import share
 from clickledger.operators.large_groups import with_running_totals
@@ -43,7 +44,7 @@ def reallocate_budget(facts: DataFrame, max_growth: int = 2) -> DataFrame:
 
 
 def budget_reallocation(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Re-split each product's month-to-date spend among its campaigns by their goals."""
     return reallocate_budget(read_facts(spark, input_dir, settings.starting(settings.month_start)))

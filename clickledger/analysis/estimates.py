@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import share
 from clickledger.settings import DEFAULT_SETTINGS, Settings
@@ -80,7 +81,7 @@ def heavy_campaigns(direct: DataFrame, min_share: Decimal = Decimal("0.005")) ->
 
 
 def approx_active_campaigns(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Estimate how many different campaigns were active per month and source, and across them."""
     return active_campaigns(read_facts(spark, input_dir, settings))

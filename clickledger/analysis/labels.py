@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.operators.prepare import MISSING_LABEL
 from clickledger.operators.summaries import sum_by
@@ -81,7 +82,7 @@ def apply_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def product_label_history(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Trace when each campaign's product label changed, such as how long it ran unclassified."""
     return label_periods(read_facts(spark, input_dir, settings))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import share
 from clickledger.operators.facts import MEASURES
@@ -45,14 +46,14 @@ def cost_concentration(facts: DataFrame) -> DataFrame:
 
 
 def top_campaigns_per_product(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """List the five costliest campaigns of each product in each month, with their ratios."""
     return top_campaigns(read_facts(spark, input_dir, settings), settings)
 
 
 def campaign_cost_concentration(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Rank all campaigns by cost and show how much of spend and goals the leaders account for."""
     return cost_concentration(read_facts(spark, input_dir, settings))

@@ -1,16 +1,20 @@
-"""Where jobs get their facts: from raw feeds, or from a fact table that is kept up to date."""
+"""Where jobs get their facts: from feed tables, from CSV files, or from a stored fact table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators.facts import fact_schema, facts_from_feeds
+from clickledger.delivered import FeedPaths, Source, delivered_feeds, has_only_deliveries
+from clickledger.operators.facts import fact_schema, fact_table, facts_from_feeds
 from clickledger.operators.filters import since
 from clickledger.settings import Settings
-from clickledger.sources.feeds import read_feeds
+from clickledger.sources.feeds import Feeds, read_feeds
 from clickledger.sources.folders import OutputFolder, path_exists
-from clickledger.sources.refresh_log import RefreshLog
-from clickledger.sources.tables import DatedTable
+from clickledger.sources.refresh_log import Refresh, RefreshLog
+from clickledger.sources.tables import PartitionedTable
 
 FACTS = "facts"
 
@@ -19,23 +23,57 @@ class StaleFactsError(RuntimeError):
     """A stored fact table does not hold the facts that a job asks for."""
 
 
-def read_facts(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
-    """The facts behind an input folder, with at least their six keys and five measures.
+def read_facts(
+    spark: SparkSession, source: Source, settings: Settings, output: OutputFolder | None = None
+) -> DataFrame:
+    """The facts behind a source, with at least their six keys and five measures.
 
-    The folder holds either the raw feeds, or is the output folder of ``update_stored_facts``.
-    Stored facts are already summed and partitioned by date, so they spare a job the largest
-    shuffle and all dates that it does not need.
+    The source is a folder of feed tables, a place of CSV deliveries, or the output folder of
+    ``update_stored_facts`` or ``files_to_facts``. Stored facts are already summed and partitioned
+    by date, so they spare a job the largest shuffle and all dates that it does not need. Rejected
+    CSV lines are quarantined in ``output``, or else in the shared folder.
     """
-    folder = OutputFolder(str(input_dir))
-    if not path_exists(spark, folder.progress(FACTS)):
-        return facts_from_feeds(read_feeds(spark, input_dir), settings)
-    _check_current(RefreshLog(spark, folder.progress(FACTS)), settings)
-    return since(stored_facts(spark, folder, settings).read(), settings.history_start)
+    return open_facts(spark, source, output)(settings)
+
+
+def open_facts(
+    spark: SparkSession, source: Source, output: OutputFolder | None = None
+) -> Callable[[Settings], DataFrame]:
+    """``read_facts`` as a function of the settings, for a job that reads one source twice."""
+    folder = None if isinstance(source, FeedPaths) else OutputFolder(str(source))
+    if folder is None or not path_exists(spark, folder.progress(FACTS)):
+        return partial(facts_from_feeds, read_any_feeds(spark, source, output))
+
+    def read_stored(settings: Settings) -> DataFrame:
+        _check_current(RefreshLog(spark, folder.progress(FACTS)), settings)
+        return since(stored_facts(spark, folder, settings).read(), settings.history_start)
+
+    return read_stored
+
+
+def read_any_feeds(
+    spark: SparkSession, source: Source, output: OutputFolder | None = None
+) -> Feeds:
+    """The raw feeds from their tables, or else from CSV deliveries, which have no ``loaded_at``."""
+    if has_only_deliveries(spark, source):
+        return delivered_feeds(spark, source, output or OutputFolder.of(spark, None))
+    return read_feeds(spark, source)
+
+
+def replace_stored_facts(
+    facts: DataFrame, output: OutputFolder, settings: Settings
+) -> PartitionedTable:
+    """Store facts in place of the folder's previous ones, with the record that readers check."""
+    spark = facts.sparkSession
+    table = stored_facts(spark, output, settings)
+    with RefreshLog(spark, output.progress(FACTS)).recording(Refresh.under(settings)):
+        table.overwrite(fact_table(facts))
+    return table
 
 
-def stored_facts(spark: SparkSession, folder: OutputFolder, settings: Settings) -> DatedTable:
+def stored_facts(spark: SparkSession, folder: OutputFolder, settings: Settings) -> PartitionedTable:
     """The fact table that is stored in a folder, by date."""
-    return DatedTable(spark, folder.table(FACTS), fact_schema(settings), "stat_date")
+    return PartitionedTable(spark, folder.table(FACTS), fact_schema(settings), "stat_date")
 
 
 def _check_current(log: RefreshLog, settings: Settings) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
@@ -34,7 +35,7 @@ def response_curves(facts: DataFrame, min_observations: int = 10) -> DataFrame:
 
 
 def spend_response_curves(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit per product how goals grow with a campaign's weekly spend."""
     return response_curves(read_facts(spark, input_dir, settings))

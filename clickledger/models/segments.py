@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import share
 from clickledger.operators.summaries import sum_by
@@ -60,7 +61,7 @@ def assign_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) ->
 
 
 def campaign_segments(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Group the campaigns into five segments of similar size, click price and conversion rate."""
     return assign_segments(materialize(campaign_profiles(read_facts(spark, input_dir, settings))))

@@ -26,6 +26,9 @@ from clickledger.sources.file_formats import (
 ACCEPTED = "accepted"
 LINE_VERDICTS = (ACCEPTED, "bad_shape", "bad_date", "bad_number")
 
+# The ``destination`` of headers and rejected lines; that of an accepted line is its feed.
+NO_FEED = "none"
+
 # Deliveries that agree in these are the same file, sent again.
 SAME_FILE = ("feed", "file_name", "content_hash")
 
@@ -64,6 +67,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "verdict",
         F.when(_is_rejected(), F.col("line")).alias("raw_text"),
+        F.when(F.col("verdict") == ACCEPTED, F.col("feed")).otherwise(NO_FEED).alias("destination"),
         "date_text",
         *LINE_COLUMNS,
     )
@@ -71,14 +75,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(checked: DataFrame, file_format: FileFormat) -> DataFrame:
     """The typed rows of one feed, with the file that each came from."""
-    wanted = (F.col("verdict") == ACCEPTED) & (F.col("feed") == file_format.feed.name)
+    wanted = F.col("destination") == file_format.feed.name
     names = file_format.columns
     return checked.where(wanted).select("file_id", *names).toDF("file_id", *names.values())
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """Every rejected line, and one row for every rejected file, with the reason."""
-    return checked.where(_is_rejected()).select(
+    return checked.where((F.col("destination") == NO_FEED) & _is_rejected()).select(
         *FILE_IDENTITY, "line_no", F.col("verdict").alias("reason"), "raw_text"
     )
 

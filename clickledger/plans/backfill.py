@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.dates import date_range
 from clickledger.operators.filters import classified
@@ -15,7 +16,7 @@ from clickledger.operators.reports import CAMPAIGN_KEYS
 from clickledger.operators.summaries import compare_periods, sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable
+from clickledger.sources.tables import PartitionedTable
 
 
 def comparison_history(
@@ -40,7 +41,7 @@ def comparison_history(
 
 def campaign_7d_backfill(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     first_day: date | None = None,
@@ -60,7 +61,7 @@ def campaign_7d_backfill(
 
 def product_mtd_backfill(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     first_day: date | None = None,
@@ -77,6 +78,6 @@ def product_mtd_backfill(
 
 
 def _store_history(history: DataFrame, path: str, report_days: Sequence[date]) -> DataFrame:
-    table = DatedTable(history.sparkSession, path, history.schema, "report_day")
+    table = PartitionedTable(history.sparkSession, path, history.schema, "report_day")
     table.replace(report_days, history)
     return table.read()

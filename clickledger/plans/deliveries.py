@@ -1,52 +1,41 @@
-"""Jobs that start from delivered CSV files.
-
-The input folder holds either the table ``feed_files.parquet``, with one row per file, or the
-files themselves in the subfolders ``direct``, ``ga`` and ``crm``. A job that reads one feed also
-takes that feed's folder, or a single file, directly. Rejected files and lines go to quarantine
-and never stop the others.
-"""
+"""Jobs that start from delivered CSV files, in any of the places that ``delivered`` describes."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clickledger.delivered import ALL_LINES, Source, delivered_feeds, feed_lines, screen_lines
+from clickledger.facts import replace_stored_facts
 from clickledger.operators import deliveries, reports
 from clickledger.operators.facts import facts_from_feeds
 from clickledger.plans.publishing import publish_report
 from clickledger.plans.refresh import publish_all
 from clickledger.session import run_concurrently
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.delivery_lines import folder_lines, table_lines
-from clickledger.sources.feeds import DELIVERIES, Feeds, read_input
-from clickledger.sources.file_formats import (
-    CRM_FILES,
-    DIRECT_FILES,
-    FILE_FORMATS,
-    GA_FILES,
-    FileFormat,
-)
-from clickledger.sources.folders import OutputFolder, path_exists
-from clickledger.sources.tables import materialize, write_table
-
-ALL_LINES = "delivered_lines"
+from clickledger.sources.delivery_lines import table_lines
+from clickledger.sources.feeds import DELIVERIES, read_input
+from clickledger.sources.file_formats import CRM_FILES, DIRECT_FILES, GA_FILES, FileFormat
+from clickledger.sources.folders import OutputFolder
+from clickledger.sources.tables import materialize
 
 
 def read_direct_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Read Direct's windows-1251 files into typed rows, binding columns by each file's header."""
     return _read_feed_files(spark, input_dir, output_dir, DIRECT_FILES)
 
 
-def read_ga_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_ga_files(
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Read GA's UTF-8 files into typed rows, binding columns by each file's header."""
     return _read_feed_files(spark, input_dir, output_dir, GA_FILES)
 
 
-def read_crm_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_crm_files(
+    spark: SparkSession, input_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Read the CRM's windows-1251 files into typed rows; dimensions are optional, counts not."""
     return _read_feed_files(spark, input_dir, output_dir, CRM_FILES)
 
@@ -60,7 +49,7 @@ def feed_file_validation(
     checked, fingerprints = run_concurrently(
         spark,
         [
-            lambda: _check(table_lines(files), output.quarantine(ALL_LINES)),
+            lambda: screen_lines(table_lines(files), output.quarantine(ALL_LINES)),
             lambda: materialize(deliveries.fingerprints(files)),
         ],
     )
@@ -72,58 +61,48 @@ def feed_file_validation(
     )
 
 
+def files_to_facts(
+    spark: SparkSession,
+    input_dir: Source,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Store the fact table straight from delivered files, for any report or analysis to read.
+
+    The table replaces the previous one, and the output folder serves as those jobs' input folder.
+    """
+    output = OutputFolder.of(spark, output_dir)
+    facts = facts_from_feeds(delivered_feeds(spark, input_dir, output), settings)
+    return replace_stored_facts(facts, output, settings).read()
+
+
 def files_to_daily_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish the daily report straight from the delivered files of all three feeds."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = _delivered_feeds(spark, input_dir, output)
+    feeds = delivered_feeds(spark, input_dir, output)
     return publish_report(reports.DAILY, facts_from_feeds(feeds, settings), output, settings)
 
 
 def files_daily_refresh(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the whole day straight from delivered files: CSV in, all twelve outputs out."""
     output = OutputFolder.of(spark, output_dir)
-    feeds = _delivered_feeds(spark, input_dir, output)
+    feeds = delivered_feeds(spark, input_dir, output)
     return publish_all(feeds, output, settings)
 
 
 def _read_feed_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None, file_format: FileFormat
+    spark: SparkSession, source: Source, output_dir: str | None, file_format: FileFormat
 ) -> DataFrame:
-    feed = file_format.feed.name
-    if path_exists(spark, DELIVERIES.path(input_dir)):
-        lines = table_lines(read_input(spark, input_dir, DELIVERIES).where(F.col("feed") == feed))
-    elif path_exists(spark, f"{input_dir}/{feed}"):
-        lines = folder_lines(spark, f"{input_dir}/{feed}", file_format)
-    else:
-        lines = folder_lines(spark, input_dir, file_format)
-    quarantine = OutputFolder.of(spark, output_dir).quarantine(f"{feed}_lines")
-    return deliveries.accepted_lines(_check(lines, quarantine), file_format)
-
-
-def _delivered_feeds(spark: SparkSession, input_dir: str, output: OutputFolder) -> Feeds:
-    if path_exists(spark, DELIVERIES.path(input_dir)):
-        lines = table_lines(read_input(spark, input_dir, DELIVERIES))
-    else:
-        by_feed = (
-            folder_lines(spark, f"{input_dir}/{file_format.feed.name}", file_format)
-            for file_format in FILE_FORMATS
-        )
-        lines = reduce(DataFrame.unionByName, by_feed)
-    return deliveries.as_feeds(_check(lines, output.quarantine(ALL_LINES)))
-
-
-def _check(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Parse the lines once, and store the rejected ones in ``quarantine``."""
-    checked = materialize(deliveries.check_lines(lines))
-    write_table(deliveries.rejected_lines(checked), quarantine)
-    return checked
+    quarantine = OutputFolder.of(spark, output_dir).quarantine(f"{file_format.feed.name}_lines")
+    checked = screen_lines(feed_lines(spark, source, file_format), quarantine)
+    return deliveries.accepted_lines(checked, file_format)

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.facts import read_facts
+from clickledger.delivered import Source
+from clickledger.facts import open_facts
 from clickledger.operators.digest import DETAIL_ROWS, digest, digest_markup, shown_reports
 from clickledger.operators.reports import OVERVIEW_KEYS, OVERVIEW_REPORTS, Report
 from clickledger.operators.summaries import sum_by
@@ -20,18 +21,19 @@ from clickledger.sources.tables import distinct_dates, materialize, write_table
 
 def digest_table(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish the daily mail's content: the leading rows of nine reports, as display text."""
-    rows = digest(_shown_rows(spark, input_dir, settings), settings)
-    return write_table(rows, OutputFolder.of(spark, output_dir).table(DIGEST))
+    output = OutputFolder.of(spark, output_dir)
+    rows = digest(_shown_rows(spark, input_dir, output, settings), settings)
+    return write_table(rows, output.table(DIGEST))
 
 
 def digest_table_corrected(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -41,13 +43,13 @@ def digest_table_corrected(
 
 def digest_html(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish the digest as a table and as UTF-8 HTML, ready for any mailer to send."""
     output = OutputFolder.of(spark, output_dir)
-    report_rows = _shown_rows(spark, input_dir, settings)
+    report_rows = _shown_rows(spark, input_dir, output, settings)
     stored = write_table(digest(report_rows, settings), output.table(DIGEST))
     headers = [header_texts(rows.columns, REPORT_HEADERS) for rows in report_rows.values()]
     lines = digest_markup(stored, headers)
@@ -56,14 +58,17 @@ def digest_html(
     return lines
 
 
-def _shown_rows(spark: SparkSession, input_dir: str, settings: Settings) -> dict[Report, DataFrame]:
+def _shown_rows(
+    spark: SparkSession, input_dir: Source, output: OutputFolder, settings: Settings
+) -> dict[Report, DataFrame]:
     """The typed rows that the sections choose from, in reading order.
 
     The whole history is read once, into a small rollup. The sections that show campaigns need
     only the last few days, so only those are read a second time.
     """
-    overview = materialize(sum_by(read_facts(spark, input_dir, settings), *OVERVIEW_KEYS))
-    recent = read_facts(spark, input_dir, settings.starting(_first_day_shown(overview, settings)))
+    facts_under = open_facts(spark, input_dir, output)
+    overview = materialize(sum_by(facts_under(settings), *OVERVIEW_KEYS))
+    recent = facts_under(settings.starting(_first_day_shown(overview, settings)))
     return {
         report: report.build(overview if report in OVERVIEW_REPORTS else recent, settings)
         for report in shown_reports(settings)

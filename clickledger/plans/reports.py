@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.operators import reports
 from clickledger.operators.reports import Report
@@ -15,7 +16,7 @@ from clickledger.sources.folders import OutputFolder
 
 def daily_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -25,7 +26,7 @@ def daily_report(
 
 def daily_yandex_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def daily_yandex_report(
 
 def daily_google_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -45,7 +46,7 @@ def daily_google_report(
 
 def source_mtd_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def source_mtd_report(
 
 def product_day_vs_mtd(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -65,7 +66,7 @@ def product_day_vs_mtd(
 
 def unclassified_yesterday(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def unclassified_yesterday(
 
 def weekly_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -85,7 +86,7 @@ def weekly_report(
 
 def weekly_report_corrected(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -95,7 +96,7 @@ def weekly_report_corrected(
 
 def monthly_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -105,7 +106,7 @@ def monthly_report(
 
 def campaign_day_vs_7d(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -115,7 +116,7 @@ def campaign_day_vs_7d(
 
 def campaign_day_vs_7d_corrected(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -125,7 +126,7 @@ def campaign_day_vs_7d_corrected(
 
 def detail_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -135,7 +136,7 @@ def detail_report(
 
 def detail_report_csv(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -145,7 +146,7 @@ def detail_report_csv(
 
 def campaign_comparison_csv(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Source,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -154,16 +155,17 @@ def campaign_comparison_csv(
 
 
 def _publish(
-    report: Report, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings
+    report: Report, spark: SparkSession, source: Source, output_dir: str | None, settings: Settings
 ) -> DataFrame:
-    facts = read_facts(spark, input_dir, settings.starting(report.first_day(settings)))
-    return publish_report(report, facts, OutputFolder.of(spark, output_dir), settings)
+    output = OutputFolder.of(spark, output_dir)
+    facts = read_facts(spark, source, settings.starting(report.first_day(settings)), output)
+    return publish_report(report, facts, output, settings)
 
 
 def _publish_and_read_back(
-    report: Report, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings
+    report: Report, spark: SparkSession, source: Source, output_dir: str | None, settings: Settings
 ) -> DataFrame:
     output = OutputFolder.of(spark, output_dir)
-    stored = _publish(report, spark, input_dir, output.root, settings)
+    stored = _publish(report, spark, source, output.root, settings)
     schema = report.display(stored, settings).schema
     return read_csv(spark, output.csv(report.name), schema, REPORT_HEADERS)

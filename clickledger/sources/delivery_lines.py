@@ -13,8 +13,11 @@ line, with these columns:
 
 from __future__ import annotations
 
+import re
 from codecs import BOM_UTF8
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from clickledger.functions.csv_fields import split_fields
 from clickledger.functions.encodings import UTF_8, allow_windows_1251, decode
 from clickledger.functions.evaluation import evaluate_once
 from clickledger.sources.file_formats import LINE_COLUMNS, FileFormat, by_format
+from clickledger.sources.folders import copy_file, list_files, new_scratch_folder
 from clickledger.sources.tables import materialize
 
 USABLE = "ok"
@@ -30,6 +34,9 @@ FILE_IDENTITY = ("file_id", "feed", "file_name")
 # Lines are dealt out to tasks in runs of this length, so one huge file cannot hold up a stage.
 LINES_PER_RUN = 1_000
 
+# Names that Spark lists, taking them for Parquet summaries, and yet does not read.
+_SUMMARY_FILE = re.compile(r"/_[^/=]*$")
+
 
 def table_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are held byte for byte in the column ``file_bytes``."""
@@ -57,15 +64,16 @@ def table_lines(files: DataFrame) -> DataFrame:
 def folder_lines(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """The lines of one file or a folder of files, of any size: each is read in parallel blocks.
 
-    ``file_name`` is the full path and ``file_id`` its hash. Spark does not list files of 0 bytes.
+    Every file counts, whatever its name or size. ``file_name`` is its URI and ``file_id`` the hash
+    of that.
     """
     allow_windows_1251(spark)
     text = decode(F.col("value").cast("binary"), file_format.encoding)
     # Row ids are consecutive within a block, and stay fixed only once they are stored.
     lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
+        _raw_lines(spark, path).select(
+            "file_name",
+            "block",
             F.monotonically_increasing_id().alias("row_id"),
             F.regexp_replace(text, r"\r\z", "").alias("line"),
         )
@@ -81,6 +89,39 @@ def folder_lines(spark: SparkSession, path: str, file_format: FileFormat) -> Dat
     return _relevant_lines(numbered)
 
 
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``block`` and undecoded ``value`` of every line of every listed file.
+
+    Spark's readers pass over names that begin with "_" or ".", so such files are read from copies
+    in the shared folder. A file that may give no line at all gets an empty one after its end.
+    """
+
+    def read(folder: str, file_name: str) -> DataFrame:
+        return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            F.col(file_name).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            "value",
+        )
+
+    lines, files = read(path, "_metadata.file_path"), list(list_files(spark, path))
+    offered = {_plain_path(uri) for uri in lines.inputFiles() if not _SUMMARY_FILE.search(uri)}
+    if hidden := [file for file in files if file.size and _plain_path(file.uri) not in offered]:
+        copies = new_scratch_folder(spark)
+        for number, file in enumerate(hidden):
+            copy_file(spark, file.location, f"{copies}/{number}")
+        copied = read(copies, "_metadata.file_name")
+        original = F.get(F.lit([file.uri for file in hidden]), F.col("file_name").cast("int"))
+        lines = lines.union(copied.withColumn("file_name", original))
+    if tiny := [file.uri for file in files if file.size <= len(BOM_UTF8)]:
+        listed = spark.createDataFrame(pa.table({"file_name": tiny}))
+        lines = lines.union(listed.select("file_name", F.lit(len(BOM_UTF8)), F.lit("")))
+    return lines
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 def _file_text(file_format: FileFormat) -> Column:
     content = F.col("file_bytes")
     if file_format.encoding == UTF_8:
@@ -136,11 +177,11 @@ def _relevant_lines(numbered: DataFrame) -> DataFrame:
     """Keep one row that stands for the file, and the non-empty lines of usable files."""
     first_line = F.lit(1)
     is_header = F.coalesce("line_no", first_line) == F.coalesce("header_no", first_line)
+    has_header = F.col("header").isNotNull()
     has_data = (F.col("status") == USABLE) & (F.col("line") != "")
     return numbered.where(is_header | has_data).select(
         *FILE_IDENTITY,
-        "line_no",
-        "line",
+        *(F.when(has_header, F.col(name)).alias(name) for name in ("line_no", "line")),
         F.when(is_header, F.col("status")).alias("file_status"),
         "width",
         "positions",

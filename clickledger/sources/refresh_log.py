@@ -11,11 +11,12 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.settings import Settings
 from clickledger.sources.folders import path_exists
 
 _REFRESH_TYPE = (
     "struct<as_of: date, history_start: date, rules: string, "
-    "loaded_through: map<string, timestamp_ntz>, crm_first_day: date, days: array<date>>"
+    "loaded_before: timestamp_ntz, crm_first_day: date, days: array<date>>"
 )
 _LOG_SCHEMA = f"run_no bigint, finished boolean, refresh {_REFRESH_TYPE}"
 
@@ -28,7 +29,7 @@ class Refresh:
         as_of: Its reporting date.
         history_start: The first day that it stores.
         rules: The rules that it follows, as text.
-        loaded_through: The latest arrival that it took in from each feed that had rows.
+        loaded_before: The arrival time from which it leaves rows out, if there is one.
         crm_first_day: The CRM feed's earliest date at that point.
         days: The dates that it replaced, or None if it rebuilt the whole table.
     """
@@ -36,9 +37,14 @@ class Refresh:
     as_of: date
     history_start: date
     rules: str
-    loaded_through: dict[str, datetime]
-    crm_first_day: date | None
-    days: list[date] | None
+    loaded_before: datetime | None = None
+    crm_first_day: date | None = None
+    days: list[date] | None = None
+
+    @classmethod
+    def under(cls, settings: Settings) -> Refresh:
+        """A rebuild of the whole table from all rows."""
+        return cls(settings.as_of, settings.history_start, settings.fact_rules)
 
 
 class RefreshLog:
@@ -46,7 +52,9 @@ class RefreshLog:
 
     Attributes:
         finished: The last refresh that finished, if any has.
+        finished_no: Its number.
         interrupted: The refreshes that started after it.
+        run_no: The number of the next refresh.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,9 +66,9 @@ class RefreshLog:
             last_finished = log.where("finished").agg(F.max("run_no")).scalar()
             entries = log.where(F.col("run_no") >= F.coalesce(last_finished, F.lit(0))).collect()
         refreshes = {entry.run_no: Refresh(**entry.refresh.asDict()) for entry in entries}
-        finished_no = next((entry.run_no for entry in entries if entry.finished), None)
-        self._run_no = max(refreshes, default=0) + 1
-        self.finished: Refresh | None = refreshes.pop(finished_no, None)
+        self.finished_no = next((entry.run_no for entry in entries if entry.finished), None)
+        self.run_no = max(refreshes, default=0) + 1
+        self.finished: Refresh | None = refreshes.pop(self.finished_no, None)
         self.interrupted: list[Refresh] = list(refreshes.values())
 
     @contextmanager
@@ -73,7 +81,7 @@ class RefreshLog:
     def _append(self, refresh: Refresh, finished: bool) -> None:
         as_json = F.lit(json.dumps(asdict(refresh), default=lambda value: value.isoformat()))
         entry = self._spark.range(1, numPartitions=1).select(
-            F.lit(self._run_no).cast("bigint").alias("run_no"),
+            F.lit(self.run_no).cast("bigint").alias("run_no"),
             F.lit(finished).alias("finished"),
             F.from_json(as_json, _REFRESH_TYPE, {"mode": "FAILFAST"}).alias("refresh"),
         )
