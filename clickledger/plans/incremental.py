@@ -2,73 +2,64 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.facts import FACTS, stored_facts
-from clickledger.functions.dates import date_range
+from clickledger.functions.dates import date_range, is_among
 from clickledger.operators.facts import MEASURES, fact_table, facts_from_feeds, facts_of_days
 from clickledger.operators.filters import exclude_today
 from clickledger.operators.summaries import measure_sums
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.feeds import CRM, Feed, Feeds, read_feeds
-from clickledger.sources.folders import OutputFolder
+from clickledger.sources.feeds import CRM, Feeds, read_feeds
+from clickledger.sources.file_ledger import only_files, read_ledger, update_ledger
+from clickledger.sources.folders import OutputFolder, path_exists
 from clickledger.sources.refresh_log import Refresh, RefreshLog
-from clickledger.sources.tables import DatedTable, materialize
+from clickledger.sources.tables import PartitionedTable, distinct_dates, materialize
 
-
-@dataclass(frozen=True)
-class _Arrivals:
-    """What the feeds have brought since the last finished refresh."""
-
-    days: set[date]
-    loaded_through: dict[str, datetime]
-    crm_first_day: date | None
+FILE_LEDGERS = "fact_files"
 
 
 def refresh_facts(
     feeds: Feeds, output: OutputFolder, settings: Settings, loaded_before: datetime | None = None
-) -> DatedTable:
+) -> PartitionedTable:
     """Make the stored facts equal those of all rows that arrived before ``loaded_before``.
 
-    A date is rebuilt from all of its raw rows, so late spend joins its group before truncation,
-    and doing so twice changes nothing. Rows count as new when their ``loaded_at`` is later than
-    any that their feed had at the last refresh. The whole table is rebuilt only the first time,
-    after the rules have changed, or to go back to an earlier state.
+    The feeds must be read from files. The dates in every file that was added, replaced or removed
+    since the last refresh are rebuilt, whatever the arrival stamps say, from just the files that
+    have rows about them. So late spend joins its group before truncation, and a second run changes
+    nothing. The whole table is rebuilt only the first time and after the rules have changed.
     """
     spark = feeds.direct.sparkSession
-    log = RefreshLog(spark, output.progress(FACTS))
-    finished = log.finished if _can_build_on(log, settings, loaded_before) else None
-
-    if loaded_before is not None:
-        feeds = feeds.map(lambda _, raw: raw.where(F.col("loaded_at") < _moment(loaded_before)))
-    arrivals = _find_arrivals(feeds, finished)
-    # Rows that arrive while this refresh runs are left to the next one.
-    feeds = feeds.map(lambda feed, raw: raw.where(~_loaded_after(feed, arrivals.loaded_through)))
-
-    if finished:
-        days = _affected_days(finished, log.interrupted, arrivals, settings)
-        facts = fact_table(exclude_today(facts_of_days(feeds, days, settings), settings))
-    else:
-        days = None
-        facts = fact_table(facts_from_feeds(feeds, settings))
-    table = stored_facts(spark, output, settings)
-    refresh = Refresh(
-        as_of=settings.as_of,
-        history_start=settings.history_start,
-        rules=settings.fact_rules,
-        loaded_through=arrivals.loaded_through,
-        crm_first_day=arrivals.crm_first_day,
-        days=days,
+    log, ledgers = RefreshLog(spark, output.progress(FACTS)), output.progress(FILE_LEDGERS)
+    known = read_ledger(spark, f"{ledgers}/{log.finished_no}")
+    ledger = update_ledger(feeds, known, f"{ledgers}/{log.run_no}")
+
+    is_crm = F.col("feed") == CRM.name
+    crm_days = ledger.where(is_crm & _is_before("earliest", loaded_before))
+    crm_first_day = crm_days.agg(F.min("day")).first()[0]
+    refresh = replace(
+        Refresh.under(settings), loaded_before=loaded_before, crm_first_day=crm_first_day
     )
-    with log.recording(refresh):
-        if days is None:
-            table.overwrite(facts)
-        elif days:
-            table.replace(days, facts)
+    feeds = feeds.map(lambda _, raw: raw.where(_is_before("loaded_at", loaded_before)))
+    table = stored_facts(spark, output, settings)
+
+    if not (_can_build_on(log, settings) and path_exists(spark, f"{ledgers}/{log.finished_no}")):
+        with log.recording(refresh):
+            table.overwrite(fact_table(facts_from_feeds(feeds, settings)))
+        return table
+
+    days = _affected_days(log, refresh, known, ledger, settings)
+    with log.recording(replace(refresh, days=days)):
+        if days:
+            # The CRM's first day is read as well, so that no later day is taken for the first.
+            is_first = is_crm & is_among("day", {crm_first_day} - {None})
+            needed = ledger.where(is_among("day", days) | is_first)
+            facts = facts_of_days(only_files(feeds, needed), days, settings)
+            table.replace(days, fact_table(exclude_today(facts, settings)))
     return table
 
 
@@ -108,58 +99,44 @@ def incremental_fact_refresh(
     )
 
 
-def _can_build_on(log: RefreshLog, settings: Settings, loaded_before: datetime | None) -> bool:
+def _can_build_on(log: RefreshLog, settings: Settings) -> bool:
     if log.finished is None or any(attempt.days is None for attempt in log.interrupted):
         return False
-    attempts = [log.finished, *log.interrupted]
-    taken_in = [moment for attempt in attempts for moment in attempt.loaded_through.values()]
-    goes_back = loaded_before is not None and any(moment >= loaded_before for moment in taken_in)
-    scopes = {(attempt.history_start, attempt.rules) for attempt in attempts}
-    return not goes_back and scopes == {(settings.history_start, settings.fact_rules)}
-
-
-def _find_arrivals(feeds: Feeds, finished: Refresh | None) -> _Arrivals:
-    loaded_through = dict(finished.loaded_through) if finished else {}
-    crm_days = {finished.crm_first_day} if finished else set()
-    new_rows = feeds.stack(
-        lambda feed, raw: raw.where(_loaded_after(feed, loaded_through)).select(
-            feed.day().alias("day"), "loaded_at"
-        )
-    )
-    # At most one row per feed and calendar day.
-    feed_days = new_rows.groupBy("feed", "day").agg(F.max("loaded_at").alias("latest")).collect()
-    loaded_through |= {row.feed: row.latest for row in sorted(feed_days, key=lambda r: r.latest)}
-    crm_days |= {row.day for row in feed_days if row.feed == CRM.name}
-    return _Arrivals(
-        days={row.day for row in feed_days} - {None},
-        loaded_through=loaded_through,
-        crm_first_day=min(crm_days - {None}, default=None),
-    )
+    scopes = {
+        (attempt.history_start, attempt.rules) for attempt in (log.finished, *log.interrupted)
+    }
+    return scopes == {(settings.history_start, settings.fact_rules)}
 
 
 def _affected_days(
-    finished: Refresh, interrupted: list[Refresh], arrivals: _Arrivals, settings: Settings
+    log: RefreshLog, refresh: Refresh, known: DataFrame, ledger: DataFrame, settings: Settings
 ) -> list[date]:
-    days = arrivals.days.union(*(attempt.days for attempt in interrupted))
-    if finished.as_of != settings.as_of:
-        both = sorted([finished.as_of, settings.as_of])
+    finished = log.finished
+    changed = ledger.join(known, "file", "left_anti").unionByName(
+        known.join(ledger, "file", "left_anti")
+    )
+    if finished.loaded_before != refresh.loaded_before:
+        limits = (finished.loaded_before, refresh.loaded_before)
+        earlier, later = sorted(limits, key=lambda limit: limit or datetime.max)
+        in_between = _is_before("earliest", later) & ~_is_before("latest", earlier)
+        changed = changed.unionByName(ledger.where(in_between))
+
+    days = distinct_dates(changed, "day").union(*(attempt.days for attempt in log.interrupted))
+    if finished.as_of != refresh.as_of:
+        both = sorted([finished.as_of, refresh.as_of])
         days.update(date_range(*both) if settings.corrected else both)
-    if finished.crm_first_day not in (None, arrivals.crm_first_day):
-        days.add(finished.crm_first_day)
+    if finished.crm_first_day != refresh.crm_first_day:
+        days |= {finished.crm_first_day, refresh.crm_first_day} - {None}
     return sorted(day for day in days if day >= settings.history_start)
 
 
-def _loaded_after(feed: Feed, loaded_through: dict[str, datetime]) -> Column:
-    if feed.name not in loaded_through:
+def _is_before(arrival: str, limit: datetime | None) -> Column:
+    if limit is None:
         return F.lit(True)
-    return F.col("loaded_at") > _moment(loaded_through[feed.name])
-
-
-def _moment(moment: datetime) -> Column:
     # A datetime literal would be read in the machine's time zone; arrival times have none.
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.col(arrival) < F.lit(limit.isoformat()).cast("timestamp_ntz")
 
 
-def _day_totals(table: DatedTable) -> DataFrame:
+def _day_totals(table: PartitionedTable) -> DataFrame:
     facts = table.read()
     return facts.groupBy("stat_date").agg(F.count("*").alias("fact_rows"), *measure_sums(facts))
