@@ -1,11 +1,16 @@
-"""Stored Direct spend, kept in step with the corrected totals that the platform sends later."""
+"""Stored Direct spend, kept in step with the corrected totals that the platform sends later.
+
+The table has two parts. The base holds the summed feed and is written only when the feed changes.
+The other part holds the winning restatement of each restated key, and overrides the base when the
+table is read. A merge therefore rewrites no spend, only the restatements of the weeks it touches.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import TOTAL_RAW_MONEY
@@ -15,9 +20,17 @@ from clickledger.operators.reports import DAILY
 from clickledger.plans.publishing import publish_report
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import DIRECT, KEYS, RESTATEMENTS, read_feeds, read_input
-from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable, distinct_dates, materialize
-
+from clickledger.sources.file_ledger import files_of
+from clickledger.sources.folders import OutputFolder, path_exists
+from clickledger.sources.tables import (
+    PartitionedTable,
+    materialize,
+    read_note,
+    write_note,
+    write_table,
+)
+
+BASE_SPEND = "summed_spend"
 RESTATED_SPEND = "restated_spend"
 RESTATED_DAILY = replace(DAILY, name="restated_daily_report")
 
@@ -28,57 +41,45 @@ SPEND_MEASURES = {"impressions": "impression_count", "clicks": "click_count", "c
 UNDATED = date(1970, 1, 1)
 
 
-def store_spend(direct: DataFrame, output: OutputFolder) -> DatedTable:
-    """Start the table anew with raw Direct rows, summed per six raw keys."""
-    sums = (
-        drop_null_keys(direct)
-        .groupBy(*KEYS)
-        .agg(*(F.sum(raw).alias(raw) for raw in SPEND_MEASURES.values()))
-    )
-    never_restated = {
-        name: F.lit(None).cast(RESTATEMENTS.columns[name])
-        for name in ("restatement_id", "loaded_at", "withdrawn")
-    }
-    rows = _stored_layout(sums.withColumns(never_restated))
-    table = _spend_table(rows, output)
-    table.overwrite(rows)
-    return table
+def store_spend(direct: DataFrame, output: OutputFolder) -> None:
+    """Replace the base with raw Direct rows, summed per six raw keys. Restatements stay."""
+    write_table(_summed(direct), output.table(BASE_SPEND))
 
 
-def merge_restatements(restatements: DataFrame, output: OutputFolder) -> DatedTable:
-    """Update, insert or withdraw the restated keys, rewriting only the weeks they lie in.
+def merge_restatements(restatements: DataFrame, output: OutputFolder) -> DataFrame:
+    """Update, insert or withdraw the restated keys, and return the spend that is stored then.
 
     The latest arrival wins, then the highest id. A withdrawn key stays in the table as a marker,
     so that an older restatement cannot revive it: batches may come twice and in any order.
     """
-    changes = materialize(_latest(_stored_layout(drop_null_keys(restatements))))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        earlier = stored.where(F.col("restatement_id").isNotNull())
-        untouched = stored.where(F.col("restatement_id").isNull()).join(
-            changes, list(KEYS), "left_anti"
-        )
-        return untouched.unionByName(_latest(earlier.unionByName(changes)))
-
-    table = _spend_table(changes, output)
-    table.rewrite(distinct_dates(changes, "week_start"), merged)
-    return table
-
-
-def current_spend(table: DatedTable) -> DataFrame:
-    """The keys that have not been withdrawn, with the restatement that set their totals."""
-    return table.read().where(~F.col("withdrawn")).select(*KEYS, *SPEND_MEASURES, "restatement_id")
+    spark = restatements.sparkSession
+    base = spark.read.parquet(output.table(BASE_SPEND))
+    changes = materialize(_winners(restatements))
+    table = PartitionedTable(spark, output.table(RESTATED_SPEND), changes.schema, "week_start")
+    table.rewrite(table.partitions_of(changes), lambda stored: _latest(stored.unionByName(changes)))
+    return _overridden(base, table.read())
 
 
 def restatement_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the summed Direct spend, merge all restatements into it and return what is left."""
-    direct = read_input(spark, input_dir, DIRECT)
+    """Merge the input's restatements into the stored Direct spend and return what is left.
+
+    Restatements of earlier runs stay in force. The spend is summed on the first run, and again
+    only if the input has Direct rows in other files than last time.
+    """
     restatements = read_input(spark, input_dir, RESTATEMENTS)
     output = OutputFolder.of(spark, output_dir)
-    store_spend(direct, output)
-    return current_spend(merge_restatements(restatements, output))
+    note = output.progress(BASE_SPEND)
+    summed_files = read_note(spark, note)
+    if not summed_files or path_exists(spark, DIRECT.path(input_dir)):
+        direct = read_input(spark, input_dir, DIRECT)
+        (files,) = files_of(direct).agg(F.bit_xor("file")).first()
+        if not summed_files or (files is not None and str(files) != summed_files):
+            write_note(spark, note, "")
+            store_spend(direct, output)
+            write_note(spark, note, str(files))
+    return merge_restatements(restatements, output)
 
 
 def restated_daily_report(
@@ -89,25 +90,41 @@ def restated_daily_report(
 ) -> DataFrame:
     """Publish the daily report with the platform's corrected totals in place of the first ones."""
     feeds = read_feeds(spark, input_dir)
-    output = OutputFolder.of(spark, output_dir)
-    restated = restatement_upsert(spark, input_dir, output.root).withColumnsRenamed(SPEND_MEASURES)
+    winners = _winners(read_input(spark, input_dir, RESTATEMENTS))
+    restated = _overridden(_summed(feeds.direct), winners).withColumnsRenamed(SPEND_MEASURES)
     facts = facts_from_feeds(feeds._replace(direct=restated), settings)
-    return publish_report(RESTATED_DAILY, facts, output, settings)
+    return publish_report(RESTATED_DAILY, facts, OutputFolder.of(spark, output_dir), settings)
 
 
-def _spend_table(rows: DataFrame, output: OutputFolder) -> DatedTable:
-    return DatedTable(rows.sparkSession, output.table(RESTATED_SPEND), rows.schema, "week_start")
+def _summed(direct: DataFrame) -> DataFrame:
+    sums = (F.sum(raw).alias(raw) for raw in SPEND_MEASURES.values())
+    return drop_null_keys(direct).groupBy(*KEYS).agg(*sums).select(*KEYS, *_stored_measures())
 
 
-def _stored_layout(rows: DataFrame) -> DataFrame:
-    return rows.select(
+def _winners(restatements: DataFrame) -> DataFrame:
+    versions = drop_null_keys(restatements).select(
         *KEYS,
-        *(F.coalesce(raw, F.lit(0)).alias(name) for name, raw in SPEND_MEASURES.items()),
+        *_stored_measures(),
         "restatement_id",
         F.col("loaded_at").alias("restated_at"),
         F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"),
         F.coalesce(F.trunc(DIRECT.day(), "week"), F.lit(UNDATED)).alias("week_start"),
-    ).withColumn("cost", F.col("cost").cast(TOTAL_RAW_MONEY))
+    )
+    return _latest(versions)
+
+
+def _overridden(base: DataFrame, winners: DataFrame) -> DataFrame:
+    """The keys that have not been withdrawn, with the restatement that set their totals."""
+    standing = winners.where(~F.col("withdrawn")).select(*KEYS, *SPEND_MEASURES, "restatement_id")
+    untouched = base.join(winners, list(KEYS), "left_anti")
+    return untouched.unionByName(standing, allowMissingColumns=True)
+
+
+def _stored_measures() -> list[Column]:
+    return [
+        F.coalesce(raw, F.lit(0)).cast(TOTAL_RAW_MONEY if name == "cost" else "bigint").alias(name)
+        for name, raw in SPEND_MEASURES.items()
+    ]
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Tables that change in parts: dated tables, incremental facts, restatements and backfills."""
+"""Tables that change in parts: plain ones, incremental facts, restatements and backfills."""
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import shutil
@@ -19,13 +20,21 @@ from clickledger.jobs import JOBS
 from clickledger.operators.facts import fact_table, facts_from_feeds
 from clickledger.plans.backfill import campaign_7d_backfill, product_mtd_backfill
 from clickledger.plans.incremental import refresh_facts, update_stored_facts
-from clickledger.plans.restatements import current_spend, merge_restatements, store_spend
-from clickledger.sources.feeds import DIRECT, RESTATEMENTS, read_input
+from clickledger.plans.restatements import (
+    BASE_SPEND,
+    merge_restatements,
+    restated_daily_report,
+    restatement_upsert,
+    store_spend,
+)
+from clickledger.sources import tables
+from clickledger.sources.feeds import DIRECT, RESTATEMENTS, read_feeds, read_input
 from clickledger.sources.folders import shared_folder
-from clickledger.sources.tables import DatedTable, materialize
+from clickledger.sources.tables import PartitionedTable, materialize
+from clickledger.streaming.runner import batch_table
 from tests.comparison import assert_matches_sql, assert_same_frames
 from tests.faults import stopping_after
-from tests.inputs import crm_row, direct_row, feeds_of, frame, ga_row, table_of, write_inputs
+from tests.inputs import crm_row, direct_row, frame, ga_row, table_of, write_inputs
 from tests.odd_inputs import odd_tables
 
 MONDAY, TUESDAY = date(2021, 3, 1), date(2021, 3, 2)
@@ -54,7 +63,7 @@ class TestSharedFolder:
             shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-class TestDatedTable:
+class TestPartitionedTable:
     @staticmethod
     def rows(spark, *rows):
         return table_of(spark, "day date, key string, value bigint", rows)
@@ -62,7 +71,7 @@ class TestDatedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
         rows = self.rows(spark, (MONDAY, "a", 1), (MONDAY, "b", 2), (TUESDAY, "c", 3))
-        table = DatedTable(spark, str(tmp_path / "table"), rows.schema, "day")
+        table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, "day")
         table.overwrite(rows)
         return table
 
@@ -78,13 +87,21 @@ class TestDatedTable:
         assert table.read().collect() == [(TUESDAY, "c", 3)]
 
     def test_a_partition_lost_while_it_was_swapped_is_restored(self, spark, table):
-        with stopping_after(DatedTable, "_note_pending"):
+        with stopping_after(PartitionedTable, "_note_pending"):
             table.upsert(self.rows(spark, (MONDAY, "a", 10)), ["key"])
         shutil.rmtree(Path(table.path, f"day={MONDAY}"))
 
         table.upsert(self.rows(spark, (TUESDAY, "c", 30)), ["key"])
         assert dict(table.read().select("key", "value").collect()) == {"a": 10, "b": 2, "c": 30}
 
+    def test_batches_are_appended_once_and_small_files_merged(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(tables, "MAX_SMALL_FILES", 3)
+        table = batch_table(self.rows(spark), str(tmp_path / "table"), "day")
+        for batch_id in (0, 1, 1, 2, 3, 4):
+            table.append_batch(self.rows(spark, (MONDAY, "a", batch_id)), batch_id, [MONDAY])
+        assert sorted(row.value for row in table.read().collect()) == [0, 1, 2, 3, 4]
+        assert len(table.read().inputFiles()) <= 3
+
 
 class TestIncrementalFacts:
     EARLY, LATE = datetime(2021, 3, 11, 8), datetime(2021, 3, 12, 8)
@@ -96,37 +113,68 @@ class TestIncrementalFacts:
         "ga": [ga_row("0.02", stat_date="2021-03-02", loaded_at=EARLY)],
         "crm": [crm_row(stat_date="2021-03-05", loaded_at=EARLY)],
     }
-    ALL_ROWS = {
-        "direct": FIRST_ROWS["direct"],
-        "ga": [*FIRST_ROWS["ga"], ga_row("0.02", stat_date="2021-03-02", loaded_at=LATE)],
-        "crm": [*FIRST_ROWS["crm"], crm_row(stat_date="2020-02-01", loaded_at=LATE)],
+    LATER_ROWS = {
+        "ga": [ga_row("0.02", stat_date="2021-03-02", loaded_at=LATE)],
+        "crm": [crm_row(stat_date="2020-02-01", loaded_at=LATE)],
     }
 
-    def refresh(self, spark, output, rows, settings):
-        feeds = feeds_of(spark, **rows)
-        before = files_by_partition(output.table("facts"))
-        table = refresh_facts(feeds, output, settings)
-        assert_same_frames(table.read(), fact_table(facts_from_feeds(feeds, settings)))
-        return changed_partitions(before, table.path)
+    @pytest.fixture
+    def refresh(self, spark, tmp_path, output):
+        """Deliver more rows, refresh, compare with a full build, and name the changed dates."""
+
+        def deliver_and_refresh(rows, settings=Settings()):
+            feeds = read_feeds(spark, write_inputs(tmp_path / "input", **rows))
+            before = files_by_partition(output.table("facts"))
+            table = refresh_facts(feeds, output, settings)
+            assert_same_frames(table.read(), fact_table(facts_from_feeds(feeds, settings)))
+            return changed_partitions(before, table.path)
+
+        return deliver_and_refresh
 
-    def test_only_affected_dates_are_rewritten_and_a_repeat_changes_nothing(self, spark, output):
-        self.refresh(spark, output, self.FIRST_ROWS, Settings(as_of=date(2021, 3, 11)))
+    def test_only_affected_dates_are_rewritten_and_a_repeat_changes_nothing(self, refresh):
+        refresh(self.FIRST_ROWS, Settings(as_of=date(2021, 3, 11)))
         later = Settings(as_of=date(2021, 3, 13))
-        changed = self.refresh(spark, output, self.ALL_ROWS, later)
+        changed = refresh(self.LATER_ROWS, later)
         assert changed == {"2021-03-02", "2021-03-05", "2021-03-11", "2021-03-13"}
-        assert self.refresh(spark, output, self.ALL_ROWS, later) == set()
+        assert refresh({}, later) == set()
+
+    def test_new_files_count_even_with_equal_or_earlier_arrival_stamps(self, refresh):
+        refresh(self.FIRST_ROWS)
+        equal = direct_row(stat_date="2021-03-01", loaded_at=self.EARLY)
+        earlier = direct_row(stat_date="2021-03-12", loaded_at=datetime(2020, 1, 1))
+        assert refresh({"direct": [equal, earlier]}) == {"2021-03-01", "2021-03-12"}
+
+    def test_a_replaced_file_changes_its_old_and_its_new_dates(self, refresh, tmp_path):
+        refresh(self.FIRST_ROWS)
+        write_inputs(tmp_path / "other", ga=[ga_row(stat_date="2021-03-03")])
+        (old,), (new,) = (
+            tmp_path.glob(f"{name}/ga_spend.parquet/*") for name in ("input", "other")
+        )
+        old.write_bytes(new.read_bytes())
+        assert refresh({}) == {"2021-03-02", "2021-03-03"}
+
+    def test_known_files_about_other_dates_are_not_read(self, spark, refresh, tmp_path, output):
+        refresh({"direct": [direct_row("1", stat_date="2021-03-01")]})
+        (known,) = tmp_path.glob("input/direct_spend.parquet/*")
+        # Made-up damage that spares footer, size and time: reading the rows would now fail.
+        status = known.stat()
+        known.write_bytes(b"PAR1" + bytes(200) + known.read_bytes()[204:])
+        os.utime(known, ns=(status.st_atime_ns, status.st_mtime_ns))
+        input_dir = write_inputs(tmp_path / "input", direct=[direct_row("2")])
+        facts = update_stored_facts(spark, input_dir, output.root)
+        assert sorted(row.cost for row in facts.collect()) == [1, 2]
 
     @pytest.mark.parametrize("corrected", [False, True])
-    def test_a_stopped_refresh_is_made_good_by_that_of_a_later_day(self, spark, output, corrected):
+    def test_a_stopped_refresh_is_made_good_by_that_of_a_later_day(self, refresh, corrected):
         settings = Settings(as_of=date(2021, 3, 11), corrected=corrected)
-        self.refresh(spark, output, self.FIRST_ROWS, settings)
-        with stopping_after(DatedTable, "replace"):
-            self.refresh(spark, output, self.ALL_ROWS, replace(settings, as_of=date(2021, 3, 12)))
-        self.refresh(spark, output, self.ALL_ROWS, replace(settings, as_of=date(2021, 3, 14)))
+        refresh(self.FIRST_ROWS, settings)
+        with stopping_after(PartitionedTable, "replace"):
+            refresh(self.LATER_ROWS, replace(settings, as_of=date(2021, 3, 12)))
+        refresh({}, replace(settings, as_of=date(2021, 3, 14)))
 
-    def test_changed_rules_rebuild_the_table(self, spark, output):
-        self.refresh(spark, output, self.ALL_ROWS, Settings())
-        self.refresh(spark, output, self.ALL_ROWS, Settings(product_overrides=(("card", "Карты"),)))
+    def test_changed_rules_rebuild_the_table(self, refresh):
+        refresh(self.FIRST_ROWS)
+        refresh(self.LATER_ROWS, Settings(product_overrides=(("card", "Карты"),)))
 
 
 @pytest.fixture(scope="module")
@@ -154,9 +202,10 @@ class TestReadingStoredFacts:
         with pytest.raises(StaleFactsError):
             read_facts(spark, stored, Settings(**other))
 
-    def test_half_refreshed_facts_are_refused(self, spark, output):
-        with stopping_after(DatedTable, "overwrite"):
-            refresh_facts(feeds_of(spark, direct=[direct_row()]), output, Settings())
+    def test_half_refreshed_facts_are_refused(self, spark, tmp_path, output):
+        input_dir = write_inputs(tmp_path / "input", direct=[direct_row()])
+        with stopping_after(PartitionedTable, "overwrite"):
+            update_stored_facts(spark, input_dir, output.root)
         with pytest.raises(StaleFactsError, match="not finished"):
             read_facts(spark, output.root, Settings())
 
@@ -168,11 +217,45 @@ def test_restatements_may_come_twice_in_any_order_and_with_stops(spark, odd_inpu
     first, second, third = (frame(spark, RESTATEMENTS, rows[start::3]) for start in range(3))
 
     merge_restatements(first, output)
-    with stopping_after(DatedTable, "_write"):
+    with stopping_after(PartitionedTable, "_write"):
         merge_restatements(second, output)
     for batch in (third, second, first):
-        table = merge_restatements(batch, output)
-    assert_matches_sql(current_spend(table), "restatement_upsert", odd_input)
+        spend = merge_restatements(batch, output)
+    assert_matches_sql(spend, "restatement_upsert", odd_input)
+
+
+def restatement(number, campaign, cost, withdrawn=None):
+    return direct_row(cost, campaign=campaign, restatement_id=number, withdrawn=withdrawn)
+
+
+def test_a_later_run_merges_its_restatements_and_keeps_the_earlier_ones(spark, tmp_path, output):
+    def costs_after(folder, **rows):
+        spend = restatement_upsert(spark, write_inputs(tmp_path / folder, **rows), output.root)
+        return dict(spend.select("campaign", "cost").collect())
+
+    direct = [direct_row(campaign=name) for name in "abc"]
+    first = [restatement(5, "a", "1"), restatement(6, "b", "1", withdrawn=True)]
+    assert costs_after("monday", direct=direct, restatements=first) == {"a": 1, "c": 10}
+    base_files = set(Path(output.table(BASE_SPEND)).iterdir())
+    second = [restatement(4, "b", "2"), restatement(7, "d", "3")]
+    assert costs_after("tuesday", restatements=second) == {"a": 1, "c": 10, "d": 3}
+    assert set(Path(output.table(BASE_SPEND)).iterdir()) == base_files
+    assert costs_after("monday", direct=direct) == {"a": 1, "c": 20, "d": 3}
+
+
+def test_the_restated_report_takes_the_highest_id_of_a_tie_and_stores_no_spend(
+    spark, tmp_path, output
+):
+    direct = [direct_row(campaign=name) for name in "aabc"]
+    changes = [
+        restatement(2, "a", "1.509"),
+        restatement(1, "a", "7"),
+        restatement(3, "b", "7", True),
+    ]
+    input_dir = write_inputs(tmp_path / "input", direct=direct, restatements=changes)
+    (day,) = restated_daily_report(spark, input_dir, output.root).collect()
+    assert (day.clicks, day.cost) == (10, 11.5)
+    assert [table.name for table in Path(output.table("")).iterdir()] == ["restated_daily_report"]
 
 
 @pytest.mark.parametrize("backfill", [campaign_7d_backfill, product_mtd_backfill])
