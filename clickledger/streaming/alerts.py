@@ -13,10 +13,12 @@ from clickledger.operators.filters import drop_null_keys, unclassified
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import DIRECT
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable, distinct_dates
+from clickledger.sources.tables import PartitionedTable
 from clickledger.streaming.runner import (
     CATCH_UP,
+    DEFAULT_BUCKETS,
     Pace,
+    bucket_of,
     cached,
     require_same_rules,
     run_stream,
@@ -27,9 +29,7 @@ ALERTS = "unclassified_alerts"
 UNCLASSIFIED_SPEND = "unclassified_spend"
 ALERT_LIMIT = Decimal(1000)
 
-_ALERTS_SCHEMA = (
-    f"campaign string, alert_date date, cost_at_alert {TOTAL_RAW_MONEY}, month_start date"
-)
+_ALERTS_SCHEMA = f"campaign string, alert_date date, cost_at_alert {TOTAL_RAW_MONEY}, bucket int"
 
 
 def unclassified_spend(direct: DataFrame, settings: Settings) -> DataFrame:
@@ -63,39 +63,33 @@ def stream_unclassified_alerts(
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = CATCH_UP,
     limit: Decimal = ALERT_LIMIT,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Raise one alert per campaign when its unclassified Direct spend reaches a limit.
 
     A batch re-decides the alerts of the campaigns that it touches from their daily totals. Rows
     of later days therefore leave an alert alone, while the rest of its own day can amend it.
+    Totals and alerts are stored in ``buckets`` by campaign, and a batch opens only its own.
     """
     output = OutputFolder.of(spark, output_dir)
-    totals = unclassified_spend(stream_input(spark, input_dir, DIRECT, pace), settings).withColumn(
-        "month_start", F.trunc("load_date", "month")
-    )
-    spend = DatedTable(spark, output.table(UNCLASSIFIED_SPEND), totals.schema, "month_start")
-    alerts = DatedTable(
-        spark, output.table(ALERTS), StructType.fromDDL(_ALERTS_SCHEMA), "month_start"
+    bucket = bucket_of("campaign", buckets)
+    direct = stream_input(spark, input_dir, DIRECT, pace)
+    totals = unclassified_spend(direct, settings).withColumn("bucket", bucket)
+    spend = PartitionedTable(spark, output.table(UNCLASSIFIED_SPEND), totals.schema, "bucket")
+    alerts = PartitionedTable(
+        spark, output.table(ALERTS), StructType.fromDDL(_ALERTS_SCHEMA), "bucket"
     )
 
     def update_alerts(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            spend.upsert(changed, ["campaign", "load_date"])
-            _redecide(alerts, spend.read(), changed.select("campaign"), limit)
-
-    rules = (limit, settings.unclassified_label, settings.brand_label, settings.corrected)
+            touched = spend.upsert(changed, ["campaign", "load_date"])
+            history = spend.read(touched).join(changed, "campaign", "left_semi")
+            decided = first_alerts(history, limit).withColumn("bucket", bucket)
+            alerts.rewrite(
+                touched, lambda old: old.join(changed, "campaign", "left_anti").unionByName(decided)
+            )
+
+    rules = (limit, settings.unclassified_label, settings.brand_label, settings.corrected, buckets)
     require_same_rules(spark, output.progress(ALERTS), ", ".join(map(str, rules)))
     run_stream(totals, update_alerts, output.progress(ALERTS), pace)
-    return alerts.read().drop("month_start")
-
-
-def _redecide(alerts: DatedTable, spend: DataFrame, campaigns: DataFrame, limit: Decimal) -> None:
-    decided = first_alerts(spend.join(campaigns, "campaign", "left_semi"), limit).withColumn(
-        "month_start", F.trunc("alert_date", "month")
-    )
-    with cached(decided) as new:
-        old = alerts.read().join(campaigns, "campaign", "left_semi")
-        alerts.rewrite(
-            distinct_dates(old.unionByName(new), "month_start"),
-            lambda stored: stored.join(campaigns, "campaign", "left_anti").unionByName(new),
-        )
+    return alerts.read().drop("bucket")

@@ -2,13 +2,13 @@
 
 Cost is truncated per spend group, so a late row changes its day by an amount that depends on the
 group's earlier rows. There are nearly as many groups as rows and none ever closes, which is too
-much for a state store. Each batch's partial sums are appended to a table by week instead, and
+much for a state store. Each batch's partial sums are appended to a table by day instead, and
 only the days that a batch touches are summed anew from there, by the batch report's own code.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,18 @@ from clickledger.operators.reports import daily
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, FEEDS, KEYS, Feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable, dates_table, distinct_dates, no_rows, read_table
+from clickledger.sources.tables import (
+    PartitionedTable,
+    dates_table,
+    distinct_dates,
+    no_rows,
+    read_table,
+)
 from clickledger.streaming.runner import (
     CATCH_UP,
     Pace,
     append_batch,
+    batch_table,
     cached,
     require_same_rules,
     run_stream,
@@ -56,11 +63,9 @@ class LiveDailyReport:
         self._settings = settings
         self._crm_first_days = output.table("crm_first_days")
         no_sums = _partial_sums(no_rows(self._spark, raw_rows.schema), settings)
-        self._received = DatedTable(
-            self._spark, output.table("received_sums"), no_sums.schema, "week_start"
-        )
+        self._received = batch_table(no_sums, output.table("received_sums"), "day")
         report_schema = self._report_rows(no_sums, set()).schema
-        self._report = DatedTable(
+        self._report = PartitionedTable(
             self._spark, output.table(LIVE_DAILY_REPORT), report_schema, "month_start"
         )
 
@@ -71,10 +76,10 @@ class LiveDailyReport:
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch and bring the days that it affects up to date."""
         with cached(_partial_sums(batch, self._settings)) as sums:
-            self._received.append_batch(sums, batch_id)
             # At most one row per feed and calendar day.
             feed_days = sums.select("feed", "day").distinct().collect()
-        days = {row.day for row in feed_days}
+            days = {row.day for row in feed_days}
+            self._received.append_batch(sums, batch_id, days)
 
         old_first = self._crm_first_day_before(batch_id)
         crm_days = {row.day for row in feed_days if row.feed == CRM.name} | {old_first}
@@ -92,7 +97,7 @@ class LiveDailyReport:
     def _update_days(self, days: set[date], crm_first_day: date | None) -> None:
         # The CRM's first day is read as well, so that no later day is taken for the first.
         needed = days | ({crm_first_day} - {None})
-        sums = self._received.read({day - timedelta(days=day.weekday()) for day in needed})
+        sums = self._received.read(needed)
         fresh = self._report_rows(sums, days)
         self._report.rewrite(
             {day.replace(day=1) for day in days},
@@ -142,5 +147,4 @@ def _partial_sums(raw_rows: DataFrame, settings: Settings) -> DataFrame:
         )
         .transform(evaluate_once, {"day": day})
         .where(F.col("day").isNotNull())
-        .withColumn("week_start", F.trunc("day", "week"))
     )

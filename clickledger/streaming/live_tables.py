@@ -15,7 +15,7 @@ from clickledger.operators.prepare import lacks_key
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, DIRECT, Feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import DatedTable
+from clickledger.sources.tables import PartitionedTable
 from clickledger.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -109,7 +109,7 @@ def _keep_current(
 ) -> DataFrame:
     """Upsert an aggregate's changed rows. They are whole totals, so storing them twice is safe."""
     rows = totals.withColumn("period_start", period)
-    table = DatedTable(rows.sparkSession, output.table(name), rows.schema, "period_start")
+    table = PartitionedTable(rows.sparkSession, output.table(name), rows.schema, "period_start")
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:

@@ -7,13 +7,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.money import RAW_MONEY
 from clickledger.session import default_options, runs_on_one_machine
-from clickledger.sources.feeds import FEEDS, Feeds, InputTable
-from clickledger.sources.tables import read_table, write_table
+from clickledger.sources.feeds import FEEDS, Feeds, InputTable, read_input
+from clickledger.sources.tables import PartitionedTable, read_note, write_note
 
 # Without a watermark, state keeps growing, so it belongs on disk and not on the executors' heap.
 STATE_STORE_OPTIONS = {
@@ -24,6 +26,20 @@ STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Tables that are looked up by a key are cut into this many buckets, unless a job is given another
+# number. A micro-batch reads only the buckets of its keys.
+DEFAULT_BUCKETS = 64
+BATCHES_PER_FOLDER = 64
+
+# Per type, a value that no feed holds. The reader puts it where a file lacks a column.
+_ABSENT_MARKERS = {
+    "string": "'<absent column>'",
+    "binary": "X'00AB5E4700'",
+    "bigint": "-9123456789012345678L",
+    RAW_MONEY: "-912345678901.234567BD",
+    "timestamp_ntz": "TIMESTAMP_NTZ'1901-02-03 04:05:06'",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,12 +59,25 @@ CATCH_UP = Pace()
 
 
 def stream_input(spark: SparkSession, input_dir: str, table: InputTable, pace: Pace) -> DataFrame:
-    """One input table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    """One input table as a stream of its files, under its declared schema.
+
+    A missing table or column raises at once. So does, before its batch is committed, any later
+    file that lacks a column which the stream uses. An empty folder just has no files yet.
+    """
+    try:
+        read_input(spark, input_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    schema = StructType.fromDDL(table.schema)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT_MARKERS[table.columns[field.name]]}
+    reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table.path(input_dir)))
+    rows = reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table.path(input_dir)))
+    return rows.select(*(_required(name, kind) for name, kind in table.columns.items()))
 
 
 def stream_feeds(spark: SparkSession, input_dir: str, pace: Pace) -> Feeds:
@@ -87,11 +116,11 @@ def run_stream(
 def require_same_rules(spark: SparkSession, checkpoint: str, rules: str) -> None:
     """Note the rules at a stream's first start, and refuse to resume it under other ones."""
     path = f"{checkpoint}/rules"
-    noted = read_table(spark, path, StructType.fromDDL("rules string")).first()
+    noted = read_note(spark, path)
     if noted is None:
-        write_table(spark.range(1, numPartitions=1).select(F.lit(rules).alias("rules")), path)
-    elif noted.rules != rules:
-        raise ValueError(f"the stream began under other rules, so use a new folder: {noted.rules}")
+        write_note(spark, path, rules)
+    elif noted != rules:
+        raise ValueError(f"the stream began under other rules, so use a new folder: {noted}")
 
 
 @contextmanager
@@ -104,6 +133,25 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket that a key's rows are stored in."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def batch_table(rows: DataFrame, path: str, partition: str) -> PartitionedTable:
+    """The table that micro-batches of such rows are appended to."""
+    schema = StructType([*rows.schema]).add("batch_id", "long")
+    return PartitionedTable(rows.sparkSession, path, schema, partition)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch to a table as its own partition, which a second attempt replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Append a micro-batch exactly once. Successive ones share a folder and get merged."""
+    folder = batch_id // BATCHES_PER_FOLDER
+    rows = rows.withColumn("batch_folder", F.lit(folder))
+    batch_table(rows, path, "batch_folder").append_batch(rows, batch_id, [folder])
+
+
+def _required(name: str, kind: str) -> Column:
+    complaint = F.concat(F.col("_metadata.file_path"), F.lit(f" lacks the column {name}"))
+    is_absent = F.col(name) == F.expr(_ABSENT_MARKERS[kind])
+    return F.when(is_absent, F.raise_error(complaint)).otherwise(F.col(name)).alias(name)

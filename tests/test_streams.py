@@ -6,11 +6,14 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickledger import Settings
-from clickledger.sources.tables import DatedTable
+from clickledger.sources.feeds import MissingColumnsError
+from clickledger.sources.tables import PartitionedTable
 from clickledger.streaming import ingest
 from clickledger.streaming.alerts import stream_unclassified_alerts
 from clickledger.streaming.daily import stream_daily_report
@@ -18,17 +21,17 @@ from clickledger.streaming.live_tables import stream_campaign_day_upsert, stream
 from clickledger.streaming.runner import STATE_STORE_OPTIONS, Pace
 from tests.comparison import assert_matches_sql
 from tests.faults import stopping_after
-from tests.inputs import crm_row, direct_row, ga_row, write_inputs
+from tests.inputs import crm_row, direct_row, file_row, ga_row, write_inputs
 from tests.odd_inputs import odd_tables
 
 # Each stream with a write of its sink, after which it is stopped before the batch is committed.
 STREAMS = [
     (ingest.stream_file_ingest, (ingest, "append_batch", 3)),
     (ingest.stream_spend_dedup, (ingest, "append_batch")),
-    (stream_daily_report, (DatedTable, "rewrite")),
-    (stream_campaign_day_upsert, (DatedTable, "upsert")),
-    (stream_load_monitor, (DatedTable, "_note_pending")),
-    (stream_unclassified_alerts, (DatedTable, "upsert")),
+    (stream_daily_report, (PartitionedTable, "rewrite")),
+    (stream_campaign_day_upsert, (PartitionedTable, "upsert")),
+    (stream_load_monitor, (PartitionedTable, "_note_pending")),
+    (stream_unclassified_alerts, (PartitionedTable, "upsert")),
 ]
 
 
@@ -55,6 +58,49 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, tmp_path, out
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE_OPTIONS)
 
 
+@pytest.mark.parametrize("job", [job for job, _ in STREAMS])
+def test_a_stream_refuses_a_missing_folder_or_column(spark, tmp_path, job):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        job(spark, str(tmp_path / "mistyped"))
+    input_dir = write_inputs(tmp_path)
+    for file in tmp_path.glob("*/*.parquet"):
+        pq.write_table(pq.read_table(file).remove_column(0), file)
+    with pytest.raises(MissingColumnsError):
+        job(spark, input_dir)
+
+
+def test_a_later_file_without_a_column_stops_the_stream_until_it_is_repaired(
+    spark, tmp_path, output
+):
+    input_dir = write_inputs(tmp_path / "input", direct=[direct_row("1")])
+    stream_campaign_day_upsert(spark, input_dir, output.root)
+    (good,) = tmp_path.glob("input/direct_spend.parquet/*")
+    rows, later = pq.read_table(good), good.with_name("z.parquet")
+    pq.write_table(rows.drop_columns("cost_amount"), later)
+    with pytest.raises(Exception, match="z.parquet lacks the column cost_amount"):
+        stream_campaign_day_upsert(spark, input_dir, output.root)
+    pq.write_table(rows, later)
+    assert stream_campaign_day_upsert(spark, input_dir, output.root).first().cost == 2
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.stream_file_ingest, stream_daily_report, stream_unclassified_alerts]
+)
+def test_a_batch_of_one_row_reads_one_partition_of_each_table(spark, tmp_path, output, job):
+    def deliver(days):
+        direct = [direct_row(campaign=str(n), product="НД", stat_date=f"2021-3-{n}") for n in days]
+        files = [file_row(n, "crm", b"%d" % n) for n in days]
+        job(spark, write_inputs(tmp_path / "input", direct=direct, files=files), output.root)
+
+    deliver(range(1, 10))
+    really_read = PartitionedTable.read
+    with patch.object(PartitionedTable, "read", autospec=True, side_effect=really_read) as read:
+        deliver([10])
+    *by_the_batch, _ = read.call_args_list
+    assert by_the_batch
+    assert all(len(call.args[1]) == 1 for call in by_the_batch)
+
+
 def test_late_rows_join_their_group_and_move_the_first_crm_day(spark, tmp_path, output):
     def report_after(**rows):
         report = stream_daily_report(spark, write_inputs(tmp_path / "input", **rows), output.root)
