@@ -12,7 +12,12 @@ from clickledger.operators.prepare import (
     rejected_rows,
     union_feeds,
 )
-from clickledger.plans.publishing import export_facts, quarantine_feed_rows, store_fact_export
+from clickledger.plans.publishing import (
+    IS_RECENT,
+    export_facts,
+    quarantine_feed_rows,
+    store_fact_export,
+)
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, DIRECT, GA, Feed, read_feeds, read_input
 from clickledger.sources.folders import OutputFolder
@@ -82,7 +87,7 @@ def fact_export(
     output = OutputFolder.of(spark, output_dir)
     stored = store_fact_export(cleaned, output, settings)
     export_facts(stored, output)
-    return stored
+    return stored.drop(IS_RECENT)
 
 
 def _screened_feed(

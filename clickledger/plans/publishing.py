@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.operators.facts import export_rows
 from clickledger.operators.prepare import rejected_rows
@@ -15,11 +16,14 @@ from clickledger.settings import Settings
 from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, unencodable_rows, write_csv
 from clickledger.sources.feeds import Feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import write_table
+from clickledger.sources.tables import write_split_table, write_table
 
 FACT_EXPORT = "fact_export"
 DIGEST = "digest_table"
 
+# The stored export's partition column: 1 from the start of the trailing period on, else 0.
+IS_RECENT = "is_recent"
+
 
 def quarantine_feed_rows(feeds: Feeds, output: OutputFolder) -> None:
     """Store the raw rows that cannot be used, so that someone can have them repaired."""
@@ -27,13 +31,16 @@ def quarantine_feed_rows(feeds: Feeds, output: OutputFolder) -> None:
 
 
 def store_fact_export(cleaned: DataFrame, output: OutputFolder, settings: Settings) -> DataFrame:
-    """Store the row-level export as a table and return its rows."""
-    return write_table(export_rows(cleaned, settings), output.table(FACT_EXPORT))
+    """Store the row-level export, its recent dates apart, and return it with ``IS_RECENT``."""
+    is_recent = (F.col("stat_date") >= settings.trailing_start).cast("int")
+    rows = export_rows(cleaned, settings).withColumn(IS_RECENT, is_recent)
+    return write_split_table(rows, output.table(FACT_EXPORT), IS_RECENT)
 
 
 def export_facts(stored: DataFrame, output: OutputFolder) -> None:
     """Write the stored row-level export as CSV with plain numbers."""
-    _export(FACT_EXPORT, stored, stored, FEED_HEADERS, output)
+    rows = stored.drop(IS_RECENT)
+    _export(FACT_EXPORT, rows, rows, FEED_HEADERS, output)
 
 
 def store_report(

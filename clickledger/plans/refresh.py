@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from clickledger.functions.display import PERIOD_SIDE
 from clickledger.functions.money import TOTAL_MONEY, total
@@ -16,10 +17,9 @@ from clickledger.operators.prepare import union_feeds
 from clickledger.operators.reports import CAMPAIGN_REPORTS, OVERVIEW_KEYS, OVERVIEW_REPORTS, Report
 from clickledger.operators.summaries import sum_by
 from clickledger.plans import publishing
-from clickledger.plans.publishing import DIGEST, FACT_EXPORT
+from clickledger.plans.publishing import DIGEST, FACT_EXPORT, IS_RECENT
 from clickledger.session import run_concurrently
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, read_csv
 from clickledger.sources.feeds import Feeds, read_feeds
 from clickledger.sources.folders import OutputFolder
 from clickledger.sources.tables import materialize, no_rows, write_table
@@ -38,35 +38,35 @@ def daily_refresh(
     """Run the whole day: check and screen the feeds, then publish all twelve outputs.
 
     Every output is replaced whole, so a run that stopped half-way is repaired by running again.
-    Returns each output's number of records and total cost, read back from what was written.
+    Returns each output's number of records and total cost, read back from the stored tables.
     """
     feeds = read_feeds(spark, input_dir)
     output = OutputFolder.of(spark, output_dir)
-    summary, _ = run_concurrently(
-        spark,
-        [
-            partial(publish_all, feeds, output, settings),
-            partial(publishing.quarantine_feed_rows, feeds, output),
-        ],
-    )
-    return summary
+    quarantine = partial(publishing.quarantine_feed_rows, feeds, output)
+    return publish_all(feeds, output, settings, side_tasks=[quarantine])
 
 
-def publish_all(feeds: Feeds, output: OutputFolder, settings: Settings) -> DataFrame:
+def publish_all(
+    feeds: Feeds,
+    output: OutputFolder,
+    settings: Settings,
+    side_tasks: Sequence[Callable[[], None]] = (),
+) -> DataFrame:
     """Publish the twelve outputs from raw feeds and return a summary row for each.
 
     The feeds are summed once, into the stored fact export, and every report reads that table.
     The stored summary is emptied first and filled last, so readers can tell from it whether all
-    outputs belong to one finished run.
+    outputs belong to one finished run, in which the ``side_tasks`` have succeeded too.
     """
     spark = feeds.direct.sparkSession
     write_table(no_rows(spark, StructType.fromDDL(_SUMMARY_SCHEMA)), output.table(SUMMARY))
     cleaned = clean_rows(union_feeds(feeds, settings), settings)
-    exported = publishing.store_fact_export(cleaned, output, settings)
+    store_export = partial(publishing.store_fact_export, cleaned, output, settings)
+    exported, *_ = run_concurrently(spark, [store_export, *side_tasks])
     stored, _ = run_concurrently(
         spark,
         [
-            partial(_store_reports, reportable(exported, settings), output, settings),
+            partial(_store_reports, exported, output, settings),
             partial(publishing.export_facts, exported, output),
         ],
     )
@@ -78,33 +78,35 @@ def publish_all(feeds: Feeds, output: OutputFolder, settings: Settings) -> DataF
         spark, [lambda: write_table(digest(stored, settings), output.table(DIGEST)), *exports]
     )
 
-    summaries = [
-        _summarize_export(FACT_EXPORT, exported, output),
-        *(_summarize_export(report.name, rows, output) for report, rows in stored.items()),
-        _summary_row(DIGEST, mail, F.lit(None)),
-    ]
+    tables = {FACT_EXPORT: exported} | {report.name: rows for report, rows in stored.items()}
+    summaries = [_summary_row(name, rows, _total_cost(rows)) for name, rows in tables.items()]
+    summaries.append(_summary_row(DIGEST, mail, F.lit(None)))
     summary = reduce(DataFrame.unionByName, summaries).withColumn("as_of", F.lit(settings.as_of))
     return write_table(summary, output.table(SUMMARY)).drop("as_of")
 
 
+def report_facts(report: Report, exported: DataFrame, settings: Settings) -> DataFrame:
+    """A report's facts from the stored export, without the older partition if it needs none."""
+    if report.first_day(settings) >= settings.trailing_start:
+        exported = exported.where(F.col(IS_RECENT) == 1)
+    return reportable(exported, settings)
+
+
 def _store_reports(
-    facts: DataFrame, output: OutputFolder, settings: Settings
+    exported: DataFrame, output: OutputFolder, settings: Settings
 ) -> dict[Report, DataFrame]:
-    overview = materialize(sum_by(facts, *OVERVIEW_KEYS))
-    inputs = dict.fromkeys(CAMPAIGN_REPORTS, facts) | dict.fromkeys(OVERVIEW_REPORTS, overview)
+    overview = materialize(sum_by(reportable(exported, settings), *OVERVIEW_KEYS))
+    inputs = {report: report_facts(report, exported, settings) for report in CAMPAIGN_REPORTS}
+    inputs |= dict.fromkeys(OVERVIEW_REPORTS, overview)
     writes = [
         partial(publishing.store_report, report, rows, output, settings)
         for report, rows in inputs.items()
     ]
-    return dict(zip(inputs, run_concurrently(facts.sparkSession, writes), strict=True))
+    return dict(zip(inputs, run_concurrently(exported.sparkSession, writes), strict=True))
 
 
-def _summarize_export(name: str, stored: DataFrame, output: OutputFolder) -> DataFrame:
-    as_text = StructType([StructField(column, StringType()) for column in stored.columns])
-    headers = FEED_HEADERS if name == FACT_EXPORT else REPORT_HEADERS
-    records = read_csv(stored.sparkSession, output.csv(name), as_text, headers)
-    cost = "cost" if "cost" in stored.columns else f"cost{PERIOD_SIDE}"
-    return _summary_row(name, records, total(F.replace(cost, F.lit(",")).cast(TOTAL_MONEY)))
+def _total_cost(stored: DataFrame) -> Column:
+    return total("cost" if "cost" in stored.columns else f"cost{PERIOD_SIDE}")
 
 
 def _summary_row(name: str, records: DataFrame, cost: Column) -> DataFrame:

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from clickledger import Settings
+from clickledger import FeedPaths, Settings, cli
 from clickledger.plans import publishing
-from clickledger.plans.deliveries import files_daily_refresh
+from clickledger.plans.deliveries import files_daily_refresh, files_to_facts
+from clickledger.plans.refresh import daily_refresh
+from clickledger.plans.reports import weekly_report
 from clickledger.sources.folders import OutputFolder
 from tests.faults import stopping_after
 
@@ -154,6 +156,37 @@ def test_the_summary_adds_up(summary):
     assert summary["digest_table"][1] is None
 
 
+def test_one_report_runs_from_three_files_or_from_the_facts_stored_from_them(
+    spark, deliveries, published, tmp_path, output, monkeypatch
+):
+    paths = FeedPaths(*(str(tmp_path / f"{feed}.csv") for feed in FeedPaths._fields))
+    options = ["--output", output.root, "--as-of", str(SETTINGS.as_of)]
+    for feed, path in paths._asdict().items():
+        Path(path).write_bytes(Path(deliveries, feed, "export.csv").read_bytes())
+        options += [f"--{feed}", path]
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    cli.main(["weekly_report", *options])
+    assert lines(output, "weekly_report") == lines(published, "weekly_report")
+
+    stored = OutputFolder(str(tmp_path / "stored"))
+    files_to_facts(spark, paths, stored.root, Settings(as_of=date(2020, 4, 11)))
+    files_to_facts(spark, paths, stored.root, SETTINGS)
+    weekly_report(spark, stored.root, stored.root, SETTINGS)
+    assert lines(stored, "weekly_report") == lines(published, "weekly_report")
+
+
+def test_a_run_whose_quarantine_fails_is_not_marked_as_finished(spark, small_tables, output):
+    with stopping_after(publishing, "quarantine_feed_rows"):
+        daily_refresh(spark, small_tables, output.root)
+    assert spark.read.parquet(output.table("run_summary")).isEmpty()
+
+
+def test_the_summary_counts_the_records_of_the_exported_files(published, summary):
+    for name in summary.keys() - {"digest_table"}:
+        texts = [file.read_text("cp1251") for file in Path(published.csv(name)).glob("*.csv")]
+        assert sum(len(text.splitlines()) - 1 for text in texts) == summary[name][0]
+
+
 def test_a_second_run_replaces_half_written_outputs(spark, deliveries, published, summary):
     before = lines(published, "daily_report")
     with stopping_after(publishing, "store_fact_export"):
