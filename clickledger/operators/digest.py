@@ -81,17 +81,22 @@ def digest(report_rows: Mapping[Report, DataFrame], settings: Settings) -> DataF
 def digest_markup(digest_rows: DataFrame, headers: Sequence[Sequence[str]]) -> DataFrame:
     """The digest as lines of ``html``, to be joined in the order of ``section_no`` and ``line_no``.
 
-    ``headers`` has the column titles of each section. A section without rows is left out.
+    ``headers`` has the column titles of each section. A section without rows keeps its caption
+    and titles, so that it cannot be mistaken for a broken mail.
     """
-    section_headers = F.get(F.lit([list(titles) for titles in headers]), F.col("section_no") - 1)
+    index = F.col("section_no") - 1
+    section_headers = F.get(F.lit([list(titles) for titles in headers]), index)
     opening = F.concat(
         F.lit('<table border="1"><caption>'),
-        escape_html(F.col("title")),
+        escape_html(F.get(F.lit([section.title for section in SECTIONS]), index)),
         F.lit("</caption>"),
         html_row(section_headers, "th"),
     )
+    all_sections = digest_rows.sparkSession.range(1, len(SECTIONS) + 1, numPartitions=1)
     frames = (
-        digest_rows.groupBy("section_no", "title")
+        digest_rows.select("section_no", "row_no")
+        .union(all_sections.select(F.col("id").cast("int"), F.lit(0)))
+        .groupBy("section_no")
         .agg(F.max("row_no").alias("last_row"))
         .select(
             "section_no",

@@ -12,7 +12,7 @@ from tests.faults import lose_executor
 from tests.inputs import write_inputs
 
 EXACT_JOBS = [name for name in JOBS if name in expected_sql.names()]
-OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
+OTHER_JOBS = [name for name in JOBS if name not in (*EXACT_JOBS, "digest_html")]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,11 @@ def test_other_jobs_return_nothing_for_no_input(spark, name, empty_input):
     assert JOBS[name](spark, empty_input).collect() == []
 
 
+def test_the_html_digest_of_no_input_is_nine_empty_tables(spark, empty_input):
+    lines = JOBS["digest_html"](spark, empty_input).select("section_no", "line_no").collect()
+    assert sorted(lines) == [(section, line) for section in range(1, 10) for line in (0, 1)]
+
+
 @pytest.mark.parametrize(
     "name", ["campaign_cost_concentration", "campaign_alias_groups", "feed_file_validation"]
 )

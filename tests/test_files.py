@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from clickledger import Settings
 from clickledger.operators import reports
 from clickledger.operators.deliveries import check_lines
+from clickledger.operators.digest import SECTIONS
 from clickledger.plans import deliveries
 from clickledger.plans.digest import digest_html
 from clickledger.plans.publishing import publish_report
@@ -22,7 +24,7 @@ from clickledger.sources.delivery_lines import folder_lines, table_lines
 from clickledger.sources.feeds import DELIVERIES
 from clickledger.sources.file_formats import FILE_FORMATS
 from tests.comparison import assert_same_frames
-from tests.inputs import fact, facts_frame, file_row, frame, table_of, write_inputs
+from tests.inputs import direct_row, fact, facts_frame, file_row, frame, table_of, write_inputs
 from tests.odd_inputs import odd_tables
 
 CRM_HEADER = "goal;Note;CampaignName;transaction_revenue;Date;transactions"
@@ -75,15 +77,15 @@ def test_every_file_gets_a_verdict(spark, tmp_path):
 def test_a_folder_read_in_small_blocks_equals_the_table(spark, configure, tmp_path, file_format):
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
     files = [
-        file | {"file_name": f"{file['file_id']}.csv"}
-        for file in odd_tables()["files"]
-        if file["feed"] == file_format.feed.name and file["file_bytes"]
+        file | {"file_name": f"{prefix}{file['file_id']}.csv"}
+        for file, prefix in zip(odd_tables()["files"], cycle(["", "_", "", ".", "_metadata"]))
+        if file["feed"] == file_format.feed.name
     ]
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
 
     def comparable(lines):
-        checked = check_lines(lines).drop("file_id").where("verdict != 'empty'")
+        checked = check_lines(lines).drop("file_id")
         return checked.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
     assert_same_frames(
@@ -92,8 +94,22 @@ def test_a_folder_read_in_small_blocks_equals_the_table(spark, configure, tmp_pa
     )
 
 
-def test_a_reader_takes_a_single_file(spark, tmp_path):
-    file = tmp_path / "outcomes.csv"
+def test_every_file_of_a_folder_is_read_or_quarantined(spark, tmp_path, output):
+    names = ["a.csv", "_b.csv", ".c.csv", "_old/d.csv", "_x=1.csv", "_март [1].csv", "e f%20.csv"]
+    for name, content in (dict.fromkeys(names, CRM_FILE) | {"empty.csv": b""}).items():
+        file = tmp_path / "input" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    rows = deliveries.read_crm_files(spark, str(tmp_path / "input"), output.root).collect()
+    assert len({row.file_id for row in rows}) == len(rows) == len(names)
+    quarantined = spark.read.parquet(output.quarantine("crm_lines"))
+    (empty,) = quarantined.where("reason = 'empty'").collect()
+    assert empty.file_name.endswith("/input/empty.csv")
+
+
+@pytest.mark.parametrize("name", ["outcomes.csv", "_outcomes.csv"])
+def test_a_reader_takes_a_single_file(spark, tmp_path, name):
+    file = tmp_path / name
     file.write_bytes(CRM_FILE)
     assert [row.goals for row in deliveries.read_crm_files(spark, str(file)).collect()] == [3]
 
@@ -140,6 +156,13 @@ def test_the_html_digest_parses_back_to_the_digest_table(spark, odd_input, outpu
     assert parsed == [(row.title, [cell or "" for cell in row.cells]) for row in stored]
 
 
+def test_the_html_digest_shows_empty_sections_too(spark, tmp_path):
+    lines = sorted(digest_html(spark, write_inputs(tmp_path, direct=[direct_row()])).collect())
+    page = ElementTree.fromstring(f"<body>{''.join(line.html for line in lines)}</body>")
+    assert [table[0].text for table in page] == [section.title for section in SECTIONS]
+    assert [len(table.findall("tr")) for table in page] == [2, 2, 1, 2, 2, 2, 2, 1, 2]
+
+
 def test_an_export_of_several_files_is_sorted_across_them(spark, configure, output):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     days = [date(2021, 1, 1) + timedelta(days=n) for n in range(60)]
