@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.campaigns import name_pieces
-from clickledger.operators.facts import facts_from_feeds, fill_missing, quantize_measures
-from clickledger.operators.prepare import union_feeds
+from clickledger.delivered import Source
+from clickledger.facts import read_any_feeds, read_facts
+from clickledger.functions.campaigns import is_blocked, name_pieces
+from clickledger.operators.facts import fill_missing, quantize_measures
+from clickledger.operators.prepare import tidy_campaign, union_feeds
 from clickledger.operators.reports import CAMPAIGN_KEYS
 from clickledger.operators.summaries import measure_sums
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.feeds import CRM, Feeds, read_feeds
+from clickledger.sources.feeds import CRM, Feed, Feeds
 
 
 def blocked_campaigns(feeds: Feeds, settings: Settings) -> DataFrame:
@@ -20,9 +24,15 @@ def blocked_campaigns(feeds: Feeds, settings: Settings) -> DataFrame:
     Where ``whole_piece`` is false the term only occurs inside another word, so the campaign is
     probably hidden by accident.
     """
+
+    def narrow(feed: Feed, raw: DataFrame) -> DataFrame:
+        # The CRM feed stays whole, because its earliest date is that of all its rows.
+        has_term = is_blocked(tidy_campaign(feed, settings), replace(settings, corrected=False))
+        return raw if feed is CRM else raw.where(has_term)
+
     terms = F.lit(sorted({term.lower() for term in settings.blocked_terms})).cast("array<string>")
     campaign = F.col("campaign")
-    rows = quantize_measures(fill_missing(union_feeds(feeds, settings)), settings)
+    rows = quantize_measures(fill_missing(union_feeds(feeds.map(narrow), settings)), settings)
     return (
         rows.withColumn("term", F.explode(terms))
         .where(campaign.contains(F.col("term")))
@@ -54,14 +64,14 @@ def one_sided_campaigns(facts: DataFrame) -> DataFrame:
 
 
 def blocked_campaign_audit(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """List the campaigns that the blocklist hides, what they spent, and how the term matched."""
-    return blocked_campaigns(read_feeds(spark, input_dir), settings)
+    return blocked_campaigns(read_any_feeds(spark, input_dir), settings)
 
 
 def spend_outcome_mismatches(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Find broken tracking: campaigns with spend but no CRM rows, or CRM rows but no spend."""
-    return one_sided_campaigns(facts_from_feeds(read_feeds(spark, input_dir), settings))
+    return one_sided_campaigns(read_facts(spark, input_dir, settings))

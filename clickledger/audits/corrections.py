@@ -4,40 +4,95 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators.facts import facts_from_feeds
+from clickledger.delivered import Source
+from clickledger.facts import read_any_feeds
+from clickledger.functions.campaigns import is_blocked
+from clickledger.functions.evaluation import evaluate_once
+from clickledger.functions.money import total
+from clickledger.operators.facts import quantize_cost, quantize_revenue
+from clickledger.operators.filters import is_finished, since
+from clickledger.operators.prepare import (
+    MISSING_LABEL,
+    drop_earliest_date,
+    lacks_counts,
+    lacks_key,
+    paid_cost,
+    paid_rows,
+    tidy_campaign,
+)
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
-from clickledger.sources.feeds import Feeds, read_feeds
+from clickledger.sources.feeds import CRM, DIMENSIONS, KEYS, Feed, Feeds
 
-COMPARED_KEYS = ("year", "month", "traffic_source")
 COMPARED_MEASURES = ("clicks", "cost", "goals", "revenue")
 
 
-def rule_change_impact(feeds: Feeds, current: Settings, proposed: Settings) -> DataFrame:
-    """Monthly totals per source under the current rules, and how the proposed ones move them."""
+def impact_of_corrections(feeds: Feeds, settings: Settings) -> DataFrame:
+    """Monthly totals per source under the standard rules, and how the corrected ones move them.
 
-    def totals(settings: Settings) -> DataFrame:
-        month = F.year("stat_date").alias("year"), F.month("stat_date").alias("month")
-        facts = facts_from_feeds(feeds, settings)
-        return sum_by(facts, *month, "traffic_source", measures=COMPARED_MEASURES)
-
-    after = totals(proposed).withColumnsRenamed({name: f"new_{name}" for name in COMPARED_MEASURES})
-    both = totals(current).join(after, list(COMPARED_KEYS), "full")
-    old = {name: F.coalesce(name, F.lit(0)) for name in COMPARED_MEASURES}
-    new = {name: F.coalesce(f"new_{name}", F.lit(0)) for name in COMPARED_MEASURES}
-    return both.select(
-        *COMPARED_KEYS,
-        *(old[name].alias(name) for name in COMPARED_MEASURES),
-        *((new[name] - old[name]).alias(f"{name}_change") for name in COMPARED_MEASURES),
+    Each row carries its measures under both sets of rules, null where one of them drops it, so
+    that a spend feed is scanned and summed by its raw keys only once.
+    """
+    standard, corrected = replace(settings, corrected=False), settings.with_corrections()
+    rows = feeds.stack(
+        lambda feed, raw: (_outcomes if feed is CRM else _spend)(feed, raw, standard, corrected)
     )
+    figures = [*COMPARED_MEASURES, *(f"new_{name}" for name in COMPARED_MEASURES)]
+    facts = since(rows, settings.history_start).dropna("all", subset=figures).fillna(0, figures)
+    month = F.year("stat_date").alias("year"), F.month("stat_date").alias("month")
+    changes = {f"{name}_change": F.col(f"new_{name}") - F.col(name) for name in COMPARED_MEASURES}
+    totals = sum_by(facts, *month, "traffic_source", measures=figures).withColumns(changes)
+    return totals.select("year", "month", "traffic_source", *COMPARED_MEASURES, *changes)
 
 
 def correction_impact(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Show per month and source how the totals move under the corrected rules."""
-    standard = replace(settings, corrected=False)
-    return rule_change_impact(read_feeds(spark, input_dir), standard, settings.with_corrections())
+    return impact_of_corrections(read_any_feeds(spark, input_dir), settings)
+
+
+def _spend(feed: Feed, raw: DataFrame, standard: Settings, corrected: Settings) -> DataFrame:
+    """Standard groups are those of the raw keys, and a corrected group is a union of them."""
+
+    def cost(amount: Column) -> Column:
+        return quantize_cost(paid_cost(feed, amount, standard))
+
+    day = F.col("stat_date")
+    is_standard = ~lacks_key() & _is_reported(day, tidy_campaign(feed, standard), standard)
+    is_corrected = _is_reported(day, F.col("campaign"), corrected)
+    tidied = {"campaign": tidy_campaign(feed, corrected), "device": F.lower("device")}
+    return (
+        paid_rows(raw, feed, standard, standard.history_start)
+        .groupBy(*KEYS)
+        .agg(total("click_count").alias("clicks"), total(feed.amount).alias("amount"))
+        .transform(evaluate_once, {"stat_date": feed.day()})
+        .withColumns({"is_standard": is_standard, **tidied})
+        .fillna(MISSING_LABEL, list(DIMENSIONS))
+        .groupBy(*KEYS)
+        .agg(
+            F.sum(F.when(F.col("is_standard"), F.col("clicks"))).alias("clicks"),
+            F.sum(F.when(F.col("is_standard"), cost(F.col("amount")))).alias("cost"),
+            F.when(is_corrected, F.sum("clicks")).alias("new_clicks"),
+            F.when(is_corrected, cost(F.sum("amount"))).alias("new_cost"),
+        )
+    )
+
+
+def _outcomes(feed: Feed, raw: DataFrame, standard: Settings, corrected: Settings) -> DataFrame:
+    measures = {}
+    for prefix, settings in (("", standard), ("new_", corrected)):
+        counts = _is_reported(F.col("stat_date"), tidy_campaign(feed, settings), settings)
+        revenue = quantize_revenue(F.col("revenue_amount"), settings)
+        measures[f"{prefix}goals"] = F.when(counts, F.col("goal_count"))
+        measures[f"{prefix}revenue"] = F.when(counts, revenue)
+    dated = evaluate_once(raw.where(~lacks_counts()), {"stat_date": feed.day()})
+    outcomes = drop_earliest_date(dated, raw).withColumns(measures)
+    return outcomes.fillna(MISSING_LABEL, "traffic_source")
+
+
+def _is_reported(day: Column, campaign: Column, settings: Settings) -> Column:
+    return is_finished(day, settings) & campaign.isNotNull() & ~is_blocked(campaign, settings)

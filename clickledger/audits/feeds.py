@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +13,18 @@ from clickledger.functions.campaigns import is_blocked
 from clickledger.functions.dates import arrived_late, reports_missed
 from clickledger.functions.evaluation import evaluate_once
 from clickledger.functions.money import TOTAL_RAW_MONEY, share, total
-from clickledger.operators.facts import facts_from_feeds
-from clickledger.operators.filters import skip_older_rows, until
-from clickledger.operators.prepare import earliest_crm_date, lacks_counts, lacks_key, tidy_campaign
+from clickledger.operators.facts import quantize_cost, quantize_revenue
+from clickledger.operators.filters import exclude_campaigns, skip_older_rows
+from clickledger.operators.prepare import (
+    drop_earliest_date,
+    earliest_crm_date,
+    lacks_counts,
+    lacks_key,
+    paid_cost,
+    paid_rows,
+    sum_spend,
+    tidy_campaign,
+)
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import (
@@ -88,49 +97,79 @@ def coverage_calendar(feeds: Feeds, settings: Settings) -> DataFrame:
     return calendar.join(seen, ["feed", "stat_date"], "left").fillna(0, ["row_count", "late_rows"])
 
 
-def arrival_curve(feeds: Feeds, settings: Settings, settle_days: int = 60) -> DataFrame:
+def arrival_curve(feeds: Feeds, settings: Settings) -> DataFrame:
     """Per feed, rows and money that missed 0, 1, 2, ... reports, and the share arrived by then.
 
-    The last ``settle_days`` are left out, because their latest rows have not arrived yet.
+    Every row of the history counts. Recent days still lack their latest rows, so plain shares
+    would be too high. As in chain-ladder reserving, what a delay adds is measured only against the
+    days that are old enough to show it, and the share is the product of those steps.
     """
-    arrivals = _arrivals(feeds, settings.history_start, settings.as_of - timedelta(settle_days))
+    arrivals = _arrivals(feeds, settings.history_start, settings.yesterday)
     missed = reports_missed(F.col("stat_date"), F.col("loaded_at"), settings.report_hour)
-    delays = arrivals.groupBy("feed", missed.alias("reports_missed")).agg(
-        F.count("*").alias("row_count"), total("amount").cast(TOTAL_RAW_MONEY).alias("amount")
+    longest_seen = F.max("delay").over(Window.partitionBy("feed", "stat_date"))
+    longest_visible = F.greatest(F.datediff(F.lit(settings.yesterday), "stat_date"), longest_seen)
+    measures = {"row_count": "row_share", "amount": "amount_share"}
+    # A day's rows enter the comparison at their own delay and leave it after the longest visible.
+    sign = F.col("sign")
+    steps = (
+        arrivals.groupBy("feed", "stat_date", missed.alias("delay"))
+        .agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
+        .withColumn("unseen", longest_visible + 1)
+        .selectExpr("*", "stack(2, delay, 1, unseen, -1) AS (reports_missed, sign)")
+        .groupBy("feed", "reports_missed")
+        .agg(
+            *(F.sum(F.when(sign > 0, F.col(name))).alias(name) for name in measures),
+            *(F.sum(sign * F.col(name)).alias(f"net_{name}") for name in measures),
+        )
     )
-    feed = Window.partitionBy("feed")
-    so_far = feed.orderBy("reports_missed")
-    return delays.withColumns(
-        {
-            name: share(F.sum(column).over(so_far), F.sum(column).over(feed))
-            for name, column in (("row_share", "row_count"), ("amount_share", "amount"))
-        }
+    by_delay = Window.partitionBy("feed").orderBy("reports_missed")
+    longer = Window.partitionBy("feed").orderBy(F.desc("reports_missed"))
+    longer = longer.rowsBetween(Window.unboundedPreceding, -1)
+    for name, share_name in measures.items():
+        arrived_before = 1 - share(name, F.sum(f"net_{name}").over(by_delay))
+        steps = steps.withColumn(share_name, arrived_before).withColumn(
+            share_name, F.coalesce(F.product(share_name).over(longer), F.lit(1.0))
+        )
+    amount = F.col("amount").cast(TOTAL_RAW_MONEY).alias("amount")
+    return steps.where(F.col("row_count") > 0).select(
+        "feed", "reports_missed", "row_count", amount, *measures.values()
     )
 
 
 def revisions(feeds: Feeds, settings: Settings) -> DataFrame:
-    """Each finished day's figures as the next morning's report showed them, and as they are now."""
-
-    def on_time(feed: Feed, raw: DataFrame) -> DataFrame:
-        in_time = ~arrived_late(feed.day(), F.col("loaded_at"), settings.report_hour)
-        if feed is not CRM:
-            return raw.where(in_time)
-        # Without its count a late row gives no fact, but still marks the feed's earliest date.
-        return raw.withColumn("goal_count", F.when(in_time, F.col("goal_count")))
-
-    def day_totals(rows: Feeds) -> DataFrame:
-        facts = until(facts_from_feeds(rows, settings), settings.yesterday)
-        return sum_by(facts, "stat_date", measures=REVISED_MEASURES)
-
-    firsts = {name: f"first_{name}" for name in REVISED_MEASURES}
-    first_reported = day_totals(feeds.map(on_time)).withColumnsRenamed(firsts)
-    revised = reduce(operator.or_, (F.col(now) != F.col(first) for now, first in firsts.items()))
-    return (
-        day_totals(feeds)
-        .join(first_reported, "stat_date", "left")
-        .withColumns({first: F.coalesce(first, F.lit(0)) for first in firsts.values()})
-        .select("stat_date", *firsts.values(), *REVISED_MEASURES, revised.alias("revised"))
-    )
+    """Each finished day's figures as the next morning's report showed them, and as they are now.
+
+    A spend feed is scanned and shuffled once, with its rows that came in time summed separately.
+    """
+
+    def versions(feed: Feed) -> dict[str, Column]:
+        late = arrived_late(feed.day(), F.col("loaded_at"), settings.report_hour)
+        return {"first_": ~late, "": F.lit(True)}
+
+    def spend(feed: Feed, raw: DataFrame) -> DataFrame:
+        sums = {}
+        for prefix, counts in versions(feed).items():
+            amount = total(F.when(counts, F.col(feed.amount)))
+            sums[f"{prefix}clicks"] = total(F.when(counts, F.col("click_count")))
+            sums[f"{prefix}cost"] = quantize_cost(paid_cost(feed, amount, settings))
+        paid = paid_rows(raw, feed, settings, settings.history_start)
+        return sum_spend(paid, feed, sums, settings)
+
+    def outcomes(raw: DataFrame) -> DataFrame:
+        columns = {"stat_date": CRM.day(), "campaign": tidy_campaign(CRM, settings)}
+        revenue = quantize_revenue(F.col("revenue_amount"), settings)
+        for prefix, counts in versions(CRM).items():
+            columns[f"{prefix}goals"] = F.when(counts, F.col("goal_count"))
+            columns[f"{prefix}revenue"] = F.when(counts, revenue)
+        return drop_earliest_date(evaluate_once(raw.where(~lacks_counts()), columns), raw)
+
+    rows = feeds.stack(lambda feed, raw: outcomes(raw) if feed is CRM else spend(feed, raw))
+    reported = F.col("stat_date").between(settings.history_start, settings.yesterday)
+    figures = [*(f"first_{name}" for name in REVISED_MEASURES), *REVISED_MEASURES]
+    facts = exclude_campaigns(rows, settings).where(reported).fillna(0, figures)
+    changes = (F.col(name) != F.col(f"first_{name}") for name in REVISED_MEASURES)
+    days = sum_by(facts, "stat_date", measures=figures)
+    return days.withColumn("revised", reduce(operator.or_, changes))
 
 
 def feed_row_accounting(

@@ -8,8 +8,14 @@ import pytest
 
 from clickledger import Settings
 from clickledger.analysis import labels, rankings
+from clickledger.audits.campaigns import blocked_campaign_audit
+from clickledger.audits.corrections import correction_impact
+from clickledger.audits.feeds import daily_report_revisions
 from clickledger.facts import read_facts
+from clickledger.models.products import predict_campaign_product
 from clickledger.operators import reports
+from clickledger.plans.publishing import store_fact_export
+from clickledger.plans.refresh import report_facts
 from clickledger.sources.feeds import CAMPAIGN_RULES, read_input
 from tests.comparison import assert_same_frames
 
@@ -67,6 +73,34 @@ def test_a_rule_table_too_large_to_broadcast_needs_no_cross_join(
     assert not re.search("Broadcast|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("report", [reports.CAMPAIGNS, reports.UNCLASSIFIED], ids=["week", "day"])
+def test_the_daily_run_reads_recent_reports_from_their_own_partition(
+    plan_of, facts, output, report
+):
+    exported = store_fact_export(facts, output, SETTINGS)
+    plan = plan_of(report.build(report_facts(report, exported, SETTINGS), SETTINGS))
+    assert re.search(r"PartitionFilters: \[[^]]*is_recent#\d+ = 1", plan)
+
+
+def test_blocked_campaigns_are_picked_out_right_above_each_spend_scan(spark, small_tables, plan_of):
+    plan = plan_of(blocked_campaign_audit(spark, small_tables))
+    for table in ("direct_spend", "ga_spend"):
+        assert re.search(rf"Filter .*Contains\(.*, rko\).*\n.*FileScan .*{table}", plan)
+
+
+@pytest.mark.parametrize("audit", [daily_report_revisions, correction_impact])
+def test_an_audit_of_two_versions_scans_each_spend_feed_once(spark, small_tables, plan_of, audit):
+    plan = plan_of(audit(spark, small_tables))
+    assert plan.count("direct_spend") == plan.count("ga_spend") == 1
+
+
+def test_the_words_of_campaigns_are_joined_in_slices(spark, small_tables, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(predict_campaign_product(spark, small_tables))
+    (keys,) = re.findall(r"Join \[([^]]*)\].*LeftOuter", plan)
+    assert re.fullmatch(r"word#\d+, _slice#\d+L", keys)
+
+
 def test_partitioning_does_not_change_a_report(facts):
     scattered = reports.detail(facts.repartition(13), SETTINGS)
     assert_same_frames(scattered, reports.detail(facts, SETTINGS))
