@@ -3,14 +3,18 @@
 The model is a multiplicative Poisson one: the overall conversion rate times one multiplier per
 factor. Factors are fitted from the broadest to the narrowest, each to what those before it left
 unexplained, and a gamma prior pulls thinly observed levels toward 1. Every step is a grouped sum
-and a join, so the number of campaigns is not limited by the size of a feature vector.
+and a join, so the number of campaigns is not limited by the size of a feature vector. The
+prior's strength is the one that best predicts the end of the training period from its beginning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.campaigns import OFFER_PIECE, name_pieces
 from clickledger.functions.money import share
@@ -21,44 +25,66 @@ from clickledger.sources.tables import materialize
 
 CELL_KEYS = ("campaign", "device", "placement", "product")
 
-# A level's own rate counts half once it should have brought this many goals.
-PRIOR_GOALS = 20.0
+# Priors to choose from. A level's own rate counts half once it should have brought this many goals.
+PRIORS = (1.0, 4.0, 16.0, 64.0, 256.0)
+MIDDLE_PRIOR = PRIORS[len(PRIORS) // 2]
 
 
-def expected_goals(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Add ``baseline_goals`` and ``expected_goals`` to scoring cells, learned from training cells.
+def expected_goals(
+    training: DataFrame, scoring: DataFrame, priors: Sequence[float] = (MIDDLE_PRIOR,)
+) -> DataFrame:
+    """Scoring cells with ``baseline_goals`` and ``expected_goals``, once for each ``prior``.
 
     Cells have ``CELL_KEYS``, ``clicks`` and, for training, ``goals``. ``training`` is read once
     per factor, so it should be cheap to read.
     """
     overall_rate = training.agg(share(F.sum("goals"), F.sum("clicks"))).first()[0] or 0.0
-    baseline = F.col("clicks") * overall_rate
-    training = training.withColumn("expected_goals", baseline)
-    scoring = scoring.withColumns({"baseline_goals": baseline, "expected_goals": baseline})
+    start = dict.fromkeys(("baseline_goals", "expected_goals"), F.col("clicks") * overall_rate)
+    training, scoring = (
+        cells.withColumns(start).withColumn("prior", F.explode(F.lit(list(priors))))
+        for cells in (training, scoring)
+    )
 
-    multiplier = (F.sum("goals") + PRIOR_GOALS) / (F.sum("expected_goals") + PRIOR_GOALS)
+    multiplier = (F.sum("goals") + F.col("prior")) / (F.sum("expected_goals") + F.col("prior"))
     for factor in _factors():
         multipliers = materialize(
-            training.groupBy(factor.alias("level")).agg(multiplier.alias("multiplier"))
+            training.groupBy("prior", factor.alias("level")).agg(multiplier.alias("multiplier"))
         )
         training = _apply(training, factor, multipliers)
         scoring = _apply(scoring, factor, multipliers)
     return scoring
 
 
+def choose_prior(earlier: DataFrame, later: DataFrame) -> float:
+    """The prior under which the earlier cells predict the goals of the later ones best."""
+    error = F.round(F.sum(F.abs(F.col("expected_goals") - F.col("goals"))), 6).alias("error")
+    errors = expected_goals(earlier, later, PRIORS).groupBy("prior").agg(error)
+    best = errors.orderBy("error", F.abs(F.col("prior") - MIDDLE_PRIOR)).first()
+    return best.prior if best else MIDDLE_PRIOR
+
+
 def conversion_model(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Compare the goals of this month and the last with what the history before them predicts."""
     facts = until(read_facts(spark, input_dir, settings), settings.yesterday)
-    is_scored = (F.col("stat_date") >= settings.months_back(1)).alias("is_scored")
-    cells = materialize(
-        sum_by(facts, *CELL_KEYS, is_scored, measures=["clicks", "goals"]).where(
-            (F.col("clicks") > 0) & (F.col("goals") >= 0)
-        )
+    period = (
+        F.when(F.col("stat_date") >= settings.months_back(1), "scored")
+        .when(F.col("stat_date") >= settings.months_back(3), "later")
+        .otherwise("earlier")
+    )
+    measures = ["clicks", "goals"]
+    sums = materialize(sum_by(facts, *CELL_KEYS, period.alias("period"), measures=measures))
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("clicks") > 0) & (F.col("goals") >= 0)).drop("period")
+
+    earlier, later, scored = (
+        sums.where(F.col("period") == name) for name in ("earlier", "later", "scored")
     )
-    training, scoring = cells.where(~F.col("is_scored")), cells.where("is_scored")
-    return expected_goals(training, scoring).drop("is_scored")
+    training = materialize(cells(sum_by(earlier.union(later), *CELL_KEYS, measures=measures)))
+    prior = choose_prior(cells(earlier), cells(later))
+    return expected_goals(training, cells(scored), [prior]).drop("prior")
 
 
 def _factors() -> list[Column]:
@@ -70,7 +96,7 @@ def _apply(cells: DataFrame, factor: Column, multipliers: DataFrame) -> DataFram
     adjusted = F.col("expected_goals") * F.coalesce("multiplier", F.lit(1.0))
     return (
         cells.withColumn("level", factor)
-        .join(multipliers, "level", "left")
+        .join(multipliers, ["prior", "level"], "left")
         .withColumn("expected_goals", adjusted)
         .select(*cells.columns)
     )

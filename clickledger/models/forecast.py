@@ -2,18 +2,22 @@
 
 A forecast is the product's recent level times a weekday factor. The level is an exponentially
 weighted mean, corrected for the weekdays that it was observed on. The weekday factors are shared
-by all products, since a single product's days are too noisy to show its own.
+by all products, since a single product's days are too noisy to show its own. The whole history
+counts, and the half-life of the weights is the one that would have done best before the origin.
 """
 
 from __future__ import annotations
 
 import calendar
+import itertools
 import statistics
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
 from clickledger.functions.money import total
 from clickledger.operators.filters import until
@@ -23,44 +27,38 @@ from clickledger.sources.tables import materialize
 
 BACKTEST_DAYS = 14
 BASELINE_DAYS = 28
-HISTORY_DAYS = 26 * 7
-HALF_LIFE_DAYS = 10
+HALF_LIVES_DAYS = (3, 7, 14, 28, 56)
+# How many days before the origin the trial forecasts start, on which a half-life is chosen.
+TRIAL_AGES = tuple(range(BACKTEST_DAYS, 9 * BACKTEST_DAYS, BACKTEST_DAYS))
 
 
 def forecast_costs(daily_costs: DataFrame, origin: date, last_day: date) -> DataFrame:
     """Forecast each product's days after ``origin`` up to ``last_day``, from no later data.
 
-    ``daily_costs`` has one row per ``product`` and ``stat_date`` and is read twice. A day without
-    a row cost nothing. ``baseline_cost`` is the plain mean of the last four weeks.
+    ``daily_costs`` has one row per ``product`` and ``stat_date`` and is read several times. A day
+    without a row cost nothing. ``baseline_cost`` is the plain mean of the last four weeks.
     """
-    age, cost = F.col("age"), F.col("cost").cast("double")
-    known = until(daily_costs, origin).withColumn("age", F.datediff(F.lit(origin), "stat_date"))
+    known = until(daily_costs, origin).select("product", "stat_date", "cost")
     # At most one row per day of the history. Refunds say nothing about the weekly pattern.
-    spending = known.where((age < HISTORY_DAYS) & (cost > 0))
-    day_totals = dict(spending.groupBy("age").agg(F.sum(cost)).collect())
-    history = [day_totals.get(days, 0.0) for days in range(max(day_totals, default=0) + 1)]
-    factors = _weekly_factors(history)
-    exposure = sum(_weight(days) * factors[days % 7] for days in range(len(history)))
-
-    levels = known.groupBy("product").agg(
-        (total(F.when(age < HISTORY_DAYS, _weight(age) * cost)) / exposure).alias("level"),
-        (total(F.when(age < BASELINE_DAYS, F.col("cost"))).cast("double") / BASELINE_DAYS).alias(
-            "baseline_cost"
-        ),
+    spending = known.where(F.col("cost") > 0).groupBy("stat_date")
+    day_totals = dict(spending.agg(F.sum("cost").cast("double")).collect())
+
+    trials = itertools.product(
+        (origin - timedelta(days=age) for age in TRIAL_AGES), HALF_LIVES_DAYS
     )
-    days_ahead = F.sequence(F.lit(origin + timedelta(days=1)), F.lit(last_day))
-    factor = F.get(F.lit(factors), F.pmod(F.datediff(F.lit(origin), "forecast_date"), F.lit(7)))
-    return levels.withColumn("forecast_date", F.explode(days_ahead)).select(
-        F.lit(origin).alias("origin_date"),
-        "product",
-        "forecast_date",
-        (F.greatest("level", F.lit(0.0)) * factor).alias("forecast_cost"),
-        "baseline_cost",
+    errors = (
+        _with_actuals(_forecasts(known, day_totals, trials, BACKTEST_DAYS), known)
+        .groupBy("half_life")
+        .agg(F.round(F.sum(F.abs(F.col("forecast_cost") - F.col("actual_cost"))), 2).alias("error"))
     )
+    best = errors.orderBy("error", "half_life").first()
+    half_life = best.half_life if best else statistics.median(HALF_LIVES_DAYS)
+    days = (last_day - origin).days
+    return _forecasts(known, day_totals, [(origin, half_life)], days).drop("half_life")
 
 
 def month_end_cost_forecast(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Forecast each product's daily cost to the month's end, and backtest on the last two weeks."""
     facts = until(read_facts(spark, input_dir, settings), settings.yesterday)
@@ -69,18 +67,60 @@ def month_end_cost_forecast(
     month_end = today.replace(day=calendar.monthrange(today.year, today.month)[1])
 
     live = forecast_costs(daily_costs, yesterday, month_end)
+    backtest = forecast_costs(daily_costs, yesterday - timedelta(days=BACKTEST_DAYS), yesterday)
+    return _with_actuals(backtest, daily_costs).unionByName(live, allowMissingColumns=True)
+
+
+def _forecasts(
+    daily_costs: DataFrame, day_totals: dict[date, float], runs: Iterable[
+        tuple[date, int]
+    ], days: int
+) -> DataFrame:
+    """The next ``days`` of every product, for each of some pairs of an origin and a half-life."""
+
+    def describe(origin: date, half_life: int) -> Column:
+        span = (origin - min([origin, *day_totals])).days + 1
+        history = [day_totals.get(origin - timedelta(days=age), 0.0) for age in range(span)]
+        factors = _weekly_factors(history)
+        exposure = sum(_weight(age, half_life) * factors[age % 7] for age in range(span))
+        values = {
+            "origin_date": origin,
+            "half_life": half_life,
+            "factors": factors,
+            "exposure": exposure,
+        }
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    age, cost, ahead = F.datediff("run.origin_date", "stat_date"), F.col("cost"), F.col("ahead")
+    weighted = F.sum(_weight(age, F.col("run.half_life")) * cost.cast("double"))
+    level = F.greatest(F.try_divide("weighted", "run.exposure"), F.lit(0.0))
+    return (
+        daily_costs.withColumn("run", F.explode(F.array(*itertools.starmap(describe, runs))))
+        .where(age >= 0)
+        .groupBy("run", "product")
+        .agg(weighted.alias("weighted"), total(F.when(age < BASELINE_DAYS, cost)).alias("recent"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .select(
+            "run.half_life",
+            "run.origin_date",
+            "product",
+            F.date_add("run.origin_date", ahead).alias("forecast_date"),
+            (level * F.get("run.factors", F.pmod(-ahead, F.lit(7)))).alias("forecast_cost"),
+            (F.col("recent").cast("double") / BASELINE_DAYS).alias("baseline_cost"),
+        )
+    )
+
+
+def _with_actuals(forecasts: DataFrame, daily_costs: DataFrame) -> DataFrame:
     actuals = daily_costs.withColumnRenamed("stat_date", "forecast_date")
-    backtest = (
-        forecast_costs(daily_costs, yesterday - timedelta(days=BACKTEST_DAYS), yesterday)
-        .join(actuals, ["product", "forecast_date"], "left")
-        .select(*live.columns, F.coalesce("cost", F.lit(0)).alias("actual_cost"))
+    return forecasts.join(actuals, ["product", "forecast_date"], "left").select(
+        *forecasts.columns, F.coalesce("cost", F.lit(0)).alias("actual_cost")
     )
-    return backtest.unionByName(live, allowMissingColumns=True)
 
 
-def _weight(age: int | Column) -> float | Column:
+def _weight(age: int | Column, half_life: int | Column) -> float | Column:
     """The weight of a day that lies ``age`` days back, as a number or as a column."""
-    return 0.5 ** (age / HALF_LIFE_DAYS)
+    return 0.5 ** (age / half_life)
 
 
 def _weekly_factors(history: list[float]) -> list[float]:

@@ -1,68 +1,72 @@
-"""Least squares on any number of rows: Spark sums their Gram matrix, which is small to solve."""
+"""Least squares on any number of rows: Spark sums their Gram matrix, which is small to solve.
+
+In a Gram matrix, the first ``effects`` columns are those of interest, the last is the target, and
+those in between are free terms that are only there to be allowed for.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 MAX_SWEEPS = 2_000
 
 
-def gram_matrices(rows: DataFrame, keys: Sequence[str], vector: str) -> dict[tuple, np.ndarray]:
-    """Per combination of ``keys``, the sum over its rows of ``vector`` times its transpose.
+def gram_matrices(
+    rows: DataFrame, observations: Callable[[tuple], Iterable[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Per key, the sum of ``matrix.T @ matrix`` over the keyed ``observations`` of all rows.
 
-    The caller bounds the number of combinations and the vector's length; the rows are unbounded.
+    The caller bounds the number of keys and of columns; the rows are unbounded.
     """
-    keys = list(keys)
 
     def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for key, group in batch.groupby(keys):
-                matrix = np.stack(group[vector])
-                sums[key] = sums.get(key, 0.0) + matrix.T @ matrix
-        if sums:
-            records = [(*key, gram.ravel()) for key, gram in sums.items()]
-            yield pd.DataFrame(records, columns=[*keys, "gram"])
-
-    schema = StructType([rows.schema[key] for key in keys]).add("gram", ArrayType(DoubleType()))
+            for row in batch.itertuples():
+                for key, matrix in observations(row):
+                    sums[key] = sums.get(key, 0.0) + matrix.T @ matrix
+        for key, gram in sums.items():
+            yield pd.DataFrame({"key": [key], "gram": [gram.ravel()]})
+
     cells = (
-        rows.select(*keys, vector)
-        .mapInPandas(sum_partition, schema)
-        .select(*keys, F.posexplode("gram").alias("cell", "value"))
-        .groupBy(*keys, "cell")
+        rows.mapInPandas(sum_partition, "key long, gram array<double>")
+        .select("key", F.posexplode("gram").alias("cell", "value"))
+        .groupBy("key", "cell")
         .agg(F.sum("value").alias("value"))
-        .groupBy(*keys)
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"])
     )
     return {
-        tuple(key): np.reshape(values, (math.isqrt(len(values)), -1))
-        for *key, values in cells.collect()
+        key: np.reshape(values, (math.isqrt(len(values)), -1)) for key, values in cells.collect()
     }
 
 
-def fit_coefficients(gram: np.ndarray, effects: int, pooling: float) -> np.ndarray:
-    """Coefficients that predict the vector's last element from the others.
+def without_free_terms(gram: np.ndarray, effects: int) -> np.ndarray:
+    """The matrix that turns a row into its effects and target, less what free terms explain."""
+    free, kept = slice(effects, -1), [*range(effects), len(gram) - 1]
+    transform = np.eye(len(gram))[:, kept]
+    transform[free] = -np.linalg.pinv(gram[free, free], hermitian=True) @ gram[free, kept]
+    return transform
+
+
+def fit_coefficients(gram: np.ndarray, effects: int, penalty: float = 0.0) -> np.ndarray:
+    """Coefficients that predict the target from all other columns.
 
-    The first ``effects`` coefficients cannot be negative and are drawn toward their common mean,
-    which steadies those that the data barely tell apart. ``pooling`` is the strength of that
-    pull relative to the evidence on an average effect. The other coefficients are free.
+    Those of the effects cannot be negative, and ``penalty`` times their squares is added to the
+    squared error, which steadies the ones that the data say little about.
     """
-    free = slice(effects, -1)
-    kept = [*range(effects), len(gram) - 1]
-    explained = np.linalg.pinv(gram[free, free], hermitian=True) @ gram[free, kept]
-    rest = gram[np.ix_(kept, kept)] - gram[kept, free] @ explained
-    evidence, target = rest[:-1, :-1], rest[:-1, -1]
-    curvature = evidence + pooling * np.trace(evidence) / effects * (np.eye(effects) - 1 / effects)
+    transform = without_free_terms(gram, effects)
+    rest = transform.T @ gram @ transform
+    curvature, target = rest[:-1, :-1] + penalty * np.eye(effects), rest[:-1, -1]
 
     # An effect that the free terms explain entirely stays 0.
-    identifiable = np.flatnonzero(np.diag(curvature) > 1e-9 * np.diag(gram)[:effects])
+    identifiable = np.flatnonzero(np.diag(rest)[:-1] > 1e-9 * np.diag(gram)[:effects])
     weights = np.zeros(effects)
     for _ in range(MAX_SWEEPS):
         before = weights.copy()
@@ -71,10 +75,10 @@ def fit_coefficients(gram: np.ndarray, effects: int, pooling: float) -> np.ndarr
             weights[i] = max(0.0, weights[i] + step)
         if np.allclose(weights, before, rtol=1e-9, atol=1e-12):
             break
-    return np.concatenate([weights, explained[:, -1] - explained[:, :-1] @ weights])
+    return (transform @ np.append(weights, -1.0))[:-1]
 
 
 def squared_error(gram: np.ndarray, coefficients: np.ndarray) -> float:
     """The summed squared error of ``coefficients`` on the rows behind ``gram``."""
     residual = np.append(-coefficients, 1.0)
-    return float(residual @ gram @ residual)
+    return max(float(residual @ gram @ residual), 0.0)

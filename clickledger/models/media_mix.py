@@ -1,230 +1,113 @@
 """How much revenue each channel causes, whatever channel the CRM credits it to.
 
-A channel is a lower-cased traffic source with a placement. The model explains each product's
-daily revenue by
-
-- the product's own baseline, with a trend, a yearly wave and a weekly pattern that all share;
-- each channel's spend on the product, carried over into the following days with geometric decay
-  and then saturated, so that further spend on a busy day brings less.
-
-Products raise and cut their spend at different times, which tells channels apart that move
-together in the overall totals. Decay and saturation are chosen by the error on held-out weeks.
-Like any model of observed data, it takes spend that follows demand for spend that creates it.
+A channel is a lower-cased traffic source with a placement, and each gets an effect of its own in
+the model of ``spend_response``. Like any model of observed data, it takes spend that follows demand
+for spend that creates it; ``experiments`` measures the same returns without that risk.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.delivered import Source
 from clickledger.facts import read_facts
-from clickledger.functions.money import share, total
-from clickledger.models.least_squares import fit_coefficients, gram_matrices, squared_error
+from clickledger.models.spend_response import Response, fit_response
 from clickledger.operators.filters import until
 from clickledger.operators.summaries import sum_by
-from clickledger.session import using_all_cores
 from clickledger.settings import DEFAULT_SETTINGS, Settings
+from clickledger.sources.markets import CHANNEL_KEYS, weekly_revenue, weekly_spend
 from clickledger.sources.tables import materialize
 
-CHANNEL_KEYS = ("traffic_source", "placement")
-
-# This many of the costliest channels get an effect of their own; all others share one more.
-SEPARATE_CHANNELS = 8
-CARRYOVER_DAYS = 14
-HELD_OUT_SHARE = 0.2
-POOLING = 0.05
-
-
-class Shape(NamedTuple):
-    """How spend acts.
-
-    Attributes:
-        decay: The share of a day's effect that is left on the next day.
-        saturation: The multiple of a usual day's spend at which the mean return has halved.
-    """
-
-    decay: float
-    saturation: float
-
-
-SHAPES = tuple(itertools.starmap(Shape, itertools.product((0.0, 0.4, 0.7), (1.0, 4.0, 16.0))))
-
-_RESULT_TYPES = dict.fromkeys(
-    ("return_on_spend", "marginal_return", *Shape._fields, "holdout_r_squared"), "double"
+# The Gram matrices grow with the square of the channels, so the job refuses more than this.
+MAX_CHANNELS = 1_000
+
+_ESTIMATES = (
+    "return_on_spend",
+    "return_low",
+    "return_high",
+    "marginal_return",
+    "decay",
+    "saturation",
+    "holdout_r_squared",
 )
 
 
 def attribute_revenue(facts: DataFrame) -> DataFrame:
     """One row per channel with cost: the revenue tracked for it and the revenue that it causes.
 
-    ``return_on_spend`` is caused revenue per unit of cost and ``marginal_return`` that of the
-    next unit. ``holdout_r_squared`` is the share of the products' day-to-day variation that the
-    model explained in the held-out weeks.
+    The series are the products' days, with a trend, a yearly wave and a weekly pattern. The other
+    columns are those of ``channel_returns``.
     """
-    channel_facts = facts.withColumn("traffic_source", F.lower("traffic_source"))
-    days = materialize(
-        sum_by(channel_facts, "product", "stat_date", *CHANNEL_KEYS, measures=["cost", "revenue"])
-    )
-    channels = sum_by(days, *CHANNEL_KEYS, measures=["cost", "revenue"]).where(F.col("cost") > 0)
-    costliest = channels.orderBy(F.desc("cost"), *CHANNEL_KEYS).take(SEPARATE_CHANNELS + 1)
-    effect = _effect_no(costliest[:-1])
-    estimates = (
-        _estimate(days.withColumn("effect", effect), len(costliest), effect)
-        if costliest
-        else {name: F.lit(None).cast(kind) for name, kind in _RESULT_TYPES.items()}
-    )
-    return channels.select(
-        *CHANNEL_KEYS,
-        "cost",
-        F.col("revenue").alias("tracked_revenue"),
-        (F.col("cost") * estimates["return_on_spend"]).alias("attributed_revenue"),
-        *(value.alias(name) for name, value in estimates.items()),
+    keys = (
+        F.col("product").alias("series"),
+        F.unix_date("stat_date").alias("period"),
+        F.lower("traffic_source").alias("traffic_source"),
+        "placement",
     )
+    cells = sum_by(facts, *keys, measures=["cost", "revenue"])
+    return channel_returns(cells, _daily_terms).withColumnRenamed("revenue", "tracked_revenue")
 
 
-def media_mix_attribution(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Estimate how much revenue each source and placement really causes."""
-    return attribute_revenue(until(read_facts(spark, input_dir, settings), settings.yesterday))
-
+def channel_returns(cells: DataFrame, calendar_terms: Callable[[int], np.ndarray]) -> DataFrame:
+    """Each paid channel's return, from ``cost`` and ``revenue`` per ``series`` and ``period``.
 
-def _effect_no(separate: list[Row]) -> Column:
-    """The position of a row's channel among the ``separate`` ones, or the one after them."""
-    source, placement = map(F.col, CHANNEL_KEYS)
-    positions = (
-        F.when((source == channel.traffic_source) & (placement == channel.placement), position)
-        for position, channel in enumerate(separate)
-    )
-    return F.coalesce(*positions, F.lit(len(separate)))
-
-
-def _estimate(days: DataFrame, effects: int, effect: Column) -> dict[str, Column]:
-    """Choose a shape, fit the model to all days, and state the results as columns of a channel."""
-    first_day, last_day = days.agg(F.min("stat_date"), F.max("stat_date")).first()
-    observations = _observations(days, effects, first_day, last_day)
-    with using_all_cores(days.sparkSession):
-        grams = gram_matrices(observations, ["shape_no", "held_out"], "vector")
-    nothing = np.zeros_like(next(iter(grams.values())))
-    training, held_out = (
-        [grams.get((shape_no, is_held_out), nothing) for shape_no in range(len(SHAPES))]
-        for is_held_out in (False, True)
-    )
-    errors = [
-        squared_error(test, fit_coefficients(train, effects, POOLING))
-        for train, test in zip(training, held_out, strict=True)
-    ]
-    best = int(np.argmin(errors))
-    strengths = fit_coefficients(training[best] + held_out[best], effects, POOLING)
-    variation = float(held_out[best][-1, -1])
-
-    mean_returns, marginal_returns = [0.0] * effects, [0.0] * effects
-    for row in _responses_per_cost(days, SHAPES[best]).collect():
-        mean_returns[row.effect] = float(strengths[row.effect] * row.mean)
-        marginal_returns[row.effect] = float(strengths[row.effect] * row.marginal)
-    values = (
-        F.get(F.lit(mean_returns), effect),
-        F.get(F.lit(marginal_returns), effect),
-        *map(F.lit, SHAPES[best]),
-        F.lit(1 - errors[best] / variation if variation else None).cast("double"),
-    )
-    return dict(zip(_RESULT_TYPES, values, strict=True))
-
-
-def _responses(days: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """Per shape, product, effect and day: the spend ``acting`` then, and how far it is ``damped``.
-
-    The response of revenue is proportional to their product.
+    ``return_on_spend`` is caused revenue per unit of cost, ``return_low`` to ``return_high`` its
+    95% interval and ``marginal_return`` the return of the next unit. An interval that reaches down
+    to 0 means that the data do not show the channel to work. ``decay``, ``saturation`` and
+    ``holdout_r_squared`` describe the whole model, as ``spend_response`` defines them.
     """
-    spend = (
-        days.groupBy("product", "effect", "stat_date")
-        .agg(F.sum("cost").cast("double").alias("spend"))
-        .where(F.col("spend") > 0)
-        .withColumn("usual", F.avg("spend").over(Window.partitionBy("product", "effect")))
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(CARRYOVER_DAYS - 1))))
-    )
-
-    def shaped(shape_no: int, shape: Shape) -> Column:
-        fading = [shape.decay**lag for lag in range(CARRYOVER_DAYS)]
-        acting = F.sum(F.col("spend") * F.pow(shape.decay, "lag")) / sum(fading)
-        damped = 1 / (1 + acting / (shape.saturation * F.max("usual")))
-        return F.struct(
-            F.lit(shape_no).alias("shape_no"), acting.alias("acting"), damped.alias("damped")
-        )
-
-    return (
-        spend.groupBy("product", "effect", F.date_add("stat_date", "lag").alias("stat_date"))
-        .agg(F.array(*itertools.starmap(shaped, enumerate(shapes))).alias("shaped"))
-        .select("product", "effect", "stat_date", F.inline("shaped"))
-    )
+    spark, cells = cells.sparkSession, materialize(cells)
+    channels = sum_by(cells, *CHANNEL_KEYS, measures=["cost", "revenue"]).where(F.col("cost") > 0)
+    listed = channels.orderBy(*CHANNEL_KEYS).limit(MAX_CHANNELS + 1).toArrow()
+    if len(listed) > MAX_CHANNELS:
+        raise ValueError(f"over {MAX_CHANNELS} channels have cost; group the sources first")
+
+    estimates = [[]] * len(_ESTIMATES)
+    if len(listed):
+        numbers = listed.select(CHANNEL_KEYS).append_column("channel", [np.arange(len(listed))])
+        first, last = cells.agg(F.min("period"), F.max("period")).first()
+        numbered = cells.join(F.broadcast(spark.createDataFrame(numbers)), [*CHANNEL_KEYS], "left")
+        period = (F.col("period") - first).alias("period")
+        panel = sum_by(numbered, "series", period, "channel", measures=["cost", "revenue"])
+        estimates = _columns(fit_response(panel, len(listed), calendar_terms(last - first + 1)))
+    for name, values in zip(_ESTIMATES, estimates, strict=True):
+        listed = listed.append_column(name, pa.array(values, pa.float64()))
+    caused = (F.col("cost") * F.col("return_on_spend")).alias("attributed_revenue")
+    return spark.createDataFrame(listed).select(*channels.columns, caused, *_ESTIMATES)
 
 
-def _responses_per_cost(days: DataFrame, shape: Shape) -> DataFrame:
-    """One row per effect: its response to the mean unit of cost, and to one more."""
-    acting, damped = F.col("acting"), F.col("damped")
-    return (
-        _responses(days, [shape])
-        .groupBy("effect")
-        .agg(
-            share(F.sum(acting * damped), F.sum(acting)).alias("mean"),
-            share(F.sum(acting * damped * damped), F.sum(acting)).alias("marginal"),
-        )
-    )
+def media_mix_attribution(
+    spark: SparkSession, input_dir: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Estimate how much revenue each source and placement really causes, with an interval."""
+    return attribute_revenue(until(read_facts(spark, input_dir, settings), settings.yesterday))
 
 
-def _observations(days: DataFrame, effects: int, first_day: date, last_day: date) -> DataFrame:
-    """Per shape, product and day, a ``vector`` of responses, seasonal terms and lastly revenue.
+def regional_media_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate each channel's return from how the markets' weekly spend and revenue differ.
 
-    Subtracting each product's means removes its baseline. Dividing by the root of its size keeps
-    the large products, whose revenue is noisier, from outweighing the others.
+    Every week has a term of its own, so whatever moves all markets alike is not credited to spend.
     """
-    product = Window.partitionBy("product")
-    revenue = (
-        days.groupBy("product")
-        .agg(F.sequence(F.min("stat_date"), F.lit(last_day)).alias("calendar"))
-        .select("product", F.explode("calendar").alias("stat_date"))
-        .unionByName(days, allowMissingColumns=True)
-        .groupBy("product", "stat_date")
-        .agg(*(total(name).cast("double").alias(name) for name in ("cost", "revenue")))
-        .withColumn("size", F.avg(F.abs("revenue") + F.abs("cost")).over(product))
-        .where(F.col("size") > 0)
-        .withColumn("shape_no", F.explode(F.sequence(F.lit(0), F.lit(len(SHAPES) - 1))))
-    )
-    response = F.col("acting") * F.col("damped")
-    response_names = [f"response_{number}" for number in range(effects)]
-    responses = (
-        _responses(days, SHAPES)
-        .groupBy("shape_no", "product", "stat_date")
-        .agg(
-            *(
-                total(F.when(F.col("effect") == number, response)).alias(name)
-                for number, name in enumerate(response_names)
-            )
-        )
+    cells = weekly_spend(spark, input_dir).unionByName(
+        weekly_revenue(spark, input_dir), allowMissingColumns=True
     )
+    keys = {"series": F.col("market_id"), "period": F.floor(F.unix_date("week_start") / 7)}
+    returns = channel_returns(cells.withColumns(keys), lambda weeks: np.eye(weeks)[:, 1:])
+    return returns.drop("revenue")
 
-    elapsed = F.datediff("stat_date", F.lit(first_day))
-    terms = [
-        *(F.coalesce(name, F.lit(0.0)) for name in response_names),
-        *(F.col("size") * term for term in _seasonal_terms(elapsed)),
-        F.col("revenue"),
-    ]
-    series = Window.partitionBy("shape_no", "product")
-    vector = F.array(*((term - F.avg(term).over(series)) / F.sqrt("size") for term in terms))
-    held_out = elapsed > (1 - HELD_OUT_SHARE) * (last_day - first_day).days
-    return revenue.join(responses, ["shape_no", "product", "stat_date"], "left").select(
-        "shape_no", held_out.alias("held_out"), vector.alias("vector")
-    )
+
+def _daily_terms(days: int) -> np.ndarray:
+    years, weekdays = np.arange(days) / 365.25, np.eye(7)[np.arange(days) % 7, 1:]
+    return np.column_stack([years, np.sin(math.tau * years), np.cos(math.tau * years), weekdays])
 
 
-def _seasonal_terms(elapsed_days: Column) -> list[Column]:
-    years = elapsed_days / 365.25
-    weekdays = [(F.weekday("stat_date") == day).cast("double") for day in range(1, 7)]
-    return [years, F.sin(math.tau * years), F.cos(math.tau * years), *weekdays]
+def _columns(response: Response) -> list:
+    """The values of ``_ESTIMATES``, one list or array for each."""
+    *per_channel, shape, r_squared = response
+    return [*per_channel, *([value] * len(response.low) for value in (*shape, r_squared))]

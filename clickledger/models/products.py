@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.operators.filters import drop_null_keys
+from clickledger.operators.large_groups import with_lookup
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import DIRECT, read_input
 from clickledger.sources.tables import materialize
 
-# Every name has this word, so a name without any known word gets the commonest product.
-ANY_NAME = ""
-
 
 def labelled_campaigns(direct: DataFrame, test_from: date, settings: Settings) -> DataFrame:
     """Each campaign with its most frequent real product and the ``subset`` that it falls into.
@@ -47,31 +45,29 @@ def labelled_campaigns(direct: DataFrame, test_from: date, settings: Settings) -
 
 
 def fit_word_rules(training: DataFrame) -> DataFrame:
-    """Per ``word``, the likeliest product and its share of the word's campaigns.
+    """Per ``word``, the likeliest product and its share of the word's campaigns."""
+    return _fit_rules(training.select(_words(), "known_product").dropna(), "word")
 
-    One imagined counterexample is added, so that a word seen once is not fully trusted.
-    """
-    return (
-        training.select(_words(), "known_product")
-        .groupBy("word", "known_product")
-        .agg(F.count("*").alias("votes"))
-        .groupBy("word")
-        .agg(
-            _most_voted("known_product").alias("predicted_product"),
-            (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
-        )
-    )
 
+def suggest_products(campaigns: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``predicted_product`` and ``confidence`` to campaigns; null without ``training`` ones.
 
-def suggest_products(campaigns: DataFrame, word_rules: DataFrame) -> DataFrame:
-    """Add ``predicted_product`` and ``confidence`` to campaigns; null if there are no rules."""
+    A name gets the commonest product unless one of its words is more reliable than that guess.
+    Both inputs are read more than once, so they should be cheap to read.
+    """
+    guess = _fit_rules(training).first()
     most_reliable = Window.partitionBy("campaign").orderBy(F.desc("confidence"), "word")
+    words = campaigns.select("*", _words())
+    beats_guess = F.col("confidence") > guess.confidence
+    choice = {
+        name: F.when(beats_guess, F.col(name)).otherwise(guess[name]) for name in guess.asDict()
+    }
     return (
-        campaigns.select("*", _words())
-        .join(word_rules, "word", "left")
+        with_lookup(words, fit_word_rules(training), ["word"], spread_by="campaign")
         .withColumn("reliability_rank", F.row_number().over(most_reliable))
         .where(F.col("reliability_rank") == 1)
-        .select(*campaigns.columns, "predicted_product", "confidence")
+        .withColumns(choice)
+        .select(*campaigns.columns, *choice)
     )
 
 
@@ -84,14 +80,25 @@ def predict_campaign_product(
     """
     direct = read_input(spark, input_dir, DIRECT)
     campaigns = materialize(labelled_campaigns(direct, settings.months_back(2), settings))
-    # Stored, the rules have a known size and Spark can broadcast them or split a common word.
-    word_rules = materialize(fit_word_rules(campaigns.where(F.col("subset") == "train")))
-    return suggest_products(campaigns, word_rules)
+    return suggest_products(campaigns, campaigns.where(F.col("subset") == "train"))
+
+
+def _fit_rules(examples: DataFrame, *keys: str) -> DataFrame:
+    """One imagined counterexample is added, so that what was seen once is not fully trusted."""
+    return (
+        examples.groupBy(*keys, "known_product")
+        .agg(F.count("*").alias("votes"))
+        .groupBy(*keys)
+        .agg(
+            _most_voted("known_product").alias("predicted_product"),
+            (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
+        )
+    )
 
 
 def _words() -> Column:
     letter_runs = F.regexp_extract_all("campaign", F.lit(r"\p{L}+"), 0)
-    return F.explode(F.array_union(letter_runs, F.lit([ANY_NAME]))).alias("word")
+    return F.explode_outer(F.array_distinct(letter_runs)).alias("word")
 
 
 def _most_voted(label: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickledger.sources import feeds
+from clickledger.sources import feeds, markets
 from clickledger.sources.feeds import Feeds, InputTable
 
 TABLES = {
@@ -24,6 +24,9 @@ TABLES = {
     "restatements": feeds.RESTATEMENTS,
     "files": feeds.DELIVERIES,
     "rules": feeds.CAMPAIGN_RULES,
+    "markets": markets.MARKETS,
+    "market_spend": markets.MARKET_SPEND,
+    "market_revenue": markets.MARKET_REVENUE,
 }
 
 _ARROW_TYPES = {

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from clickledger.functions.dates import date_range
-from clickledger.models import conversions, forecast, media_mix, products, segments
+from clickledger.models import conversions, experiments, forecast, media_mix, products, segments
 from clickledger.models.least_squares import fit_coefficients, gram_matrices
 from tests.inputs import direct_row, fact, facts_frame, table_of, write_inputs
 
@@ -76,6 +76,16 @@ class TestConversions:
         assert row.baseline_goals == 50
         assert row.expected_goals == pytest.approx(10, rel=0.03)
 
+    @pytest.mark.parametrize(("later_goals", "prior"), [((2, 18), min), ((10, 10), max)])
+    def test_the_prior_is_weak_only_if_campaigns_keep_their_rates(self, spark, later_goals, prior):
+        earlier, later = (
+            facts_frame(
+                spark, [fact(campaign=name, clicks=100, goals=n) for name, n in zip("ab", goals)]
+            )
+            for goals in ((2, 18), later_goals)
+        )
+        assert conversions.choose_prior(earlier, later) == prior(conversions.PRIORS)
+
     def test_nothing_is_expected_without_training_cells(self, spark):
         scoring = facts_frame(spark, [fact(clicks=10)])
         row = conversions.expected_goals(facts_frame(spark, []), scoring).first()
@@ -109,6 +119,16 @@ class TestForecast:
             expected = (0, -5 / 28) if row.product == "refund" else (cost(row.forecast_date), 80)
             assert (row.forecast_cost, row.baseline_cost) == pytest.approx(expected)
 
+    def test_the_oldest_days_still_shape_the_weekly_pattern(self, spark):
+        origin = date(2021, 3, 3)
+        mondays = [fact(70, stat_date=date(2020, 3, 2) + timedelta(weeks=n)) for n in range(20)]
+        even = [fact(10, stat_date=day) for day in date_range(date(2020, 7, 20), origin)]
+        result = forecast.forecast_costs(
+            facts_frame(spark, mondays + even), origin, date(2021, 3, 9)
+        )
+        costs = {row.forecast_date.weekday(): row.forecast_cost for row in result.collect()}
+        assert costs[0] > 3 * costs[1] > 0
+
 
 class TestSegments:
     @pytest.mark.parametrize("tables", ["small_tables", "large_tables"])
@@ -139,46 +159,98 @@ class TestMediaMix:
         rng = np.random.default_rng(1)
         inputs = rng.normal(size=(500, 4))
         target = inputs @ [2.0, 0.5, -1.0, 3.0] + rng.normal(size=500)
-        rows = [(1, vector) for vector in np.column_stack([inputs, target]).tolist()]
-        table = table_of(spark, "key bigint, vector array<double>", rows).repartition(3)
-        gram = gram_matrices(table, ["key"], "vector")[(1,)]
+        rows = [(vector,) for vector in np.column_stack([inputs, target]).tolist()]
+        table = table_of(spark, "vector array<double>", rows).repartition(3)
+        gram = gram_matrices(table, lambda row: [(1, row.vector[None])])[1]
         assert fit_coefficients(gram, 2, 0) == pytest.approx(np.linalg.lstsq(inputs, target)[0])
         assert fit_coefficients(gram, 3, 0)[2] == 0
 
-    def test_revenue_goes_to_the_channel_that_caused_it_not_the_one_credited(self, spark):
-        rng = random.Random(1)
-        strengths = {"поиск": 0.5, "сеть": 3.0}
-        shape = media_mix.Shape(decay=0.7, saturation=1.0)
+    @pytest.mark.parametrize(("decay", "saturation"), [(0.87, 0.33), (0.13, 0.71)])
+    def test_revenue_goes_to_the_channel_that_caused_it_not_the_one_credited(
+        self, spark, decay, saturation
+    ):
+        rng = np.random.default_rng(1)
+        # Fourteen channels from the costliest to the cheapest; the last has no effect.
+        strengths = [*rng.uniform(0.5, 3, 12), 6.0, 0.0]
         days = [date(2020, 3, 1) + timedelta(days=n) for n in range(300)]
-        rows, caused = [], dict.fromkeys(strengths, 0.0)
-        for product, size in (("Карта", 100), ("Кредит", 300), ("Вклад", 1000)):
-            revenue = size * np.array([2 + (d.weekday() < 5) + rng.gauss(0, 0.02) for d in days])
-            for placement, strength in strengths.items():
-                spend = np.array([round(size * rng.expovariate(1), 2) for _ in days])
-                fading = shape.decay ** np.arange(media_mix.CARRYOVER_DAYS)
-                acting = np.convolve(spend, fading / fading.sum())[: len(days)]
-                effect = strength * acting / (1 + acting / (shape.saturation * spend.mean()))
+        fading = (1 - decay) * decay ** np.arange(len(days))
+        rows, caused = [], np.zeros(len(strengths))
+        for product, size in (("Карта", 1_000), ("Кредит", 3_000), ("Вклад", 10_000)):
+            revenue = size * np.array([2 + (d.weekday() < 5) + rng.normal(0, 0.02) for d in days])
+            for channel, strength in enumerate(strengths):
+                spend = (size * 0.9**channel * rng.exponential(size=len(days))).round(2)
+                acting = np.convolve(spend, fading)[: len(days)]
+                bend = saturation / (1 - saturation) / spend.mean()
+                effect = strength * acting / (1 + bend * acting)
                 revenue += effect
-                caused[placement] += effect.sum()
+                caused[channel] += effect.sum()
                 rows += [
-                    fact(cost, stat_date=day, product=product, placement=placement)
+                    fact(cost, stat_date=day, product=product, placement=f"{channel:02}")
                     for day, cost in zip(days, spend, strict=True)
                 ]
             rows += [
-                fact(stat_date=day, product=product, placement="поиск", revenue=round(amount))
+                fact(stat_date=day, product=product, placement="00", revenue=round(amount))
                 for day, amount in zip(days, revenue, strict=True)
             ]
 
-        channels = media_mix.attribute_revenue(facts_frame(spark, rows))
-        result = {row.placement: row for row in channels.collect()}
-        assert result["сеть"].tracked_revenue == 0
-        for placement, row in result.items():
-            assert abs(row.attributed_revenue - caused[placement]) < 0.05 * sum(caused.values())
+        *working, useless = sorted(media_mix.attribute_revenue(facts_frame(spark, rows)).collect())
+        assert working[-1].tracked_revenue == 0
+        assert [row.attributed_revenue for row in working] == pytest.approx([*caused[:-1]], rel=0.1)
+        for row in working:
+            assert 0 < row.return_low < row.return_on_spend < row.return_high
             assert 0 < row.marginal_return < row.return_on_spend
-            assert (row.decay, row.saturation) == shape
-            assert row.holdout_r_squared > 0.9
+        assert useless.return_low == 0
+        assert useless.return_high < 0.1
+        assert (useless.decay, useless.saturation) == pytest.approx((decay, saturation), abs=0.04)
+        assert useless.holdout_r_squared > 0.9
 
     def test_odd_rows_give_finite_estimates_for_every_paid_channel(self, spark, odd_input):
         rows = media_mix.media_mix_attribution(spark, odd_input).collect()
-        assert len(rows) > media_mix.SEPARATE_CHANNELS
+        assert len(rows) > 8
         assert all(0 <= row.attributed_revenue < np.inf for row in rows)
+        assert all(
+            row.return_low <= row.return_on_spend <= row.return_high < np.inf for row in rows
+        )
+
+    def test_a_single_day_shows_no_effect(self, spark):
+        (row,) = media_mix.attribute_revenue(facts_frame(spark, [fact(5, revenue=9)])).collect()
+        assert (row.return_on_spend, row.return_low, row.holdout_r_squared) == (0, 0, None)
+
+
+class TestRegionalBooks:
+    def test_a_pause_is_measured_against_the_growth_of_the_controls(self, spark, tmp_path):
+        before, during = date(2020, 9, 28), experiments.PAUSE_START
+        markets = [{"market_id": number, "is_control": True} for number in (1, 2)]
+        markets.append(
+            {"market_id": 3, "is_control": False, "paused_source": "a", "paused_placement": "b"}
+        )
+        revenue = [
+            {
+                "revenue_id": 10 * market + n,
+                "market_id": market,
+                "week_start": week,
+                "revenue_amount": Decimal(amount),
+            }
+            for market, amounts in ((1, (100, 110)), (2, (100, 130)), (3, (200, 180)))
+            for n, (week, amount) in enumerate(zip((before, during), amounts))
+        ]
+        booking = {"week_start": during, "placement": "b", "cost_amount": Decimal(10)}
+        spend = [
+            booking | {"spend_id": market, "market_id": market, "traffic_source": source}
+            for market, source in ((1, "a"), (1, "a"), (2, "A"))
+        ]
+        books = write_inputs(
+            tmp_path, markets=markets, market_spend=spend, market_revenue=revenue * 2
+        )
+        (row,) = experiments.holdout_lift(spark, books).collect()
+        margin = 1.96 * np.std([1.1, 1.3], ddof=1) * 200 * 1.5**0.5 / 20
+        assert row[:3] == ("a", "b", 1)
+        assert row[3:] == pytest.approx((20, 60, 3, 3 - margin, 3 + margin))
+
+    def test_the_model_ranks_channels_as_the_experiment_does(self, spark, large_tables):
+        modelled, measured = (
+            [row.return_on_spend for row in sorted(job(spark, large_tables).collect())]
+            for job in (media_mix.regional_media_mix, experiments.holdout_lift)
+        )
+        assert len(modelled) == len(measured) >= 12
+        assert np.corrcoef(modelled, measured)[0, 1] > 0.7
