@@ -8,7 +8,12 @@ droughts AS (
            sum(cost) FILTER (stat_date > last_goal_date) AS cost_since
     FROM days JOIN last_goals USING (campaign)
     GROUP BY campaign, last_goal_date
+),
+tested AS (
+    SELECT *, pow(clicks_before / (clicks_before + greatest(clicks_since, 0)), goals_before) AS chance
+    FROM droughts WHERE goals_before BETWEEN 1 AND clicks_before
+),
+passing AS (
+    SELECT chance FROM tested QUALIFY chance <= 0.05 * row_number() OVER (ORDER BY chance) / count(*) OVER ()
 )
-SELECT *, pow(clicks_before / (clicks_before + clicks_since), goals_before) AS chance
-FROM droughts
-WHERE goals_before BETWEEN 1 AND clicks_before AND clicks_since > 0 AND chance < 0.05
+SELECT * FROM tested WHERE chance <= (SELECT max(chance) FROM passing)
