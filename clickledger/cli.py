@@ -5,26 +5,37 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from clickledger.delivered import FeedPaths, Source
 from clickledger.jobs import JOBS
 from clickledger.session import create_session
-from clickledger.settings import DEFAULT_SETTINGS, Settings
+from clickledger.settings import Settings
 from clickledger.streaming.runner import Pace
 
+DESCRIPTION = "Report on advertising spend and CRM outcomes."
 
-def main(argv: Sequence[str] | None = None) -> None:
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def main(
+    argv: Sequence[str] | None = None, jobs: Jobs = JOBS, description: str = DESCRIPTION
+) -> None:
     """Run the job that the arguments name, and show or save the rows that it returns."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser(jobs, description)
+    arguments = parser.parse_args(argv)
+    source = _source(arguments)
+    if source is None:
+        parser.error("give either --input, or all of --direct, --ga and --crm")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)
     spark = create_session()
-    result = JOBS[arguments.job](spark, arguments.input, **_job_options(arguments))
+    result = jobs[arguments.job](spark, source, **_job_options(arguments))
     if arguments.save:
         result.write.parquet(arguments.save)
         result = spark.read.parquet(arguments.save)
@@ -32,17 +43,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(
-        prog="clickledger", description="Report on advertising spend and CRM outcomes."
-    )
+def build_parser(jobs: Jobs = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    """The parser for the given jobs."""
+    parser = argparse.ArgumentParser(prog="clickledger", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
     return parser
 
@@ -51,16 +58,25 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     takes = inspect.signature(job).parameters
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     add = command.add_argument
-    add("--input", required=True, metavar="DIR", help="folder that holds the input")
+    reads_files = inspect.get_annotations(job, eval_str=True)["input_dir"] == Source
+    add("--input", required=not reads_files, metavar="DIR", help="folder that holds the input")
+    for feed in FeedPaths._fields if reads_files else ():
+        add(f"--{feed}", metavar="PATH", help="this feed's CSV file or folder, in place of --input")
     if "output_dir" in takes:
         add("--output", required=True, metavar="DIR", help="folder that the job writes to")
     if "settings" in takes:
-        add("--as-of", default=date.today(), help="reporting date (default: today)", **day)
+        add("--as-of", help="reporting date (default: that of the settings file, or today)", **day)
         add("--history-start", help="first day that the reports cover", **day)
         add("--settings", type=Path, metavar="FILE", help="TOML file with markups, terms and so on")
         add("--corrected", action="store_true", help="use the corrected rules")
     if "first_day" in takes:
         add("--first-day", help="first report day to rebuild (default: all)", **day)
+    if "pause_start" in takes:
+        add("--pause-start", required=True, help="first day of the experiment", **day)
+    if "tokenizer_path" in takes:
+        add("--tokenizer-path", metavar="FILE", help="vocabulary (default: from $TOKENIZER_DIR)")
+    if "buckets" in takes:
+        add("--buckets", type=int, default=takes["buckets"].default, help="buckets of its tables")
     if "pace" in takes:
         add("--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"')
         add("--files-per-batch", type=int, metavar="N", help="limit the size of a micro-batch")
@@ -68,21 +84,29 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     add("--show", type=int, default=20, metavar="N", help="returned rows to print (default: 20)")
 
 
+def _source(arguments: argparse.Namespace) -> Source | None:
+    paths = [getattr(arguments, feed, None) for feed in FeedPaths._fields]
+    if arguments.input:
+        return None if any(paths) else arguments.input
+    return FeedPaths(*paths) if all(paths) else None
+
+
 def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     options: dict[str, object] = {}
     if "output" in arguments:
         options["output_dir"] = arguments.output
     if "as_of" in arguments:
         file = arguments.settings
-        base = Settings.from_toml(file.read_text("utf-8")) if file else DEFAULT_SETTINGS
+        base = Settings.from_toml(file.read_text("utf-8") if file else "", as_of=date.today())
         options["settings"] = replace(
             base,
-            as_of=arguments.as_of,
+            as_of=arguments.as_of or base.as_of,
             history_start=arguments.history_start or base.history_start,
             corrected=arguments.corrected or base.corrected,
         )
-    if "first_day" in arguments:
-        options["first_day"] = arguments.first_day
+    for name in ("first_day", "pause_start", "tokenizer_path", "buckets"):
+        if name in arguments:
+            options[name] = getattr(arguments, name)
     if "every" in arguments:
         options["pace"] = Pace(arguments.every, arguments.files_per_batch)
     return options

@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame
 
 from clickledger.analysis import (
     aliases,
+    allocation,
     breakdowns,
     budgets,
+    drivers,
     estimates,
     labels,
     rankings,
     timelines,
 )
 from clickledger.audits import campaigns, corrections, feeds
-from clickledger.models import conversions, forecast, media_mix, products, response_curves, segments
+from clickledger.models import (
+    conversions,
+    experiments,
+    forecast,
+    media_mix,
+    products,
+    response_curves,
+    segments,
+)
 from clickledger.plans import (
     backfill,
     deliveries,
@@ -62,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.feed_file_validation,
         deliveries.files_to_daily_report,
         deliveries.files_daily_refresh,
+        deliveries.files_to_facts,
         incremental.incremental_fact_refresh,
         incremental.update_stored_facts,
         restatements.restatement_upsert,
@@ -94,6 +105,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         aliases.campaign_alias_groups,
         aliases.merged_campaign_report,
         budgets.budget_reallocation,
+        drivers.cpo_change_drivers,
+        allocation.unlabelled_outcome_allocation,
         ingest.stream_file_ingest,
         ingest.stream_spend_dedup,
         daily.stream_daily_report,
@@ -106,5 +119,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         response_curves.spend_response_curves,
         segments.campaign_segments,
         media_mix.media_mix_attribution,
+        media_mix.regional_media_mix,
+        experiments.holdout_lift,
     )
 }

@@ -64,9 +64,9 @@ class Settings:
             raise ValueError("an empty term would match every campaign")
 
     @classmethod
-    def from_toml(cls, text: str) -> Settings:
-        """Settings from a TOML document whose keys are attribute names; the rest are defaults."""
-        values = tomllib.loads(text, parse_float=Decimal)
+    def from_toml(cls, text: str, **fallbacks: object) -> Settings:
+        """Settings from a TOML document of attribute names, then ``fallbacks``, then defaults."""
+        values = fallbacks | tomllib.loads(text, parse_float=Decimal)
         return cls(**{name: _frozen(value) for name, value in values.items()})
 
     @property

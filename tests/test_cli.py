@@ -23,6 +23,29 @@ def test_a_job_that_writes_needs_an_output_folder(capsys):
     assert "--output" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("options", [[], ["--direct", "a"], ["--input", "a", "--crm", "b"]])
+def test_a_report_needs_a_folder_or_a_path_for_every_feed(capsys, options):
+    with pytest.raises(SystemExit):
+        cli.main(["kpi_cube", *options])
+    assert "either --input" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("text", "options", "expected"),
+    [
+        ("as_of = 2020-05-01", ["--as-of", "2020-06-01"], date(2020, 6, 1)),
+        ("as_of = 2020-05-01", [], date(2020, 5, 1)),
+        ("", [], None),
+    ],
+)
+def test_the_date_comes_from_the_option_then_the_file_then_today(tmp_path, text, options, expected):
+    file = tmp_path / "settings.toml"
+    file.write_text(text)
+    command = ["kpi_cube", "--input", "somewhere", "--settings", str(file), *options]
+    settings = cli._job_options(cli.build_parser().parse_args(command))["settings"]
+    assert settings.as_of == (expected or date.today())
+
+
 def test_options_reach_the_job(spark, tmp_path, output, capsys, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda: spark)
     days = ["2022-05-30", "2022-05-31", "2022-06-01", "2022-06-02"]
