@@ -81,7 +81,9 @@ class DocumentBlocks:
         return self._cogroup(totals, answered, schema)
 
     def with_rows(
-        self, other: DataFrame, work: Callable[[np.ndarray, Ragged, pa.Table], pa.Table], schema: str
+        self, other: DataFrame, work: Callable[
+            [np.ndarray, Ragged, pa.Table], pa.Table
+        ], schema: str
     ) -> DataFrame:
         """Call ``work(doc_ids, texts, rows)`` with the rows of ``other`` that have those ids."""
         return self._cogroup(other.withColumn("block", _block_of_id(self.count)), work, schema)

@@ -1,9 +1,9 @@
 """Elias-Fano coding of a non-decreasing sequence, with access to any element without decoding.
 
 Each value is split in two. The low bits are packed side by side; the high part ``h`` of element
-``i`` sets bit ``h + i`` of a bit vector, so the position of the ``i``-th set bit gives it back. That
-takes at most ``3 + log2(largest / count)`` bits per value, and the directory that locates set bits
-adds a sixteenth of the bit vector.
+``i`` sets bit ``h + i`` of a bit vector, so the position of the ``i``-th set bit gives it back.
+That takes at most ``3 + log2(largest / count)`` bits per value, and the directory that locates set
+bits adds a sixteenth of the bit vector.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Random weights. The rows of a matrix are the reset gate, the update gate and the candidate."""
+    """Random weights. A matrix has the rows of the reset gate, update gate and candidate."""
     shapes = {
         "input": (2, 3 * hidden, features),
         "recurrent": (2, 3 * hidden, hidden),
@@ -75,7 +75,8 @@ class ForwardPass:
         d_pooled = weights["output"][:, None] * d_logits
         d_attention = np.einsum("hw,shw->sw", d_pooled, states)
         d_relevance = attention * (d_attention - (attention * d_attention).sum(axis=0))
-        d_states = attention[:, None] * d_pooled + d_relevance[:, None] * weights["attention"][:, None]
+        d_states = attention[:, None] * d_pooled
+        d_states += d_relevance[:, None] * weights["attention"][:, None]
         d_states = np.stack([d_states[:, :hidden], d_states[::-1, hidden:]], axis=1)
 
         d_fed = np.empty((len(states), 2, 3 * hidden, len(d_logits)), states.dtype)

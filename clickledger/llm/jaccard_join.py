@@ -33,11 +33,7 @@ from clickledger.llm.ragged import Ragged, bounded_slices, ranges, run_heads, sc
 from clickledger.llm.sparse_product import component_labels, overlap_counts, reaches
 from clickledger.llm.texts import BATCH_BYTES, WHITE_SPACE, split_words
 from clickledger.operators.components import connected_components
-from clickledger.operators.large_groups import (
-    SLICES_PER_GROUP,
-    with_group_minimum,
-    with_running_totals,
-)
+from clickledger.operators.large_groups import with_group_minimum, with_lookup, with_running_totals
 from clickledger.session import using_all_cores
 
 # A row weighs this many entries besides its own, which bounds the rows of a block as well.
@@ -73,15 +69,7 @@ def jaccard_components(
             *(F.first(name).alias(name) for name in ("n_shingles", "n_shared", "prefix", "shared")),
         )
     )
-    tiles = sets.drop("fingerprint", "prefix").join(_tile_plan(sets, bound, block_entries), "set_id")
-    with using_all_cores(docs.sparkSession):
-        links = settle(
-            tiles.withColumn("partner", F.explode("partners"))
-            .withColumn("tile", F.struct(F.least("block", "partner"), F.greatest("block", "partner")))
-            .drop("partners")
-            .groupBy("cluster", "tile")
-            .applyInArrow(lambda tile: _link_tile(tile, bound), "set_id long, root long, links long")
-        )
+    links = _multiply_tiles(sets, _tile_plan(sets, bound, block_entries), bound)
     return _per_document(rows, sets, links)
 
 
@@ -207,6 +195,22 @@ def _tile_plan(sets: DataFrame, bound: Fraction, block_entries: int) -> DataFram
     return placed.select("set_id", "cluster", "block").join(partners, ["cluster", "block"])
 
 
+def _multiply_tiles(sets: DataFrame, plan: DataFrame, bound: Fraction) -> DataFrame:
+    """Per tile and linked set: the documents that it ``links`` with there, and its ``root``."""
+    tile = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
+    links = (
+        sets.drop("fingerprint", "prefix")
+        .join(plan, "set_id")
+        .withColumn("partner", F.explode("partners"))
+        .withColumn("tile", tile)
+        .drop("partners")
+        .groupBy("cluster", "tile")
+        .applyInArrow(lambda rows: _link_tile(rows, bound), "set_id long, root long, links long")
+    )
+    with using_all_cores(sets.sparkSession):
+        return settle(links)
+
+
 def _link_tile(tile: pa.Table, bound: Fraction) -> pa.Table:
     """Multiply two blocks, or one with itself, and sum up the links that the product shows."""
     set_ids, blocks, sizes, copies = (
@@ -241,9 +245,7 @@ def _per_document(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFra
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES_PER_GROUP)))
-    slices = salted.where(F.col("n_shared") > 0).select("fingerprint", "salt").distinct()
-    return salted.join(slices.join(outcomes, "fingerprint"), ["fingerprint", "salt"], "left").select(
+    return with_lookup(rows, outcomes, ["fingerprint"], spread_by="doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -65,11 +65,10 @@ CURRENT_POLICY = Policy(
 POLICIES = (BASE_POLICY, CURRENT_POLICY)
 
 
-def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Store and return each row's ``doc_id``, measurements and ``failure_bits``.
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, measurements and ``failure_bits``.
 
-    The ledger is written to the new folder ``path``, or else to the shared folder. Words are
-    separated by ASCII white space, and a line counts if it has a word. The measurements are:
+    Words are separated by ASCII white space, and a line counts if it has a word. Measured are:
 
     - ``n_words``, and ``word_chars``: the code points in them;
     - ``n_symbols``: the characters of ``SYMBOL``;
@@ -79,11 +78,16 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     A null or empty text measures 0 throughout and fails ``too_few_words``; a long one is taken
     whole. Every row is judged alone, so repeated rows and null ids stay as they come. Other
-    columns are ignored, and no rows give an empty ledger.
+    columns are ignored, and no rows give no rows.
     """
     measured = docs.select("doc_id", _measure(whole_text()).alias("measurements"))
     bits = sum(F.expr(fails).cast("long") * rule_mask([name]) for name, fails in RULES.items())
-    ledger = measured.select("doc_id", "measurements.*").withColumn("failure_bits", bits)
+    return measured.select("doc_id", "measurements.*").withColumn("failure_bits", bits)
+
+
+def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Store and return ``measure_texts``, in the new folder ``path`` or else in the shared one."""
+    ledger = measure_texts(docs)
     if path is None:
         return materialize(ledger)
     ledger.write.parquet(path)
@@ -179,7 +183,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def same(one: Column, other: Column) -> Column:
-            return other.isNotNull() & (one["hash"] == other["hash"]) & (one["text"] == other["text"])
+            return one["text"].eqNullSafe(other["text"])
 
         repeats = F.filter(
             ordered,

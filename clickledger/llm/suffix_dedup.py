@@ -36,11 +36,15 @@ SCAN_BYTES = 1 << 16
 SORT_BYTES = 1 << 20
 HASH_BASE = 0x9E3779B97F4A7C15
 
+SPANS = "array<struct<start: long, end: long>>"
 SHARES = pa.list_(pa.struct([("bucket", pa.int64()), ("mask", pa.int64())]))
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 2 << 20, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_bytes: int = 100,
+    bucket_bytes: int = 2 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier.
 
@@ -79,7 +83,7 @@ def remove_repeated_substrings(
     return blocks.with_rows(
         repeats,
         lambda ids, texts, found: _remove(ids, texts, found, min_bytes),
-        "doc_id long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary",
+        f"doc_id long, n_bytes long, removed_spans {SPANS}, kept binary",
     )
 
 
@@ -237,7 +241,8 @@ def _remove(doc_ids: np.ndarray, texts: Ragged, repeats: pa.Table, min_bytes: in
     opens[1:] |= starts[1:] > ends[:-1]
     rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
 
-    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.values))
+    cuts = np.column_stack([starts, ends]).ravel()
+    stretches = np.diff(cuts, prepend=0, append=len(texts.values))
     keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     removed = Ragged(ends - starts, np.searchsorted(starts, texts.offsets))
     kept = Ragged.from_sizes(texts.values[keep], texts.sizes - removed.sum_rows(removed.values))

@@ -106,12 +106,15 @@ class ArrayBpe:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        vocabulary, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        model = spec["model"]
+        vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [[vocabulary[part] for part in (*pair, "".join(pair))] for pair in pairs]
         self._table = MergeTable(np.array(merges, np.int32).reshape(-1, 3))
         self._inner_ids = np.array([vocabulary[byte] for byte in BYTE_ALPHABET], np.int32)
-        self._final_ids = np.array([vocabulary[byte + word_end] for byte in BYTE_ALPHABET], np.int32)
+        self._final_ids = np.array(
+            [vocabulary[byte + word_end] for byte in BYTE_ALPHABET], np.int32
+        )
 
     def encode_pre_tokens(self, pre_tokens: Ragged) -> Ragged:
         """The token ids of each pre-token."""
@@ -162,7 +165,7 @@ def _require_byte_level_bpe(spec: dict) -> None:
     model = spec["model"]
     if (
         model["type"] != "BPE"
-        or any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         or all(step["type"] != "ByteLevel" for step in pipeline_steps(spec["pre_tokenizer"]))
         or not all(map(is_literal, spec["added_tokens"]))
     ):

@@ -216,11 +216,11 @@ def _encode(
     id_type = "<u2" if max(end_id, library.largest_id) < 1 << 16 else "<u4"
     encoder = CachingEncoder(library, rule)
     for batch in batches:
-        texts = Ragged.from_binary(batch["text"])
+        doc_ids, texts = batch["doc_id"].to_numpy().copy(), Ragged.from_binary(batch["text"])
         for rows in bounded_slices(texts.offsets, BATCH_BYTES):
             tokens = encoder.encode(texts[rows])
             ended = np.insert(tokens.values.astype(id_type), tokens.offsets[1:], end_id)
-            yield batch["doc_id"].to_numpy()[rows].copy(), Ragged.from_sizes(ended, tokens.sizes + 1)
+            yield doc_ids[rows], Ragged.from_sizes(ended, tokens.sizes + 1)
 
 
 def _gather(encoded: Iterable[tuple[np.ndarray, Ragged]], shard_ids: int) -> Iterator[Shard]:

@@ -65,7 +65,7 @@ class PieceEncoder(Protocol):
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The JSON text of a ``tokenizers`` file. It travels to the tasks, so only the caller needs it."""
+    """The JSON text of a ``tokenizers`` file. It travels with the tasks that need it."""
 
     content: str
 

@@ -61,7 +61,9 @@ class Vocabulary:
         unused_bits = (64 - 8 * np.minimum(left[:, None], GRAM_BYTES)).astype(np.uint64)
         grams = scramble(ahead[:, None] << unused_bits)
         words = scramble(np.add.reduceat(grams[:, -1], spellings.offsets[:-1]))
-        return cls(_slots(words), Ragged(_slots(grams.ravel()), len(GRAM_BYTES) * spellings.offsets))
+        return cls(
+            _slots(words), Ragged(_slots(grams.ravel()), len(GRAM_BYTES) * spellings.offsets)
+        )
 
     def take(self, ids: np.ndarray) -> Vocabulary:
         """Some of the words."""
@@ -97,7 +99,9 @@ def score_texts(weights: Weights, texts: Ragged) -> np.ndarray:
     scores = np.zeros(len(texts))
     if len(spellings):
         words = Vocabulary.of(Ragged.from_binary(spellings))
-        inputs = np.hstack([words.embed(weights["embeddings"]), words.evidence(weights["evidence"])])
+        inputs = np.hstack(
+            [words.embed(weights["embeddings"]), words.evidence(weights["evidence"])]
+        )
         windows, owners = _windows(ids)
         np.maximum.at(scores, owners, sigmoid(_logits(weights, inputs, windows).astype(float)))
     return scores
@@ -150,7 +154,8 @@ def _fit(
         drawn = np.concatenate([random.choice(rows, size, replace=False) for rows in by_label])
         batch = texts.take(drawn)
         # A word is one input per label that it appears under, as the evidence shown differs.
-        entries, ids = np.unique(2 * batch.values + labels[drawn][batch.owners()], return_inverse=True)
+        labelled_words = 2 * batch.values + labels[drawn][batch.owners()]
+        entries, ids = np.unique(labelled_words, return_inverse=True)
         present = words.take(entries // 2)
         inputs = np.hstack([present.embed(weights["embeddings"]), shown[entries % 2, entries // 2]])
 
@@ -184,7 +189,7 @@ def _distinct_examples(texts: Ragged, labels: np.ndarray) -> np.ndarray:
 
 def _evidence(counts: np.ndarray, without: int | None = None) -> np.ndarray:
     """Per hash, evidence that is 0 where neutral; optionally less one text of the given label."""
-    clean, toxic = np.maximum(counts[0] - (without == 0), 0), np.maximum(counts[1] - (without == 1), 0)
+    clean, toxic = (np.maximum(counts[label] - (label == without), 0) for label in (0, 1))
     clean_weight = CLEAN_ODDS * counts[1].sum() / counts[0].sum()
     share = toxic / (toxic + clean_weight * clean + CLEAN_PRIOR)
     return 4 * np.maximum(share - 1 / (1 + CLEAN_ODDS), 0)
