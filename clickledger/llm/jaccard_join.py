@@ -5,7 +5,8 @@ it is below the bounds that the set sizes give, and is never computed:
 
 1. A set of ``n`` shingles shares at least ``ceil(t * n)`` with any partner. With all shingles in
    one order, rarest first, two partners therefore meet among the first ``n - ceil(t * n) + 1`` of
-   each. A row whose first shingles occur nowhere else drops out, and equal rows become one.
+   each. A row whose first shingles occur nowhere else drops out. Rows of one size that differ only
+   in shingles of their own have the same overlap with any other, and become one set.
 2. Rows connected through those first shingles form a cluster. The product has no link outside the
    clusters on its diagonal.
 3. A cluster's rows are sorted by size and cut into blocks. Each pair of blocks whose sizes allow a
@@ -13,8 +14,9 @@ it is below the bounds that the set sizes give, and is never computed:
 4. A tile returns one row per linked set, with its count of links and the least set that it reaches
    there. Pairs never leave the task.
 
-No link is lost, and no task holds more than two blocks. Exact copies cost nothing extra; a group of
-``g`` different near copies has ``g * g / 2`` links to count, which are spread over its tiles.
+No link is lost, and no task holds more than two blocks. Exact copies, and copies that differ in an
+id or a date, cost nothing extra. Counting the links among ``g`` truly different near copies takes
+``g * g / 2`` comparisons, spread over their tiles; only finding their component does not.
 """
 
 from __future__ import annotations
@@ -41,7 +43,11 @@ ROW_ENTRIES = 512
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_entries: int = 1 << 19
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_entries: int = 1 << 19,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -51,6 +57,7 @@ def jaccard_components(
 
     Returns per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` that
     links lead to, its own included) and ``n_links``: the other documents that it is linked with.
+    Without ``count_links`` that column is left out, and so are the tiles within one component.
 
     A null text, or one without words, has an empty set and no links, and a long one is taken
     whole. Rows that share a ``doc_id`` are one document, with the greatest of their texts, and
@@ -69,8 +76,13 @@ def jaccard_components(
             *(F.first(name).alias(name) for name in ("n_shingles", "n_shared", "prefix", "shared")),
         )
     )
-    links = _multiply_tiles(sets, _tile_plan(sets, bound, block_entries), bound)
-    return _per_document(rows, sets, links)
+    clustered = sets.select("set_id", "n_shingles", "n_shared").join(_clusters(sets), "set_id")
+    placed = _into_blocks(clustered.withColumn("root", F.lit(None).cast("long")), block_entries)
+    if count_links:
+        links = _multiply_tiles(sets, _all_tiles(placed, bound), bound)
+        return _per_document(rows, sets, links, bound)
+    links = _spanning_links(sets, placed, bound, block_entries)
+    return _per_document(rows, sets, links, bound).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -119,7 +131,8 @@ def _incidence_rows(docs: DataFrame, shingle_words: int, bound: Fraction) -> Dat
     """The matrix, one row per document.
 
     ``prefix`` has those of the row's first shingles that other documents have too. Unless it is
-    empty, ``shared`` has all such shingles: the only ones that can add to an overlap.
+    empty, ``shared`` has all such shingles: the only ones that can add to an overlap. The
+    ``fingerprint`` covers those and the row's size.
     """
 
     def all_shingles(texts: Ragged) -> np.ndarray:
@@ -151,10 +164,11 @@ def _describe_sets(
     shared = sets.where(kept)
     rarest_first = shared.values[np.lexsort((frequencies[kept], shared.owners()))]
     prefixes = rarest_first[ranges(shared.offsets[:-1], prefix_sizes)].view(np.int64)
+    fingerprints = map(xxhash.xxh3_128_digest, shared, sets.sizes.tolist())
     return pa.table(
         {
             "doc_id": doc_ids,
-            "fingerprint": pa.array([xxhash.xxh3_128_digest(row) for row in sets], pa.binary()),
+            "fingerprint": pa.array(fingerprints, pa.binary()),
             "n_shingles": sets.sizes,
             "n_shared": shared.sizes,
             "prefix": Ragged.from_sizes(prefixes, prefix_sizes).to_list(),
@@ -171,28 +185,51 @@ def _clusters(sets: DataFrame) -> DataFrame:
     return stars.union(stars.select("root", "root").distinct()).toDF("set_id", "cluster")
 
 
-def _tile_plan(sets: DataFrame, bound: Fraction, block_entries: int) -> DataFrame:
-    """Per set: its ``cluster``, its ``block`` and the ``partners`` to multiply that block with."""
+def _into_blocks(clustered: DataFrame, block_entries: int) -> DataFrame:
+    """Give sets a ``block`` in their ``cluster``: by size, but those with one ``root`` together."""
     entries = F.col("n_shared") + ROW_ENTRIES
-    placed = with_running_totals(
-        sets.select("set_id", "n_shingles", "n_shared").join(_clusters(sets), "set_id"),
-        ["cluster"],
-        [F.col("n_shingles"), F.col("n_shared"), F.col("set_id")],
-        {"entries": entries},
-    ).withColumn("block", F.floor((F.col("running_entries") - entries) / block_entries))
-    placed = settle(placed)
+    order = [F.col(name) for name in ("root", "n_shingles", "n_shared", "set_id")]
+    placed = with_running_totals(clustered, ["cluster"], order, {"entries": entries})
+    block = F.floor((F.col("running_entries") - entries) / block_entries)
+    return settle(placed.withColumn("block", block))
+
+
+def _all_tiles(placed: DataFrame, bound: Fraction) -> DataFrame:
+    """Add ``partners``: the blocks with which a set's block can have links not yet implied."""
+    component = F.coalesce("root", "set_id")
     blocks = placed.groupBy("cluster", "block").agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shared").alias("most_shared")
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shared").alias("most_shared"),
+        F.when(F.min(component) == F.max(component), F.min(component)).alias("component"),
     )
-    others = blocks.toDF("cluster", "partner", "partner_smallest", "partner_most_shared")
-    best_overlap = F.least("most_shared", "partner_most_shared")
+    others = blocks.select("cluster", F.struct("*").alias("other"))
+    best_overlap = F.least("most_shared", "other.most_shared")
     partners = (
         blocks.join(others, "cluster")
-        .where(reaches(best_overlap, F.col("smallest") + F.col("partner_smallest"), bound))
+        .where(reaches(best_overlap, F.col("smallest") + F.col("other.smallest"), bound))
+        .where(F.coalesce(F.col("component") != F.col("other.component"), F.lit(True)))
         .groupBy("cluster", "block")
-        .agg(F.collect_list("partner").alias("partners"))
+        .agg(F.collect_list("other.block").alias("partners"))
     )
-    return placed.select("set_id", "cluster", "block").join(partners, ["cluster", "block"])
+    return placed.join(partners, ["cluster", "block"])
+
+
+def _spanning_links(
+    sets: DataFrame, placed: DataFrame, bound: Fraction, block_entries: int
+) -> DataFrame:
+    """Enough links to give the components of all links.
+
+    Tiles of neighbouring blocks come first, and unite most of a group of near copies. A large
+    cluster is then cut anew along those components, and tiles within one are skipped.
+    """
+    block, last_block = F.col("block"), F.floor(F.col("total_entries") / block_entries)
+    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block))
+    links = _multiply_tiles(sets, placed.withColumn("partners", neighbours), bound)
+    large = placed.where(last_block > 1).select("set_id", "n_shingles", "n_shared", "cluster")
+    if large.isEmpty():
+        return links
+    regrouped = _into_blocks(large.join(_roots(links), "set_id", "left"), block_entries)
+    return links.union(_multiply_tiles(sets, _all_tiles(regrouped, bound), bound))
 
 
 def _multiply_tiles(sets: DataFrame, plan: DataFrame, bound: Fraction) -> DataFrame:
@@ -200,7 +237,7 @@ def _multiply_tiles(sets: DataFrame, plan: DataFrame, bound: Fraction) -> DataFr
     tile = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
     links = (
         sets.drop("fingerprint", "prefix")
-        .join(plan, "set_id")
+        .join(plan.select("set_id", "cluster", "block", "partners"), "set_id")
         .withColumn("partner", F.explode("partners"))
         .withColumn("tile", tile)
         .drop("partners")
@@ -233,17 +270,20 @@ def _link_tile(tile: pa.Table, bound: Fraction) -> pa.Table:
     return pa.table({"set_id": set_ids, "root": roots[labels], "links": links}).filter(links > 0)
 
 
-def _per_document(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Hand each set's outcome to its copies, a salted slice of them at a time."""
-    roots = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+
+
+def _per_document(rows: DataFrame, sets: DataFrame, links: DataFrame, bound: Fraction) -> DataFrame:
+    """Hand each set's outcome to its documents, which may or may not be linked with each other."""
+    are_alike = reaches(F.col("n_shared"), 2 * F.col("n_shingles"), bound)
+    n_links = F.coalesce("links", F.lit(0)) + F.when(are_alike, F.col("copies") - 1).otherwise(0)
     outcomes = (
         sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .join(roots, "set_id", "left")
-        .select(
-            "fingerprint",
-            F.coalesce("root", "set_id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+        .join(_roots(links), "set_id", "left")
+        .withColumns({"component_id": F.coalesce("root", "set_id"), "n_links": n_links})
+        .where(F.col("n_links") > 0)
+        .select("fingerprint", "component_id", "n_links")
     )
     return with_lookup(rows, outcomes, ["fingerprint"], spread_by="doc_id").select(
         "doc_id",

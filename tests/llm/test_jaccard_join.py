@@ -79,8 +79,25 @@ def test_large_groups_and_chains_cut_into_many_tiles_lose_no_link(spark, size, t
     texts = edited + chain + [prose(seed, 8, 12) for seed in range(40)] + [prose(1, 30)] * 80
     rng.shuffle(texts)
     rows = list(enumerate(texts))
-    result = jaccard_components(documents(spark, rows), size, threshold, block_entries=6_000)
-    assert sorted(result.collect()) == brute_force(rows, size, threshold)
+    docs, expected = documents(spark, rows), brute_force(rows, size, threshold)
+    counted = jaccard_components(docs, size, threshold, block_entries=6_000)
+    assert sorted(counted.collect()) == expected
+    spanned = jaccard_components(docs, size, threshold, count_links=False, block_entries=6_000)
+    assert sorted(spanned.collect()) == [row[:3] for row in expected]
+
+
+def test_copies_with_words_of_their_own_link_only_where_their_sizes_allow(spark):
+    def copy(number, base, own_words):
+        own = (f"{number}-{n}" for n in range(own_words))
+        return number, " ".join([counting(base, base + 100), *own])
+
+    alike = [copy(number, 0, 2) for number in range(30)]
+    too_far_apart = [copy(number, 200, 8) for number in range(30, 40)]
+    with_original = [copy(number, 400, 8) for number in range(40, 50)] + [copy(50, 400, 0)]
+    rows = alike + too_far_apart + with_original
+    result = sorted(jaccard_components(documents(spark, rows), 3, 0.9).collect())
+    assert result == brute_force(rows, 3, 0.9)
+    assert [result[number][2:] for number in (29, 39, 49)] == [(0, 29), (39, 0), (40, 1)]
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
