@@ -42,7 +42,7 @@ class DocumentBlocks:
         limit_arrow_batches(docs.sparkSession)
         texts = identified_texts(docs)
         count = count_parts(texts, block_bytes)
-        dealt = texts.withColumn("block", _block_of_id(count)).repartition("block")
+        dealt = _deal(texts.withColumn("block", _block_of_id(count)), "block", count)
         return cls(one_per_id(dealt, "block"), count)
 
     def with_key_counts(
@@ -65,8 +65,8 @@ class DocumentBlocks:
             offsets = run_offsets(cells >> 32)
             return pa.table(
                 {
-                    "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
-                    "shard": (cells[offsets[:-1]] >> 32).astype(np.int64),
+                    "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
+                    "shard": (cells[offsets[:-1]] >> 32).astype(np.int32),
                     "tags": Ragged(cells.astype(np.uint32), offsets).to_binary(),
                     "counts": Ragged(counts.astype(np.uint32), offsets).to_binary(),
                 }
@@ -75,9 +75,9 @@ class DocumentBlocks:
         def answered(doc_ids: np.ndarray, texts: Ragged, answers: pa.Table) -> pa.Table:
             return work(doc_ids, texts, _counter(answers, shards))
 
-        packed = "block long, shard long, tags binary, counts binary"
+        packed = "block int, shard int, tags binary, counts binary"
         tallies = self.rows.groupBy("block").applyInArrow(tally, packed)
-        totals = tallies.groupBy("shard").applyInArrow(_sum_shard, packed)
+        totals = _deal(tallies, "shard", shards).groupBy("shard").applyInArrow(_sum_shard, packed)
         return self._cogroup(totals, answered, schema)
 
     def with_rows(
@@ -93,12 +93,18 @@ class DocumentBlocks:
             block = block.sort_by("doc_id")
             return work(block["doc_id"].to_numpy(), Ragged.from_binary(block["text"]), rows)
 
-        blocks = self.rows.groupBy("block")
-        return blocks.cogroup(other.groupBy("block")).applyInArrow(per_block, schema)
+        others = _deal(other, "block", self.count).groupBy("block")
+        return self.rows.groupBy("block").cogroup(others).applyInArrow(per_block, schema)
 
 
 def _block_of_id(count: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    return F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+
+
+def _deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal numbered groups to the partitions in turn; hashing so few would fill them unevenly."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, partitions), number)
 
 
 def _cells(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -133,7 +139,10 @@ def _counter(answers: pa.Table, shards: int) -> KeyCounter:
 
     def count(keys: np.ndarray) -> np.ndarray:
         wanted = _cells(keys, shards)
-        at = np.searchsorted(cells, wanted)
+        # Searching in ascending order keeps the table in the processor's cache.
+        order = np.argsort(wanted)
+        at = np.empty_like(order)
+        at[order] = np.searchsorted(cells, wanted[order])
         return np.where(cells[at] == wanted, totals[at], 1)
 
     return count

@@ -92,3 +92,4 @@ def test_the_job_matches_brute_force_and_shuffles_the_texts_once(spark, medium_t
     ]
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+    assert final_plan.count("- Exchange") == 5
