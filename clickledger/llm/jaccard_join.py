@@ -94,7 +94,7 @@ def drop_near_duplicates(
     """
     copy, rank = unused_name(docs, "_copy"), unused_name(docs, "_rank")
     copies = (
-        jaccard_components(docs, shingle_words, threshold)
+        jaccard_components(docs, shingle_words, threshold, count_links=False)
         .where(F.col("doc_id") != F.col("component_id"))
         .select(F.col("doc_id").alias(copy))
     )

@@ -7,7 +7,7 @@ and go to every task, so scoring needs no shuffle.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +70,17 @@ def fit_toxicity(
         .select("doc_id", "text", "toxic")
     )
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Iterable[pa.RecordBatch]) -> bytes:
         file = io.BytesIO()
         np.savez(file, **train(*_examples(list(batches)), toxic_share, steps, seed))
-        yield pa.record_batch({"model": [file.getvalue()]})
+        return file.getvalue()
 
-    ((model,),) = sample.repartition(1).mapInArrow(fit, "model binary").collect()
-    return bytes(model)
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [fit(batches)]})
+
+    # Spark runs no task on an empty sample.
+    fitted = sample.repartition(1).mapInArrow(in_task, "model binary").collect()
+    return bytes(fitted[0].model) if fitted else fit([])
 
 
 def score_toxicity(docs: DataFrame, model: bytes, threshold: float = 0.5) -> DataFrame:
