@@ -10,20 +10,21 @@ from clickledger.llm.repeated_runs import RunRule, positions, remove_repeated_ru
 
 # A sentence runs to a stop before white space, to a line end or to a full-width stop, and takes
 # the white space after it along, so that the sentences of a text add up to the text.
-SENTENCE = r"""(?s).+?(?:[.!?…]["'”»)]?\s+|[\n。！？]\s*|\z)"""
+SENTENCE = r"""(?s)\s*.+?(?:[.!?…]["'”»)]?\s+|[\n。！？]\s*|\z)"""
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, span_sentences: int = 3, min_words: int = 10, long_words: int = 25
+    docs: DataFrame, span_sentences: int = 3, min_words: int = 20, long_words: int = 25
 ) -> DataFrame:
     """Remove every sentence that lies in a span which also occurs earlier in the corpus.
 
-    Every run of ``span_sentences`` consecutive sentences is a span, unless it has fewer than
-    ``min_words`` words: "Yes. No. Why?" recurs by chance. A shorter run is a span too if it has
-    ``long_words`` words, so that a copied passage of one or two long sentences does not escape.
-    Words are separated by white space, so use ``min_words=1`` for scripts that have none. Spans
-    are compared with white space collapsed, and are judged on the input. Earlier means a smaller
-    ``doc_id``, or an earlier start in the same text.
+    Every run of ``span_sentences`` consecutive sentences is a span. One of fewer than ``min_words``
+    words, such as "Yes. No. Why?", recurs by chance, so it is extended until it has that many:
+    once forward and once backward. A shorter run is a span too if it has ``long_words`` words, so
+    that a copied passage of one or two long sentences does not escape. Words are separated by
+    white space, so use ``min_words=1`` for scripts that have none. Spans are compared with white
+    space collapsed, and are judged on the input. Earlier means a smaller ``doc_id``, or an earlier
+    start in the same text.
 
     Returns every row with all its columns, the shortened ``text``, ``n_sentences``,
     ``n_removed_sentences`` and ``removed_spans``: the merged ranges of removed sentences, from 0
@@ -33,23 +34,20 @@ def remove_repeated_sentences(
     Rows equal in id and text count as one document and get the same result. Rows that only share
     an id are ordered by a hash of their text, and null ids come last. No rows give no rows.
     """
-    if span_sentences < 1:
-        raise ValueError("a span needs at least one sentence")
-    words_needed = {size: long_words for size in range(1, span_sentences)}
-    words_needed[span_sentences] = min_words
-
-    def spans(sentences: Column) -> Column:
-        return bind(
-            F.transform(sentences, _word_count),
-            lambda counts: F.concat(*(_runs(counts, *need) for need in words_needed.items())),
-        )
+    if min(span_sentences, min_words) < 1:
+        raise ValueError("a span needs at least one sentence and one word")
+
+    def spans(word_counts: Column) -> Column:
+        short = (_long_runs(word_counts, size, long_words) for size in range(1, span_sentences))
+        codes = F.concat(_extended_runs(word_counts, span_sentences, min_words), *short)
+        return F.transform(F.sort_array(F.array_distinct(codes)), _decode)
 
     rule = RunRule(
         units="sentences",
         cut=lambda text: F.regexp_extract_all(text, F.lit(SENTENCE), 0),
         separator="",
         normalize=lambda sentence: F.trim(F.regexp_replace(sentence, r"\s\s+|[\t-\r]", " ")),
-        runs=spans,
+        runs=lambda sentences: bind(F.transform(sentences, _word_count), spans),
     )
     return remove_repeated_runs(docs, rule)
 
@@ -59,12 +57,46 @@ def _word_count(sentence: Column) -> Column:
     return F.when(sentence == "", 0).otherwise(spaces + 1)
 
 
-def _runs(word_counts: Column, size: int, min_words: int) -> Column:
-    """The runs of ``size`` sentences with enough words. One past the end sums to null."""
-    firsts = F.filter(
-        positions(word_counts),
-        lambda first: sum(F.get(word_counts, first + step) for step in range(size)) >= min_words,
-    )
-    return F.transform(
-        firsts, lambda first: F.struct(first.alias("first"), (first + (size - 1)).alias("last"))
-    )
+def _long_runs(word_counts: Column, size: int, words: int) -> Column:
+    """The codes of the runs of ``size`` sentences that have at least ``words`` words."""
+    firsts = F.filter(positions(word_counts), lambda at: _words_in(word_counts, at, size) >= words)
+    return F.transform(firsts, lambda first: _encode(first, first + (size - 1)))
+
+
+def _extended_runs(word_counts: Column, size: int, words: int) -> Column:
+    """The codes of all runs of ``size`` sentences, extended to ``words`` words where need be."""
+
+    def reach(counts: Column) -> Column:
+        """Which of these sentences holds the last word that is needed; null if none does."""
+        owners = F.transform(
+            counts, lambda count, at: F.array_repeat(at, F.least(count, F.lit(words)))
+        )
+        return F.get(F.flatten(owners), words - 1)
+
+    def codes(first: Column) -> Column:
+        last, has_words = first + (size - 1), _words_in(word_counts, first, size)
+        ahead = F.slice(word_counts, first + 1, words)
+        earliest = F.greatest(last + 1 - words, F.lit(0))
+        behind = F.reverse(F.slice(word_counts, earliest + 1, last + 1 - earliest))
+        both_ways = F.array(
+            _encode(first, first + reach(ahead)), _encode(last - reach(behind), last)
+        )
+        as_it_is = F.array(_encode(first, last))
+        return F.when(has_words >= words, as_it_is).when(has_words < words, both_ways)
+
+    return F.array_compact(F.flatten(F.array_compact(F.transform(positions(word_counts), codes))))
+
+
+def _words_in(word_counts: Column, first: Column, size: int) -> Column:
+    """The words in a run of sentences; null if it passes the end of the text."""
+    return sum(F.get(word_counts, first + step) for step in range(size))
+
+
+def _encode(first: Column, last: Column) -> Column:
+    """A span as one number, since arrays of numbers are made distinct in linear time."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _decode(code: Column) -> Column:
+    first, last = F.shiftright(code, 32), code.bitwiseAND(2**31 - 1)
+    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))

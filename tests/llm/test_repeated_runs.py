@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 from clickledger.llm.line_dedup import remove_repeated_lines
 from clickledger.llm.queries import deduplicated_lines, deduplicated_sentences
@@ -21,12 +22,18 @@ def line_runs(text):
 def sentence_runs(text):
     sentences = re.findall(SENTENCE.replace(r"\z", r"\Z"), text, re.ASCII)
     words = [tuple(sentence.encode().split()) for sentence in sentences]
-    runs = [
-        (start, start + size, tuple(filter(None, words[start : start + size])))
-        for size, needed in ((1, 25), (2, 25), (3, 10))
-        for start in range(len(words) - size + 1)
-        if sum(map(len, words[start : start + size])) >= needed
-    ]
+
+    def enough(spans, needed):
+        return (
+            (start, stop) for start, stop in spans if sum(map(len, words[start:stop])) >= needed
+        )
+
+    count = len(words)
+    spans = set(enough(((at, at + size) for size in (1, 2) for at in range(count - size + 1)), 25))
+    for at in range(count - 2):
+        spans.update(islice(enough(((at, stop) for stop in range(at + 3, count + 1)), 20), 1))
+        spans.update(islice(enough(((start, at + 3) for start in range(at, -1, -1)), 20), 1))
+    runs = [(start, stop, tuple(filter(None, words[start:stop]))) for start, stop in sorted(spans)]
     return sentences, "", runs
 
 
@@ -62,21 +69,25 @@ def test_later_windows_go_and_their_lines_merge_into_spans(spark):
 
 
 def test_spans_need_enough_sentences_or_enough_words(spark):
-    three = "The mill stood still. Nobody came that day! Was the river dry? "
+    two = "The old mill by the bridge stood still. Nobody came to it on that day! "
+    three = two + "Had the river run dry again? "
     long = " ".join(["on and"] * 13) + " on. "
+    menu = "".join(f"item{number}\n" for number in range(20))
     rows = [
-        (1, f"{three}Yes. No. Why? {long}"),
+        (1, f"{three}Yes. No. Why? {long}{menu}"),
         (2, "First. " + three.replace(" ", "  ") + "Last."),
-        (3, "The mill stood still. Nobody came that day! Then it rained."),
+        (3, two + "Then it rained for a week."),
         (4, "Yes. No. Why?"),
         (5, f"Before. {long}After."),
+        (6, f"{menu}News."),
     ]
     assert sorted(remove_repeated_sentences(documents(spark, rows)).collect()) == [
-        (*rows[0], 7, 0, []),
+        (*rows[0], 27, 0, []),
         (2, "First. Last.", 5, 3, [(1, 4)]),
         (*rows[2], 3, 0, []),
         (*rows[3], 3, 0, []),
         (5, "Before. After.", 3, 1, [(1, 2)]),
+        (6, "News.", 21, 20, [(0, 20)]),
     ]
 
 
