@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.session import default_options
-from clickledger.sources.tables import materialize
+from clickledger.sources.folders import new_scratch_folder
 
 # What a row is taken to weigh besides its text, so that empty texts fill a task too.
 ROW_BYTES = 64
@@ -84,8 +84,10 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
     return max(-(-total // part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and let Spark free the shuffles that led to them."""
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Store rows in a new folder, by default a shared one, and let Spark free their shuffles."""
+    path = path or new_scratch_folder(rows.sparkSession)
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with default_options(rows.sparkSession, cleanup):
-        return materialize(rows)
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ histogram of all lengths, which has at most ``max_length`` rows however large th
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.ragged import offsets_of
@@ -44,7 +44,7 @@ def pack_into_buckets(
     capacities = batch_tokens // boundaries
     first_batches = offsets_of(-(-members // capacities))[:-1]
 
-    def of_bucket(values: np.ndarray):
+    def of_bucket(values: np.ndarray) -> Column:
         return F.lit(values.tolist()).cast("array<long>")[F.col("bucket")]
 
     bucket = sum((F.col("n_tokens") > int(boundary)).cast("int") for boundary in boundaries)

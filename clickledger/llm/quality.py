@@ -7,14 +7,13 @@ built-in functions, and only the ablations shuffle: one row per distinct bitmask
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.documents import bind, whole_text
-from clickledger.sources.tables import materialize
+from clickledger.llm.documents import bind, settle, whole_text
 
 REPEAT_WINDOW = 8
 SYMBOL = "[#*$%&|<>]"
@@ -87,11 +86,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store and return ``measure_texts``, in the new folder ``path`` or else in the shared one."""
-    ledger = measure_texts(docs)
-    if path is None:
-        return materialize(ledger)
-    ledger.write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return settle(measure_texts(docs), path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -152,7 +147,7 @@ def _kept(failure_bits: Column, policy: Policy) -> Column:
 
 def _measure(text: Column) -> Column:
     def measurements(words: Column, lines: Column) -> Column:
-        def lines_where(condition) -> Column:
+        def lines_where(condition: Callable[[Column], Column]) -> Column:
             return F.size(F.filter(lines, lambda line: condition(F.rtrim(line))))
 
         counts = {

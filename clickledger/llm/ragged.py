@@ -22,6 +22,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def cut_ranges(starts: np.ndarray, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the same ranges, once the long ones are cut to at most ``limit``."""
+    counts = -(-sizes // limit)
+    skipped = limit * ranges(np.zeros_like(counts), counts)
+    return starts.repeat(counts) + skipped, np.minimum(sizes.repeat(counts) - skipped, limit)
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and wherever a column differs from the row before."""
     heads = np.zeros(len(columns[0]), bool)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from clickledger.llm.ragged import Ragged, bounded_slices, offsets_of, ranges
 
@@ -13,6 +15,8 @@ DENSE_SHARE = 1 / 256
 DENSE_COLUMNS = 1_024
 PRODUCTS_PER_STEP = 1 << 20
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
     """How many columns each left row shares with each right row; a row lists distinct columns."""
@@ -39,7 +43,7 @@ def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
     return overlaps
 
 
-def reaches(overlap, size_sum, threshold: Fraction):
+def reaches(overlap: Counts, size_sum: Counts, threshold: Fraction) -> Counts:
     """Whether ``overlap / (size_sum - overlap) >= threshold``, for arrays or Spark columns."""
     return overlap * (threshold.numerator + threshold.denominator) >= size_sum * threshold.numerator
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.blocks import BLOCK_BYTES, DocumentBlocks, KeyCounter
-from clickledger.llm.ragged import Ragged, bounded_slices, ranges, run_heads, run_offsets
+from clickledger.llm.ragged import Ragged, bounded_slices, cut_ranges, run_heads, run_offsets
 from clickledger.llm.suffix_sort import WORD_BYTES, SuffixSorter
 
 # The suffixes of one piece, as many as a signed 64-bit mask can name.
@@ -118,7 +118,8 @@ def _anchor_runs(texts: Ragged, min_bytes: int) -> _Runs:
         heads = run_heads(anchors)
         recurring = np.unique(anchors[~heads & (hashes[choices - 1 :] == anchors)])
         heads[borders[slice(*np.searchsorted(borders, [first, first + len(heads)]))] - first] = True
-        starts, sizes = _cut_runs(np.flatnonzero(heads), len(heads))
+        starts = np.flatnonzero(heads)
+        starts, sizes = cut_ranges(starts, np.diff(starts, append=len(heads)), PIECE_SUFFIXES)
         whole = first + starts + min_bytes <= texts.offsets[texts.row_at(first + starts) + 1]
         found.append(_Runs(first + starts[whole], sizes[whole], anchors[starts[whole]], recurring))
     return _Runs(*map(np.concatenate, zip(*found)))
@@ -133,13 +134,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_runs(starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and sizes once the long runs of a periodic text are cut to the size of a piece."""
-    counts = -(-np.diff(starts, append=end) // PIECE_SUFFIXES)
-    starts = np.repeat(starts, counts) + PIECE_SUFFIXES * ranges(np.zeros_like(starts), counts)
-    return starts, np.diff(starts, append=end)
-
-
 def _cut_pieces(
     doc_ids: np.ndarray, texts: Ragged, counter: KeyCounter, min_bytes: int, bucket_pieces: int
 ) -> pa.Table:

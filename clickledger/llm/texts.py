@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.documents import with_fields
-from clickledger.llm.ragged import Ragged
+from clickledger.llm.ragged import Ragged, cut_ranges
 
 BATCH_BYTES = 1 << 21
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -31,8 +31,11 @@ class Words(NamedTuple):
     ids: Ragged
 
 
-def split_words(texts: Ragged, separators: bytes) -> Words:
-    """The runs of bytes between ``separators``, which include the space, with A-Z lower-cased."""
+def split_words(texts: Ragged, separators: bytes, max_bytes: int | None = None) -> Words:
+    """The runs of bytes between ``separators``, which include the space, with A-Z lower-cased.
+
+    A run of more than ``max_bytes`` counts as several words.
+    """
     folding = bytes(SPACE if code in separators else code for code in range(256)).lower()
     data = np.frombuffer(texts.values.tobytes().translate(folding), np.uint8)
     inside = data != SPACE
@@ -40,8 +43,10 @@ def split_words(texts: Ragged, separators: bytes) -> Words:
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[texts.offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
-    ends = np.flatnonzero(inside & ~continues[1:]) + 1
-    encoded = Ragged.from_sizes(data[inside], ends - starts).to_binary().dictionary_encode()
+    sizes = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    if max_bytes and sizes.max(initial=0) > max_bytes:
+        starts, sizes = cut_ranges(starts, sizes, max_bytes)
+    encoded = Ragged.from_sizes(data[inside], sizes).to_binary().dictionary_encode()
     ids = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
     return Words(encoded.dictionary, ids)
 

@@ -10,17 +10,22 @@ A text is as toxic as its worst window, so a label trains the window that scores
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from clickledger.llm.gru import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from clickledger.llm.ragged import Ragged, ranges, scramble
 from clickledger.llm.texts import NON_ALPHANUMERIC, split_words
 
+# Longer runs, as in scripts without spaces, are read as several words.
+WORD_BYTES = 48
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 WINDOWS_PER_PASS = 512
+SPELLING_BYTES_PER_PASS = 1 << 16
 GRAM_BYTES = (4, 6, 8)
 EMBEDDING_BITS = 16
 EMBEDDING_SIZE = 8
@@ -95,13 +100,10 @@ class Vocabulary:
 
 def score_texts(weights: Weights, texts: Ragged) -> np.ndarray:
     """The probability that each text is toxic; 0 for one without words."""
-    spellings, ids = split_words(texts, NON_ALPHANUMERIC)
+    spellings, ids = split_words(texts, NON_ALPHANUMERIC, WORD_BYTES)
     scores = np.zeros(len(texts))
     if len(spellings):
-        words = Vocabulary.of(Ragged.from_binary(spellings))
-        inputs = np.hstack(
-            [words.embed(weights["embeddings"]), words.evidence(weights["evidence"])]
-        )
+        inputs = np.vstack([_inputs(weights, words) for words in _vocabularies(spellings)])
         windows, owners = _windows(ids)
         np.maximum.at(scores, owners, sigmoid(_logits(weights, inputs, windows).astype(float)))
     return scores
@@ -116,10 +118,10 @@ def train(texts: Ragged, labels: np.ndarray, toxic_share: float, steps: int, see
     weights = initial_weights(FEATURES, HIDDEN_SIZE, random)
     weights["embeddings"] = np.zeros((1 << EMBEDDING_BITS, EMBEDDING_SIZE), np.float32)
     weights["evidence"] = np.zeros(1 << EVIDENCE_BITS, np.float32)
-    spellings, ids = split_words(texts, NON_ALPHANUMERIC)
+    spellings, ids = split_words(texts, NON_ALPHANUMERIC, WORD_BYTES)
     distinct = _distinct_examples(ids, labels)
     if len(np.unique(labels[distinct])) == 2:
-        parts = [Vocabulary.of(some) for some in Ragged.from_binary(spellings).batches(1 << 18)]
+        parts = list(_vocabularies(spellings))
         words = Vocabulary(
             np.concatenate([part.words for part in parts]),
             Ragged.concat([part.grams for part in parts]),
@@ -172,6 +174,14 @@ def _fit(
         present.take(worst[worst >= 0]).add_to_embeddings(weights["embeddings"], changes)
 
 
+def _vocabularies(spellings: pa.Array) -> Iterator[Vocabulary]:
+    return map(Vocabulary.of, Ragged.from_binary(spellings).batches(SPELLING_BYTES_PER_PASS))
+
+
+def _inputs(weights: Weights, words: Vocabulary) -> np.ndarray:
+    return np.hstack([words.embed(weights["embeddings"]), words.evidence(weights["evidence"])])
+
+
 def _distinct_examples(texts: Ragged, labels: np.ndarray) -> np.ndarray:
     """One text with words per label and least hash of three words in a row.
 
