@@ -1,8 +1,8 @@
 """From raw documents to training batches: toxicity, lines, near duplicates, benchmarks, packing.
 
 Each stage takes what the one before it kept, and all but the last return the columns that they
-were given. Every stage's result is stored in the shared folder, so a lost executor costs only its
-running tasks. Odd rows are treated as the stage's operator says, and no rows give no rows.
+were given. Every stage's result is stored, so a lost executor sets back only the running stage.
+Odd rows are treated as the stage's operator says, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from clickledger.llm.documents import keep_where, settle
 from clickledger.llm.jaccard_join import drop_near_duplicates
 from clickledger.llm.line_dedup import remove_repeated_lines
 from clickledger.llm.queries import batch_plan, read_input, with_learned_toxicity
+from clickledger.sources.folders import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of an input folder, and return the batch plan."""
-    docs = read_input(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of an input folder, and return the batch plan.
+
+    Each stage's result is a table of its name in the output folder. The clean corpus, which the
+    plan refers to, is that of the last stage before packing.
+    """
+    docs, output = read_input(spark, sf_dir), OutputFolder.of(spark, output_dir)
+    for name, stage in STAGES:
+        docs = settle(stage(spark, docs, sf_dir), output.table(name))
     return docs
