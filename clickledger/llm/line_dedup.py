@@ -26,24 +26,30 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-
-    def windows_over(filled: Column) -> Column:
-        windows = F.transform(
-            filled,
-            lambda first, number: F.struct(
-                first.alias("first"), F.get(filled, number + window_lines - 1).alias("last")
-            ),
-        )
-        return F.filter(windows, lambda window: window["last"].isNotNull())
-
-    def windows(lines: Column) -> Column:
-        return bind(F.filter(positions(lines), lambda at: lines[at] != ""), windows_over)
-
     rule = RunRule(
         units="lines",
         cut=lambda text: F.split(text, "\n"),
         separator="\n",
-        normalize=lambda line: F.btrim(line, F.lit(" \t\v\f\r")),
-        runs=windows,
+        runs=lambda lines: bind(
+            F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\v\f\r"))),
+            lambda trimmed: _windows(trimmed, window_lines),
+        ),
     )
     return remove_repeated_runs(docs, rule)
+
+
+def _windows(lines: Column, size: int) -> Column:
+    def describe(filled: Column, number: Column) -> Column:
+        content = [lines[filled[number + step]] for step in range(size)]
+        return F.struct(
+            filled[number].alias("first"),
+            filled[number + (size - 1)].alias("last"),
+            F.xxhash64(*content).alias("high"),
+            F.xxhash64(F.lit(1), *content).alias("low"),
+        )
+
+    def over(filled: Column) -> Column:
+        numbers = F.filter(positions(filled), lambda number: number + size <= F.size(filled))
+        return F.transform(numbers, lambda number: describe(filled, number))
+
+    return bind(F.filter(positions(lines), lambda at: lines[at] != ""), over)

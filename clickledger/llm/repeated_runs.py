@@ -1,4 +1,4 @@
-"""Removing runs of lines or sentences that occurred earlier in the corpus, with built-ins only.
+"""Removing runs of lines or sentences that occurred earlier in the corpus.
 
 Each run is reduced to a 128-bit hash, and an aggregate finds the first place of every hash. Only
 those first places go back to their documents: any run that is not among them is a repeat. No join
@@ -26,30 +26,32 @@ class RunRule:
         units: What the pieces of a text are called in the output's column names.
         cut: From a text to the array of its pieces.
         separator: What joins the pieces to the text again.
-        normalize: From a piece to the form in which it is compared; empty ones are ignored.
-        runs: From the normalized pieces to an array of ``first`` and ``last`` positions.
+        runs: From the pieces to the array of their runs, in order: the ``first`` and ``last``
+            position of each, and the ``high`` and ``low`` half of its hash.
     """
 
     units: str
     cut: Callable[[Column], Column]
     separator: str
-    normalize: Callable[[Column], Column]
     runs: Callable[[Column], Column]
 
 
 def remove_repeated_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     """Every row, with the pieces that a repeated run covers taken out of its ``text``."""
-    firsts = unused_name(docs, "_firsts")
+    firsts, pieces, runs = (unused_name(docs, name) for name in ("_firsts", "_pieces", "_runs"))
     first_runs = _first_runs(docs, rule).select(F.struct("owner", "numbers").alias(firsts))
-    joined = docs.join(first_runs, _owner() == F.col(firsts)["owner"], "left")
+    joined = (
+        docs.join(first_runs, _owner() == F.col(firsts)["owner"], "left")
+        .withColumn(pieces, rule.cut(whole_text()))
+        .withColumn(runs, rule.runs(F.col(pieces)))
+    )
     numbers = F.coalesce(F.col(firsts)["numbers"], F.array().cast("array<int>"))
+    covered = bind(F.col(runs), lambda all_runs: _covered(all_runs, numbers))
     result = bind(
-        rule.cut(whole_text()),
-        lambda pieces: bind(
-            _covered(pieces, numbers, rule), lambda covered: _without(pieces, covered, rule)
-        ),
+        F.struct(F.col(pieces).alias("pieces"), covered.alias("covered")),
+        lambda text: _without(text["pieces"], text["covered"], rule),
     )
-    return with_fields(joined, result).drop(firsts)
+    return with_fields(joined, result).drop(firsts, pieces, runs)
 
 
 def positions(array: Column) -> Column:
@@ -65,24 +67,12 @@ def _owner() -> Column:
 
 def _first_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     """Per ``owner``, the ``numbers`` of its runs that occur nowhere earlier."""
-
-    def hashes(pieces: Column, run: Column) -> Column:
-        content = F.slice(pieces, run["first"] + 1, run["last"] - run["first"] + 1)
-        return bind(
-            F.array_join(F.array_remove(content, ""), "\n"),
-            lambda joined: F.struct(
-                F.xxhash64(joined).alias("high"), F.xxhash64(F.lit(1), joined).alias("low")
-            ),
-        )
-
-    run_hashes = bind(
-        F.transform(rule.cut(whole_text()), rule.normalize),
-        lambda pieces: F.transform(rule.runs(pieces), lambda run: hashes(pieces, run)),
-    )
+    # For a plain explode, Spark would compute the runs once more to filter out texts without any.
     return (
-        docs.select(_owner().alias("owner"), "text")
-        .select("owner.*", F.posexplode(run_hashes).alias("number", "hash"))
-        .groupBy("hash.high", "hash.low")
+        docs.select(_owner().alias("owner"), rule.runs(rule.cut(whole_text())).alias("runs"))
+        .select("owner.*", F.posexplode_outer("runs").alias("number", "run"))
+        .where(F.col("number").isNotNull())
+        .groupBy("run.high", "run.low")
         .agg(F.min(F.struct("id", "variant", "number")).alias("place"))
         .groupBy("place.id", "place.variant")
         .agg(F.collect_list("place.number").alias("numbers"))
@@ -90,15 +80,11 @@ def _first_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     )
 
 
-def _covered(pieces: Column, first_numbers: Column, rule: RunRule) -> Column:
+def _covered(runs: Column, first_numbers: Column) -> Column:
     """The ascending positions of the pieces in runs that are not first occurrences."""
-
-    def of_repeats(runs: Column) -> Column:
-        repeats = F.array_except(positions(runs), first_numbers)
-        spans = F.transform(repeats, lambda run: F.sequence(runs[run]["first"], runs[run]["last"]))
-        return F.sort_array(F.array_distinct(F.flatten(spans)))
-
-    return bind(bind(F.transform(pieces, rule.normalize), rule.runs), of_repeats)
+    repeats = F.array_except(positions(runs), first_numbers)
+    spans = F.transform(repeats, lambda run: F.sequence(runs[run]["first"], runs[run]["last"]))
+    return F.sort_array(F.array_distinct(F.flatten(spans)))
 
 
 def _without(pieces: Column, covered: Column, rule: RunRule) -> Column:

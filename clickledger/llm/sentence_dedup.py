@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.documents import bind
-from clickledger.llm.repeated_runs import RunRule, positions, remove_repeated_runs
+from clickledger.llm.repeated_runs import RunRule, remove_repeated_runs
+from clickledger.llm.texts import limit_arrow_batches
 
 # A sentence runs to a stop before white space, to a line end or to a full-width stop, and takes
 # the white space after it along, so that the sentences of a text add up to the text.
@@ -37,66 +43,46 @@ def remove_repeated_sentences(
     if min(span_sentences, min_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
 
-    def spans(word_counts: Column) -> Column:
-        short = (_long_runs(word_counts, size, long_words) for size in range(1, span_sentences))
-        codes = F.concat(_extended_runs(word_counts, span_sentences, min_words), *short)
-        return F.transform(F.sort_array(F.array_distinct(codes)), _decode)
-
+    @F.arrow_udf("array<struct<first: int, last: int, high: long, low: long>>")
+    def hashed_spans(texts: pa.Array) -> pa.Array:
+        spans, digests, offsets = [], [], [0]
+        for sentences in texts.cast(pa.list_(pa.binary())).to_pylist():
+            words = [sentence.split() for sentence in sentences]
+            tidy = [b" ".join(sentence) for sentence in words]
+            own = _spans(list(map(len, words)), span_sentences, min_words, long_words)
+            spans += own
+            digests += [xxhash.xxh3_128_digest(b"\n".join(tidy[start:stop])) for start, stop in own]
+            offsets.append(len(spans))
+        starts, stops = np.array(spans, np.int32).reshape(-1, 2).T
+        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        fields = pa.record_batch({"first": starts, "last": stops - 1, "high": high, "low": low})
+        return pa.ListArray.from_arrays(offsets, fields.to_struct_array())
+
+    limit_arrow_batches(docs.sparkSession)
     rule = RunRule(
         units="sentences",
         cut=lambda text: F.regexp_extract_all(text, F.lit(SENTENCE), 0),
         separator="",
-        normalize=lambda sentence: F.trim(F.regexp_replace(sentence, r"\s\s+|[\t-\r]", " ")),
-        runs=lambda sentences: bind(F.transform(sentences, _word_count), spans),
+        runs=hashed_spans,
     )
     return remove_repeated_runs(docs, rule)
 
 
-def _word_count(sentence: Column) -> Column:
-    spaces = F.octet_length(sentence) - F.octet_length(F.replace(sentence, F.lit(" ")))
-    return F.when(sentence == "", 0).otherwise(spaces + 1)
-
-
-def _long_runs(word_counts: Column, size: int, words: int) -> Column:
-    """The codes of the runs of ``size`` sentences that have at least ``words`` words."""
-    firsts = F.filter(positions(word_counts), lambda at: _words_in(word_counts, at, size) >= words)
-    return F.transform(firsts, lambda first: _encode(first, first + (size - 1)))
-
-
-def _extended_runs(word_counts: Column, size: int, words: int) -> Column:
-    """The codes of all runs of ``size`` sentences, extended to ``words`` words where need be."""
-
-    def reach(counts: Column) -> Column:
-        """Which of these sentences holds the last word that is needed; null if none does."""
-        owners = F.transform(
-            counts, lambda count, at: F.array_repeat(at, F.least(count, F.lit(words)))
-        )
-        return F.get(F.flatten(owners), words - 1)
-
-    def codes(first: Column) -> Column:
-        last, has_words = first + (size - 1), _words_in(word_counts, first, size)
-        ahead = F.slice(word_counts, first + 1, words)
-        earliest = F.greatest(last + 1 - words, F.lit(0))
-        behind = F.reverse(F.slice(word_counts, earliest + 1, last + 1 - earliest))
-        both_ways = F.array(
-            _encode(first, first + reach(ahead)), _encode(last - reach(behind), last)
-        )
-        as_it_is = F.array(_encode(first, last))
-        return F.when(has_words >= words, as_it_is).when(has_words < words, both_ways)
-
-    return F.array_compact(F.flatten(F.array_compact(F.transform(positions(word_counts), codes))))
-
-
-def _words_in(word_counts: Column, first: Column, size: int) -> Column:
-    """The words in a run of sentences; null if it passes the end of the text."""
-    return sum(F.get(word_counts, first + step) for step in range(size))
-
-
-def _encode(first: Column, last: Column) -> Column:
-    """A span as one number, since arrays of numbers are made distinct in linear time."""
-    return F.shiftleft(first.cast("long"), 32) + last
-
-
-def _decode(code: Column) -> Column:
-    first, last = F.shiftright(code, 32), code.bitwiseAND(2**31 - 1)
-    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))
+def _spans(
+    word_counts: list[int], size: int, min_words: int, long_words: int
+) -> list[tuple[int, int]]:
+    """The distinct spans of one text in order, as ranges of sentences with the end excluded."""
+    before, count = [0, *accumulate(word_counts)], len(word_counts)
+    spans = {
+        (start, start + shorter)
+        for shorter in range(1, size)
+        for start in range(count - shorter + 1)
+        if before[start + shorter] - before[start] >= long_words
+    }
+    for start, stop in enumerate(range(size, count + 1)):
+        if before[stop] - before[start] >= min_words:
+            spans.add((start, stop))
+        else:
+            spans.add((start, bisect_left(before, before[start] + min_words)))
+            spans.add((bisect_right(before, before[stop] - min_words) - 1, stop))
+    return sorted((start, stop) for start, stop in spans if start >= 0 and stop <= count)

@@ -21,6 +21,7 @@ from clickledger.sources.folders import new_scratch_folder
 from tests.llm.corpus import documents, prose, unordered
 
 CLASHING_NAMES = (
+    "_pieces _runs run high low "
     "_fields _firsts _before _slice _group owner numbers rank block bucket start piece mask hash "
     "score predicted n_bytes n_tokens n_words n_lines measurements fingerprint content row"
 ).split()
@@ -68,9 +69,7 @@ def test_empty_blank_and_wide_tables(spark, operator):
     assert all(row[name] == "extra" for row in widened for name in row.asDict().keys() - own)
 
 
-@pytest.mark.parametrize(
-    "operator", [remove_repeated_lines, remove_repeated_sentences, measure_texts]
-)
+@pytest.mark.parametrize("operator", [remove_repeated_lines, measure_texts])
 def test_these_operators_stay_in_the_jvm(spark, small_tables, capsys, operator):
     operator(queries.read_input(spark, small_tables)).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)

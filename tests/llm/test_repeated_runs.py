@@ -101,6 +101,12 @@ def test_odd_rows_and_a_passage_in_a_third_of_them_match_brute_force(spark):
     assert unordered(sentences.collect()) == brute_force(rows, sentence_runs)
 
 
+def test_a_text_of_very_many_tiny_sentences_keeps_only_its_first(spark):
+    docs = documents(spark, [(1, "x\n" * 100_000)])
+    for operator in (remove_repeated_lines, remove_repeated_sentences):
+        assert operator(docs).collect()[0].text == "x\n"
+
+
 def test_the_jobs_match_brute_force(spark, medium_tables):
     rows = table_rows(medium_tables, "documents", "doc_id", "text")
     for job, runs_of in ((deduplicated_lines, line_runs), (deduplicated_sentences, sentence_runs)):
