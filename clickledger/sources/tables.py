@@ -38,16 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_split_table(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Like ``write_table``, with a folder for each of the few values of ``column``.
-
-    Each task writes to all folders at once, so the rows are neither shuffled nor sorted.
-    """
-    spark = rows.sparkSession
+    """Like ``write_table``, with a folder for each of a column's few values, and no shuffle."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with default_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
-        writer.partitionBy(column).parquet(path)
+    writer.partitionBy(column).parquet(path)
     logger.info("wrote %s", path)
-    return read_table(spark, path, rows.schema)
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
