@@ -100,7 +100,8 @@ class ArrayBpe:
     def __init__(self, file: TokenizerFile) -> None:
         spec = json.loads(file.content)
         _require_byte_level_bpe(spec)
-        library = Tokenizer.from_str(file.content)
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps(spec | {"model": no_model, "added_tokens": []}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
