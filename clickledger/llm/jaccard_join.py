@@ -21,7 +21,9 @@ id or a date, cost nothing extra. Counting the links among ``g`` truly different
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ from clickledger.session import using_all_cores
 
 # A row weighs this many entries besides its own, which bounds the rows of a block as well.
 ROW_ENTRIES = 512
+# How many Arrow batches of edges a task contracts at a time.
+EDGE_BATCHES = 64
 
 
 def jaccard_components(
@@ -180,8 +184,8 @@ def _describe_sets(
 def _clusters(sets: DataFrame) -> DataFrame:
     """``set_id`` and ``cluster`` of the sets whose prefix meets that of another."""
     postings = sets.select("set_id", F.explode("prefix").alias("shingle"))
-    meetings = with_group_minimum(postings, ["shingle"], "set_id", "least")
-    stars = connected_components(meetings.select("set_id", "least"))
+    meetings = with_group_minimum(postings, ["shingle"], "set_id", "root")
+    stars = _roots(meetings)
     return stars.union(stars.select("root", "root").distinct()).toDF("set_id", "cluster")
 
 
@@ -271,7 +275,21 @@ def _link_tile(tile: pa.Table, bound: Fraction) -> pa.Table:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    return connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+    """From edges between ``set_id`` and ``root`` to the least set of each component as ``root``.
+
+    Each task first contracts the edges that it holds, which saves passes over all of them.
+    """
+    edges = links.select("set_id", "root").where(F.col("set_id") != F.col("root")).distinct()
+    stars = edges.mapInArrow(_contract, "set_id long, root long")
+    return connected_components(stars).toDF("set_id", "root")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, EDGE_BATCHES)):
+        ends = np.array([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        set_ids, nodes = np.unique(ends, return_inverse=True)
+        roots = set_ids[component_labels(len(set_ids), *nodes.reshape(2, -1))]
+        yield pa.record_batch({"set_id": set_ids, "root": roots})
 
 
 def _per_document(rows: DataFrame, sets: DataFrame, links: DataFrame, bound: Fraction) -> DataFrame:
