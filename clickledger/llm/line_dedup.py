@@ -26,16 +26,16 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-    rule = RunRule(
-        units="lines",
-        cut=lambda text: F.split(text, "\n"),
-        separator="\n",
-        runs=lambda lines: bind(
-            F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\v\f\r"))),
-            lambda trimmed: _windows(trimmed, window_lines),
-        ),
-    )
-    return remove_repeated_runs(docs, rule)
+
+    def windows(text: Column) -> Column:
+        trimmed = F.transform(_lines(text), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
+        return bind(trimmed, lambda lines: _windows(lines, window_lines))
+
+    return remove_repeated_runs(docs, RunRule("lines", _lines, "\n", windows))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
 
 
 def _windows(lines: Column, size: int) -> Column:

@@ -26,8 +26,8 @@ class RunRule:
         units: What the pieces of a text are called in the output's column names.
         cut: From a text to the array of its pieces.
         separator: What joins the pieces to the text again.
-        runs: From the pieces to the array of their runs, in order: the ``first`` and ``last``
-            position of each, and the ``high`` and ``low`` half of its hash.
+        runs: From a text to the array of its runs, in order: the ``first`` and ``last`` piece of
+            each, and the ``high`` and ``low`` half of its hash.
     """
 
     units: str
@@ -40,10 +40,8 @@ def remove_repeated_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     """Every row, with the pieces that a repeated run covers taken out of its ``text``."""
     firsts, pieces, runs = (unused_name(docs, name) for name in ("_firsts", "_pieces", "_runs"))
     first_runs = _first_runs(docs, rule).select(F.struct("owner", "numbers").alias(firsts))
-    joined = (
-        docs.join(first_runs, _owner() == F.col(firsts)["owner"], "left")
-        .withColumn(pieces, rule.cut(whole_text()))
-        .withColumn(runs, rule.runs(F.col(pieces)))
+    joined = docs.join(first_runs, _owner() == F.col(firsts)["owner"], "left").withColumns(
+        {pieces: rule.cut(whole_text()), runs: rule.runs(whole_text())}
     )
     numbers = F.coalesce(F.col(firsts)["numbers"], F.array().cast("array<int>"))
     covered = bind(F.col(runs), lambda all_runs: _covered(all_runs, numbers))
@@ -69,7 +67,7 @@ def _first_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     """Per ``owner``, the ``numbers`` of its runs that occur nowhere earlier."""
     # For a plain explode, Spark would compute the runs once more to filter out texts without any.
     return (
-        docs.select(_owner().alias("owner"), rule.runs(rule.cut(whole_text())).alias("runs"))
+        docs.select(_owner().alias("owner"), rule.runs(whole_text()).alias("runs"))
         .select("owner.*", F.posexplode_outer("runs").alias("number", "run"))
         .where(F.col("number").isNotNull())
         .groupBy("run.high", "run.low")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.ragged import Ragged, offsets_of, run_heads
 from clickledger.llm.repeated_runs import RunRule, remove_repeated_runs
-from clickledger.llm.texts import limit_arrow_batches
+from clickledger.llm.texts import SPACE, limit_arrow_batches, word_ranges
 
-# A sentence runs to a stop before white space, to a line end or to a full-width stop, and takes
-# the white space after it along, so that the sentences of a text add up to the text.
-SENTENCE = r"""(?s)\s*.+?(?:[.!?…]["'”»)]?\s+|[\n。！？]\s*|\z)"""
+# A sentence ends at a stop before white space, at a line end or at a full-width stop, and takes
+# the white space after it along. The pattern is applied to bytes.
+SENTENCE_END = r"""(?:[.!?]|…)(?:["')]|”|»)?[\t-\r ]+|(?:\n|。|！|？)[\t-\r ]*"""
+# A byte that UTF-8 never uses.
+END_MARK = 0xFF
 
 
 def remove_repeated_sentences(
@@ -43,46 +46,85 @@ def remove_repeated_sentences(
     if min(span_sentences, min_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
 
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        sentences = _Sentences.of(Ragged.from_binary(texts))
+        strings = sentences.pieces.to_binary().view(pa.string())
+        return pa.ListArray.from_arrays(sentences.by_text.offsets, strings)
+
     @F.arrow_udf("array<struct<first: int, last: int, high: long, low: long>>")
     def hashed_spans(texts: pa.Array) -> pa.Array:
-        spans, digests, offsets = [], [], [0]
-        for sentences in texts.cast(pa.list_(pa.binary())).to_pylist():
-            words = [sentence.split() for sentence in sentences]
-            tidy = [b" ".join(sentence) for sentence in words]
-            own = _spans(list(map(len, words)), span_sentences, min_words, long_words)
-            spans += own
-            digests += [xxhash.xxh3_128_digest(b"\n".join(tidy[start:stop])) for start, stop in own]
-            offsets.append(len(spans))
-        starts, stops = np.array(spans, np.int32).reshape(-1, 2).T
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        fields = pa.record_batch({"first": starts, "last": stops - 1, "high": high, "low": low})
-        return pa.ListArray.from_arrays(offsets, fields.to_struct_array())
+        sentences = _Sentences.of(Ragged.from_binary(texts))
+        return sentences.describe(*sentences.spans(span_sentences, min_words, long_words))
 
     limit_arrow_batches(docs.sparkSession)
-    rule = RunRule(
-        units="sentences",
-        cut=lambda text: F.regexp_extract_all(text, F.lit(SENTENCE), 0),
-        separator="",
-        runs=hashed_spans,
-    )
-    return remove_repeated_runs(docs, rule)
-
-
-def _spans(
-    word_counts: list[int], size: int, min_words: int, long_words: int
-) -> list[tuple[int, int]]:
-    """The distinct spans of one text in order, as ranges of sentences with the end excluded."""
-    before, count = [0, *accumulate(word_counts)], len(word_counts)
-    spans = {
-        (start, start + shorter)
-        for shorter in range(1, size)
-        for start in range(count - shorter + 1)
-        if before[start + shorter] - before[start] >= long_words
-    }
-    for start, stop in enumerate(range(size, count + 1)):
-        if before[stop] - before[start] >= min_words:
-            spans.add((start, stop))
-        else:
-            spans.add((start, bisect_left(before, before[start] + min_words)))
-            spans.add((bisect_right(before, before[stop] - min_words) - 1, stop))
-    return sorted((start, stop) for start, stop in spans if start >= 0 and stop <= count)
+    return remove_repeated_runs(docs, RunRule("sentences", cut, "", hashed_spans))
+
+
+class _Sentences(NamedTuple):
+    """The sentences of a batch of texts, numbered through the whole batch.
+
+    Attributes:
+        pieces: The bytes of each sentence. They add up to the texts.
+        by_text: The numbers of each text's sentences.
+        words: The bytes of each word.
+        words_before: How many words precede each sentence, and the end of the last.
+    """
+
+    pieces: Ragged
+    by_text: Ragged
+    words: Ragged
+    words_before: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Ragged) -> _Sentences:
+        data = texts.values
+        unmarked = Ragged(np.minimum(data, END_MARK - 1), texts.offsets).to_binary()
+        marked = pc.replace_substring_regex(unmarked, SENTENCE_END, rb"\0" + bytes([END_MARK]))
+        marks = np.flatnonzero(Ragged.from_binary(marked).values == END_MARK)
+        ends = marks - np.arange(len(marks))
+
+        inside = (data != SPACE) & ((data < ord("\t")) | (data > ord("\r")))
+        starts, sizes = word_ranges(inside, np.append(ends, texts.offsets))
+        # Line ends before a text's first word belong to its first sentence.
+        text_starts = texts.offsets[texts.row_at(ends - 1)]
+        ends = ends[np.searchsorted(starts, ends) > np.searchsorted(starts, text_starts)]
+        cuts = _distinct(np.append(ends, texts.offsets))
+        by_text = Ragged(np.arange(len(cuts) - 1), np.searchsorted(cuts, texts.offsets))
+        words = Ragged.from_sizes(data[inside], sizes)
+        return cls(Ragged(data, cuts), by_text, words, np.searchsorted(starts, cuts))
+
+    def spans(self, size: int, min_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence of each distinct span, in order, and the one after its last."""
+        before, found = self.words_before, []
+        for shorter in range(1, size):
+            starts = np.flatnonzero(before[shorter:] - before[:-shorter] >= long_words)
+            found.append((starts, starts + shorter))
+        stops = np.arange(size, len(before))
+        starts = stops - size
+        ahead = np.searchsorted(before, before[starts] + min_words)
+        behind = np.searchsorted(before, before[stops] - min_words, "right") - 1
+        found += [(starts, np.maximum(ahead, stops)), (np.minimum(behind, starts), stops)]
+
+        starts, stops = np.concatenate(found, axis=1)
+        in_one_text = self.by_text.row_at(starts) == self.by_text.row_at(stops - 1)
+        return np.divmod(_distinct((starts * len(before) + stops)[in_one_text]), len(before))
+
+    def describe(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """Per text, its spans as ``RunRule`` wants them. A hash covers words and single spaces."""
+        spaced = np.insert(self.words.values, self.words.offsets[1:], SPACE).tobytes()
+        places = offsets_of(self.words.sizes + 1)[self.words_before]
+        bounds = zip(places[starts].tolist(), places[stops].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(spaced[start:end]) for start, end in bounds])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+        origins = self.by_text.offsets[self.by_text.row_at(starts)]
+        first, last = np.array([starts - origins, stops - 1 - origins], np.int32)
+        fields = pa.record_batch({"first": first, "last": last, "high": high, "low": low})
+        offsets = np.searchsorted(starts, self.by_text.offsets)
+        return pa.ListArray.from_arrays(offsets, fields.to_struct_array())
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_heads(values)]

@@ -31,6 +31,15 @@ class Words(NamedTuple):
     ids: Ragged
 
 
+def word_ranges(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of bytes that are ``inside`` words; none crosses a border."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[borders] = False
+    starts = np.flatnonzero(inside & ~continues[:-1])
+    return starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+
+
 def split_words(texts: Ragged, separators: bytes, max_bytes: int | None = None) -> Words:
     """The runs of bytes between ``separators``, which include the space, with A-Z lower-cased.
 
@@ -39,11 +48,7 @@ def split_words(texts: Ragged, separators: bytes, max_bytes: int | None = None)
     folding = bytes(SPACE if code in separators else code for code in range(256)).lower()
     data = np.frombuffer(texts.values.tobytes().translate(folding), np.uint8)
     inside = data != SPACE
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[texts.offsets] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    sizes = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    starts, sizes = word_ranges(inside, texts.offsets)
     if max_bytes and sizes.max(initial=0) > max_bytes:
         starts, sizes = cut_ranges(starts, sizes, max_bytes)
     encoded = Ragged.from_sizes(data[inside], sizes).to_binary().dictionary_encode()

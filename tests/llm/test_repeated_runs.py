@@ -7,9 +7,11 @@ from itertools import islice
 
 from clickledger.llm.line_dedup import remove_repeated_lines
 from clickledger.llm.queries import deduplicated_lines, deduplicated_sentences
-from clickledger.llm.sentence_dedup import SENTENCE, remove_repeated_sentences
+from clickledger.llm.sentence_dedup import remove_repeated_sentences
 from tests.llm.corpus import documents, odd_documents, prose, table_rows, unordered
 
+SENTENCE = r"""(?sa)(?!\Z)\s*.*?(?:[.!?…]["'”»)]?\s+|[\n。！？]\s*|\Z)"""
+
 
 def line_runs(text):
     lines = text.split("\n")
@@ -20,7 +22,7 @@ def line_runs(text):
 
 
 def sentence_runs(text):
-    sentences = re.findall(SENTENCE.replace(r"\z", r"\Z"), text, re.ASCII)
+    sentences = re.findall(SENTENCE, text)
     words = [tuple(sentence.encode().split()) for sentence in sentences]
 
     def enough(spans, needed):
@@ -33,7 +35,7 @@ def sentence_runs(text):
     for at in range(count - 2):
         spans.update(islice(enough(((at, stop) for stop in range(at + 3, count + 1)), 20), 1))
         spans.update(islice(enough(((start, at + 3) for start in range(at, -1, -1)), 20), 1))
-    runs = [(start, stop, tuple(filter(None, words[start:stop]))) for start, stop in sorted(spans)]
+    runs = [(start, stop, sum(words[start:stop], ())) for start, stop in sorted(spans)]
     return sentences, "", runs
 
 
@@ -94,6 +96,8 @@ def test_spans_need_enough_sentences_or_enough_words(spark):
 def test_odd_rows_and_a_passage_in_a_third_of_them_match_brute_force(spark):
     common = "\n" + prose(0, 100) + "\n"
     rows = odd_documents() + [(200 + n, prose(200 + n, 30) + common) for n in range(20)]
+    quoted = "\n \nHe said “stop.” She… left!) 語。文？ . . " * 9
+    rows += [(300, quoted), (301, quoted[3:] + "x")]
     docs = documents(spark, rows).repartition(5)
     lines = remove_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")
     sentences = remove_repeated_sentences(docs).select("doc_id", "n_removed_sentences", "text")
