@@ -61,8 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of an input folder, and return the batch plan.
 
-    Each stage's result is a table of its name in the output folder. The clean corpus, which the
-    plan refers to, is that of the last stage before packing.
+    Each stage's result is a new table of its name in the output folder. The clean corpus, which
+    the plan refers to, is that of the last stage before packing.
     """
     docs, output = read_input(spark, sf_dir), OutputFolder.of(spark, output_dir)
     for name, stage in STAGES:
