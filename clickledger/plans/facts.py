@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators.facts import clean_rows, fact_table, facts_from_feeds
+from clickledger.operators.facts import clean_rows, export_rows, fact_table, facts_from_feeds
 from clickledger.operators.prepare import (
     prepare_crm,
     prepare_direct,
@@ -12,12 +12,7 @@ from clickledger.operators.prepare import (
     rejected_rows,
     union_feeds,
 )
-from clickledger.plans.publishing import (
-    IS_RECENT,
-    export_facts,
-    quarantine_feed_rows,
-    store_fact_export,
-)
+from clickledger.plans.publishing import FACT_EXPORT, export_facts, quarantine_feed_rows
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.feeds import CRM, DIRECT, GA, Feed, read_feeds, read_input
 from clickledger.sources.folders import OutputFolder
@@ -85,9 +80,9 @@ def fact_export(
     """Export every cleaned row with its own ratios, over all dates and with its own product."""
     cleaned = clean_rows(union_feeds(read_feeds(spark, input_dir), settings), settings)
     output = OutputFolder.of(spark, output_dir)
-    stored = store_fact_export(cleaned, output, settings)
+    stored = write_table(export_rows(cleaned, settings), output.table(FACT_EXPORT))
     export_facts(stored, output)
-    return stored.drop(IS_RECENT)
+    return stored
 
 
 def _screened_feed(
