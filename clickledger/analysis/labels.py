@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.delivered import Source
 from clickledger.facts import read_facts
+from clickledger.operators.large_groups import with_lookup
 from clickledger.operators.prepare import MISSING_LABEL
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
@@ -43,7 +44,7 @@ def deciding_rules(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
 
     Testing every name against every rule would be a cross join. A name can contain a term only
     if one of its short substrings equals the term's beginning, which is an ordinary join that
-    works for a rule table of any size.
+    works for a rule table of any size. A substring that most names have is joined in slices.
     """
     kind = F.col("rule_kind")
     is_usable = (kind == "block") | ((kind == "label") & F.col("product").isNotNull())
@@ -55,11 +56,10 @@ def deciding_rules(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
         F.left(F.lower("term"), F.lit(ANCHOR_LENGTH)).alias("anchor"),
     )
     precedence = Window.partitionBy("campaign").orderBy(F.desc("blocked"), "rule_id")
+    names = campaigns.select("campaign").distinct()
+    anchors = names.withColumn("anchor", F.explode(_short_substrings(F.col("campaign"))))
     return (
-        campaigns.select("campaign")
-        .distinct()
-        .withColumn("anchor", F.explode(_short_substrings(F.col("campaign"))))
-        .join(terms, "anchor")
+        with_lookup(anchors, terms, ["anchor"], spread_by="campaign")
         .where(F.col("campaign").contains(F.col("term")))
         .withColumn("precedence", F.row_number().over(precedence))
         .where(F.col("precedence") == 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.delivered import Source
@@ -19,11 +19,14 @@ from clickledger.facts import read_facts
 from clickledger.functions.campaigns import OFFER_PIECE, name_pieces
 from clickledger.functions.money import share
 from clickledger.operators.filters import until
+from clickledger.operators.large_groups import slice_of
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
 from clickledger.sources.tables import materialize
 
 CELL_KEYS = ("campaign", "device", "placement", "product")
+# A broad level, such as a device, holds a large share of all cells, so levels are joined in slices.
+LEVEL_KEYS = ("prior", "level", "slice")
 
 # Priors to choose from. A level's own rate counts half once it should have brought this many goals.
 PRIORS = (1.0, 4.0, 16.0, 64.0, 256.0)
@@ -35,8 +38,8 @@ def expected_goals(
 ) -> DataFrame:
     """Scoring cells with ``baseline_goals`` and ``expected_goals``, once for each ``prior``.
 
-    Cells have ``CELL_KEYS``, ``clicks`` and, for training, ``goals``. ``training`` is read once
-    per factor, so it should be cheap to read.
+    Cells have ``CELL_KEYS``, ``clicks`` and, for training, ``goals``. Both tables are read once
+    per factor, so they should be cheap to read.
     """
     overall_rate = training.agg(share(F.sum("goals"), F.sum("clicks"))).first()[0] or 0.0
     start = dict.fromkeys(("baseline_goals", "expected_goals"), F.col("clicks") * overall_rate)
@@ -45,14 +48,12 @@ def expected_goals(
         for cells in (training, scoring)
     )
 
-    multiplier = (F.sum("goals") + F.col("prior")) / (F.sum("expected_goals") + F.col("prior"))
+    scored = scoring
     for factor in _factors():
-        multipliers = materialize(
-            training.groupBy("prior", factor.alias("level")).agg(multiplier.alias("multiplier"))
-        )
+        multipliers = materialize(_multipliers(training, scoring, factor))
         training = _apply(training, factor, multipliers)
-        scoring = _apply(scoring, factor, multipliers)
-    return scoring
+        scored = _apply(scored, factor, multipliers)
+    return scored
 
 
 def choose_prior(earlier: DataFrame, later: DataFrame) -> float:
@@ -92,11 +93,29 @@ def _factors() -> list[Column]:
     return [F.struct("device", "placement"), F.col("product"), offer, F.col("campaign")]
 
 
+def _with_level(cells: DataFrame, factor: Column) -> DataFrame:
+    return cells.withColumns({"level": factor, "slice": slice_of("campaign")})
+
+
+def _multipliers(training: DataFrame, scoring: DataFrame, factor: Column) -> DataFrame:
+    """Each level's ``multiplier``, once per slice that has cells; null without training cells."""
+    level = Window.partitionBy("prior", "level")
+    observed, expected = (
+        F.sum(F.sum(name)).over(level) + F.col("prior") for name in ("goals", "expected_goals")
+    )
+    return (
+        _with_level(training, factor)
+        .unionByName(_with_level(scoring, factor).select(*LEVEL_KEYS), allowMissingColumns=True)
+        .groupBy(*LEVEL_KEYS)
+        .agg((observed / expected).alias("multiplier"))
+    )
+
+
 def _apply(cells: DataFrame, factor: Column, multipliers: DataFrame) -> DataFrame:
     adjusted = F.col("expected_goals") * F.coalesce("multiplier", F.lit(1.0))
     return (
-        cells.withColumn("level", factor)
-        .join(multipliers, ["prior", "level"], "left")
+        _with_level(cells, factor)
+        .join(multipliers, list(LEVEL_KEYS), "left")
         .withColumn("expected_goals", adjusted)
         .select(*cells.columns)
     )

@@ -16,12 +16,17 @@ from clickledger.sources.tables import materialize
 SLICES_PER_GROUP = 4_096
 
 
+def slice_of(column: Column | str) -> Column:
+    """Which slice of its group a row goes to, by a hash of a column that varies within groups."""
+    return F.pmod(F.xxhash64(column), F.lit(SLICES_PER_GROUP))
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add, as ``name``, the least ``column`` among the rows with equal non-null ``keys``.
 
     ``rows`` is read twice, so it should be cheap to read.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(column), F.lit(SLICES_PER_GROUP)))
+    sliced = rows.withColumn("_slice", slice_of(column))
     minima = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.min(column).alias(name))
@@ -33,12 +38,12 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], column: str, name:
 def with_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
-    """Left-join ``lookup``, which has one row per ``keys``, to rows that may share a key.
+    """Left-join ``lookup``, which has few rows per ``keys``, to rows that may share a key.
 
     A key's rows are sliced by a hash of ``spread_by``, and each slice gets its own copy of the
-    lookup row. ``rows`` is read twice, so it should be cheap to read.
+    lookup rows. ``rows`` is read twice, so it should be cheap to read.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES_PER_GROUP)))
+    sliced = rows.withColumn("_slice", slice_of(spread_by))
     copies = sliced.select(*keys, "_slice").distinct().join(lookup, list(keys))
     return sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
 

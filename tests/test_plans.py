@@ -12,6 +12,7 @@ from clickledger.audits.campaigns import blocked_campaign_audit
 from clickledger.audits.corrections import correction_impact
 from clickledger.audits.feeds import daily_report_revisions
 from clickledger.facts import read_facts
+from clickledger.models.conversions import conversion_model
 from clickledger.models.products import predict_campaign_product
 from clickledger.operators import reports
 from clickledger.plans.publishing import store_fact_export
@@ -71,6 +72,7 @@ def test_a_rule_table_too_large_to_broadcast_needs_no_cross_join(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(labels.apply_rules(facts, read_input(spark, small_tables, CAMPAIGN_RULES)))
     assert not re.search("Broadcast|Cartesian|NestedLoop", plan)
+    assert re.search(r"Join \[anchor#\d+, _slice#\d+L\].*Contains\(campaign", plan)
 
 
 @pytest.mark.parametrize("report", [reports.CAMPAIGNS, reports.UNCLASSIFIED], ids=["week", "day"])
@@ -101,6 +103,15 @@ def test_the_words_of_campaigns_are_joined_in_slices(spark, small_tables, plan_o
     assert re.fullmatch(r"word#\d+, _slice#\d+L", keys)
 
 
+def test_the_levels_of_the_conversion_model_are_joined_in_slices(
+    spark, small_tables, plan_of, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joins = re.findall(r"Join \[([^]]*)\]", plan_of(conversion_model(spark, small_tables)))
+    assert len(joins) == 4
+    assert all(re.fullmatch(r".*level#\d+, slice#\d+L", keys) for keys in joins)
+
+
 def test_partitioning_does_not_change_a_report(facts):
     scattered = reports.detail(facts.repartition(13), SETTINGS)
     assert_same_frames(scattered, reports.detail(facts, SETTINGS))
