@@ -9,8 +9,9 @@ it is below the bounds that the set sizes give, and is never computed:
    in shingles of their own have the same overlap with any other, and become one set.
 2. Rows connected through those first shingles form a cluster. The product has no link outside the
    clusters on its diagonal.
-3. A cluster's rows are sorted by size and cut into blocks. Each pair of blocks whose sizes allow a
-   link is a tile, which one task multiplies out.
+3. A cluster's rows are sorted by size and cut into blocks. Of two blocks, the rows that meet among
+   their first shingles, at sizes that allow a link, form a tile, which one task multiplies out.
+   So a vast cluster of loosely overlapping texts costs only as much as its meetings.
 4. A tile returns one row per linked set, with its count of links and the least set that it reaches
    there. Pairs never leave the task.
 
@@ -23,12 +24,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.blocks import DocumentBlocks, KeyCounter
@@ -45,6 +46,8 @@ ROW_ENTRIES = 512
 # How many Arrow batches of edges a task contracts at a time.
 EDGE_BATCHES = 64
 
+TILE_PLAN = ("set_id", "cluster", "block", "partner")
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -83,7 +86,7 @@ def jaccard_components(
     clustered = sets.select("set_id", "n_shingles", "n_shared").join(_clusters(sets), "set_id")
     placed = _into_blocks(clustered.withColumn("root", F.lit(None).cast("long")), block_entries)
     if count_links:
-        links = _multiply_tiles(sets, _all_tiles(placed, bound), bound)
+        links = _multiply_tiles(sets, _all_tiles(sets, placed, bound, block_entries), bound)
         return _per_document(rows, sets, links, bound)
     links = _spanning_links(sets, placed, bound, block_entries)
     return _per_document(rows, sets, links, bound).drop("n_links")
@@ -198,24 +201,51 @@ def _into_blocks(clustered: DataFrame, block_entries: int) -> DataFrame:
     return settle(placed.withColumn("block", block))
 
 
-def _all_tiles(placed: DataFrame, bound: Fraction) -> DataFrame:
-    """Add ``partners``: the blocks with which a set's block can have links not yet implied."""
+def _all_tiles(
+    sets: DataFrame, placed: DataFrame, bound: Fraction, block_entries: int
+) -> DataFrame:
+    """One row per set and ``partner``: a block with which it can have a link not yet implied."""
+    fits_one_block = F.col("total_entries") <= block_entries
+    whole = placed.where(fits_one_block).withColumn("partner", F.col("block"))
+    postings = (
+        placed.where(~fits_one_block)
+        .join(sets.select("set_id", "prefix"), "set_id")
+        .withColumn("shingle", F.explode("prefix"))
+    )
+    cut = postings.join(_meeting_blocks(postings, bound), ["shingle", "block"])
+    return whole.select(*TILE_PLAN).union(cut.select(*TILE_PLAN).distinct())
+
+
+def _meeting_blocks(postings: DataFrame, bound: Fraction) -> DataFrame:
+    """Per ``shingle`` and ``block``, each ``partner`` block that it can lead to a new link with.
+
+    Blocks that lie within the shingle's commonest component are never paired with each other, so
+    a group of near copies that is already united costs one row per shingle and block.
+    """
     component = F.coalesce("root", "set_id")
-    blocks = placed.groupBy("cluster", "block").agg(
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shared").alias("most_shared"),
-        F.when(F.min(component) == F.max(component), F.min(component)).alias("component"),
+    commonest = F.mode("component", deterministic=True).over(Window.partitionBy("shingle"))
+    blocks = (
+        postings.groupBy("shingle", "block")
+        .agg(
+            F.min("n_shingles").alias("smallest"),
+            F.max("n_shared").alias("most_shared"),
+            F.when(F.min(component) == F.max(component), F.min(component)).alias("component"),
+        )
+        .withColumn("united", F.coalesce(F.col("component") == commonest, F.lit(False)))
     )
-    others = blocks.select("cluster", F.struct("*").alias("other"))
+    others = blocks.where(~F.col("united")).select("shingle", F.struct("*").alias("other"))
     best_overlap = F.least("most_shared", "other.most_shared")
-    partners = (
-        blocks.join(others, "cluster")
+    both_ways = [
+        F.struct(F.col(one).alias("block"), F.col(other).alias("partner"))
+        for one, other in permutations(["block", "other.block"])
+    ]
+    return (
+        blocks.join(others, "shingle")
+        .where(F.col("united") | (F.col("block") <= F.col("other.block")))
         .where(reaches(best_overlap, F.col("smallest") + F.col("other.smallest"), bound))
         .where(F.coalesce(F.col("component") != F.col("other.component"), F.lit(True)))
-        .groupBy("cluster", "block")
-        .agg(F.collect_list("other.block").alias("partners"))
+        .select("shingle", F.inline(F.array_distinct(F.array(*both_ways))))
     )
-    return placed.join(partners, ["cluster", "block"])
 
 
 def _spanning_links(
@@ -228,12 +258,13 @@ def _spanning_links(
     """
     block, last_block = F.col("block"), F.floor(F.col("total_entries") / block_entries)
     neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block))
-    links = _multiply_tiles(sets, placed.withColumn("partners", neighbours), bound)
+    links = _multiply_tiles(sets, placed.withColumn("partner", F.explode(neighbours)), bound)
     large = placed.where(last_block > 1).select("set_id", "n_shingles", "n_shared", "cluster")
     if large.isEmpty():
         return links
     regrouped = _into_blocks(large.join(_roots(links), "set_id", "left"), block_entries)
-    return links.union(_multiply_tiles(sets, _all_tiles(regrouped, bound), bound))
+    remaining = _all_tiles(sets, regrouped, bound, block_entries)
+    return links.union(_multiply_tiles(sets, remaining, bound))
 
 
 def _multiply_tiles(sets: DataFrame, plan: DataFrame, bound: Fraction) -> DataFrame:
@@ -241,10 +272,8 @@ def _multiply_tiles(sets: DataFrame, plan: DataFrame, bound: Fraction) -> DataFr
     tile = F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
     links = (
         sets.drop("fingerprint", "prefix")
-        .join(plan.select("set_id", "cluster", "block", "partners"), "set_id")
-        .withColumn("partner", F.explode("partners"))
+        .join(plan.select(*TILE_PLAN), "set_id")
         .withColumn("tile", tile)
-        .drop("partners")
         .groupBy("cluster", "tile")
         .applyInArrow(lambda rows: _link_tile(rows, bound), "set_id long, root long, links long")
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickledger.llm import jaccard_join
 from clickledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from clickledger.llm.queries import near_duplicate_groups
 from clickledger.llm.ragged import Ragged
@@ -86,6 +87,30 @@ def test_large_groups_and_chains_cut_into_many_tiles_lose_no_link(spark, size, t
     assert sorted(spanned.collect()) == [row[:3] for row in expected]
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_text_in_a_loose_web_goes_only_to_the_tiles_where_it_meets_another(
+    spark, monkeypatch, count_links
+):
+    def text(number):
+        passages = (number, (7 * number + 1) % 601, (131 * number + 5) % 601)
+        return " ".join(f"p{passage}w{at}" for passage in passages for at in range(20))
+
+    multiply, sent = jaccard_join._multiply_tiles, []
+
+    def counting_rows(sets, plan, bound):
+        sent.append(plan.count())
+        return multiply(sets, plan, bound)
+
+    monkeypatch.setattr(jaccard_join, "_multiply_tiles", counting_rows)
+    shortened = [text(number).rsplit(" ", 3)[0] for number in range(0, 601, 30)]
+    rows = list(enumerate([*map(text, range(601)), *shortened]))
+    result = jaccard_components(documents(spark, rows), 3, 0.7, count_links, block_entries=6_000)
+    expected = [row[: len(result.columns)] for row in brute_force(rows, 3, 0.7)]
+    assert sorted(result.collect()) == expected
+    # There are some sixty blocks, but each text shares passages with only about six others.
+    assert sum(sent) <= 10 * len(rows)
+
+
 def test_copies_with_words_of_their_own_link_only_where_their_sizes_allow(spark):
     def copy(number, base, own_words):
         own = (f"{number}-{n}" for n in range(own_words))
