@@ -2,8 +2,9 @@
 
 Operators that have a key for every few bytes of text cannot afford a Spark row per key. Here a
 block sums its own keys first and sends them, packed into arrays, to the shards that own them. A
-shard answers only for keys that occur twice or more. A key takes about five bytes on the way, and
-even the most frequent one reaches its shard only once per block.
+shard answers only for keys that occur twice or more. Even the most frequent key reaches its shard
+only once per block. A key takes about five bytes on the way while a block has many for each shard;
+from about a terabyte of text on the arrays grow short, and the cost nears that of a row per key.
 """
 
 from __future__ import annotations
@@ -81,9 +82,10 @@ class DocumentBlocks:
         return self._cogroup(totals, answered, schema)
 
     def with_rows(
-        self, other: DataFrame, work: Callable[
-            [np.ndarray, Ragged, pa.Table], pa.Table
-        ], schema: str
+        self,
+        other: DataFrame,
+        work: Callable[[np.ndarray, Ragged, pa.Table], pa.Table],
+        schema: str,
     ) -> DataFrame:
         """Call ``work(doc_ids, texts, rows)`` with the rows of ``other`` that have those ids."""
         return self._cogroup(other.withColumn("block", _block_of_id(self.count)), work, schema)
