@@ -1,11 +1,4 @@
-"""The corpus in blocks of bounded size, and corpus-wide counts of the keys found in them.
-
-Operators that have a key for every few bytes of text cannot afford a Spark row per key. Here a
-block sums its own keys first and sends them, packed into arrays, to the shards that own them. A
-shard answers only for keys that occur twice or more. Even the most frequent key reaches its shard
-only once per block. A key takes about five bytes on the way while a block has many for each shard;
-from about a terabyte of text on the arrays grow short, and the cost nears that of a row per key.
-"""
+"""The corpus in blocks of bounded size, each of which one task works on as a whole."""
 
 from __future__ import annotations
 
@@ -17,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.documents import count_parts, identified_texts, one_per_id
-from clickledger.llm.ragged import Ragged, run_offsets, scramble
+from clickledger.llm.documents import count_parts, deal, identified_texts, one_per_id
+from clickledger.llm.key_counts import Tally, ask_relays, ask_shards, cells_of, read_answers
+from clickledger.llm.ragged import Ragged
 from clickledger.llm.texts import limit_arrow_batches
 
 BLOCK_BYTES = 6 << 20
-MAX_COUNT = np.iinfo(np.uint32).max
+# With this many shards, a block has about one key for each. Beyond it, relays shuffle fewer bytes.
+DIRECT_SHARDS = 1 << 20
 
 KeyCounter = Callable[[np.ndarray], np.ndarray]
 
@@ -43,7 +38,7 @@ class DocumentBlocks:
         limit_arrow_batches(docs.sparkSession)
         texts = identified_texts(docs)
         count = count_parts(texts, block_bytes)
-        dealt = _deal(texts.withColumn("block", _block_of_id(count)), "block", count)
+        dealt = deal(texts.withColumn("block", _block_of_id(count)), "block", count)
         return cls(one_per_id(dealt, "block"), count)
 
     def with_key_counts(
@@ -60,26 +55,16 @@ class DocumentBlocks:
         """
         shards = self.count
 
-        def tally(block: pa.Table) -> pa.Table:
+        def tally(block: pa.Table) -> Tally:
             keys = keys_of(Ragged.from_binary(block.sort_by("doc_id")["text"]))
-            cells, counts = np.unique(_cells(keys, shards), return_counts=True)
-            offsets = run_offsets(cells >> 32)
-            return pa.table(
-                {
-                    "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
-                    "shard": (cells[offsets[:-1]] >> 32).astype(np.int32),
-                    "tags": Ragged(cells.astype(np.uint32), offsets).to_binary(),
-                    "counts": Ragged(counts.astype(np.uint32), offsets).to_binary(),
-                }
-            )
+            return Tally(*np.unique(cells_of(keys, shards), return_counts=True))
 
         def answered(doc_ids: np.ndarray, texts: Ragged, answers: pa.Table) -> pa.Table:
-            return work(doc_ids, texts, _counter(answers, shards))
+            totals = read_answers(answers)
+            return work(doc_ids, texts, lambda keys: totals.count_of(cells_of(keys, shards)))
 
-        packed = "block int, shard int, tags binary, counts binary"
-        tallies = self.rows.groupBy("block").applyInArrow(tally, packed)
-        totals = _deal(tallies, "shard", shards).groupBy("shard").applyInArrow(_sum_shard, packed)
-        return self._cogroup(totals, answered, schema)
+        ask = ask_shards if shards <= DIRECT_SHARDS else ask_relays
+        return self._cogroup(ask(self.rows, "block", tally, shards), answered, schema)
 
     def with_rows(
         self,
@@ -95,56 +80,9 @@ class DocumentBlocks:
             block = block.sort_by("doc_id")
             return work(block["doc_id"].to_numpy(), Ragged.from_binary(block["text"]), rows)
 
-        others = _deal(other, "block", self.count).groupBy("block")
+        others = deal(other, "block", self.count).groupBy("block")
         return self.rows.groupBy("block").cogroup(others).applyInArrow(per_block, schema)
 
 
 def _block_of_id(count: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-
-
-def _deal(rows: DataFrame, number: str, count: int) -> DataFrame:
-    """Deal numbered groups to the partitions in turn; hashing so few would fill them unevenly."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(count, partitions), number)
-
-
-def _cells(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Each key's shard in the high 32 bits, and its tag within that shard in the low."""
-    mixed = scramble(keys)
-    return ((mixed >> 32) * np.uint64(shards) >> 32 << 32) | (mixed & np.uint64(0xFFFFFFFF))
-
-
-def _sum_shard(tallies: pa.Table) -> pa.Table:
-    """Each block's tally again, with corpus totals for counts and without the tags seen once."""
-    tags = Ragged.from_binary(tallies["tags"], np.uint32)
-    counts = Ragged.from_binary(tallies["counts"], np.uint32).values
-    _, numbers = np.unique(tags.values, return_inverse=True)
-    totals = np.minimum(np.bincount(numbers, counts), MAX_COUNT).astype(np.uint32)[numbers]
-    repeated = tags.where(totals > 1)
-    return pa.table(
-        {
-            "block": tallies["block"],
-            "shard": tallies["shard"],
-            "tags": repeated.to_binary(),
-            "counts": Ragged(totals[totals > 1], repeated.offsets).to_binary(),
-        }
-    ).filter(repeated.sizes > 0)
-
-
-def _counter(answers: pa.Table, shards: int) -> KeyCounter:
-    answers = answers.sort_by("shard")
-    tags = Ragged.from_binary(answers["tags"], np.uint32)
-    cells = np.repeat(answers["shard"].to_numpy().astype(np.uint64) << 32, tags.sizes) | tags.values
-    cells = np.append(cells, np.uint64(2**64 - 1))
-    totals = np.append(Ragged.from_binary(answers["counts"], np.uint32).values, 1)
-
-    def count(keys: np.ndarray) -> np.ndarray:
-        wanted = _cells(keys, shards)
-        # Searching in ascending order keeps the table in the processor's cache.
-        order = np.argsort(wanted)
-        at = np.empty_like(order)
-        at[order] = np.searchsorted(cells, wanted[order])
-        return np.where(cells[at] == wanted, totals[at], 1)
-
-    return count

@@ -84,6 +84,12 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
     return max(-(-total // part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
 
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal numbered groups to the partitions in turn; hashing so few would fill them unevenly."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, partitions), number)
+
+
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Store rows in a new folder, by default a shared one, and let Spark free their shuffles."""
     path = path or new_scratch_folder(rows.sparkSession)
