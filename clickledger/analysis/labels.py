@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.delivered import Source
 from clickledger.facts import read_facts
-from clickledger.operators.large_groups import with_lookup
+from clickledger.operators.large_groups import slice_of, with_lookup
 from clickledger.operators.prepare import MISSING_LABEL
 from clickledger.operators.summaries import sum_by
 from clickledger.settings import DEFAULT_SETTINGS, Settings
@@ -59,7 +59,7 @@ def deciding_rules(campaigns: DataFrame, rules: DataFrame) -> DataFrame:
     names = campaigns.select("campaign").distinct()
     anchors = names.withColumn("anchor", F.explode(_short_substrings(F.col("campaign"))))
     return (
-        with_lookup(anchors, terms, ["anchor"], spread_by="campaign")
+        with_lookup(anchors.where(_may_begin(terms)), terms, ["anchor"], spread_by="campaign")
         .where(F.col("campaign").contains(F.col("term")))
         .withColumn("precedence", F.row_number().over(precedence))
         .where(F.col("precedence") == 1)
@@ -96,6 +96,15 @@ def rule_based_labels(
     return apply_rules(facts, read_input(spark, input_dir, CAMPAIGN_RULES))
 
 
+def _may_begin(terms: DataFrame) -> Column:
+    """Whether an ``anchor`` shares its hash slice with that of a term, as every match does.
+
+    The slices are few whatever the number of rules, and spare the shuffle most substrings.
+    """
+    used = terms.select(slice_of("anchor")).distinct().collect()
+    return slice_of("anchor").isin([number for (number,) in used])
+
+
 def _short_substrings(text: Column) -> Column:
     by_length = (
         F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)

@@ -42,10 +42,13 @@ def with_lookup(
 
     A key's rows are sliced by a hash of ``spread_by``, and each slice gets its own copy of the
     lookup rows. ``rows`` is read twice, so it should be cheap to read.
+
+    Nothing is broadcast: Spark takes exploded rows to be as small as the table they came from,
+    and would collect them all in one process.
     """
     sliced = rows.withColumn("_slice", slice_of(spread_by))
-    copies = sliced.select(*keys, "_slice").distinct().join(lookup, list(keys))
-    return sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
+    copies = sliced.select(*keys, "_slice").distinct().hint("merge").join(lookup, list(keys))
+    return sliced.hint("merge").join(copies, [*keys, "_slice"], "left").drop("_slice")
 
 
 def with_running_totals(

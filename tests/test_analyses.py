@@ -114,6 +114,12 @@ def test_blocks_come_before_labels_and_lower_rules_before_higher(spark):
     ]
 
 
+def test_without_a_usable_rule_every_campaign_keeps_its_product(spark):
+    table = frame(spark, CAMPAIGN_RULES, [dict(zip(CAMPAIGN_RULES.columns, (1, "off", "a", "X")))])
+    facts = [on(1, 2, campaign="card", product="P")]
+    assert rows_of(labels.apply_rules, spark, facts, table) == [("card", "P", False, None, "P", 2)]
+
+
 def test_impression_rates_cover_old_dates_and_are_null_without_impressions(spark, tmp_path):
     direct = [direct_row("1.009"), direct_row("2.009", campaign="b", impression_count=300)]
     direct += [

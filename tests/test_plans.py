@@ -18,6 +18,7 @@ from clickledger.operators import reports
 from clickledger.plans.publishing import store_fact_export
 from clickledger.plans.refresh import report_facts
 from clickledger.sources.feeds import CAMPAIGN_RULES, read_input
+from clickledger.sources.tables import materialize
 from tests.comparison import assert_same_frames
 
 SETTINGS = Settings()
@@ -75,6 +76,15 @@ def test_a_rule_table_too_large_to_broadcast_needs_no_cross_join(
     assert re.search(r"Join \[anchor#\d+, _slice#\d+L\].*Contains\(campaign", plan)
 
 
+def test_the_substrings_of_names_are_filtered_and_never_broadcast(
+    spark, small_tables, plan_of, facts
+):
+    names = materialize(facts.select("campaign"))
+    plan = plan_of(labels.deciding_rules(names, read_input(spark, small_tables, CAMPAIGN_RULES)))
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"Filter .*xxhash64\(anchor.*\n.*Generate explode", plan)) == 2
+
+
 @pytest.mark.parametrize("report", [reports.CAMPAIGNS, reports.UNCLASSIFIED], ids=["week", "day"])
 def test_the_daily_run_reads_recent_reports_from_their_own_partition(
     plan_of, facts, output, report
