@@ -10,12 +10,15 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_SWEEPS = 2_000
 
+# A mix of free terms that varies less than this share of the strongest one is rounding noise.
+RANK_TOLERANCE = 1e-12
+
 
 def gram_matrices(
     rows: DataFrame, observations: Callable[[tuple], Iterable[tuple[int, np.ndarray]]]
@@ -25,17 +28,29 @@ def gram_matrices(
     The caller bounds the number of keys and of columns; the rows are unbounded.
     """
 
-    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def by_row(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for row in batch.to_pandas().itertuples():
+            for key, matrix in observations(row):
+                yield key, matrix.T @ matrix
+
+    return summed_grams(rows, by_row)
+
+
+def summed_grams(
+    rows: DataFrame, grams_of: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Like ``gram_matrices``, for a caller that finds the Gram matrices of many rows at once."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row in batch.itertuples():
-                for key, matrix in observations(row):
-                    sums[key] = sums.get(key, 0.0) + matrix.T @ matrix
+            for key, gram in grams_of(batch):
+                sums[key] = sums.get(key, 0.0) + gram
         for key, gram in sums.items():
-            yield pd.DataFrame({"key": [key], "gram": [gram.ravel()]})
+            yield pa.RecordBatch.from_pydict({"key": [key], "gram": [gram.ravel()]})
 
     cells = (
-        rows.mapInPandas(sum_partition, "key long, gram array<double>")
+        rows.mapInArrow(sum_partition, "key long, gram array<double>")
         .select("key", F.posexplode("gram").alias("cell", "value"))
         .groupBy("key", "cell")
         .agg(F.sum("value").alias("value"))
@@ -51,7 +66,8 @@ def without_free_terms(gram: np.ndarray, effects: int) -> np.ndarray:
     """The matrix that turns a row into its effects and target, less what free terms explain."""
     free, kept = slice(effects, -1), [*range(effects), len(gram) - 1]
     transform = np.eye(len(gram))[:, kept]
-    transform[free] = -np.linalg.pinv(gram[free, free], hermitian=True) @ gram[free, kept]
+    inverse = np.linalg.pinv(gram[free, free], RANK_TOLERANCE, hermitian=True)
+    transform[free] = -inverse @ gram[free, kept]
     return transform
 
 

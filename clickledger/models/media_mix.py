@@ -55,7 +55,7 @@ def attribute_revenue(facts: DataFrame) -> DataFrame:
 
 
 def channel_returns(cells: DataFrame, calendar_terms: Callable[[int], np.ndarray]) -> DataFrame:
-    """Each paid channel's return, from ``cost`` and ``revenue`` per ``series`` and ``period``.
+    """Each paid channel's return, from its ``cost`` and ``revenue`` per ``series`` and ``period``.
 
     ``return_on_spend`` is caused revenue per unit of cost, ``return_low`` to ``return_high`` its
     95% interval and ``marginal_return`` the return of the next unit. An interval that reaches down
@@ -73,8 +73,7 @@ def channel_returns(cells: DataFrame, calendar_terms: Callable[[int], np.ndarray
         numbers = listed.select(CHANNEL_KEYS).append_column("channel", [np.arange(len(listed))])
         first, last = cells.agg(F.min("period"), F.max("period")).first()
         numbered = cells.join(F.broadcast(spark.createDataFrame(numbers)), [*CHANNEL_KEYS], "left")
-        period = (F.col("period") - first).alias("period")
-        panel = sum_by(numbered, "series", period, "channel", measures=["cost", "revenue"])
+        panel = _pool_unpaid(numbered.withColumn("period", F.col("period") - first))
         estimates = _columns(fit_response(panel, len(listed), calendar_terms(last - first + 1)))
     for name, values in zip(_ESTIMATES, estimates, strict=True):
         listed = listed.append_column(name, pa.array(values, pa.float64()))
@@ -94,14 +93,24 @@ def regional_media_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Every week has a term of its own, so whatever moves all markets alike is not credited to spend.
     """
-    cells = weekly_spend(spark, input_dir).unionByName(
-        weekly_revenue(spark, input_dir), allowMissingColumns=True
+    week = F.floor(F.unix_date("week_start") / 7)
+    keys = F.col("market_id").alias("series"), week.alias("period")
+    cells = weekly_spend(spark, input_dir, keys).unionByName(
+        weekly_revenue(spark, input_dir, keys), allowMissingColumns=True
     )
-    keys = {"series": F.col("market_id"), "period": F.floor(F.unix_date("week_start") / 7)}
-    returns = channel_returns(cells.withColumns(keys), lambda weeks: np.eye(weeks)[:, 1:])
+    returns = channel_returns(cells, lambda weeks: np.eye(weeks)[:, 1:])
     return returns.drop("revenue")
 
 
+def _pool_unpaid(cells: DataFrame) -> DataFrame:
+    """Sum a period's cells without a ``channel`` into one. The others need no further shuffle."""
+    is_paid = F.col("channel").isNotNull()
+    keys = "series", "period", "channel"
+    pooled = sum_by(cells.where(~is_paid), *keys, measures=["cost", "revenue"])
+    columns = (F.col(name).cast(kind) for name, kind in pooled.dtypes)
+    return cells.where(is_paid).select(*columns).unionByName(pooled)
+
+
 def _daily_terms(days: int) -> np.ndarray:
     years, weekdays = np.arange(days) / 365.25, np.eye(7)[np.arange(days) % 7, 1:]
     return np.column_stack([years, np.sin(math.tau * years), np.cos(math.tau * years), weekdays])

@@ -7,7 +7,7 @@ The revenue of each series, such as a product or a market, is explained by
   saturated, so that further spend in a busy period brings less.
 
 Series raise and cut their spend at different times, which tells channels apart that move together
-in the overall totals. A task holds one series at a time, and only Gram matrices leave it.
+in the overall totals. A task works on a block of series at a time, and only Gram matrices leave it.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.models.least_squares import (
     fit_coefficients,
-    gram_matrices,
     squared_error,
+    summed_grams,
     without_free_terms,
 )
 from clickledger.session import using_all_cores
@@ -43,6 +44,9 @@ INTERVAL_WIDTH = 2.26
 SHAPE_LIMIT = 0.99
 SEARCH_STEPS = (0.2, 0.05, 0.01)
 
+# The numbers in one dense array of a block: enough to keep NumPy busy, and few enough for a cache.
+BLOCK_CELLS = 1 << 16
+
 
 class Shape(NamedTuple):
     """How spend acts. Each value can be anything from 0 to ``SHAPE_LIMIT``.
@@ -85,29 +89,32 @@ def fit_response(cells: DataFrame, channels: int, calendar: np.ndarray) -> Respo
     """
     with using_all_cores(cells.sparkSession):
         panel = materialize(_one_row_per_series(cells))
+    revenue, cost, observed = panel.agg(
+        _absolute_total("revenue"),
+        _absolute_total("cost"),
+        F.sum(len(calendar) - F.array_min("period")),
+    ).first()
     # Before seeing the data, a channel's return is taken to be about revenue over cost at most.
-    revenue, cost = cells.agg(F.sum(F.abs("revenue")), F.sum(F.abs("cost"))).first()
-    prior_variance = max(float(revenue or 0) / float(cost), 1e-6) ** 2
+    prior_variance = max(revenue / cost, 1e-6) ** 2
     folds = FOLDS * np.arange(len(calendar)) // len(calendar)
     is_training = folds < FOLDS - HELD_OUT_FOLDS
 
     def training_errors(shapes: Sequence[Shape]) -> list[float]:
-        def by_shape(row: tuple) -> Iterator[tuple[int, np.ndarray]]:
-            series = _Series(row, channels, calendar)
-            return enumerate(series.observations(shape, is_training) for shape in shapes)
+        def by_shape(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for block in _blocks(batch, channels, calendar):
+                yield from enumerate(block.grams(shapes, [is_training]))
 
-        grams = [gram for _, gram in sorted(gram_matrices(panel, by_shape).items())]
+        grams = [gram for _, gram in sorted(summed_grams(panel, by_shape).items())]
         return [squared_error(gram, fit_coefficients(gram, channels)) for gram in grams]
 
     shape = search_shape(training_errors)
 
-    def by_fold(row: tuple) -> Iterator[tuple[int, np.ndarray]]:
-        rows = _Series(row, channels, calendar).observations(shape, folds >= 0)
-        return ((fold, rows[folds == fold]) for fold in range(FOLDS))
+    def by_fold(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for block in _blocks(batch, channels, calendar):
+            yield from enumerate(block.grams([shape], [folds == fold for fold in range(FOLDS)]))
 
-    grams = [gram for _, gram in sorted(gram_matrices(panel, by_fold).items())]
+    grams = [gram for _, gram in sorted(summed_grams(panel, by_fold).items())]
     whole, held_out = sum(grams), sum(grams[-HELD_OUT_FOLDS:])
-    (observed,) = panel.agg(F.sum(len(calendar) - F.array_min("period"))).first()
     noise = squared_error(whole, fit_coefficients(whole, channels)) / max(observed - len(whole), 1)
     penalty = noise / prior_variance + 1e-12 * max(np.trace(whole), 1.0)
 
@@ -141,40 +148,90 @@ def search_shape(errors_of: Callable[[Sequence[Shape]], list[float]]) -> Shape:
     return best
 
 
-class _Series:
-    """One series as dense arrays over all periods."""
-
-    def __init__(self, row: tuple, channels: int, calendar: np.ndarray) -> None:
-        paid = (row.channel >= 0) & (row.cost > 0)
-        self._spend = np.zeros((len(calendar), channels))
-        self._spend[row.period[paid], row.channel[paid]] = row.cost[paid]
-        self._usual = np.ma.masked_equal(self._spend, 0).mean(axis=0).filled(1)
-        self._revenue = np.bincount(row.period, row.revenue, len(calendar))
-        self._has_begun = np.arange(len(calendar)) >= row.period.min()
+class _Block:
+    """Series that begin in the same period, as dense arrays by channel, period and series."""
+
+    def __init__(self, rows: pa.RecordBatch, channels: int, calendar: np.ndarray) -> None:
+        series = rows["period"].value_parent_indices().to_numpy()
+        period, channel, cost, revenue = (
+            rows[name].flatten().to_numpy() for name in ("period", "channel", "cost", "revenue")
+        )
+        paid = (channel >= 0) & (cost > 0)
+        self._spend = np.zeros((channels, len(calendar), len(rows)))
+        self._spend[channel[paid], period[paid], series[paid]] = cost[paid]
+        spent = self._spend.sum(axis=1, keepdims=True)
+        paid_periods = np.count_nonzero(self._spend, axis=1, keepdims=True)
+        self._usual = np.where(paid_periods, spent / np.maximum(paid_periods, 1), 1.0)
+        self._revenue = np.zeros((len(calendar), len(rows)))
+        np.add.at(self._revenue, (period, series), revenue)
+        self._has_begun = np.arange(len(calendar)) >= period.min()
         self._calendar = calendar
         self._carried: dict[float, np.ndarray] = {}
 
     def acting_spend(self, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-        """Per period and channel, the spend that acts then and the share that saturation leaves."""
+        """The spend that acts in each period, and the share of it that saturation leaves."""
         if shape.decay not in self._carried:
             carried = self._carried[shape.decay] = (1 - shape.decay) * self._spend
-            for period in range(1, len(carried)):
-                carried[period] += shape.decay * carried[period - 1]
+            for period in range(1, len(self._calendar)):
+                carried[:, period] += shape.decay * carried[:, period - 1]
         acting = self._carried[shape.decay]
-        return acting, 1 / (1 + acting / self._usual * shape.saturation / (1 - shape.saturation))
+        bend = shape.saturation / (1 - shape.saturation) / self._usual
+        return acting, 1 / (1 + acting * bend)
 
-    def observations(self, shape: Shape, wanted: np.ndarray) -> np.ndarray:
-        """Per period the responses, the calendar terms and revenue; zeros where it is not wanted.
+    def grams(self, shapes: Sequence[Shape], parts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each shape and each part of the periods, the Gram matrix of the observations.
 
-        Subtracting the means removes the baseline. Dividing by the root of the series' size keeps
-        the large ones, whose revenue is noisier, from outweighing the others.
+        An observation has the responses, the calendar terms and the revenue of a series in a
+        period. Subtracting the means over all parts removes the baseline. Dividing by the root of
+        the series' size keeps the large ones, whose revenue is noisier, from outweighing the
+        others. Calendar terms differ between series only by a factor, so they are multiplied out
+        once for the block.
         """
-        wanted = wanted & self._has_begun
+        wanted = np.any(parts, axis=0) & self._has_begun
         weights = wanted / max(wanted.sum(), 1)
-        size = weights @ (np.abs(self._revenue) + self._spend.sum(axis=1))
-        acting, damping = self.acting_spend(shape)
-        rows = np.column_stack([acting * damping, size * self._calendar, self._revenue])
-        return (rows - weights @ rows) * wanted[:, None] / np.sqrt(size or 1.0)
+        size = weights @ (np.abs(self._revenue) + self._spend.sum(axis=0))
+        scale = 1 / np.sqrt(np.where(size, size, 1.0))
+        calendar = self._calendar - weights @ self._calendar
+        for shape in shapes:
+            acting, damping = self.acting_spend(shape)
+            own = np.concatenate([acting * damping, self._revenue[None]])
+            own -= (weights @ own)[:, None]
+            own *= scale
+            for part in parts:
+                periods = np.flatnonzero(part & wanted)
+                yield _gram(own.take(periods, axis=1), calendar[periods], size * scale)
+
+
+def _blocks(batch: pa.RecordBatch, channels: int, calendar: np.ndarray) -> Iterator[_Block]:
+    """All series of a batch, in blocks of at most ``BLOCK_CELLS`` or else of a single series."""
+    periods, starts = batch["period"], np.full(len(batch), len(calendar))
+    np.minimum.at(starts, periods.value_parent_indices().to_numpy(), periods.flatten().to_numpy())
+    length = max(BLOCK_CELLS // (channels * len(calendar)), 1)
+    for start in np.unique(starts):
+        members = np.flatnonzero(starts == start)
+        for first in range(0, len(members), length):
+            yield _Block(batch.take(members[first : first + length]), channels, calendar)
+
+
+def _gram(own: np.ndarray, shared: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The Gram matrix of one row per period and series, without building those rows.
+
+    A row has the columns of ``own``, which is laid out by column, period and series. Before the
+    last of them stand the period's ``shared`` terms times the series' factor.
+    """
+    width = len(own) + shared.shape[1]
+    outer, inner = [*range(len(own) - 1), width - 1], slice(len(own) - 1, -1)
+    columns = own.reshape(len(own), -1)
+    gram = np.empty((width, width))
+    gram[np.ix_(outer, outer)] = columns @ columns.T
+    gram[outer, inner] = own @ factors @ shared
+    gram[inner, outer] = gram[outer, inner].T
+    gram[inner, inner] = (factors @ factors) * (shared.T @ shared)
+    return gram
+
+
+def _absolute_total(name: str) -> Column:
+    return F.sum(F.aggregate(name, F.lit(0.0), lambda so_far, value: so_far + F.abs(value)))
 
 
 def _one_row_per_series(cells: DataFrame) -> DataFrame:
@@ -185,8 +242,10 @@ def _one_row_per_series(cells: DataFrame) -> DataFrame:
         "cost": F.coalesce("cost", F.lit(0.0)),
         "revenue": F.coalesce("revenue", F.lit(0.0)),
     }
-    cell = F.struct(*(value.alias(name) for name, value in fields.items()))
-    gathered = cells.groupBy("series").agg(F.collect_list(cell).alias("cells"))
+    narrow = cells.select("series", *(value.alias(name) for name, value in fields.items()))
+    # Gathering before the shuffle would sort every row there too, and shrink nothing.
+    by_series = narrow.repartition("series").groupBy("series")
+    gathered = by_series.agg(F.collect_list(F.struct(*fields)).alias("cells"))
     return gathered.select(*(f"cells.{name}" for name in fields))
 
 
@@ -207,10 +266,12 @@ def _yield_per_unit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per channel, what saturation leaves of the mean unit of spend, and of one more."""
 
-    def by_channel(row: tuple) -> Iterator[tuple[int, np.ndarray]]:
-        acting, damping = _Series(row, channels, calendar).acting_spend(shape)
-        # Its Gram matrix sums the acting spend times 1, the damping, and the damping squared.
-        return enumerate(np.stack([np.sqrt(acting), np.sqrt(acting) * damping]).T)
+    def by_channel(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for block in _blocks(batch, channels, calendar):
+            acting, damping = (values.reshape(channels, -1) for values in block.acting_spend(shape))
+            # Their Gram matrix sums the acting spend times 1, the damping, and the damping squared.
+            columns = np.stack([np.sqrt(acting), np.sqrt(acting) * damping], axis=1)
+            yield from enumerate(columns @ columns.swapaxes(1, 2))
 
-    sums = np.array([gram for _, gram in sorted(gram_matrices(panel, by_channel).items())])
+    sums = np.array([gram for _, gram in sorted(summed_grams(panel, by_channel).items())])
     return sums[:, 0, 1] / sums[:, 0, 0], sums[:, 1, 1] / sums[:, 0, 0]

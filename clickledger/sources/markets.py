@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.money import RAW_MONEY, total
@@ -11,6 +13,7 @@ from clickledger.sources.feeds import InputTable, read_input
 CHANNEL_KEYS = ("traffic_source", "placement")
 
 _BOOKING = {"market_id": "bigint", "week_start": "date"}
+_MARKET_WEEK = tuple(_BOOKING)
 
 MARKETS = InputTable(
     "markets",
@@ -35,14 +38,18 @@ MARKET_REVENUE = InputTable(
 )
 
 
-def weekly_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_spend(
+    spark: SparkSession, input_dir: str, market_week: Sequence[Column | str] = _MARKET_WEEK
+) -> DataFrame:
     """``cost`` per market, week and channel. A booking counts once, if it has a channel."""
     bookings = read_input(spark, input_dir, MARKET_SPEND).dropna(subset=[*CHANNEL_KEYS]).distinct()
     channel = F.lower("traffic_source").alias("traffic_source"), "placement"
-    return bookings.groupBy(*_BOOKING, *channel).agg(total("cost_amount").alias("cost"))
+    return bookings.groupBy(*market_week, *channel).agg(total("cost_amount").alias("cost"))
 
 
-def weekly_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_revenue(
+    spark: SparkSession, input_dir: str, market_week: Sequence[Column | str] = _MARKET_WEEK
+) -> DataFrame:
     """``revenue`` per market and week. A booking counts once."""
     bookings = read_input(spark, input_dir, MARKET_REVENUE).distinct()
-    return bookings.groupBy(*_BOOKING).agg(total("revenue_amount").alias("revenue"))
+    return bookings.groupBy(*market_week).agg(total("revenue_amount").alias("revenue"))

@@ -6,10 +6,19 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickledger.functions.dates import date_range
-from clickledger.models import conversions, experiments, forecast, media_mix, products, segments
+from clickledger.models import (
+    conversions,
+    experiments,
+    forecast,
+    media_mix,
+    products,
+    segments,
+    spend_response,
+)
 from clickledger.models.least_squares import fit_coefficients, gram_matrices
 from tests.inputs import direct_row, fact, facts_frame, table_of, write_inputs
 
@@ -165,6 +174,43 @@ class TestMediaMix:
         assert fit_coefficients(gram, 2, 0) == pytest.approx(np.linalg.lstsq(inputs, target)[0])
         assert fit_coefficients(gram, 3, 0)[2] == 0
 
+    def test_rounding_noise_does_not_tell_equal_free_terms_apart(self):
+        effect, term, noise = np.random.default_rng(1).normal(size=(3, 100))
+        rows = np.column_stack([effect, term, term, 2 * effect + term + noise])
+        gram = rows.T @ rows
+        rounded = gram * (1 + np.diag([0, 1e-14, 0, 0]))
+        assert fit_coefficients(rounded, 1) == pytest.approx(fit_coefficients(gram, 1))
+
+    def test_a_few_blocks_give_the_gram_matrices_of_all_single_series(self, monkeypatch):
+        rng = np.random.default_rng(1)
+        channels, periods = 3, 12
+        monkeypatch.setattr(spend_response, "BLOCK_CELLS", 20 * channels * periods)
+        calendar, shape = np.eye(periods)[:, 1:], spend_response.Shape(0.5, 0.2)
+        parts = [np.arange(periods) // 4 == number for number in range(2)]
+        fading = np.tril(0.5 ** (1.0 + np.subtract.outer(range(periods), range(periods))))
+        series, expected = [], 0
+        for start in (0, 5, 9) * 30:
+            cost = rng.normal(1, 2, (periods, channels)) * (rng.random(channels) < 0.8)
+            revenue = rng.normal(5, 5, (periods, channels))
+            cost[:start] = 0
+            period, channel = np.mgrid[start:periods, :channels].reshape(2, -1)
+            amounts = {"cost": cost[start:].ravel(), "revenue": revenue[start:].ravel()}
+            series.append({"period": period, "channel": channel, **amounts})
+            if start < 8:
+                spend, revenue = cost.clip(0), revenue.sum(axis=1)
+                usual = np.ma.masked_equal(spend, 0).mean(axis=0).filled(1)
+                response = fading @ spend / (1 + fading @ spend / usual / 4)
+                size = (np.abs(revenue) + spend.sum(axis=1))[start:8].mean()
+                rows = np.column_stack([response, size * calendar, revenue])[start:8]
+                rows = (rows - rows.mean(axis=0)) / size**0.5
+                expected += np.array([rows.T * part[start:8] @ rows for part in parts])
+
+        batch = pa.RecordBatch.from_pylist(series)
+        blocks = list(spend_response._blocks(batch, channels, calendar))
+        grams = sum(np.array(list(block.grams([shape], parts))) for block in blocks)
+        assert len(blocks) == 6
+        assert grams == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
     @pytest.mark.parametrize(("decay", "saturation"), [(0.87, 0.33), (0.13, 0.71)])
     def test_revenue_goes_to_the_channel_that_caused_it_not_the_one_credited(
         self, spark, decay, saturation
