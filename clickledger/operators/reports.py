@@ -20,7 +20,7 @@ from clickledger.functions.money import TOTAL_MONEY, truncate
 from clickledger.functions.ratios import RATIOS
 from clickledger.operators import filters
 from clickledger.operators.facts import MEASURES
-from clickledger.operators.summaries import compare_periods, summarize
+from clickledger.operators.summaries import compare_periods, sum_by, summarize
 from clickledger.settings import Settings
 from clickledger.sources.feeds import DIMENSIONS, KEYS
 
@@ -136,12 +136,16 @@ class Report:
         return display_text(column, floor_cps=self.floors_cps and not settings.corrected)
 
     def display(self, rows: DataFrame, settings: Settings) -> DataFrame:
-        """The typed rows sorted and then formatted for export; click prices stay numbers."""
+        """The typed rows sorted and then formatted for export."""
+        return self.formatted(rows.orderBy(*self.order(settings)), settings)
+
+    def formatted(self, rows: DataFrame, settings: Settings) -> DataFrame:
+        """The typed rows formatted for export, in the order given; click prices stay numbers."""
         cells = [
             F.col(name) if split_side(name)[0] == "cpc" else self.cell(name, settings).alias(name)
             for name in rows.columns
         ]
-        return rows.orderBy(*self.order(settings)).select(*cells)
+        return rows.select(*cells)
 
 
 DAILY = Report("daily_report", daily, descending="stat_date")
@@ -198,3 +202,18 @@ DETAIL = Report(
 OVERVIEW_KEYS = ("stat_date", "traffic_source", "product")
 OVERVIEW_REPORTS = (DAILY, DAILY_YANDEX, DAILY_GOOGLE, SOURCES, PRODUCTS, WEEKLY, MONTHLY)
 CAMPAIGN_REPORTS = (DETAIL, CAMPAIGNS, UNCLASSIFIED)
+
+
+def sorted_detail(facts: DataFrame, settings: Settings) -> DataFrame:
+    """The detail report in its order, within and across partitions.
+
+    The report is nearly as large as the facts, and is sorted by the keys that it sums by, so one
+    shuffle by ranges serves both. Spend is already summed per spelling of its keys. Outcomes are
+    not, and are summed beforehand so that no range gets all rows of a frequent key.
+    """
+    has_spend = ((F.col("clicks") != 0) | (F.col("cost") != 0)).eqNullSafe(True)
+    spend = facts.where(has_spend).select(*KEYS, *MEASURES)
+    outcomes = sum_by(facts.where(~has_spend), *KEYS)
+    order = DETAIL.order(settings)
+    in_ranges = spend.unionByName(outcomes).repartitionByRange(*order)
+    return DETAIL.build(in_ranges, settings).sortWithinPartitions(*order)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.facts import export_rows
 from clickledger.operators.prepare import rejected_rows
-from clickledger.operators.reports import Report
+from clickledger.operators.reports import DETAIL, Report, sorted_detail
 from clickledger.session import run_concurrently
 from clickledger.settings import Settings
 from clickledger.sources.csv_export import FEED_HEADERS, REPORT_HEADERS, unencodable_rows, write_csv
-from clickledger.sources.feeds import Feeds
+from clickledger.sources.feeds import DIMENSIONS, Feeds
 from clickledger.sources.folders import OutputFolder
-from clickledger.sources.tables import write_split_table, write_table
+from clickledger.sources.tables import kept_in_order, write_split_table, write_table
 
 FACT_EXPORT = "fact_export"
 DIGEST = "digest_table"
@@ -31,9 +31,14 @@ def quarantine_feed_rows(feeds: Feeds, output: OutputFolder) -> None:
 
 
 def store_fact_export(cleaned: DataFrame, output: OutputFolder, settings: Settings) -> DataFrame:
-    """Store the row-level export, its recent dates apart, and return it with ``IS_RECENT``."""
+    """Store the row-level export, its recent dates apart, and return it with ``IS_RECENT``.
+
+    Each task has to sort its rows to set those dates apart. Sorting by campaign as well puts equal
+    texts side by side, which shrinks both the files and the shuffles that start from them.
+    """
     is_recent = (F.col("stat_date") >= settings.trailing_start).cast("int")
-    rows = export_rows(cleaned, settings).withColumn(IS_RECENT, is_recent)
+    grouped = cleaned.sortWithinPartitions(is_recent, "campaign", *DIMENSIONS, "stat_date")
+    rows = export_rows(grouped, settings).withColumn(IS_RECENT, is_recent)
     return write_split_table(rows, output.table(FACT_EXPORT), IS_RECENT)
 
 
@@ -61,11 +66,20 @@ def publish_report(
     report: Report, facts: DataFrame, output: OutputFolder, settings: Settings
 ) -> DataFrame:
     """Store a report, export it and return its typed rows."""
+    if report == DETAIL:
+        return _publish_detail(facts, output, settings)
     stored = store_report(report, facts, output, settings)
     export_report(report, stored, output, settings)
     return stored
 
 
+def _publish_detail(facts: DataFrame, output: OutputFolder, settings: Settings) -> DataFrame:
+    with kept_in_order(sorted_detail(facts, settings)) as rows:
+        stored = write_table(rows, output.table(DETAIL.name))
+        _export(DETAIL.name, stored, DETAIL.formatted(rows, settings), REPORT_HEADERS, output)
+    return stored
+
+
 def _export(
     name: str, stored: DataFrame, cells: DataFrame, headers: Mapping[str, str], output: OutputFolder
 ) -> None:

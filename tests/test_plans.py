@@ -15,6 +15,7 @@ from clickledger.facts import read_facts
 from clickledger.models.conversions import conversion_model
 from clickledger.models.products import predict_campaign_product
 from clickledger.operators import reports
+from clickledger.plans import publishing
 from clickledger.plans.publishing import store_fact_export
 from clickledger.plans.refresh import report_facts
 from clickledger.sources.feeds import CAMPAIGN_RULES, read_input
@@ -94,6 +95,26 @@ def test_the_daily_run_reads_recent_reports_from_their_own_partition(
     assert re.search(r"PartitionFilters: \[[^]]*is_recent#\d+ = 1", plan)
 
 
+def test_the_detail_report_is_summed_and_sorted_in_one_shuffle(plan_of, facts):
+    stored = materialize(facts)
+    rows = reports.sorted_detail(stored, SETTINGS)
+    report, outcomes = plan_of(rows).split("Union")
+    assert re.findall(r"Exchange (\w+)", report) == ["rangepartitioning"]
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_sum", outcomes)
+    expected = reports.detail(stored, SETTINGS).orderBy(*reports.DETAIL.order(SETTINGS))
+    assert rows.dtypes == expected.dtypes
+    assert rows.collect() == expected.collect()
+
+
+def test_the_detail_export_is_not_shuffled_again(plan_of, facts, output, monkeypatch):
+    plans = []
+    monkeypatch.setattr(publishing, "write_csv", lambda rows, *_: plans.append(plan_of(rows)))
+    publishing.publish_report(reports.DETAIL, facts, output, SETTINGS)
+    (plan,) = plans
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert not reports.sorted_detail(facts, SETTINGS).storageLevel.useDisk
+
+
 def test_blocked_campaigns_are_picked_out_right_above_each_spend_scan(spark, small_tables, plan_of):
     plan = plan_of(blocked_campaign_audit(spark, small_tables))
     for table in ("direct_spend", "ga_spend"):
